@@ -6,6 +6,8 @@ each cast is guarded by a pattern.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,12 +27,12 @@ _TIDY_DAY_FIRST_TIME = rf"\A\d\d/\d\d/(?:{_YEAR}) \d\d:\d\d\z"
 
 def is_missing(cell: Column, rules: CleaningRules = STANDARD_CLEANING) -> Column:
     """Whether the cell is null or one of the missing-value tokens."""
-    return cell.isNull() | cell.isin(*rules.missing_tokens)
+    return cell.isNull() | F.array_contains(_literals(rules.missing_tokens), cell)
 
 
 def as_text(cell: Column, rules: CleaningRules = STANDARD_CLEANING) -> Column:
     """The cell unchanged, or null if it is missing."""
-    return F.when(~cell.isin(*rules.missing_tokens), cell)
+    return F.when(~F.array_contains(_literals(rules.missing_tokens), cell), cell)
 
 
 def as_sensor_type(cell: Column, rules: CleaningRules = STANDARD_CLEANING) -> Column:
@@ -86,3 +88,9 @@ def as_time(cell: Column, rules: CleaningRules = STANDARD_CLEANING) -> Column:
         .when(repaired.rlike(_DAY_FIRST_TIME), untidy)
         .try_cast("timestamp_ntz")
     )
+
+
+@cache
+def _literals(texts: tuple[str, ...]) -> Column:
+    """Built once, because every literal costs several calls into the JVM."""
+    return F.lit(list(texts)).cast("array<string>")

@@ -26,7 +26,9 @@ def object_members(text: Column, names: Sequence[str]) -> Column:
 
     def sole_object(items: Column) -> Column:
         is_whole = (F.array_size(items) == 2) & (F.get(items, 1)[_END_MARK] == mark)
-        return F.when(is_whole, F.get(items, 0).dropFields(_END_MARK))
+        found = F.get(items, 0)
+        members = [_overflow_mended(found[name], text).alias(name) for name in names]
+        return F.when(is_whole & found.isNotNull(), F.struct(*members))
 
     # The one-item array gives the parsed value a name, so that the text is parsed only once.
     return F.get(F.transform(F.array(parsed), sole_object), 0)
@@ -48,3 +50,9 @@ def leaves(value: Column, data_type: T.DataType, *path: Column) -> Column:
         )
     leaf = F.struct(F.concat_ws(".", *path).alias("path"), value.cast("string").alias("value"))
     return F.array(leaf)
+
+
+def _overflow_mended(member: Column, text: Column) -> Column:
+    """Spark renders a number beyond the range of doubles as `"Infinity"`, quotes included."""
+    overflowed = member.isin('"Infinity"', '"-Infinity"') & ~text.contains('Infinity\\"')
+    return F.when(overflowed, F.btrim(member, F.lit('"'))).otherwise(member)

@@ -73,16 +73,19 @@ def _one_per_key(
     rows: DataFrame, keys: Sequence[str], choice: Column, aggregates: Sequence[Column]
 ) -> DataFrame:
     chosen = rows.groupBy(*keys).agg(choice.alias("_row"), *aggregates)
-    restored = [
-        F.col(name) if name in keys else F.col("_row")[name].alias(name) for name in rows.columns
-    ]
-    return chosen.select(*restored, *chosen.columns[len(keys) + 1 :])
+    restored = [_quoted(name) if name in keys else f"_row.{_quoted(name)}" for name in rows.columns]
+    return chosen.selectExpr(*restored, *map(_quoted, chosen.columns[len(keys) + 1 :]))
 
 
 def _others(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A struct of the non-key columns. Names are quoted: a CSV header may hold dots."""
-    names = [name.replace("`", "``") for name in rows.columns if name not in keys]
-    return F.struct(*(f"`{name}`" for name in names))
+    """A struct of the non-key columns."""
+    names = ", ".join(_quoted(name) for name in rows.columns if name not in keys)
+    return F.expr(f"struct({names})")
+
+
+def _quoted(name: str) -> str:
+    """A name safe to use in SQL; one from a CSV header may hold spaces or dots."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _as_one(columns: Sequence[str]) -> Column:

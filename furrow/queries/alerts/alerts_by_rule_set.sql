@@ -9,7 +9,7 @@ WITH farm_rules AS (
     SELECT *, date - row_number() OVER (PARTITION BY rule_set, farm_id ORDER BY date)::INT AS run
     FROM daily_soil_moisture
     JOIN farm_rules USING (farm_id)
-    WHERE reading_value_mean < nullif(low_threshold, 'nan')
+    WHERE reading_value_mean < low_threshold AND NOT isnan(low_threshold)
 ), runs AS (
     SELECT
         rule_set, rule_id, farm_id, run, region, crop_type, min_days, critical_threshold,
@@ -27,6 +27,9 @@ SELECT
     rule_set, rule_id, farm_id, start_date, end_date, consecutive_days,
     round_even(mean * 100, 0) / 100 AS avg_moisture,
     region, crop_type,
-    CASE WHEN mean < nullif(critical_threshold, 'nan') THEN 'CRITICAL' ELSE 'WARNING' END AS severity
+    CASE
+        WHEN mean < critical_threshold AND NOT isnan(critical_threshold) THEN 'CRITICAL'
+        ELSE 'WARNING'
+    END AS severity
 FROM runs
 WHERE consecutive_days >= min_days

@@ -7,8 +7,8 @@ WITH tests AS (
         src_row = min(src_row) OVER (PARTITION BY p.reading_id) AS is_first,
         p.farm_id IN (SELECT farm_id FROM clean_farms) AND l.unit_name IS NOT NULL AS is_consistent,
         p.reading_ts IS NOT NULL AND isfinite(p.reading_value)
-            AND p.reading_value >= coalesce(nullif(min_value, 'nan'), '-inf')
-            AND p.reading_value <= coalesce(nullif(max_value, 'nan'), 'inf') AS is_valid,
+            AND coalesce(p.reading_value >= min_value OR isnan(min_value), true)
+            AND coalesce(p.reading_value <= max_value OR isnan(max_value), true) AS is_valid,
         received_at BETWEEN p.reading_ts AND p.reading_ts + INTERVAL 60 MINUTE AS is_timely
     FROM parse_readings p
     JOIN sensor_readings raw USING (src_row)

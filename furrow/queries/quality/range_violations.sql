@@ -1,8 +1,8 @@
 SELECT
     r.*,
     CASE
-        WHEN reading_value < nullif(min_value, 'nan') THEN 'below'
-        WHEN reading_value > nullif(max_value, 'nan') THEN 'above'
+        WHEN reading_value < min_value AND NOT isnan(min_value) THEN 'below'
+        WHEN reading_value > max_value AND NOT isnan(max_value) THEN 'above'
     END AS side,
     CASE side WHEN 'below' THEN min_value ELSE max_value END AS limit_value
 FROM clean_readings r

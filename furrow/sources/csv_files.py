@@ -30,6 +30,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Left at its default, NUL, this option makes the reader drop that character from quoted cells.
+CSV_READING = {**CSV_DIALECT, "charToEscapeQuoteEscaping": '"'}
+
 _HEADER_READERS = 16
 _UNEVEN_RECORD = "_uneven_record"
 
@@ -69,7 +72,7 @@ def read_csv(
             T.StructType(fields),
             multiLine=multiline,
             columnNameOfCorruptRecord=_UNEVEN_RECORD,
-            **CSV_DIALECT,
+            **CSV_READING,
         )
         if len(layouts) > 1:
             files = files.where(F.col("_metadata.file_name").isin(names))

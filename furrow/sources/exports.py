@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from furrow.session import new_work_folder
-from furrow.sources.csv_files import CSV_DIALECT
+from furrow.sources.csv_files import CSV_DIALECT, CSV_READING
 from furrow.sources.folders import entry_names
 
 # How the names of everything that Spark's file writers leave in a folder begin.
@@ -57,7 +57,7 @@ class OutputFolder:
     def read_csv(self, name: str, schema: T.StructType | str) -> DataFrame:
         """Read back what `write_csv` wrote."""
         return self.spark.read.csv(
-            self.path(name), schema, multiLine=True, lineSep="\n", mode="FAILFAST", **CSV_DIALECT
+            self.path(name), schema, multiLine=True, lineSep="\n", mode="FAILFAST", **CSV_READING
         )
 
     def read_json(self, name: str, schema: T.StructType | str) -> DataFrame:

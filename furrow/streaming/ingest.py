@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from furrow.operators.cleaning import is_usable, parse_readings
 from furrow.rules import STANDARD_CLEANING, CleaningRules
 from furrow.schemas import READINGS
+from furrow.session import checkpoint
 from furrow.sources.messages import OK, parse_messages
 from furrow.sources.stored import AppendTable
 from furrow.streaming.job import StreamJob, first_arrivals
@@ -81,12 +82,9 @@ class MessageStream(StreamJob):
         return first_arrivals(parsed, "message_id", ["received_at"])
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        rows.persist().count()
-        try:
-            self.readings.append(batch, rows.where(F.col("status") == OK))
-            self.dead_letters.append(batch, rows.where(F.col("status") != OK))
-        finally:
-            rows.unpersist()
+        messages = checkpoint(rows)
+        self.readings.append(batch, messages.where(F.col("status") == OK))
+        self.dead_letters.append(batch, messages.where(F.col("status") != OK))
 
     def read(self) -> DataFrame:
         """Every message so far, good or bad, with its status."""

@@ -5,11 +5,18 @@ from __future__ import annotations
 import operator
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions import moments
-from furrow.functions.numbers import EXACT_SUM_TYPE, add_exact_sums, exact_sum, is_below, mean_of
+from furrow.functions.numbers import (
+    EXACT_SUM_TYPE,
+    add_exact_sums,
+    exact_sum,
+    is_below,
+    mean_of,
+    nan_to_null,
+)
 from furrow.functions.times import arrival_delay
 from furrow.operators.cleaning import of_named_sensors, with_finite_values
 from furrow.operators.daily import of_type
@@ -147,42 +154,41 @@ class AnomalyFlags:
         value = F.col("reading_value")
         finite = with_finite_values(of_named_sensors(readings))
         sensors = finite.groupBy(*SENSOR).agg(
-            moments.summarise(value).alias("moments"), F.min_by(value, "src_row").alias("origin")
+            moments.summarise(value).alias("moments"), F.min_by(value, "src_row").alias("first")
+        )
+        rows = lookup(
+            finite.select("src_row", *SENSOR, "reading_ts", value),
+            self._starting_points(batch, sensors),
+            SENSOR,
         )
-        stored = self.statistics.read(before=batch).withColumnRenamed("moments", "stored")
-        starts = lookup(sensors.drop("moments"), stored, SENSOR)
-        rows = lookup(finite.select("src_row", *SENSOR, "reading_ts", value), starts, SENSOR)
-
-        # Sums are taken from the sensor's first value, which keeps them small and precise.
         offset = value - F.col("origin")
         ordered = OrderedGroups.of(rows, SENSOR, ["src_row"]).with_totals_before(
             earlier=F.lit(1), offsets=offset, squares=offset * offset
         )
-        history = F.col("history")
-        judged = ordered.rows.withColumn("history", _history()).withColumns(
-            {"history_count": history["n"], "z_score": moments.z_score(value, history)}
-        )
-        unusual = (F.col("history_count") >= self._min_history) & (F.abs("z_score") > self._limit)
+        n = F.col("stored_count") + F.col("earlier")
+        shift = F.try_divide(F.col("offsets"), n)
+        m2 = F.col("stored_squares") + F.col("squares") - F.col("offsets") * shift
+        z_score = nan_to_null(F.try_divide(offset - shift, F.sqrt(F.try_divide(m2, n - 1))))
+        judged = ordered.rows.withColumns({"history_count": n, "z_score": z_score})
+        unusual = (n >= self._min_history) & (F.abs("z_score") > self._limit)
         self.flags.append(batch, judged.where(unusual))
-        self.statistics.accumulate(batch, sensors.drop("origin"), {"moments": moments.merge})
+        self.statistics.accumulate(batch, sensors.drop("first"), {"moments": moments.merge})
 
     def read(self) -> DataFrame:
         """All readings flagged so far."""
         return self.flags.read()
 
-
-def _history() -> Column:
-    """The summary of a row's `stored` history together with the batch's `earlier` rows."""
-    n, origin, stored = F.col("earlier"), F.col("origin"), F.col("stored")
-    offsets, squares = F.col("offsets"), F.col("squares")
-    shift = F.try_divide(offsets, n)
-    # These bounds stand in for the extremes: they coincide exactly if all values are equal.
-    reach = F.sqrt(squares)
-    in_batch = moments.moments(
-        n, origin + shift, squares - offsets * shift, origin - reach, origin + reach
-    )
-    return (
-        F.when(n == 0, stored)
-        .when(stored.isNull(), in_batch)
-        .otherwise(moments.merge(stored, in_batch))
-    )
+    def _starting_points(self, batch: int, sensors: DataFrame) -> DataFrame:
+        """Each sensor's stored count and squared deviations from an `origin` amid its values.
+
+        Sums taken from there stay small and precise, and are exactly zero while all values are
+        equal.
+        """
+        stored = F.col("moments")
+        varied = moments.varies(stored)
+        return lookup(sensors.drop("moments"), self.statistics.read(before=batch), SENSOR).select(
+            *SENSOR,
+            F.coalesce(F.when(varied, stored["mean"]), stored["low"], "first").alias("origin"),
+            F.zeroifnull(stored["n"]).alias("stored_count"),
+            F.when(varied, stored["m2"]).otherwise(0.0).alias("stored_squares"),
+        )

@@ -86,7 +86,7 @@ class SilenceWatch(StreamJob):
         super().__init__(spark, folder, "silences")
         self._longer_than = longer_than
         self._cleaning = cleaning
-        self._last_seen = KeyedTable(
+        self.last_seen = KeyedTable(
             spark, f"{folder}/last_seen", "farm_id string, received_at timestamp_ntz", ["farm_id"]
         )
         self.silences = KeyedTable(
@@ -98,10 +98,11 @@ class SilenceWatch(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         farm_id = as_text(F.col("farm_id"), self._cleaning).alias("farm_id")
-        return stream.select(farm_id, "received_at").dropna()
+        # Rows without a farm are nobody's sign of life, but they do move the feed's time on.
+        return stream.select(farm_id, "received_at")
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        seen_before = self._last_seen.read(before=batch)
+        seen_before = self.last_seen.read(before=batch)
         found = (
             pauses(seen_before.union(rows), ["farm_id"], "received_at", self._longer_than)
             .withColumnsRenamed({"gap_start": "silent_since", "gap_end": "resumed_at"})
@@ -113,8 +114,9 @@ class SilenceWatch(StreamJob):
                 "farm_id", F.col("silent_since").alias("received_at")
             )
             just_overdue = self._is_overdue(seen_now) & ~self._is_overdue(seen_before)
-            self.silences.upsert(batch, found.where(has_ended | just_overdue))
-            self._last_seen.upsert(batch, seen_now.join(seen_before, seen_now.columns, "left_anti"))
+            news = found.where(F.col("farm_id").isNotNull() & (has_ended | just_overdue))
+            self.silences.upsert(batch, news)
+            self.last_seen.upsert(batch, seen_now.join(seen_before, seen_now.columns, "left_anti"))
         finally:
             found.unpersist()
 

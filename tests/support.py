@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from furrow.session import build_session
 from furrow.sources.tables import TABLE_COLUMNS
@@ -53,28 +60,63 @@ def open_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small DataFrame. Going through Arrow saves starting Python workers."""
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    """Rows as an Arrow table with the types of a Spark schema."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, arrow_schema)
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_once(target: object, method: str) -> Iterator[None]:
+    """Make a method fail for a while, and require that the code inside stops on it."""
+    failing = patch.object(target, method, side_effect=ConnectionError("planned stop"))
+    with failing, pytest.raises((ConnectionError, StreamingQueryException), match="planned stop"):
+        yield
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with nulls first."""
-    rows = map(tuple, frame.select(*(columns or "*")).collect())
+    rows = map(tuple, result.select(*(columns or "*")).collect())
     return sorted(rows, key=lambda row: [(cell is not None, cell) for cell in row])
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
+def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     """The same rows in any order, with floats equal up to rounding noise."""
-    found = sorted(map(tuple, frame.collect()), key=_exact_cells_first)
+    found = sorted(map(tuple, result.collect()), key=_exact_cells_first)
     wanted = sorted(map(tuple, expected), key=_exact_cells_first)
-    tolerances = [_TOLERANCES.get(name, 1e-9) for name in frame.columns]
+    tolerances = [_TOLERANCES.get(name, 1e-9) for name in result.columns]
     for row, wanted_row in zip(found, wanted, strict=False):
         cells = zip(row, wanted_row, tolerances, strict=True)
         assert all(_is_close(*cell) for cell in cells), f"found {row}, expected {wanted_row}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """The same columns and rows as the statement gives."""
+def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> int:
+    """The same columns and rows as the statement gives. Returns the number of rows."""
     expected = database.sql(sql)
-    assert frame.columns == expected.columns
-    assert_rows(frame, expected.fetchall())
+    assert result.columns == expected.columns
+    rows = expected.fetchall()
+    assert_rows(result, rows)
+    return len(rows)
 
 
 def _exact_cells_first(row: tuple) -> tuple:
