@@ -1,9 +1,10 @@
 """Soil probes that slowly drift, and when they began to.
 
-Weather moves a whole region, so a probe is judged by its distance from the regional median. A
-sound probe keeps that distance. For every possible onset, a line that is level up to that day
-and sloped after it is fitted to the distances, and the best onset is kept. A sudden jump, as
-after moving a probe or starting to irrigate, fits a step better and is not reported.
+Each farm is first measured from its own usual level. The region's median of that is the weather,
+which a sound probe follows, more or less strongly depending on its soil. For every possible
+onset, the probe's distance from the weather is regressed on the weather and on a ramp that starts
+that day, and the best onset is kept. A sudden jump, as after moving a probe or starting to
+irrigate, fits a step better than a ramp and is not reported.
 
 Every fit comes from running sums over the farm's days, so the work is linear in their number.
 """
@@ -31,11 +32,11 @@ def drifting_probes(
 
     Args:
         min_drift: percentage points by which a probe must have drifted on its last day.
-        min_fit: the share of the variance in its distance that the drift must explain.
+        min_fit: the share that drift must explain of the variance that the weather leaves.
         min_days: observed days needed both before and after the onset.
         min_peers: farms that must report in a region for its median of that day to count.
     """
-    fits = _fits_by_onset(_distances_from_region(soil, min_peers))
+    fits = _fits_by_onset(_residuals(_distances_from_weather(soil, min_peers)))
     candidate = F.struct("fit", "drift_start", "drift_per_day", "total_drift")
     is_supported = (F.col("days_before") >= min_days) & (F.col("days_after") >= min_days)
     return (
@@ -59,61 +60,79 @@ def drifting_probes(
     )
 
 
-def _distances_from_region(soil: DataFrame, min_peers: int) -> DataFrame:
-    """Each farm-day's `distance` from the regional median, with spikes smoothed away."""
+def _distances_from_weather(soil: DataFrame, min_peers: int) -> DataFrame:
+    """Each farm-day's regional `weather` and its `distance` from it, with spikes smoothed away."""
     mean, region_day = F.col("reading_value_mean"), ["region", "date"]
-    days = checkpoint(with_finite_means(soil).select("farm_id", *region_day, mean))
-    typical = medians(days, region_day, mean, "typical").where(F.col("group_size") >= min_peers)
-    distance = F.percentile(mean - F.col("typical"), 0.5).over(farm_days_between(-2, 2))
-    # A lone day, such as one dated by a reset clock, would have undue leverage on the line.
-    company = F.count("*").over(farm_days_between(-2, 2))
+    unusualness = (mean - F.percentile(mean, 0.5).over(Window.partitionBy("farm_id"))).alias("own")
+    days = checkpoint(with_finite_means(soil).select("farm_id", *region_day, unusualness))
+    weather = medians(days, region_day, F.col("own"), "weather")
+    nearby = farm_days_between(-2, 2)
     return (
-        lookup(days, typical, region_day, "inner")
-        .select("farm_id", *region_day, distance.alias("distance"), company.alias("company"))
-        .where(F.col("company") > 1)
+        lookup(days, weather.where(F.col("group_size") >= min_peers), region_day, "inner")
+        .select(
+            "farm_id",
+            *region_day,
+            F.percentile("weather", 0.5).over(nearby).alias("weather"),
+            F.percentile(F.col("own") - F.col("weather"), 0.5).over(nearby).alias("distance"),
+            F.count("*").over(nearby).alias("nearby_days"),
+        )
+        # A lone day, such as one dated by a reset clock, would have undue leverage on the ramp.
+        .where(F.col("nearby_days") > 1)
     )
 
 
-def _fits_by_onset(distances: DataFrame) -> DataFrame:
-    """For each day as the onset: the fitted ramp, and how well a step would fit instead."""
+def _residuals(distances: DataFrame) -> DataFrame:
+    """Per farm-day: the time `t` from the farm's last day, the centred weather `w`, and the part
+    `y` of the distance that the weather does not explain."""
     farm = Window.partitionBy("farm_id")
-    later = farm.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
-    t, y, n, after = F.col("t"), F.col("y"), F.col("n"), F.col("days_after")
-    sums = distances.select(
+    w = F.col("weather") - F.avg("weather").over(farm)
+    sensitivity = F.zeroifnull(F.regr_slope("distance", "weather").over(farm))
+    return distances.select(
         "farm_id",
         "region",
         "date",
         F.datediff("date", F.max("date").over(farm)).cast("double").alias("t"),
-        (F.col("distance") - F.avg("distance").over(farm)).alias("y"),
-        F.count("*").over(farm).alias("n"),
-        F.var_pop("distance").over(farm).alias("variance"),
-    ).withColumns(
-        {
-            "days_after": F.count("*").over(later),
-            "sum_t": F.sum(t).over(later),
-            "sum_y": F.sum(y).over(later),
-            "sum_tt": F.sum(t * t).over(later),
-            "sum_ty": F.sum(t * y).over(later),
-        }
+        w.alias("w"),
+        (F.col("distance") - F.avg("distance").over(farm) - sensitivity * w).alias("y"),
+    )
+
+
+def _fits_by_onset(residuals: DataFrame) -> DataFrame:
+    """For each day as the onset: the fitted ramp, and how well a step would fit instead."""
+    farm = Window.partitionBy("farm_id")
+    later = farm.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    t, w, y, n = F.col("t"), F.col("w"), F.col("y"), F.col("all_1")
+    over_all = {"1": F.lit(1), "ww": w * w, "yy": y * y}
+    over_later = {"1": F.lit(1), "t": t, "w": w, "y": y, "tt": t * t, "tw": t * w, "ty": t * y}
+    sums = residuals.select(
+        "*",
+        *(F.sum(term).over(farm).alias(f"all_{name}") for name, term in over_all.items()),
+        *(F.sum(term).over(later).alias(f"later_{name}") for name, term in over_later.items()),
     )
+    after = {name: F.col(f"later_{name}") for name in over_later}
 
-    def explained(covariation: Column, variation: Column) -> Column:
-        return nan_to_null(F.try_divide(covariation**2, variation * n * F.col("variance")))
+    def regress(x: Column, xx: Column, xw: Column, xy: Column) -> tuple[Column, Column]:
+        """The slope and explained share of a regressor, given by its sums, net of the weather."""
+        variation = xx - x * x / n - F.zeroifnull(F.try_divide(xw * xw, F.col("all_ww")))
+        slope = F.try_divide(xy, variation)
+        return slope, nan_to_null(F.try_divide(slope * xy, F.col("all_yy")))
 
-    # The ramp is the number of days since the onset, and zero before it.
-    ramp_sum = F.col("sum_t") - after * t
-    ramp_squares = F.col("sum_tt") - 2 * t * F.col("sum_t") + after * t * t
-    ramp_variation = ramp_squares - ramp_sum * ramp_sum / n
-    ramp_covariation = F.col("sum_ty") - t * F.col("sum_y")
-    slope = F.try_divide(ramp_covariation, ramp_variation)
+    # After the onset, the step is one and the ramp counts the days since; before it both are zero.
+    _, step_fit = regress(after["1"], after["1"], after["w"], after["y"])
+    slope, ramp_fit = regress(
+        after["t"] - t * after["1"],
+        after["tt"] - 2 * t * after["t"] + t * t * after["1"],
+        after["tw"] - t * after["w"],
+        after["ty"] - t * after["y"],
+    )
     return sums.select(
         "farm_id",
         "region",
         F.col("date").alias("drift_start"),
-        (n - after).alias("days_before"),
-        after,
+        (n - after["1"]).alias("days_before"),
+        after["1"].alias("days_after"),
         slope.alias("drift_per_day"),
         (-t * slope).alias("total_drift"),
-        explained(ramp_covariation, ramp_variation).alias("fit"),
-        explained(F.col("sum_y"), after * (n - after) / n).alias("step_fit"),
+        ramp_fit.alias("fit"),
+        step_fit.alias("step_fit"),
     )
