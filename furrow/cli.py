@@ -1,4 +1,4 @@
-"""The command line: `python -m furrow batch|list|run`."""
+"""The command line: `python -m furrow batch|import|list|run`."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from furrow.operators.run_report import Run
-from furrow.plans.batch import run_batch
+from furrow.plans.batch import import_tables, run_batch
 from furrow.queries import (
     alerts,
     anomalies,
@@ -75,6 +75,10 @@ def _batch(options: argparse.Namespace) -> None:
     print(summary)
 
 
+def _import(options: argparse.Namespace) -> None:
+    import_tables(build_session(), options.input, options.data, multiline=not options.single_line)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in table_jobs().items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
@@ -94,8 +98,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="furrow", description="Farm sensor analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    batch = commands.add_parser("batch", help="turn the two CSV inputs into all standard outputs")
-    batch.add_argument("input", help="folder with farms.csv and sensor_readings.csv")
+    csv_input = argparse.ArgumentParser(add_help=False)
+    csv_input.add_argument("input", help="folder with farms.csv and sensor_readings.csv")
+    csv_input.add_argument(
+        "--single-line", action="store_true", help="no reading spans lines: split large files"
+    )
+
+    batch = commands.add_parser("batch", parents=[csv_input], help="write all standard outputs")
     batch.add_argument("output", help="folder for the outputs; earlier ones are replaced")
     batch.add_argument("--low-threshold", type=float, default=STANDARD_ALERTS.low_threshold)
     batch.add_argument("--min-days", type=int, default=STANDARD_ALERTS.min_days)
@@ -103,13 +112,14 @@ def _parser() -> argparse.ArgumentParser:
         "--critical-threshold", type=float, default=STANDARD_ALERTS.critical_threshold
     )
     batch.add_argument("--lenient", action="store_true", help="accept unreadable farm start dates")
-    batch.add_argument(
-        "--single-line", action="store_true", help="no cell holds a line break: split large files"
-    )
     batch.add_argument("--run-name", default=Run.name)
     batch.add_argument("--started-at", type=datetime.fromisoformat, help="default: the clock")
     batch.set_defaults(command=_batch)
 
+    tables = commands.add_parser("import", parents=[csv_input], help="store CSV input as tables")
+    tables.add_argument("data", help="folder for the new Parquet tables")
+    tables.set_defaults(command=_import)
+
     commands.add_parser("list", help="name the jobs that `run` offers").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run one job over a folder of Parquet tables")

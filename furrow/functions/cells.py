@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from furrow.rules import STANDARD_CLEANING, CleaningRules
+from furrow.rules import MISSING_TOKENS, STANDARD_CLEANING, CleaningRules
 
 _SPACE = r"\p{IsWhite_Space}"
 
@@ -27,12 +27,12 @@ _TIDY_DAY_FIRST_TIME = rf"\A\d\d/\d\d/(?:{_YEAR}) \d\d:\d\d\z"
 
 def is_missing(cell: Column, rules: CleaningRules = STANDARD_CLEANING) -> Column:
     """Whether the cell is null or one of the missing-value tokens."""
-    return cell.isNull() | F.array_contains(_literals(rules.missing_tokens), cell)
+    return cell.isNull() | cell.isin(*_literals(rules.missing_tokens))
 
 
 def as_text(cell: Column, rules: CleaningRules = STANDARD_CLEANING) -> Column:
     """The cell unchanged, or null if it is missing."""
-    return F.when(~F.array_contains(_literals(rules.missing_tokens), cell), cell)
+    return F.when(~cell.isin(*_literals(rules.missing_tokens)), cell)
 
 
 def as_sensor_type(cell: Column, rules: CleaningRules = STANDARD_CLEANING) -> Column:
@@ -45,17 +45,19 @@ def as_sensor_type(cell: Column, rules: CleaningRules = STANDARD_CLEANING) -> Co
 
 def as_number(cell: Column, rules: CleaningRules = STANDARD_CLEANING) -> Column:
     """A decimal, with optional sign and exponent, or an infinity, as a double."""
-    return F.when(cell.rlike(_NUMBER), as_text(cell, rules)).try_cast("double")
+    return F.when(cell.rlike(_NUMBER), _unless_sentinel(cell, rules)).try_cast("double")
 
 
 def as_whole_number(cell: Column, rules: CleaningRules = STANDARD_CLEANING) -> Column:
     """An optional sign and up to nine digits, as a long."""
-    return F.when(cell.rlike(_WHOLE_NUMBER), as_text(cell, rules)).try_cast("bigint")
+    return F.when(cell.rlike(_WHOLE_NUMBER), _unless_sentinel(cell, rules)).try_cast("bigint")
 
 
 def as_date(cell: Column, rules: CleaningRules = STANDARD_CLEANING) -> Column:
-    """A real date written exactly as yyyy-MM-dd."""
-    return F.when(cell.rlike(_ISO_DATE), as_text(cell, rules)).try_cast("date")
+    """A real date written exactly as yyyy-MM-dd, or else in the format that the rules name."""
+    if rules.date_format is not None:
+        return F.try_to_date(_unless_sentinel(cell, rules), rules.date_format)
+    return F.when(cell.rlike(_ISO_DATE), _unless_sentinel(cell, rules)).try_cast("date")
 
 
 def repair_time_text(cell: Column, rules: CleaningRules = STANDARD_CLEANING) -> Column:
@@ -70,27 +72,36 @@ def has_outer_space(cell: Column) -> Column:
     return cell.rlike(rf"\A{_SPACE}|{_SPACE}\z")
 
 
+def loosely(cell: Column) -> Column:
+    """The text in lower case and without outer white space, for finding variant spellings."""
+    return F.lower(F.regexp_replace(cell, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", ""))
+
+
 def as_time(cell: Column, rules: CleaningRules = STANDARD_CLEANING) -> Column:
     """A `day/month/year hour:minute` text, repaired and stripped, as a time without zone.
 
     The text is rearranged into ISO order and cast. Parsing it with a format would go through
     the session's zone and move times that daylight saving skips.
     """
+    cell, dash = _unless_sentinel(cell, rules), F.lit("-")
     # Nearly all times are tidy, and slicing those takes half the time of capturing groups.
-    tidy = F.concat_ws(
-        "-", cell.substr(7, 4), cell.substr(4, 2), F.concat(cell.substr(1, 2), cell.substr(11, 6))
-    )
+    year, month, day = cell.substr(7, 4), cell.substr(4, 2), cell.substr(1, 2)
+    tidy = F.concat(year, dash, month, dash, day, cell.substr(11, 6))
     repaired = repair_time_text(cell, rules)
     untidy = F.regexp_replace(repaired, _DAY_FIRST_TIME, "$3-$2-$1 $4:$5")
-    return (
-        F.when(is_missing(cell, rules), None)
-        .when(cell.rlike(_TIDY_DAY_FIRST_TIME) & (repaired == cell), tidy)
-        .when(repaired.rlike(_DAY_FIRST_TIME), untidy)
-        .try_cast("timestamp_ntz")
+    iso_text = F.when(cell.rlike(_TIDY_DAY_FIRST_TIME) & (repaired == cell), tidy).when(
+        repaired.rlike(_DAY_FIRST_TIME), untidy
     )
+    return iso_text.try_cast("timestamp_ntz")
+
+
+def _unless_sentinel(cell: Column, rules: CleaningRules) -> Column:
+    """Null for tokens added to the standard ones, such as -999. No standard token converts."""
+    sentinels = sorted(set(rules.missing_tokens) - set(MISSING_TOKENS))
+    return F.when(~cell.isin(sentinels), cell) if sentinels else cell
 
 
 @cache
-def _literals(texts: tuple[str, ...]) -> Column:
+def _literals(texts: tuple[str, ...]) -> tuple[Column, ...]:
     """Built once, because every literal costs several calls into the JVM."""
-    return F.lit(list(texts)).cast("array<string>")
+    return tuple(map(F.lit, texts))

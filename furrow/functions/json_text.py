@@ -40,9 +40,8 @@ def leaves(value: Column, data_type: T.DataType, *path: Column) -> Column:
     A path joins member names and 0-based list positions with dots.
     """
     if isinstance(data_type, T.StructType):
-        return F.concat(
-            *(leaves(value[part.name], part.dataType, *path, F.lit(part.name)) for part in data_type)
-        )
+        members = [(member.name, member.dataType) for member in data_type]
+        return F.concat(*(leaves(value[name], kind, *path, F.lit(name)) for name, kind in members))
     if isinstance(data_type, T.ArrayType):
         item_type = data_type.elementType
         return F.flatten(

@@ -49,24 +49,25 @@ def reading_features(readings: DataFrame) -> DataFrame:
     week = Window.partitionBy(*SENSOR).orderBy(F.unix_date("date")).rangeBetween(-3, 3)
     level = F.percentile("moments.mean", 0.5).over(week).alias("level")
     days = summarise_days(sensors.rows).select(*SENSOR_DAY, F.col("moments").alias("day"), level)
-    in_sequence = sensors.with_previous("before", value).checkpointed().with_next("after", value)
+    in_sequence = sensors.with_previous("before", value).with_next("after", value)
     rows = lookup(in_sequence.rows.withColumn("date", day_of("reading_ts")), days, SENSOR_DAY)
     features = _features()
     return rows.withColumns(features).select("reading_id", "reading_ts", *features)
 
 
-def train(cases: DataFrame, path: str) -> None:
+def train(cases: DataFrame, outputs: OutputFolder) -> None:
     """Fit the classifier to the `reading_features` that have a `verdict`, and save it."""
     judged = cases.where(F.col("verdict").isNotNull())
     forest = RandomForestClassifier(
         numTrees=30, maxDepth=7, maxBins=64, minInstancesPerNode=3, weightCol="weight", seed=7
     )
-    forest.fit(learning.training_set(judged, list(_features()), F.col("verdict"))).save(path)
+    examples = learning.training_set(judged, list(_features()), F.col("verdict"))
+    learning.publish(forest.fit(examples), outputs, MODEL)
 
 
-def score(cases: DataFrame, path: str) -> DataFrame:
+def score(cases: DataFrame, outputs: OutputFolder) -> DataFrame:
     """Add the saved classifier's `fault_score`, from 0 to 1, to rows of `reading_features`."""
-    model = RandomForestClassificationModel.load(path).setPredictionCol("")
+    model = RandomForestClassificationModel.load(learning.current_version(outputs, MODEL))
     scored = model.transform(learning.with_feature_vector(cases, list(_features())))
     return scored.select(*cases.columns, learning.positive_probability().alias("fault_score"))
 
@@ -78,8 +79,8 @@ def classify_later_readings(
     features = reading_features(readings).where(F.col("reading_id").isNotNull())
     cases = checkpoint(features.join(latest_verdicts(labels), "reading_id", "left"))
     is_later = day_of("reading_ts") >= score_from
-    train(cases.where(~is_later), outputs.path(MODEL))
-    scored = score(cases.where(is_later), outputs.path(MODEL))
+    train(cases.where(~is_later), outputs)
+    scored = score(cases.where(is_later), outputs)
     quality = learning.ranking_quality(scored, "verdict", "fault_score")
     outputs.write_json(f"{MODEL}_quality", quality)
     return scored.select("reading_id", "verdict", "fault_score")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.session import checkpoint
+from furrow.sources.exports import OutputFolder
 
 _PRIOR_WEIGHT = 1e-3
 
@@ -26,7 +29,9 @@ def training_set(rows: DataFrame, features: Sequence[str], label: Column) -> Dat
     Two all but weightless examples, labelled 0 and 1, act as a neutral prior. With them a new
     installation, which has no history or only one outcome yet, still gets a model.
     """
-    examples = rows.select(*features, label.cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    examples = rows.select(
+        *features, label.cast("double").alias("label"), F.lit(1.0).alias("weight")
+    )
     prior = rows.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(_PRIOR_WEIGHT).alias("weight")
     )
@@ -34,6 +39,18 @@ def training_set(rows: DataFrame, features: Sequence[str], label: Column) -> Dat
     return checkpoint(with_feature_vector(both, features).select("features", "label", "weight"))
 
 
+def publish(model: MLWritable, outputs: OutputFolder, name: str) -> None:
+    """Save a model beside its earlier versions, and only then make it the current one."""
+    version = uuid.uuid4().hex
+    model.save(outputs.path(f"{name}/{version}"))
+    outputs.write_text(f"{name}/current", version)
+
+
+def current_version(outputs: OutputFolder, name: str) -> str:
+    """The path of the model last published under this name."""
+    return outputs.path(f"{name}/{outputs.read_lines(f'{name}/current').first().value}")
+
+
 def positive_probability() -> Column:
     """A classifier's probability of the label 1."""
     return vector_to_array(F.col("probability"))[1]

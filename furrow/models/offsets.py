@@ -10,9 +10,10 @@ with n days
     (A v)[farm] = (n + 1) v[farm] - the sum over its days of the region's mean of v that day
     b[farm] = the sum over its days of its deviations from the region's mean moisture that day
 
-All regions are solved together by conjugate gradients, preconditioned with n + 1. `A` is never
-formed: a product with it is a grouping by day and a grouping by farm. Its rows add up to one and
-are negative off the diagonal, so no offset is further off than the largest residual.
+All regions are solved together by conjugate gradients. The preconditioner divides by n + 1 and
+centres the result, since a region's offsets are known to average zero. `A` is never formed: a
+product with it is a grouping by day and a grouping by farm. Its rows add up to one and are
+negative off the diagonal, so no offset is further off than the largest residual.
 """
 
 from __future__ import annotations
@@ -35,20 +36,20 @@ def farm_moisture_offsets(
     days = checkpoint(
         with_finite_means(soil).select(*_FARM, "date", F.col("reading_value_mean").alias("value"))
     )
-    residual = F.col("residual")
-    farms = checkpoint(
+    start = (
         _summed_deviations(days, F.collect_list("date").alias("dates"))
         .withColumnRenamed("deviations", "residual")
-        .withColumns({"offset": F.lit(0.0), "direction": residual / _stiffness()})
+        .withColumns(dict.fromkeys(["offset", "direction", "product"], F.lit(0.0)))
     )
+    farms = _advance(start)
     for _ in range(max_steps):
-        if farms.where(F.abs(nan_to_null(residual)) > tolerance).isEmpty():
+        if farms.where(F.abs(nan_to_null(F.col("residual"))) > tolerance).isEmpty():
             return farms.select(
                 *_FARM,
                 F.array_size("dates").cast("bigint").alias("observed_days"),
                 F.col("offset").alias("moisture_offset"),
             )
-        farms = checkpoint(_conjugate_gradient_step(farms))
+        farms = _advance(_with_product(farms))
     raise ArithmeticError(f"the offsets did not settle within {max_steps} steps")
 
 
@@ -62,34 +63,41 @@ def _summed_deviations(days: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
-def _conjugate_gradient_step(farms: DataFrame) -> DataFrame:
-    residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
+def _with_product(farms: DataFrame) -> DataFrame:
+    """Add the `product` of `A` and the search `direction`."""
+    direction = F.col("direction")
     days = farms.select(*_FARM, F.explode("dates").alias("date"), direction.alias("value"))
-    farms_with_products = checkpoint(
-        farms.join(_summed_deviations(days), list(_FARM)).withColumn(
-            "product", direction + F.col("deviations")
-        )
+    return farms.join(_summed_deviations(days), list(_FARM)).withColumn(
+        "product", direction + F.col("deviations")
     )
 
+
+def _advance(farms: DataFrame) -> DataFrame:
+    """Move each region's offsets along its `direction`, and choose the next direction."""
+    residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
+    stiffness = F.array_size("dates") + 1
+
     def dot(first: Column, second: Column) -> Column:
-        return F.sum(first * second / _stiffness())
+        return F.sum(first * second / stiffness)
 
-    # The new residual's norm is expanded in the old vectors, so one aggregation gives both scalars.
+    # Sums of the next residual are expanded in the present vectors, so one aggregation will do.
     norm = dot(residual, residual)
     step = F.zeroifnull(F.try_divide(norm, F.sum(direction * product)))
     next_norm = norm - 2 * step * dot(residual, product) + step * step * dot(product, product)
-    scalars = farms_with_products.groupBy("region").agg(
-        step.alias("step"), F.zeroifnull(F.try_divide(next_norm, norm)).alias("momentum")
+    farms = checkpoint(farms)
+    scalars = farms.groupBy("region").agg(
+        step.alias("step"),
+        F.zeroifnull(F.try_divide(next_norm, norm)).alias("momentum"),
+        (F.avg(residual / stiffness) - step * F.avg(product / stiffness)).alias("centre"),
     )
     next_residual = residual - F.col("step") * product
-    return lookup(farms_with_products, scalars, ["region"]).select(
-        *_FARM,
-        "dates",
-        next_residual.alias("residual"),
-        (F.col("offset") + F.col("step") * direction).alias("offset"),
-        (next_residual / _stiffness() + F.col("momentum") * direction).alias("direction"),
+    next_direction = next_residual / stiffness - F.col("centre") + F.col("momentum") * direction
+    return checkpoint(
+        lookup(farms, scalars, ["region"]).select(
+            *_FARM,
+            "dates",
+            next_residual.alias("residual"),
+            (F.col("offset") + F.col("step") * direction).alias("offset"),
+            next_direction.alias("direction"),
+        )
     )
-
-
-def _stiffness() -> Column:
-    return F.array_size("dates") + 1

@@ -66,9 +66,9 @@ def with_features(soil: DataFrame, rules: AlertRules = STANDARD_ALERTS) -> DataF
     )
 
 
-def forecast(days: DataFrame, path: str) -> DataFrame:
+def forecast(days: DataFrame, outputs: OutputFolder) -> DataFrame:
     """Add the saved model's `forecast` of the next day's mean to rows of `with_features`."""
-    model = LinearRegressionModel.load(path)
+    model = LinearRegressionModel.load(learning.current_version(outputs, FORECAST_MODEL))
     changes = model.transform(learning.with_feature_vector(days, FEATURES))
     return changes.select(*days.columns, (F.col("level") + F.col("prediction")).alias("forecast"))
 
@@ -83,10 +83,10 @@ def forecast_later_days(soil: DataFrame, score_from: date, outputs: OutputFolder
     days = checkpoint(with_features(soil).select("farm_id", "date", moisture, next_mean, *FEATURES))
     settled = days.where(actual.isNotNull() & (F.date_add("date", 1) < score_from))
     examples = learning.training_set(settled, FEATURES, clamp(actual, 0.0, 100.0) - F.col("level"))
-    path = outputs.path(FORECAST_MODEL)
-    LinearRegression(regParam=0.01, solver="normal", weightCol="weight").fit(examples).save(path)
+    regression = LinearRegression(regParam=0.01, solver="normal", weightCol="weight")
+    learning.publish(regression.fit(examples), outputs, FORECAST_MODEL)
 
-    forecasts = forecast(days.where(F.col("date") >= score_from), path).select(
+    forecasts = forecast(days.where(F.col("date") >= score_from), outputs).select(
         "farm_id", "date", moisture.alias("moisture"), "forecast", actual
     )
     errors = forecasts.agg(
@@ -117,9 +117,9 @@ def risk_cases(soil: DataFrame, horizon_days: int, rules: AlertRules) -> DataFra
     )
 
 
-def assess_risk(days: DataFrame, path: str) -> DataFrame:
+def assess_risk(days: DataFrame, outputs: OutputFolder) -> DataFrame:
     """Add the saved model's `risk` of an alert, from 0 to 1, to rows of `with_features`."""
-    model = LogisticRegressionModel.load(path)
+    model = LogisticRegressionModel.load(learning.current_version(outputs, RISK_MODEL))
     scored = model.transform(learning.with_feature_vector(days, FEATURES))
     return scored.select(*days.columns, learning.positive_probability().alias("risk"))
 
@@ -139,11 +139,11 @@ def assess_later_days(
     cases = checkpoint(risk_cases(soil, horizon_days, rules))
     last_settled = score_from - timedelta(days=horizon_days + rules.min_days)
     settled = cases.where(F.col("date") <= last_settled)
-    path = outputs.path(RISK_MODEL)
+    examples = learning.training_set(settled, FEATURES, F.col("alert_follows"))
     classifier = LogisticRegression(regParam=0.01, tol=1e-4, weightCol="weight")
-    classifier.fit(learning.training_set(settled, FEATURES, F.col("alert_follows"))).save(path)
+    learning.publish(classifier.fit(examples), outputs, RISK_MODEL)
 
-    scored = assess_risk(cases.where(F.col("date") >= score_from), path)
+    scored = assess_risk(cases.where(F.col("date") >= score_from), outputs)
     quality = learning.ranking_quality(scored, "alert_follows", "risk")
     outputs.write_json(f"{RISK_MODEL}_quality", quality)
     return scored.select("farm_id", "date", "alert_follows", "risk")

@@ -75,7 +75,8 @@ def _alert_snapshots(versions: DataFrame, rules: AlertRules) -> DataFrame:
         .withColumns({"change_days": F.sort_array(change_days), "length": length})
         .where(F.col("length") >= rules.min_days)
         .select("*", F.posexplode("change_days").alias("step", "snapshot"))
-        .where((snapshot >= F.col("arrival_date")) & (revised_on.isNull() | (snapshot < revised_on)))
+        .where(snapshot >= F.col("arrival_date"))
+        .where(revised_on.isNull() | (snapshot < revised_on))
         .withColumn("next_snapshot", F.get("change_days", F.col("step") + 1))
     )
     runs = low_runs(days, rules.low_threshold, ["stretch", "snapshot", "next_snapshot"])

@@ -1,4 +1,4 @@
-"""Alerts under several sets of rules at once: governed rule sets and what-if sweeps."""
+"""Alerts under other rules: governed rule sets, what-if sweeps, and other views of the data."""
 
 from __future__ import annotations
 
@@ -7,10 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.alerts import grade_runs, low_runs
-from furrow.operators.relational import last_per_key
-from furrow.rules import CRITICAL, STANDARD_ALERTS
-from furrow.schemas import ALERT_COLUMNS
+from furrow.functions.numbers import exact_mean, round_to_hundredths
+from furrow.operators.alerts import grade_runs, low_moisture_alerts, low_runs
+from furrow.operators.audits import with_broken_limit
+from furrow.operators.daily import of_type, summarise_days, with_labels
+from furrow.operators.relational import differences, last_per_key
+from furrow.operators.trends import fill_moisture_gaps
+from furrow.rules import CRITICAL, SOIL_MOISTURE, STANDARD_ALERTS, AlertRules
+from furrow.schemas import ALERT_COLUMNS, ALERT_KEY, FARM_LABELS
+from furrow.session import checkpoint, measured
 
 
 def rules_by_crop(farms: DataFrame, alert_rules: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def rules_by_crop(farms: DataFrame, alert_rules: DataFrame) -> DataFrame:
 
 def alerts_by_rule_set(soil: DataFrame, farms: DataFrame, alert_rules: DataFrame) -> DataFrame:
     """The alerts of every rule set, each with the `rule_id` that raised it."""
-    days = soil.join(rules_by_crop(farms, alert_rules), "crop_type")
+    days = soil.join(measured(rules_by_crop(farms, alert_rules)), "crop_type")
     scenario = ["rule_set", "rule_id", "min_days", "critical_threshold"]
     runs = low_runs(days, F.col("low_threshold"), scenario)
     alerts = grade_runs(runs, F.col("min_days"), F.col("critical_threshold"))
@@ -76,5 +81,47 @@ def threshold_sweep(
     return all_settings.join(totals, setting, "left").fillna(0)
 
 
+def alerts_across_gaps(
+    soil: DataFrame, rules: AlertRules = STANDARD_ALERTS, max_missing_days: int = 3
+) -> DataFrame:
+    """How the alerts change if short holes in the data are filled instead of ending a run.
+
+    An 'insert' is a drought that outages hid, an 'update' one that they cut short, and a 'delete'
+    an alert that turns out to be part of an earlier one.
+    """
+    days = checkpoint(soil.select("farm_id", "date", *FARM_LABELS, "reading_value_mean"))
+    estimates = (
+        fill_moisture_gaps(days, max_missing_days, carried=FARM_LABELS)
+        .where("filled")
+        .select("farm_id", "date", *FARM_LABELS, F.col("moisture").alias("reading_value_mean"))
+        .join(days, ["farm_id", "date"], "left_anti")
+        .withColumn("reading_value_mean", round_to_hundredths(F.col("reading_value_mean")))
+    )
+    bridged = low_moisture_alerts(days.unionByName(estimates), rules)
+    return differences(low_moisture_alerts(days, rules), bridged, ALERT_KEY)
+
+
+def alerts_without_impossible_values(
+    readings: DataFrame, farms: DataFrame, limits: DataFrame, rules: AlertRules = STANDARD_ALERTS
+) -> DataFrame:
+    """How the alerts change if physically impossible values are left out of the daily means.
+
+    One error code such as -99.9 makes a moist day low, and one such as 255 hides a dry day.
+    """
+    value = F.col("reading_value")
+    possible = F.when(F.col("side").isNull(), value)
+    summaries = summarise_days(
+        with_broken_limit(of_type(readings, SOIL_MOISTURE), limits),
+        round_to_hundredths(exact_mean(value)).alias("of_all"),
+        round_to_hundredths(exact_mean(possible)).alias("of_possible"),
+    )
+    days = checkpoint(with_labels(summaries.drop("total", "moments"), farms))
+    as_raised, as_corrected = (
+        low_moisture_alerts(days.withColumnRenamed(mean, "reading_value_mean"), rules)
+        for mean in ("of_all", "of_possible")
+    )
+    return differences(as_raised, as_corrected, ALERT_KEY)
+
+
 def _each(values: Sequence[float]) -> Column:
     return F.explode(F.lit(sorted(set(values))))

@@ -52,7 +52,7 @@ def alert_priority(alerts: DataFrame) -> DataFrame:
     queues = OrderedGroups.of(
         alerts.withColumns(urgency), ["region"], [*urgency, "avg_moisture", *ALERT_KEY]
     )
-    ranked = queues.with_totals_before(ahead=F.lit(1)).rows
+    ranked = queues.with_totals(before={"ahead": F.lit(1)}).rows
     return ranked.select(*alerts.columns, (F.col("ahead") + 1).alias("priority"))
 
 

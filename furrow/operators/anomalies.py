@@ -12,7 +12,7 @@ from furrow.operators.daily import summarise_days, with_finite_means
 from furrow.operators.quantiles import medians
 from furrow.operators.relational import lookup
 from furrow.schemas import SENSOR, SENSOR_DAY
-from furrow.session import checkpoint
+from furrow.session import checkpoint, measured
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 _NORMAL_MAD = 0.6745
@@ -62,7 +62,7 @@ def peer_outlier_days(daily: DataFrame, min_peers: int = 3, limit: float = 3.5)
     mean = F.col("reading_value_mean")
     deviation = mean - F.col("peer_median")
     days = checkpoint(with_finite_means(daily).select(*SENSOR_DAY, "region", mean))
-    centres = checkpoint(medians(days, peer_group, mean, "peer_median"))
+    centres = measured(medians(days, peer_group, mean, "peer_median"))
     centred = lookup(days, centres.withColumnRenamed("group_size", "peers"), peer_group)
     spreads = medians(centred, peer_group, F.abs(deviation), "spread").where(
         (F.col("group_size") >= min_peers) & (F.col("spread") >= _SMALLEST_SPREAD)

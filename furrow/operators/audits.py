@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions import cells
-from furrow.functions.numbers import is_finite, nan_to_null
-from furrow.functions.times import arrival_delay
+from furrow.functions.numbers import is_finite, nan_to_null, sum_or_zero
+from furrow.functions.times import arrival_delay, day_of, minutes_between, week_of
 from furrow.operators.cleaning import is_usable, parse_readings, with_registered
+from furrow.operators.quantiles import quantile, ranked_values
 from furrow.operators.relational import lookup
 from furrow.rules import STANDARD_CLEANING, CleaningRules
 from furrow.schemas import READING_COLUMNS
@@ -78,7 +79,7 @@ def duplicate_conflicts(parsed: DataFrame) -> DataFrame:
 def register_coverage(
     readings: DataFrame, farms: DataFrame, now: Column, stale_after: timedelta = STALE_AFTER
 ) -> DataFrame:
-    """Every farm in the register or the feed, as 'unregistered', 'silent', 'stale' or 'reporting'."""
+    """Every farm in register or feed, as 'unregistered', 'silent', 'stale' or 'reporting'."""
     activity = readings.groupBy("farm_id").agg(
         F.count("*").alias("readings"),
         F.min("reading_ts").alias("first_ts"),
@@ -152,3 +153,21 @@ def quality_scorecard(
     )
     consistency = F.when(F.col("registered"), F.col("consistency")).otherwise(0.0)
     return with_registered(scores, farms).withColumn("consistency", consistency).drop("registered")
+
+
+def arrival_delays(readings: DataFrame) -> DataFrame:
+    """Per week of arrival: exact percentiles of the minutes that clean readings took to arrive.
+
+    They tell how long a day's figures keep changing, and what lateness a live view must allow.
+    """
+    delay = minutes_between(F.col("reading_ts"), F.col("received_at")).cast("double")
+    weekly = readings.withColumn("week_start", week_of(day_of("received_at")))
+    return (
+        ranked_values(weekly, ["week_start"], delay)
+        .groupBy("week_start")
+        .agg(
+            F.sum("frequency").alias("readings"),
+            sum_or_zero(F.when(F.col("value") < 0, F.col("frequency"))).alias("future_dated"),
+            *(quantile(percent / 100).alias(f"p{percent}_minutes") for percent in (50, 90, 99)),
+        )
+    )

@@ -22,7 +22,7 @@ MAX_VALUES_IN_ONE_ROW = 100_000
 def sensor_statistics(readings: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each sensor's finite values."""
     finite = with_finite_values(of_named_sensors(readings))
-    value, mean = F.col("value"), F.col("group_mean")
+    value, mean = F.col("value"), F.col("group_sum") / F.col("group_size")
     squares = F.sum(F.col("frequency") * (value - mean) * (value - mean))
     summary = moments.moments(F.sum("frequency"), F.max(mean), squares, F.min(value), F.max(value))
     return (
@@ -81,7 +81,8 @@ def sigma_clipped_baselines(
 def _limits(kept: Column, sigmas: float) -> tuple[Column, Column]:
     """The range that survives the next pass. It never widens, so removed values stay out."""
     reach = F.when(moments.varies(kept), sigmas * moments.sample_std(kept))
-    return F.greatest(kept["low"], kept["mean"] - reach), F.least(kept["high"], kept["mean"] + reach)
+    mean = kept["mean"]
+    return F.greatest(kept["low"], mean - reach), F.least(kept["high"], mean + reach)
 
 
 def _has_outliers(kept: Column, sigmas: float) -> Column:

@@ -96,5 +96,5 @@ def soil_days_with_temperature(daily: DataFrame) -> DataFrame:
 
 
 def farm_days_between(first: int, last: int) -> WindowSpec:
-    """A farm's daily rows from `first` to `last` calendar days after each row; negative is before."""
+    """A farm's daily rows from `first` to `last` days after each row; negative is before."""
     return Window.partitionBy("farm_id").orderBy(F.unix_date("date")).rangeBetween(first, last)

@@ -8,7 +8,7 @@ per block, so the results equal those of the plain window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -57,21 +57,25 @@ class OrderedGroups:
         """The same rows, computed once. Each `with_` step reads its input twice."""
         return replace(self, blocks=checkpoint(self.blocks))
 
-    def with_totals_before(self, **amounts: Column) -> OrderedGroups:
-        """Add, under each name, the sum of an amount over the group's earlier rows, or 0."""
+    def with_totals(
+        self, before: Mapping[str, Column], overall: Mapping[str, Column] | None = None
+    ) -> OrderedGroups:
+        """Add named sums, 0 if empty, over a group's rows `before` each row, or `overall`."""
+        overall = overall or {}
+        amounts = {**before, **overall}
         block_totals = self.blocks.groupBy(*self.keys, BLOCK).agg(
             *(F.sum(amount).alias(name) for name, amount in amounts.items())
         )
-        across_blocks = Window.partitionBy(*self.keys).orderBy(BLOCK)
-        carried = F.struct(
-            *(F.sum(name).over(_before(across_blocks)).alias(name) for name in amounts)
+        group, block = Window.partitionBy(*self.keys), Window.partitionBy(*self.keys, BLOCK)
+        other_blocks = F.struct(
+            *(F.sum(name).over(_before(group.orderBy(BLOCK))).alias(name) for name in before),
+            *((F.sum(name).over(group) - F.zeroifnull(name)).alias(name) for name in overall),
         )
-        totals = {
-            name: F.zeroifnull(F.sum(amount).over(_before(self.block_window)))
-            + F.zeroifnull(F.col(_CARRIED)[name])
-            for name, amount in amounts.items()
-        }
-        return self._with_columns(totals, block_totals, across_blocks, carried)
+        totals = {}
+        for name, amount in amounts.items():
+            own_block = F.sum(amount).over(block if name in overall else _before(self.block_window))
+            totals[name] = F.zeroifnull(own_block) + F.zeroifnull(F.col(_CARRIED)[name])
+        return self._with_columns(totals, block_totals, other_blocks)
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the nearest non-null `value` of the group's earlier rows."""
@@ -91,21 +95,17 @@ class OrderedGroups:
         carried = F.last(name, ignorenulls=True).over(_before(across_blocks))
         in_block = Window.partitionBy(*self.keys, BLOCK).orderBy(*map(direction, self.order))
         nearest = F.coalesce(F.last(value, ignorenulls=True).over(_before(in_block)), _CARRIED)
-        return self._with_columns({name: nearest}, block_edges, across_blocks, carried)
+        return self._with_columns({name: nearest}, block_edges, carried)
 
     def _with_columns(
-        self,
-        columns: dict[str, Column],
-        per_block: DataFrame,
-        across_blocks: WindowSpec,
-        carried: Column,
+        self, columns: dict[str, Column], per_block: DataFrame, carried: Column
     ) -> OrderedGroups:
         """Add columns that read, from `_CARRIED`, what a group brings along from other blocks."""
-        continues = F.row_number().over(across_blocks) > 1
+        straddles = F.count("*").over(Window.partitionBy(*self.keys)) > 1
         carries = per_block.select(
-            *self.keys, BLOCK, F.when(continues, carried).alias(_CARRIED)
+            *self.keys, BLOCK, F.when(straddles, carried).alias(_CARRIED)
         ).where(F.col(_CARRIED).isNotNull())
-        # Only one group can continue into a block, so there is at most one row per partition.
+        # Only a block's first and last group can reach beyond it: two rows per partition at most.
         mended = lookup(self.blocks, F.broadcast(carries), [*self.keys, BLOCK])
         return replace(self, blocks=mended.withColumns(columns).drop(_CARRIED))
 

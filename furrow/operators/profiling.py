@@ -12,27 +12,31 @@ from furrow.functions import cells
 from furrow.functions.numbers import sum_or_zero
 from furrow.functions.times import day_of
 from furrow.operators.cleaning import FARM_CONVERSIONS, READING_CONVERSIONS
-from furrow.operators.relational import union_all
+from furrow.operators.relational import lookup, union_all
 from furrow.rules import STANDARD_CLEANING, CleaningRules
-from furrow.schemas import require_columns
+from furrow.schemas import FARM_LABELS, SENSOR, require_columns
 
 
 @dataclass(frozen=True)
 class Declaration:
-    """What a raw table should hold: its columns with their conversions, key and required cells."""
+    """A raw table's columns with their conversions, and which are key, required or labels."""
 
     name: str
     conversions: Mapping[str, Callable[[Column, CleaningRules], Column]]
     key: str
     required: tuple[str, ...]
+    labels: tuple[str, ...]
 
 
-FARMS = Declaration("farms", FARM_CONVERSIONS, "farm_id", ("farm_id",))
+FARMS = Declaration(
+    "farms", FARM_CONVERSIONS, key="farm_id", required=("farm_id",), labels=FARM_LABELS
+)
 READINGS = Declaration(
     "sensor_readings",
     READING_CONVERSIONS,
-    "reading_id",
-    ("reading_id", "reading_value", "reading_ts"),
+    key="reading_id",
+    required=("reading_id", "reading_value", "reading_ts"),
+    labels=SENSOR,
 )
 
 
@@ -128,3 +132,30 @@ def conversion_metrics(raw: DataFrame, rules: CleaningRules = STANDARD_CLEANING)
         .groupBy("load_date", "column_name", "outcome")
         .agg(F.count("*").alias("cells"))
     )
+
+
+def spelling_variants(
+    raw: DataFrame, table: Declaration, rules: CleaningRules = STANDARD_CLEANING
+) -> DataFrame:
+    """Labels that differ from a commoner one only in case or outer white space.
+
+    Everything else compares text exactly, so such a label forms a region, farm or type of its own
+    and its rows drop out of the results. The list shows what to correct or to give an alias.
+    """
+    spelling, label = F.col("spelling"), ["column_name", "loose_spelling"]
+    spellings = (
+        raw.unpivot([], list(table.labels), "column_name", "spelling")
+        .groupBy("column_name", spelling)
+        .agg(F.count("*").alias("row_count"))
+        .where(~cells.is_missing(spelling, rules))
+        .withColumn("loose_spelling", cells.loosely(spelling))
+    )
+    commonest = spellings.groupBy(*label).agg(
+        F.min_by(spelling, F.struct(-F.col("row_count"), spelling)).alias("usual_spelling")
+    )
+    return (
+        lookup(spellings, commonest, label, "inner")
+        .where(spelling != F.col("usual_spelling"))
+        .withColumn("table_name", F.lit(table.name))
+        .select("table_name", "column_name", spelling, "usual_spelling", "row_count")
+    )

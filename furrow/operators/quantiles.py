@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.operators.ordered import OrderedGroups
-from furrow.operators.relational import lookup
 
 
 def value_frequencies(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
@@ -23,16 +22,14 @@ def value_frequencies(rows: DataFrame, keys: Sequence[str], value: Column) -> Da
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """`value_frequencies` of a finite value, ready for `quantile`.
 
-    `rank` counts the group's smaller values. `group_size` and `group_mean` describe the whole
-    group.
+    `rank` counts the group's smaller values. `group_size` and `group_sum` cover the whole group.
     """
     frequency = F.col("frequency")
     groups = OrderedGroups.of(value_frequencies(rows, keys, value), keys, ["value"])
-    totals = groups.rows.groupBy(*keys).agg(
-        F.sum(frequency).alias("group_size"),
-        (F.sum(frequency * F.col("value")) / F.sum(frequency)).alias("group_mean"),
-    )
-    return lookup(groups.with_totals_before(rank=frequency).rows, totals, keys)
+    return groups.with_totals(
+        before={"rank": frequency},
+        overall={"group_size": frequency, "group_sum": frequency * F.col("value")},
+    ).rows
 
 
 def quantile(share: float) -> Column:

@@ -11,7 +11,7 @@ from furrow.operators.ordered import OrderedGroups
 from furrow.operators.relational import DELETE, UPSERT, last_per_key, lookup, union_all
 from furrow.rules import STANDARD_CLEANING, CleaningRules
 from furrow.schemas import FARM_ATTRIBUTES
-from furrow.session import checkpoint
+from furrow.session import measured
 
 MAX_VERSIONS_TO_COMPARE = 256
 
@@ -37,7 +37,7 @@ def register_history(farms: DataFrame, changes: DataFrame) -> DataFrame:
     """
     state = F.col("state")
     attributes = F.struct(*FARM_ATTRIBUTES)
-    starting = farms.where(F.col("farm_id").isNotNull()).select("farm_id", attributes.alias("state"))
+    starting = farms.dropna(subset="farm_id").select("farm_id", attributes.alias("state"))
     changed = last_per_key(changes, ["farm_id", "changed_at"], ["change_id"]).select(
         "farm_id",
         F.when(F.col("change_type") == UPSERT, attributes).alias("state"),
@@ -49,7 +49,7 @@ def register_history(farms: DataFrame, changes: DataFrame) -> DataFrame:
         .with_previous("before", F.struct(state))
         .where(~state.eqNullSafe(F.col("before.state")))
         .checkpointed()
-        .with_totals_before(earlier_versions=state.isNotNull().cast("int"))
+        .with_totals(before={"earlier_versions": state.isNotNull().cast("int")})
         .with_next("valid_to", F.col("valid_from"))
     )
     version_no = (F.col("earlier_versions") + 1).cast("int").alias("version_no")
@@ -66,7 +66,7 @@ def readings_with_farm_history(
     A join compares each reading with all versions of its farm, which is the cheapest way while
     they are few. Farms with more are merged with their readings along a sorted timeline.
     """
-    history = checkpoint(history.select("farm_id", "valid_from", "valid_to", *_ATTACHED))
+    history = measured(history.select("farm_id", "valid_from", "valid_to", *_ATTACHED))
     restless = history.where(F.col("version_no") == max_versions_to_compare + 1).select("farm_id")
     if restless.isEmpty():
         return _attach_by_join(readings, history)
@@ -83,7 +83,8 @@ def _attach_by_join(readings: DataFrame, history: DataFrame) -> DataFrame:
     time, start, end = F.col("reading_ts"), F.col("valid_from"), F.col("valid_to")
     was_valid = (start.isNull() | (start <= time)) & (end.isNull() | (time < end))
     versions = history.withColumnRenamed("farm_id", "version_farm")
-    joined = readings.join(versions, (F.col("farm_id") == F.col("version_farm")) & was_valid, "left")
+    same_farm = F.col("farm_id") == F.col("version_farm")
+    joined = readings.join(versions, same_farm & was_valid, "left")
     return joined.select(*readings.columns, *_ATTACHED)
 
 

@@ -1,4 +1,4 @@
-"""Deduplication, lookups and table differences that hold up when one key is very common."""
+"""General steps: deduplication, lookups and differences that hold up when one key is hot."""
 
 from __future__ import annotations
 
@@ -64,6 +64,15 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     )
 
 
+def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """As `select`, for costly expressions that later filters refer to.
+
+    Spark pushes a filter down by copying into it the expressions behind its columns, which are
+    then evaluated once per mention. It does not push a filter through a generator.
+    """
+    return rows.select(*columns).select(F.inline_outer(F.array(F.struct("*"))))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,8 +109,13 @@ def moisture_temperature_correlation(daily: DataFrame) -> DataFrame:
     )
 
 
-def fill_moisture_gaps(soil: DataFrame, max_missing_days: int = 3) -> DataFrame:
-    """Each farm's daily moisture, with short holes `filled` by a straight line between their ends."""
+def fill_moisture_gaps(
+    soil: DataFrame, max_missing_days: int = 3, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Each farm's daily moisture, with short holes `filled` by a straight line between their ends.
+
+    The `carried` columns are copied from the observed day before a hole.
+    """
     mean, span, step = F.col("reading_value_mean"), F.col("span"), F.col("step")
     by_date = Window.partitionBy("farm_id").orderBy("date")
     days_to_fill = F.when(span - 1 <= max_missing_days, span - 1).otherwise(0)
@@ -123,6 +130,7 @@ def fill_moisture_gaps(soil: DataFrame, max_missing_days: int = 3) -> DataFrame:
             F.date_add("date", step).alias("date"),
             F.when(step > 0, on_the_line).otherwise(mean).alias("moisture"),
             (step > 0).alias("filled"),
+            *carried,
         )
     )
 

@@ -20,8 +20,8 @@ def load_uploads(
 ) -> DataFrame:
     """Write `uploaded_readings` and `refused_files`, and return the former as stored."""
     uploads = checkpoint(split_uploads(files))
-    refused = uploads.where(F.col("status") != OK)
-    outputs.write_parquet("refused_files", refused.select(*files.drop("csv_text").columns, "status"))
+    refused = uploads.where(F.col("status") != OK).drop("header", "body", "widths")
+    outputs.write_parquet("refused_files", refused)
     outputs.write_parquet("uploaded_readings", uploaded_readings(uploads, cleaning))
     return outputs.read_parquet("uploaded_readings")
 

@@ -76,6 +76,18 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_policies.threshold_sweep(FarmData(spark, data_dir).soil)
 
 
+def alerts_across_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that appear, grow or merge once holes of up to three days are filled."""
+    return alert_policies.alerts_across_gaps(FarmData(spark, data_dir).soil)
+
+
+def alerts_without_impossible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that probes' error codes raised, hid or altered."""
+    data = FarmData(spark, data_dir)
+    limits = data.table("sensor_limits")
+    return alert_policies.alerts_without_impossible_values(data.readings, data.farms, limits)
+
+
 def area_under_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The farms and hectares under an alert, per region and day."""
     data = FarmData(spark, data_dir)

@@ -7,5 +7,6 @@ SELECT
         AS hectares_under_alert
 FROM daily_soil_moisture d
 JOIN clean_farms f ON f.farm_id = d.farm_id
-LEFT JOIN low_moisture_alerts a ON a.farm_id = d.farm_id AND d.date BETWEEN a.start_date AND end_date
+LEFT JOIN low_moisture_alerts a
+    ON a.farm_id = d.farm_id AND d.date BETWEEN a.start_date AND end_date
 GROUP BY ALL

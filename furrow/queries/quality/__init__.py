@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators import audits, profiling, series
-from furrow.operators.cleaning import parse_readings
+from furrow.operators.cleaning import clean_readings, parse_readings
 from furrow.plans import quarantine
 from furrow.plans.dataset import FarmData
 from furrow.sources.exports import OutputFolder
@@ -28,6 +28,14 @@ def schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Farm ids, types, regions and crops that are off only by case or padding."""
+    data = FarmData(spark, data_dir)
+    return profiling.spelling_variants(data.raw_farms, profiling.FARMS).union(
+        profiling.spelling_variants(data.raw_readings, profiling.READINGS)
+    )
+
+
 def conversion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many types, values and times were converted, repaired or lost on each load day."""
     return profiling.conversion_metrics(FarmData(spark, data_dir).raw_readings)
@@ -67,3 +75,8 @@ def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of more than two days in which a sensor recorded nothing."""
     return series.reporting_gaps(FarmData(spark, data_dir).readings)
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long readings take to arrive, week by week."""
+    return audits.arrival_delays(clean_readings(FarmData(spark, data_dir).raw_readings))

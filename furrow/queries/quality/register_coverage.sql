@@ -8,7 +8,8 @@ SELECT
     CASE
         WHEN f.src_row IS NULL THEN 'unregistered'
         WHEN n IS NULL THEN 'silent'
-        WHEN last_ts + INTERVAL 72 HOUR < (SELECT max(received_at) FROM sensor_readings) THEN 'stale'
+        WHEN last_ts + INTERVAL 72 HOUR < (SELECT max(received_at) FROM sensor_readings)
+            THEN 'stale'
         ELSE 'reporting'
     END AS status,
     coalesce(n, 0) AS readings,

@@ -4,7 +4,8 @@ WITH counts AS (
         column_name = 'reading_id' OR (table_name = 'farms' AND column_name = 'farm_id') AS is_key,
         count(*) - count(cell) AS missing_count,
         CASE column_name
-            WHEN 'reading_value' THEN count(cell) - (SELECT count(reading_value) FROM parse_readings)
+            WHEN 'reading_value'
+                THEN count(cell) - (SELECT count(reading_value) FROM parse_readings)
             WHEN 'reading_ts' THEN count(cell) - (SELECT count(reading_ts) FROM parse_readings)
             WHEN 'area_hectares' THEN count(*) FILTER (NOT regexp_full_match(cell, '[+-]?\d{1,9}'))
             WHEN 'start_date' THEN count(cell) - count(TRY_CAST(cell AS DATE)) FILTER (

@@ -4,7 +4,8 @@ SELECT
 FROM moisture_by_region
 UNION ALL
 SELECT
-    'temperature_trend', date::VARCHAR, row_number() OVER (ORDER BY date)::INT, avg_temperature, NULL
+    'temperature_trend', date::VARCHAR, row_number() OVER (ORDER BY date)::INT,
+    avg_temperature, NULL
 FROM temperature_trend
 UNION ALL
 SELECT 'severity_distribution', severity, position, alerts, NULL FROM severity_distribution

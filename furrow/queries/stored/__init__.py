@@ -51,7 +51,9 @@ def incremental_alert_changes(
     return loader.load(2, later)
 
 
-def farm_register_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def farm_register_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the register, apply the feed of updates to it, and return the result."""
     data = FarmData(spark, data_dir)
     table = RegisterTable(spark, output or new_work_folder(spark))

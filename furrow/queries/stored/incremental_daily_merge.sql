@@ -1,7 +1,8 @@
 WITH in_load_order AS (
     SELECT * REPLACE (row_number() OVER (ORDER BY load_no, src_row) AS src_row)
     FROM (
-        SELECT *, 1 + (received_at >= '2023-05-01')::INT + (received_at >= '2023-06-01')::INT AS load_no
+        SELECT *, 1 + (received_at >= '2023-05-01')::INT + (received_at >= '2023-06-01')::INT
+            AS load_no
         FROM sensor_readings
     )
 )

@@ -45,11 +45,13 @@ class CleaningRules:
         missing_tokens: whole cells that stand for no value.
         sensor_aliases: whole sensor types and their standard names.
         time_repairs: known typos inside a time's text and their corrections.
+        date_format: a Spark datetime pattern for farm start dates; by default, strict yyyy-MM-dd.
     """
 
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
     sensor_aliases: Mapping[str, str] = field(default_factory=lambda: {"SoilM": SOIL_MOISTURE})
     time_repairs: Mapping[str, str] = field(default_factory=lambda: {"20023": "2023"})
+    date_format: str | None = None
 
 
 @dataclass(frozen=True)

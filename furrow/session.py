@@ -54,3 +54,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in the shared folder, safe from the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """As `checkpoint`, but through Parquet, so that Spark knows the real size of the rows.
+
+    Its estimates after joins and groupings are far too high. Given the real size, it broadcasts
+    a small join side without first shuffling the large one, and still shuffles a big one.
+    """
+    spark, folder = rows.sparkSession, new_work_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

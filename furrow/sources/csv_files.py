@@ -47,9 +47,9 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file, or a folder of them in name order, with missing cells as nulls.
 
-    The result has `src_row`, which sorts in file order, then the `required` columns, then any
-    others. Files may order their columns differently. A missing file or required column fails at
-    once; a record with more fields than its header fails when it is read.
+    The result has `src_row`, which sorts in file order, then the files' columns. Files may differ
+    in the order and number of those. A missing file or `required` column fails at once; a record
+    with more fields than its header fails when it is read.
 
     Cells may hold line breaks, which keeps Spark from splitting a file over tasks. Pass
     `multiline=False` for very large files that have none.
@@ -78,8 +78,7 @@ def read_csv(
             files = files.where(F.col("_metadata.file_name").isin(names))
         cells = {name: as_text(files[place], rules) for place, name in enumerate(header)}
         cells[required[0]] = _fail_if_longer_than(len(header)).otherwise(cells[required[0]])
-        ordered = [*required, *(name for name in header if name not in required)]
-        parts.append(files.select(src_row, *(cells[name].alias(name) for name in ordered)))
+        parts.append(files.select(src_row, *(cell.alias(name) for name, cell in cells.items())))
     return union_all(parts)
 
 

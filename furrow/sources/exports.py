@@ -75,5 +75,5 @@ class OutputFolder:
     def _replacing(self, name: str, rows: DataFrame) -> DataFrameWriter:
         for entry in entry_names(self.spark, self.path(name)):
             if not entry.startswith(_WRITER_FILES):
-                raise FileExistsError(f"{self.path(name)} holds {entry}, which is no earlier output")
+                raise FileExistsError(f"{self.path(name)} holds the foreign file {entry}")
         return rows.write.mode("overwrite")

@@ -25,8 +25,13 @@ TABLE_COLUMNS = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies; it may be one file or a folder of files."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table's declared columns. Fails with their names if any are absent."""
-    table = spark.read.parquet(f"{folder}/{name}.parquet")
+    table = spark.read.parquet(table_path(folder, name))
     require_columns(name, table.columns, TABLE_COLUMNS[name])
     return table.select(*TABLE_COLUMNS[name])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.csv_text import split_fields, split_records, unquote
 from furrow.operators.cleaning import parse_readings
+from furrow.operators.relational import select_once
 from furrow.rules import STANDARD_CLEANING, CleaningRules
 from furrow.schemas import READING_COLUMNS
 
@@ -31,19 +32,18 @@ def split_uploads(files: DataFrame) -> DataFrame:
         .when(F.array_max("widths") > F.array_size(header), "malformed")
         .otherwise(OK)
     )
-    parts = F.struct(status.alias("status"), "header", "body", "widths")
-    return (
+    split = (
         files.withColumn("_records", split_records(F.col("csv_text")))
         .withColumn("header", F.transform(split_fields(F.get(records, 0)), unquote))
         .withColumn("body", F.slice(records, 2, F.array_size(records)))
         .withColumn("widths", F.transform("body", lambda line: F.array_size(split_fields(line))))
-        # Passing through a generator stops a filter on the status from splitting the text again.
-        .select(*files.drop("csv_text").columns, F.inline_outer(F.array(parts)))
     )
+    kept = files.drop("csv_text").columns
+    return select_once(split, *kept, status.alias("status"), "header", "body", "widths")
 
 
 def validate_uploads(files: DataFrame) -> DataFrame:
-    """Each file's status and, if it is 'ok', its numbers of records, short ones and extra columns."""
+    """Each file's status and, if 'ok', its numbers of records, short ones and extra columns."""
     width = F.array_size("header")
     figures = {
         "records": F.array_size("widths").cast("bigint"),
@@ -58,22 +58,18 @@ def validate_uploads(files: DataFrame) -> DataFrame:
 
 def uploaded_readings(uploads: DataFrame, rules: CleaningRules = STANDARD_CLEANING) -> DataFrame:
     """The typed records of the 'ok' files of `split_uploads`, numbered from 1 in each file."""
-    places = {name: f"_place_of_{name}" for name in READING_COLUMNS}
-    records = uploads.where(F.col("status") == OK).select(
-        "file_id",
-        "body",
-        *(
-            (F.array_position("header", name) - 1).cast("int").alias(place)
-            for name, place in places.items()
-        ),
-    )
-    cells = (
-        records.select("file_id", *places.values(), F.posexplode("body").alias("index", "record"))
+    places = [(F.array_position("header", name) - 1).cast("int") for name in READING_COLUMNS]
+    records = (
+        uploads.where(F.col("status") == OK)
+        .select("file_id", F.array(*places).alias("places"), "body")
+        .select("file_id", "places", F.posexplode("body").alias("index", "record"))
+        # One huge file must not leave the conversion of all its records to a single task.
+        .hint("rebalance")
         .withColumn("fields", split_fields(F.col("record")))
-        .select(
-            "file_id",
-            (F.col("index") + 1).cast("bigint").alias("record_no"),
-            *(unquote(F.get("fields", place)).alias(name) for name, place in places.items()),
-        )
     )
-    return parse_readings(cells, rules)
+    cells = [
+        unquote(F.get("fields", F.col("places")[n])).alias(name)
+        for n, name in enumerate(READING_COLUMNS)
+    ]
+    record_no = (F.col("index") + 1).cast("bigint").alias("record_no")
+    return parse_readings(select_once(records, "file_id", record_no, *cells), rules)

@@ -74,7 +74,9 @@ class MessageStream(StreamJob):
         self._cleaning = cleaning
         schema = f"message_id bigint, received_at timestamp_ntz, status string, {READINGS}"
         self.readings = AppendTable(spark, f"{folder}/message_readings", schema)
-        self.dead_letters = AppendTable(spark, f"{folder}/dead_letters", f"{schema}, payload string")
+        self.dead_letters = AppendTable(
+            spark, f"{folder}/dead_letters", f"{schema}, payload string"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         payload_if_bad = F.when(F.col("status") != OK, F.col("payload"))

@@ -62,7 +62,8 @@ class AlertNotices:
         self._arrivals = AppendTable(
             spark,
             f"{folder}/soil_arrivals",
-            f"farm_id string, date date, arrival_date date, total {EXACT_SUM_TYPE}, readings bigint",
+            "farm_id string, date date, arrival_date date, "
+            f"total {EXACT_SUM_TYPE}, readings bigint",
         )
         self.log = AppendTable(
             spark,

@@ -162,8 +162,8 @@ class AnomalyFlags:
             SENSOR,
         )
         offset = value - F.col("origin")
-        ordered = OrderedGroups.of(rows, SENSOR, ["src_row"]).with_totals_before(
-            earlier=F.lit(1), offsets=offset, squares=offset * offset
+        ordered = OrderedGroups.of(rows, SENSOR, ["src_row"]).with_totals(
+            before={"earlier": F.lit(1), "offsets": offset, "squares": offset * offset}
         )
         n = F.col("stored_count") + F.col("earlier")
         shift = F.try_divide(F.col("offsets"), n)

@@ -44,7 +44,8 @@ def raw_readings(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 def raw_farms(spark: SparkSession, *farm_ids: str | None) -> DataFrame:
     """A register in which every farm grows ten hectares of rye in the north."""
     attributes = ("North", "Rye", "10", "Owner", "2020-01-01")
-    return frame(spark, SCHEMAS["farms"], [(n, name, *attributes) for n, name in enumerate(farm_ids)])
+    rows = [(n, farm_id, *attributes) for n, farm_id in enumerate(farm_ids)]
+    return frame(spark, SCHEMAS["farms"], rows)
 
 
 def farms(spark: SparkSession, *farm_ids: str | None) -> DataFrame:

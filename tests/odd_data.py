@@ -61,6 +61,7 @@ _FARMS = [
     ("NO_REGION", _REGIONS[0], "Rye", "5", "fuller copy", "2020-01-01"),
 ]
 _SENDERS = [*(farm[0] for farm in _FARMS[:10]), "UNKNOWN", "f1", None, "NA"]
+_USUAL_TYPES = ["SoilMoisture", "SoilMoisture", "SoilM", "Temperature", "Temperature"]
 _ODD_TYPES = ["soilm", "SoilMoisture ", "Humidity", "Rainfall", "NULL", None]
 _ODD_VALUES = [
     *("ERR", "21,5", "12F", "1_000", "0x1p3", "NAN", "NaN", "", " ", "１２", None),
@@ -134,18 +135,22 @@ def _readings(chance: random.Random) -> list[tuple]:
     def mostly(usual: object, oddities: list, share: float = 0.04) -> object:
         return chance.choice(oddities) if chance.random() < share else usual
 
+    def near(level: float) -> str:
+        return f"{chance.gauss(level, 3):.{chance.randrange(4)}f}"
+
     rows = []
     for phase, farm in enumerate(_SENDERS):
         for day in DAYS[: -5 if farm == "F2" else None]:
             for _ in range(26 if farm == "HOT" else chance.choice([0, 2, 4, 5, 5, 6])):
                 taken = START + timedelta(days=day, minutes=30 * chance.randrange(48))
-                kind = chance.choice(["SoilMoisture", "SoilMoisture", "SoilM", "Temperature", "Temperature"])
+                kind = chance.choice(_USUAL_TYPES)
                 level = 12 if kind == "Temperature" else 28 + 14 * math.sin(day / 2 + phase)
                 is_frozen = (day + phase) % 13 < 2
-                value = "19.99" if is_frozen else f"{chance.gauss(level, 3):.{chance.randrange(4)}f}"
+                value = "19.99" if is_frozen else near(level)
                 delay = mostly(5, [-90, 0, 60, 61, 2880, 2881, 9000, 40000], 0.25)
+                repeated_ids = ["RESENT", "RESENT", None, "n/a", f"R{len(rows) // 2}"]
                 cells = (
-                    mostly(f"R{len(rows)}", ["RESENT", "RESENT", None, "n/a", f"R{len(rows) // 2}"], 0.1),
+                    mostly(f"R{len(rows)}", repeated_ids, 0.1),
                     farm,
                     mostly(kind, _ODD_TYPES),
                     mostly(value, _ODD_VALUES, 0.06),

@@ -1,4 +1,4 @@
-"""The test session, DuckDB views and row comparisons."""
+"""The test session, DuckDB tables and row comparisons."""
 
 from __future__ import annotations
 
@@ -52,11 +52,14 @@ def sample_tables(size: str) -> str:
 
 
 def open_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each input table in the folder."""
+    """An in-process DuckDB with a copy of each input table in the folder.
+
+    Over a view, DuckDB trusts Parquet statistics, which omit NaN, and takes `isnan` to be false.
+    """
     database = duckdb.connect()
     for name in TABLE_COLUMNS:
         if Path(f"{folder}/{name}.parquet").exists():
-            database.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+            database.sql(f"CREATE TABLE {name} AS FROM '{folder}/{name}.parquet'")
     return database
 
 

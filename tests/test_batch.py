@@ -46,7 +46,7 @@ def text_of(output):
 
 
 def contents(spark, folder):
-    texts = {output.name: text_of(output) for output in folder.iterdir() if output.name != "dashboard"}
+    texts = {path.name: text_of(path) for path in folder.iterdir() if path.name != "dashboard"}
     return {**texts, "dashboard": rows_of(spark.read.parquet(f"{folder}/dashboard"))}
 
 
@@ -120,8 +120,10 @@ def test_by_default_an_unreadable_start_date_fails_before_any_write(spark, tmp_p
     assert not (tmp_path / "out").exists()
 
 
-def test_table_jobs_can_be_listed_and_run(spark, odd_tables, tmp_path, capsys):
+def test_csv_input_can_be_imported_for_the_table_jobs(spark, tmp_path, capsys):
     main(["list"])
-    assert "clean_farms: The first row of every farm" in capsys.readouterr().out
-    main(["run", "clean_farms", odd_tables, str(tmp_path)])
-    assert spark.read.parquet(f"{tmp_path}/clean_farms_result").count() == 12
+    assert "dry_spells: Every run of low days" in capsys.readouterr().out
+    main(["import", write_inputs(tmp_path / "in"), f"{tmp_path}/tables"])
+    main(["run", "dry_spells", f"{tmp_path}/tables", f"{tmp_path}/out"])
+    spells = spark.read.parquet(f"{tmp_path}/out/dry_spells_result")
+    assert rows_of(spells, "farm_id", "consecutive_days", "ending") == [("F1", 3, "open")]

@@ -54,13 +54,13 @@ def test_numbers(spark, ansi):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_times(spark, ansi):
-    spellings = ["01/07/2023 05:07", "01/07/20023 05:07", "1/7/2023 5:7", "\t1/07/2023 \xa005:7\xa0"]
+    readable = ["01/07/2023 05:07", "01/07/20023 05:07", "1/7/2023 5:7", "\t1/07/2023 \xa005:7\xa0"]
     unreadable = [
         *("31/02/2023 10:00", "2023-07-01 10:00", "01/07/2023 10:00:30", "01/07/2023 24:00"),
         *("01/07/3023 10:00", "31/12/1676 23:59", "01/01/2263 00:00", "01/07/23 10:00", "", None),
     ]
     expected = {
-        **dict.fromkeys(spellings, datetime(2023, 7, 1, 5, 7)),
+        **dict.fromkeys(readable, datetime(2023, 7, 1, 5, 7)),
         **dict.fromkeys(unreadable),
         "01/01/1677 00:00": datetime(1677, 1, 1),
         "31/12/2262 23:59": datetime(2262, 12, 31, 23, 59),
@@ -86,7 +86,9 @@ def test_areas_and_dates(spark):
 
 
 def test_rules_can_be_changed(spark):
-    rules = CleaningRules(("-99.9",), {"Temp": "Temperature"}, {"2032": "2023"})
+    rules = CleaningRules(("-99.9",), {"Temp": "Temperature"}, {"2032": "2023"}, "d MMM yyyy")
+    dates = {"5 Jan 2021": date(2021, 1, 5), "2021-01-05": None}
+    assert converted(spark, cells.as_date, dates, rules) == dates
     assert converted(spark, cells.as_number, ["-99.9"], rules) == {"-99.9": None}
     types = {"Temp": "Temperature", "SoilM": "SoilM", "NA": "NA"}
     assert converted(spark, cells.as_sensor_type, types, rules) == types

@@ -14,7 +14,9 @@ from tests.support import frame, rows_of, settings
 
 
 def read_in_order(spark, path, required=("a", "b"), **options):
-    rows = rows_of(with_positions(read_csv(spark, str(path), required, **options)))
+    numbered = with_positions(read_csv(spark, str(path), required, **options))
+    others = numbered.drop("position", *required).columns
+    rows = rows_of(numbered, "position", *required, *others)
     assert [row[0] for row in rows] == list(range(1, len(rows) + 1))
     return [row[1:] for row in rows]
 

@@ -49,10 +49,11 @@ def test_totals_and_neighbours_equal_those_of_a_plain_window(skewed):
     expected = skewed.select(
         "*",
         F.zeroifnull(F.sum(value).over(before)),
+        F.zeroifnull(F.sum(value).over(Window.partitionBy("key"))),
         F.last(value, ignorenulls=True).over(before),
         F.first(value, ignorenulls=True).over(after),
     )
-    groups = OrderedGroups.of(skewed, ["key"], ["n"]).with_totals_before(total=value)
+    groups = OrderedGroups.of(skewed, ["key"], ["n"]).with_totals({"so_far": value}, {"all": value})
     found = groups.with_previous("previous", value).with_next("next", value).rows
     assert rows_of(found) == rows_of(expected)
 

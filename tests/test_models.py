@@ -137,11 +137,13 @@ def test_offsets_equal_the_least_squares_solution(spark):
     design = [[unknown in (row[:2], row[1:3]) for unknown in unknowns] for row in rows]
     penalty = np.eye(len(periods), len(unknowns))
     targets = [row[-1] for row in rows] + [0] * len(periods)
-    solution = dict(zip(unknowns, np.linalg.lstsq(np.vstack([design, penalty]), targets)[0], strict=True))
+    coefficients = np.linalg.lstsq(np.vstack([design, penalty]), targets)[0]
+    solution = dict(zip(unknowns, coefficients, strict=True))
 
     ignored = [("link 0", "chain", day(900), math.inf), ("no data", "chain", day(0), None)]
     assert rows_of(farm_moisture_offsets(frame(spark, SOIL, rows + ignored))) == [
-        (*farm, len(periods[farm]), pytest.approx(solution[farm], abs=0.01)) for farm in sorted(periods)
+        (*farm, len(periods[farm]), pytest.approx(solution[farm], abs=0.01))
+        for farm in sorted(periods)
     ]
 
 
@@ -163,7 +165,8 @@ def test_clusters_are_close_to_the_best_possible_and_survive_saving(spark, tmp_p
 
 
 @pytest.mark.parametrize(
-    ("levels", "groups"), [([0.1] * 7, 1), ([0.1, 0.1, 0.1, 0.7], 2), ([0, 1e-4, 2e-4, 3e-4, 50], 4)]
+    ("levels", "groups"),
+    [([0.1] * 7, 1), ([0.1, 0.1, 0.1, 0.7], 2), ([0, 1e-4, 2e-4, 3e-4, 50], 4)],
 )
 def test_there_are_four_clusters_unless_there_are_fewer_distinct_farms(spark, levels, groups):
     farms = frame(spark, FARM_FEATURES, [(n, level, 1.0, 0.0) for n, level in enumerate(levels)])
@@ -180,10 +183,11 @@ def test_drift_is_told_from_weather_bias_spikes_and_jumps(spark):
         "jumps": lambda on: 25 * (on > 50),
         "spikes": lambda on: 200 * (on in (70, 80, 88)),
     }
+    weather = {on: 50 - on / 4 + 8 * math.sin(on / 5) for on in [-8000, *range(90)]}
     rows = [
-        (farm_id, "North", day(on), 50 - on / 4 + 8 * math.sin(on / 5) + fault(on) + chance.gauss(0, 1))
+        (farm_id, "North", day(on), weather[on] + fault(on) + chance.gauss(0, 1))
         for farm_id, fault in faults.items()
-        for on in [-8000, *range(90)]
+        for on in weather
         if chance.random() < 0.9
     ]
     rises, sinks = sorted(drifting_probes(frame(spark, SOIL, rows)).collect())

@@ -28,7 +28,7 @@ def test_the_mean_is_exact_however_rows_are_partitioned(spark, partitions):
         for size in range(1, 40)
     }
     groups = {name: list(map(float, values)) for name, values in texts.items()}
-    exact = {name: float(sum(map(Fraction, values))) / len(values) for name, values in texts.items()}
+    exact = {name: float(sum(map(Fraction, cells))) / len(cells) for name, cells in texts.items()}
     assert by_group(spark, groups, exact_mean, partitions) == exact
 
 

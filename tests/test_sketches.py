@@ -16,8 +16,8 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, odd_tables, odd_data
         WHERE isfinite(reading_value) AND farm_id || region || sensor_type IS NOT NULL
         GROUP BY ALL"""
     ).fetchall()
-    found = defaultdict(list)
-    for region, sensor_type, *figures in rows_of(sketches.approx_value_quantiles(spark, odd_tables)):
+    result, found = sketches.approx_value_quantiles(spark, odd_tables), defaultdict(list)
+    for region, sensor_type, *figures in rows_of(result):
         found[region, sensor_type].append(figures)
     assert len(found) == len(values)
     for region, sensor_type, group in values:
@@ -27,14 +27,17 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, odd_tables, odd_data
         for percentile, estimate in zip(percentiles, estimates, strict=True):
             rank, slack = percentile / 100 * len(group), 0.005 * len(group) + 1
             assert estimate in group
-            assert bisect_left(group, estimate) - slack <= rank <= bisect_right(group, estimate) + slack
+            assert bisect_left(group, estimate) <= rank + slack
+            assert bisect_right(group, estimate) >= rank - slack
 
 
 def test_reporting_farms_per_day_week_and_month(spark, odd_tables, odd_database):
     exact = odd_database.sql(
         f"""SELECT sensor_type, grain, date_trunc(grain, reading_ts)::DATE,
             count(*), count(DISTINCT farm_id)
-        FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM ({statement("clean_readings")}))
+        FROM (
+            SELECT *, unnest(['day', 'week', 'month']) AS grain FROM ({statement("clean_readings")})
+        )
         WHERE farm_id || sensor_type IS NOT NULL
         GROUP BY ALL"""
     ).fetchall()

@@ -61,10 +61,8 @@ def test_daily_loads_revise_only_touched_days_and_survive_a_stop(spark, tmp_path
         resumed.load(number, raw_readings(spark, rows))
     with pytest.raises(ValueError, match="too late"):
         resumed.load(0, raw_readings(spark, []))
-    assert rows_of(resumed.read(), "date", "reading_value_mean", "reading_value_std", "last_load") == [
-        (day(0), 15.0, 7.07, 2),
-        (day(1), 40.0, None, 1),
-    ]
+    days = rows_of(resumed.read(), "date", "reading_value_mean", "reading_value_std", "last_load")
+    assert days == [(day(0), 15.0, 7.07, 2), (day(1), 40.0, None, 1)]
     assert rows_of(resumed.daily.table.changes(2), "date") == [(day(0),)]
 
 

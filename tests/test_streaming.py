@@ -56,7 +56,8 @@ def followed(spark, odd_tables, tmp_path_factory):
 @pytest.fixture(scope="module")
 def readings_by_sensor(odd_database):
     sensors = defaultdict(list)
-    for src_row, _, *sensor, value, time in sorted(odd_database.sql(statement("clean_readings")).fetchall()):
+    readings = odd_database.sql(statement("clean_readings")).fetchall()
+    for src_row, _, *sensor, value, time in sorted(readings):
         if None not in sensor:
             sensors[tuple(sensor)].append((time, src_row, value))
     return sensors
@@ -149,7 +150,8 @@ def test_notices_follow_an_alert_through_its_life(spark, tmp_path, cuts):
     assert notices.closed_through() == day(7)
     for _ in range(2):
         notices.close_all()
-    assert rows_of(notices.read(), "notice_date", "notice", "start_date", "end_date", "severity") == [
+    sent = rows_of(notices.read(), "notice_date", "notice", "start_date", "end_date", "severity")
+    assert sent == [
         (day(3), "raised", day(1), day(3), "WARNING"),
         (day(5), "regraded", day(1), day(5), "CRITICAL"),
         (day(6), "raised", day(0), day(5), "WARNING"),

@@ -42,9 +42,10 @@ def test_random_and_very_long_fields(spark):
 
     records = [",".join(field() for _ in range(chance.randint(1, 5))) for _ in range(500)]
     records.append('"' + 'x"",\n' * 50_000 + '",F1')
-    text = "".join(line + chance.choice(["\n", "\r\n"]) for line in [",".join(READING_COLUMNS), *records])
-    files = frame(spark, "file_id bigint, csv_text string", [(1, text)])
-    assert_rows(uploaded_readings(split_uploads(files)), plain_python.uploaded_readings([(1, text)]))
+    lines = [line + chance.choice(["\n", "\r\n"]) for line in [",".join(READING_COLUMNS), *records]]
+    files = [(1, "".join(lines))]
+    found = uploaded_readings(split_uploads(frame(spark, "file_id bigint, csv_text string", files)))
+    assert_rows(found, plain_python.uploaded_readings(files))
 
 
 def test_backfill_adds_only_absent_readings_and_only_once(spark, odd_tables, tmp_path):
@@ -55,7 +56,8 @@ def test_backfill_adds_only_absent_readings_and_only_once(spark, odd_tables, tmp
             expected.setdefault(reading[0], (*reading, "file", file_id))
     assert len(expected) > len(feed)
     for _ in range(2):
-        assert_rows(uploads.backfill_from_files(spark, odd_tables, str(tmp_path)), expected.values())
+        merged = uploads.backfill_from_files(spark, odd_tables, str(tmp_path))
+        assert_rows(merged, expected.values())
     assert BackfilledReadings(spark, str(tmp_path)).read_batches([2]).count() == 0
 
 
