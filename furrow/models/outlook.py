@@ -45,18 +45,23 @@ def with_features(soil: DataFrame, rules: AlertRules = STANDARD_ALERTS) -> DataF
     """
     level = F.col("level")
     fortnight, season = farm_days_between(-13, 0), farm_days_between(Window.unboundedPreceding, 0)
-    surprise = level - F.percentile(level, 0.5).over(farm_days_between(-4, 0))
-    change = level - F.max(level).over(farm_days_between(-1, -1))
+    surprise, change = F.col("surprise"), F.col("change")
+    by_date = Window.partitionBy("farm_id").orderBy("date")
+    last_five = F.array(level, *(F.lag(level, n).over(by_date) for n in range(1, 5)))
+    typical = F.get(F.sort_array("recent"), F.shiftright(F.array_size("recent"), 1))
     return (
         with_finite_means(soil)
         .withColumn("level", clamp(F.col("reading_value_mean"), 0.0, 100.0))
+        .withColumn("recent", F.array_compact(last_five))
+        .withColumn("surprise", level - typical)
+        .withColumn("change", level - F.max(level).over(farm_days_between(-1, -1)))
+        .drop("recent")
         .withColumns(
             {
                 "log_margin": F.log1p(F.greatest(level - rules.low_threshold, F.lit(0))),
                 "fortnight_mean": F.avg(level).over(fortnight),
                 "season_mean": F.avg(level).over(season),
                 "low_share": F.avg(is_low(rules.low_threshold).cast("int")).over(fortnight),
-                "surprise": surprise,
                 "moderate_surprise": clamp(surprise, -10.0, 10.0),
                 "slight_surprise": clamp(surprise, -3.0, 3.0),
                 "moderate_change": clamp(change, -10.0, 10.0),

@@ -14,8 +14,8 @@ from furrow.operators.alerts import (
     severity,
     summarise_runs,
 )
-from furrow.operators.cleaning import clean_readings
-from furrow.operators.daily import daily_metrics, of_type, soil_days_with_temperature
+from furrow.operators.cleaning import clean_readings_of
+from furrow.operators.daily import daily_metrics, soil_days_with_temperature
 from furrow.operators.ordered import OrderedGroups
 from furrow.operators.relational import lookup
 from furrow.rules import (
@@ -121,7 +121,7 @@ def alert_source_trace(
         "raw_ts": F.col("reading_ts"),
     }
     raw = raw_readings.select("src_row", *READING_COLUMNS).withColumns(raw_cells)
-    readings = checkpoint(of_type(clean_readings(raw, cleaning), SOIL_MOISTURE))
+    readings = checkpoint(clean_readings_of(raw, [SOIL_MOISTURE], cleaning))
     alert_days = low_moisture_alerts(daily_metrics(readings, farms), rules).select(
         *ALERT_KEY, F.explode(F.sequence(F.lit(0), F.datediff("end_date", "start_date"))).alias("n")
     )

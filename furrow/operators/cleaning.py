@@ -6,6 +6,8 @@ Columns beyond the standard ones pass through.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,21 @@ def clean_readings(raw: DataFrame, rules: CleaningRules = STANDARD_CLEANING) ->
     return first_copies(parse_readings(raw, rules)).where(is_usable())
 
 
+def clean_readings_of(
+    raw: DataFrame, sensor_types: Sequence[str], rules: CleaningRules = STANDARD_CLEANING
+) -> DataFrame:
+    """The `clean_readings` of some sensor types, for less work than filtering them afterwards.
+
+    Rows of other types cannot be filtered out early, since one may be the first copy of an id.
+    They are blanked instead, so they are neither converted nor shuffled in full.
+    """
+    is_wanted = cells.as_sensor_type(F.col("sensor_type"), rules).isin(list(sensor_types))
+    others = (name for name in READING_CONVERSIONS if name != "reading_id")
+    blanked = {name: F.when(F.col("_is_wanted"), F.col(name)) for name in others}
+    rows = raw.withColumn("_is_wanted", is_wanted).withColumns(blanked).drop("_is_wanted")
+    return clean_readings(rows, rules)
+
+
 def clean_farms(
     raw: DataFrame, rules: CleaningRules = STANDARD_CLEANING, *, strict: bool = False
 ) -> DataFrame:

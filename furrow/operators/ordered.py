@@ -1,9 +1,9 @@
 """Running totals and neighbouring values over groups too large for one task.
 
 A window partitioned by farm sends all of a farm's readings to one task, and one farm can hold a
-third of the feed. Here the rows are range-partitioned into blocks of even size instead. Windows
-run inside a block, and the few groups that straddle blocks are mended with one carried value
-per block, so the results equal those of the plain window.
+third of the feed. Here any group larger than a task's fair share is range-partitioned into blocks
+of even size. Windows run inside a block and are mended with one value carried over from the
+group's other blocks, so the results equal those of the plain window.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from furrow.operators.relational import lookup
 from furrow.session import checkpoint
 
 BLOCK = "_block"
+_UNCUT = -1
 _CARRIED = "_carried"
 
 
@@ -35,9 +36,16 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Cut rows into blocks. Spark draws the cuts from a sample, so a checkpoint fixes them."""
-        blocks = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
-        return cls(checkpoint(blocks), tuple(keys), tuple(order))
+        """Compute the rows once and cut the large groups into blocks; a small one is one block."""
+        rows = checkpoint(rows)
+        large = _large_groups(rows, keys)
+        blocks = rows.withColumn(BLOCK, F.lit(_UNCUT))
+        if not large.isEmpty():
+            cut = lookup(rows, large, keys, "left_semi").repartitionByRange(*keys, *order)
+            # Spark draws the cuts from a random sample, so they are fixed by a checkpoint.
+            cut = checkpoint(cut.withColumn(BLOCK, F.spark_partition_id()))
+            blocks = lookup(blocks, large, keys, "left_anti").union(cut)
+        return cls(blocks, tuple(keys), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -63,7 +71,7 @@ class OrderedGroups:
         """Add named sums, 0 if empty, over a group's rows `before` each row, or `overall`."""
         overall = overall or {}
         amounts = {**before, **overall}
-        block_totals = self.blocks.groupBy(*self.keys, BLOCK).agg(
+        block_totals = self._per_cut_block(
             *(F.sum(amount).alias(name) for name, amount in amounts.items())
         )
         group, block = Window.partitionBy(*self.keys), Window.partitionBy(*self.keys, BLOCK)
@@ -88,27 +96,34 @@ class OrderedGroups:
     def _with_nearest(self, name: str, value: Column, look_back: bool) -> OrderedGroups:
         direction, outermost = (F.asc, F.max_by) if look_back else (F.desc, F.min_by)
         place = F.when(value.isNotNull(), F.struct(*self.order))
-        block_edges = self.blocks.groupBy(*self.keys, BLOCK).agg(
-            outermost(value, place).alias(name)
-        )
+        block_edges = self._per_cut_block(outermost(value, place).alias(name))
         across_blocks = Window.partitionBy(*self.keys).orderBy(direction(BLOCK))
         carried = F.last(name, ignorenulls=True).over(_before(across_blocks))
         in_block = Window.partitionBy(*self.keys, BLOCK).orderBy(*map(direction, self.order))
         nearest = F.coalesce(F.last(value, ignorenulls=True).over(_before(in_block)), _CARRIED)
         return self._with_columns({name: nearest}, block_edges, carried)
 
+    def _per_cut_block(self, *aggregates: Column) -> DataFrame:
+        """At most two rows per shuffle partition: one for each block and each large group."""
+        cut = self.blocks.where(F.col(BLOCK) != _UNCUT)
+        return cut.groupBy(*self.keys, BLOCK).agg(*aggregates)
+
     def _with_columns(
         self, columns: dict[str, Column], per_block: DataFrame, carried: Column
     ) -> OrderedGroups:
         """Add columns that read, from `_CARRIED`, what a group brings along from other blocks."""
-        straddles = F.count("*").over(Window.partitionBy(*self.keys)) > 1
-        carries = per_block.select(
-            *self.keys, BLOCK, F.when(straddles, carried).alias(_CARRIED)
-        ).where(F.col(_CARRIED).isNotNull())
-        # Only a block's first and last group can reach beyond it: two rows per partition at most.
+        carries = per_block.select(*self.keys, BLOCK, carried.alias(_CARRIED))
         mended = lookup(self.blocks, F.broadcast(carries), [*self.keys, BLOCK])
         return replace(self, blocks=mended.withColumns(columns).drop(_CARRIED))
 
 
+def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than a fair share of the rows. They are fewer than the partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*keys).count()
+    fair_share = sizes.agg(F.sum("count")).scalar() / partitions
+    return F.broadcast(checkpoint(sizes.where(F.col("count") > fair_share).drop("count")))
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -8,8 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators.alerts import low_moisture_alerts
-from furrow.operators.cleaning import clean_farms, clean_readings
-from furrow.operators.daily import daily_metrics, of_type
+from furrow.operators.cleaning import clean_farms, clean_readings, clean_readings_of
+from furrow.operators.daily import daily_metrics
 from furrow.rules import (
     SOIL_MOISTURE,
     STANDARD_ALERTS,
@@ -49,6 +49,10 @@ class FarmData:
         """The clean readings."""
         return clean_readings(self.raw_readings.drop("received_at"), self.cleaning)
 
+    def readings_of(self, *sensor_types: str) -> DataFrame:
+        """The clean readings of some sensor types."""
+        return clean_readings_of(self.raw_readings.drop("received_at"), sensor_types, self.cleaning)
+
     @cached_property
     def farms(self) -> DataFrame:
         """The clean register."""
@@ -62,12 +66,12 @@ class FarmData:
     @cached_property
     def soil(self) -> DataFrame:
         """The daily soil moisture metrics."""
-        return of_type(self.daily, SOIL_MOISTURE)
+        return daily_metrics(self.readings_of(SOIL_MOISTURE), self.farms)
 
     @cached_property
     def temperature(self) -> DataFrame:
         """The daily temperature metrics."""
-        return of_type(self.daily, TEMPERATURE)
+        return daily_metrics(self.readings_of(TEMPERATURE), self.farms)
 
     @cached_property
     def alerts(self) -> DataFrame:
