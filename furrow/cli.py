@@ -1,4 +1,4 @@
-"""The command line: `python -m furrow batch|import|list|run`."""
+"""The command line: `python -m furrow batch|import|list|run|stream`."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from furrow.operators.run_report import Run
 from furrow.plans.batch import import_tables, run_batch
+from furrow.plans.dataset import FarmData
 from furrow.queries import (
     alerts,
     anomalies,
@@ -28,6 +29,8 @@ from furrow.queries import (
 from furrow.rules import STANDARD_ALERTS, AlertRules
 from furrow.session import build_session
 from furrow.sources.exports import OutputFolder
+from furrow.streaming.deployment import LIVE_TABLES, live_jobs
+from furrow.streaming.job import reading_stream
 
 _TOPICS = (
     cleaning,
@@ -94,6 +97,18 @@ def _run(options: argparse.Namespace) -> None:
         OutputFolder(spark, options.output).write_parquet(f"{options.job}_result", result)
 
 
+def _stream(options: argparse.Namespace) -> None:
+    spark = build_session()
+    jobs = live_jobs(spark, options.output, FarmData(spark, options.data).farms, options.tables)
+    if options.every is None:
+        for job in jobs:
+            job.catch_up(reading_stream(spark, options.inbox))
+    else:
+        for job in jobs:
+            job.start(reading_stream(spark, options.inbox), options.every)
+        spark.streams.awaitAnyTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="furrow", description="Farm sensor analytics on Spark.")
     commands = parser.add_subparsers(required=True)
@@ -127,4 +142,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data", help="folder with the input tables")
     run.add_argument("output", nargs="?", help="folder for the results; without it, show a sample")
     run.set_defaults(command=_run)
+
+    stream = commands.add_parser("stream", help="keep tables current from arriving readings")
+    stream.add_argument("inbox", help="folder in which Parquet files of raw readings appear")
+    stream.add_argument("data", help="folder with the farms table")
+    stream.add_argument("output", help="folder for the live tables and the stream's progress")
+    stream.add_argument("--tables", nargs="+", choices=LIVE_TABLES, default=LIVE_TABLES)
+    stream.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
+    stream.set_defaults(command=_stream)
     return parser

@@ -42,7 +42,7 @@ class ClusterModel:
     def standardised(self) -> list[Column]:
         """The features scaled to mean 0 and deviation 1; a constant one becomes 0."""
         return [
-            (F.col(name) - mean) / spread if _NO_SPREAD < spread < np.inf else F.lit(0.0)
+            F.zeroifnull((F.col(name) - mean) / spread) if spread else F.lit(0.0)
             for name, mean, spread in zip(FEATURES, self.means, self.spreads, strict=True)
         ]
 
@@ -98,7 +98,7 @@ def fit(farms: DataFrame, clusters: int = 4, seed: int = 7) -> ClusterModel:
     scales = farms.agg(*(moments.summarise(F.col(name)) for name in FEATURES)).first()
     model = ClusterModel(
         means=[scale.mean or 0.0 for scale in scales],
-        spreads=[(scale.m2 / scale.n) ** 0.5 if scale.n else 0.0 for scale in scales],
+        spreads=[_spread(scale) for scale in scales],
         centres=[[0.0] * len(FEATURES)],
     )
     cells = _grid_cells(farms, model)
@@ -115,6 +115,12 @@ def fit(farms: DataFrame, clusters: int = 4, seed: int = 7) -> ClusterModel:
     return model
 
 
+def _spread(summary: Row) -> float:
+    """A feature's standard deviation, or 0 if that is mere rounding noise or has overflowed."""
+    deviation = (summary.m2 / summary.n) ** 0.5 if summary.n else 0.0
+    return deviation if _NO_SPREAD < deviation < np.inf else 0.0
+
+
 def _grid_cells(farms: DataFrame, model: ClusterModel) -> list[Row]:
     """The mean `point` and number `n` of the farms in each of at most `_GRID_BINS`**3 cells."""
     point = model.standardised()

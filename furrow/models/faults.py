@@ -7,6 +7,7 @@ changes by how a reading relates to its two neighbours and to its sensor's level
 from __future__ import annotations
 
 from datetime import date
+from functools import cache
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import Column, DataFrame, Window
@@ -40,7 +41,7 @@ def latest_verdicts(labels: DataFrame) -> DataFrame:
 
 
 def reading_features(readings: DataFrame) -> DataFrame:
-    """The id, time and features of every clean reading with a finite value."""
+    """The clean readings with a finite value, with their features added."""
     value = F.col("reading_value")
     finite = with_finite_values(readings).withColumn(
         "reading_value", clamp(value, -_LARGEST_VALUE, _LARGEST_VALUE)
@@ -51,8 +52,7 @@ def reading_features(readings: DataFrame) -> DataFrame:
     days = summarise_days(sensors.rows).select(*SENSOR_DAY, F.col("moments").alias("day"), level)
     in_sequence = sensors.with_previous("before", value).with_next("after", value)
     rows = lookup(in_sequence.rows.withColumn("date", day_of("reading_ts")), days, SENSOR_DAY)
-    features = _features()
-    return rows.withColumns(features).select("reading_id", "reading_ts", *features)
+    return rows.withColumns(_features()).select(*readings.columns, *_features())
 
 
 def train(cases: DataFrame, outputs: OutputFolder) -> None:
@@ -76,9 +76,12 @@ def classify_later_readings(
     readings: DataFrame, labels: DataFrame, score_from: date, outputs: OutputFolder
 ) -> DataFrame:
     """Train on readings before `score_from`, score the rest, and report the quality on those."""
-    features = reading_features(readings).where(F.col("reading_id").isNotNull())
-    cases = checkpoint(features.join(latest_verdicts(labels), "reading_id", "left"))
     is_later = day_of("reading_ts") >= score_from
+    cases = checkpoint(
+        reading_features(readings.join(latest_verdicts(labels), "reading_id", "left"))
+        .where(F.col("reading_id").isNotNull() & (is_later | F.col("verdict").isNotNull()))
+        .select("reading_id", "reading_ts", "verdict", *_features())
+    )
     train(cases.where(~is_later), outputs)
     scored = score(cases.where(is_later), outputs)
     quality = learning.ranking_quality(scored, "verdict", "fault_score")
@@ -86,6 +89,7 @@ def classify_later_readings(
     return scored.select("reading_id", "verdict", "fault_score")
 
 
+@cache
 def _features() -> dict[str, Column]:
     value, day = F.col("reading_value"), F.col("day")
     rise, fall = value - F.col("before"), value - F.col("after")

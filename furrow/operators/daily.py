@@ -56,18 +56,14 @@ def with_labels(summaries: DataFrame, farms: DataFrame) -> DataFrame:
     return summaries.where(F.col("sensor_type").isNotNull()).join(labelled_farms(farms), "farm_id")
 
 
-def metrics_from_summaries(summaries: DataFrame, farms: DataFrame) -> DataFrame:
-    """The daily metrics of rows from `summarise_days`."""
-    return with_labels(summaries, farms).withColumns(daily_statistics()).select(*DAILY_COLUMNS)
-
-
 def daily_metrics(readings: DataFrame, farms: DataFrame) -> DataFrame:
     """Mean, extremes, deviation and count of the clean readings per farm, date and type.
 
     Readings without a type, and those of farms that are unknown or lack a region or crop, are
     left out.
     """
-    return metrics_from_summaries(summarise_days(readings), farms)
+    days = with_labels(summarise_days(readings), farms)
+    return days.withColumns(daily_statistics()).select(*DAILY_COLUMNS)
 
 
 def of_type(rows: DataFrame, *sensor_types: str) -> DataFrame:

@@ -94,14 +94,14 @@ class OrderedGroups:
         return self._with_nearest(name, value, look_back=False)
 
     def _with_nearest(self, name: str, value: Column, look_back: bool) -> OrderedGroups:
-        direction, outermost = (F.asc, F.max_by) if look_back else (F.desc, F.min_by)
-        place = F.when(value.isNotNull(), F.struct(*self.order))
-        block_edges = self._per_cut_block(outermost(value, place).alias(name))
-        across_blocks = Window.partitionBy(*self.keys).orderBy(direction(BLOCK))
-        carried = F.last(name, ignorenulls=True).over(_before(across_blocks))
-        in_block = Window.partitionBy(*self.keys, BLOCK).orderBy(*map(direction, self.order))
-        nearest = F.coalesce(F.last(value, ignorenulls=True).over(_before(in_block)), _CARRIED)
-        return self._with_columns({name: nearest}, block_edges, carried)
+        shift, outermost = ("lag", F.max_by) if look_back else ("lead", F.min_by)
+        neighbour = F.expr(f"{shift}(`{name}`) IGNORE NULLS")
+        groups = replace(self, blocks=self.blocks.withColumn(name, value))
+        place = F.when(F.col(name).isNotNull(), F.struct(*self.order))
+        block_edges = groups._per_cut_block(outermost(name, place).alias(name))
+        carried = neighbour.over(Window.partitionBy(*self.keys).orderBy(BLOCK))
+        nearest = F.coalesce(neighbour.over(self.block_window), _CARRIED)
+        return groups._with_columns({name: nearest}, block_edges, carried)
 
     def _per_cut_block(self, *aggregates: Column) -> DataFrame:
         """At most two rows per shuffle partition: one for each block and each large group."""
@@ -119,7 +119,11 @@ class OrderedGroups:
 
 def _large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more than a fair share of the rows. They are fewer than the partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = rows.sparkSession.conf
+    partitions = int(
+        conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or conf.get("spark.sql.shuffle.partitions")
+    )
     sizes = rows.groupBy(*keys).count()
     fair_share = sizes.agg(F.sum("count")).scalar() / partitions
     return F.broadcast(checkpoint(sizes.where(F.col("count") > fair_share).drop("count")))

@@ -15,7 +15,7 @@ from furrow.rules import STANDARD_CLEANING, CleaningRules
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
-# 2**14 HyperLogLog buckets: a standard error of 0.8% in 16 KB.
+# 2**14 HyperLogLog buckets: a standard error of 0.8% in 8 KB.
 _SKETCH_BITS = 14
 
 
@@ -42,12 +42,9 @@ def daily_farm_sketches(readings: DataFrame) -> DataFrame:
     """Per sensor type and day: the number of readings and a mergeable sketch of their farms."""
     return (
         of_named_sensors(readings)
-        # Spark sorts its input when a task builds many sketches, so hand it each farm only once.
-        .groupBy("sensor_type", day_of("reading_ts").alias("date"), "farm_id")
-        .agg(F.count("*").alias("readings"))
-        .groupBy("sensor_type", "date")
+        .groupBy("sensor_type", day_of("reading_ts").alias("date"))
         .agg(
-            F.sum("readings").alias("readings"),
+            F.count("*").alias("readings"),
             F.hll_sketch_agg("farm_id", _SKETCH_BITS).alias("farms"),
         )
     )

@@ -16,8 +16,11 @@ from furrow.sources.stored import AppendTable, KeyedTable
 
 
 class DailyTable:
-    """Stored daily metrics. Each row keeps mergeable sums, so a late reading revises its day
-    without the day's other readings being read again."""
+    """Stored daily metrics.
+
+    Each row keeps mergeable sums, so a late reading revises its day without the day's other
+    readings being read again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, farms: DataFrame) -> None:
         self._farms = farms
@@ -37,6 +40,10 @@ class DailyTable:
             derive=daily_statistics(),
         )
 
+    def next_batch(self) -> int:
+        """The first batch that has not been applied."""
+        return self.table.next_batch()
+
     def read(self) -> DataFrame:
         """The daily metrics of all readings so far."""
         return self.table.read().select(*DAILY_COLUMNS)

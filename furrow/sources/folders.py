@@ -8,11 +8,15 @@ from pyspark.sql import SparkSession
 
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    hadoop = spark._jvm.org.apache.hadoop
+    path = hadoop.fs.Path(folder)
     files = path.getFileSystem(_hadoop_settings(spark))
     if not files.exists(path):
         return []
-    return sorted(entry.getPath().getName() for entry in files.listStatus(path))
+    # Joined in the JVM, since fetching the entries one by one takes several calls for each.
+    paths = hadoop.fs.FileUtil.stat2Paths(files.listStatus(path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
 
 def exists(spark: SparkSession, location: str) -> bool:

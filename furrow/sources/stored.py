@@ -3,7 +3,7 @@
 Every write goes to a new folder, and counts only once Spark has marked that folder as complete.
 A batch number that is already there is not written again. A job that derives batch N from what
 was stored before N can therefore be stopped anywhere and repeated. Nothing is ever rewritten or
-removed; expiring old folders is left to the storage's retention rules.
+removed, so readers are never disturbed and earlier states stay readable.
 """
 
 from __future__ import annotations
@@ -80,7 +80,7 @@ class KeyedTable:
     each key's latest change; a snapshot every `snapshot_every` batches keeps that short.
 
     Args:
-        day: a date column among the keys. Lookups then skip the stored data of other days.
+        day: a date column among the keys. `accumulate` then skips the stored data of other days.
     """
 
     def __init__(
@@ -127,15 +127,12 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch.
 
-        `matching` holds some or all key columns and limits the result to rows that equal one of
-        its rows in them.
+        `matching` holds key columns, and limits the result to rows that equal one of its rows.
         """
-        snapshot = self._snapshots.batches(before)[-1:]
-        later = [batch for batch in self._changes.batches(before) if [batch] > snapshot]
-        versions = self._snapshots.read_batches(snapshot).union(self._changes.read_batches(later))
-        if matching is not None and (snapshot or later):
-            versions = self._limited_to(versions, matching)
-        if len(snapshot + later) > 1:
+        versions, batches = self._versions(before)
+        if matching is not None:
+            versions = lookup(versions, matching, matching.columns, "left_semi")
+        if batches > 1:
             versions = last_per_key(versions, self.keys, ["_batch"])
         return versions.where(F.col("change_type") != DELETE).select(*self.columns)
 
@@ -173,25 +170,41 @@ class KeyedTable:
         # Counting fills the cache and tells Spark whether the keys are few enough to broadcast.
         rows.persist().count()
         try:
-            stored = self.read(batch, rows.select(*self.keys))
             old = F.col("_stored")
-            paired = lookup(
-                rows, stored.select(*self.keys, F.struct(*combine).alias("_stored")), self.keys
-            )
             combined = {
                 name: F.when(old.isNull(), F.col(name)).otherwise(how(old[name], F.col(name)))
                 for name, how in combine.items()
             }
+            paired = self._with_stored(batch, rows, list(combine))
             self.upsert(batch, paired.withColumns(combined).withColumns(derived))
         finally:
             rows.unpersist()
 
-    def _limited_to(self, versions: DataFrame, matching: DataFrame) -> DataFrame:
-        if self._day in matching.columns:
-            days = matching.agg(F.collect_set(F.col(self._day).cast("string"))).first()[0]
+    def _versions(self, before: int | None) -> tuple[DataFrame, int]:
+        """The rows of the last snapshot and of the changes since, and how many batches that is."""
+        snapshot = self._snapshots.batches(before)[-1:]
+        covered = max(snapshot, default=-1)
+        later = [batch for batch in self._changes.batches(before) if batch > covered]
+        versions = self._snapshots.read_batches(snapshot).union(self._changes.read_batches(later))
+        return versions, len(snapshot) + len(later)
+
+    def _with_stored(self, before: int, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add `_stored`, a struct of these columns of the key's stored row, if there is one."""
+        versions, _ = self._versions(before)
+        if self._day is not None:
+            days = rows.agg(F.collect_set(F.col(self._day).cast("string"))).first()[0]
             listed = ", ".join(f"DATE'{day}'" for day in days) or "NULL"
             versions = versions.where(f"{self._day} IN ({listed})")
-        return lookup(versions, matching, matching.columns, "left_semi")
+        # As one struct, keys compare null-safely and one partitioning serves all three steps.
+        key = F.struct(*self.keys).alias("_key")
+        values = F.when(F.col("change_type") != DELETE, F.struct(*columns)).alias("_stored")
+        stored = (
+            versions.select(key, values, "_batch")
+            .join(rows.select(key), "_key", "left_semi")
+            .groupBy("_key")
+            .agg(F.max_by("_stored", "_batch").alias("_stored"))
+        )
+        return rows.select(key, "*").join(stored, "_key", "left")
 
     def _snapshot_if_due(self) -> None:
         last_snapshot = max(self._snapshots.batches(), default=-1)

@@ -26,12 +26,16 @@ class Follower(Protocol):
     def apply(self, batch: int, readings: DataFrame) -> None:
         """Take in one batch. It may be offered again after a stop, and must then count once."""
 
+    def next_batch(self) -> int:
+        """The first batch that has not been taken in."""
+
 
 class CleanReadingStream(StreamJob):
     """Cleans readings as they arrive, appends them to a table, and hands them to `followers`.
 
     All followers share one deduplication, and they read each batch back from the table, so
-    losing an executor never makes them replay the stream's state. No reading is too late.
+    losing an executor never makes them replay the stream's state. One that is added later is first
+    given the batches that it missed. No reading is too late.
 
     Args:
         order: the columns by which the stream arrives. They decide which copy in a batch is first.
@@ -61,7 +65,8 @@ class CleanReadingStream(StreamJob):
             # Spark commits the deduplication state only if the batch is read to its end.
             rows.count()
         for follower in self._followers:
-            follower.apply(batch, self.readings.read_batches([batch]))
+            for due in range(min(follower.next_batch(), batch), batch + 1):
+                follower.apply(due, self.readings.read_batches([due]))
 
 
 class MessageStream(StreamJob):

@@ -36,6 +36,10 @@ class LiveAlerts:
         touched = self._soil.table.changes(batch).select("farm_id").distinct()
         self.alerts.refresh(batch, touched, self._soil.table.read(batch + 1, matching=touched))
 
+    def next_batch(self) -> int:
+        """The first batch that has not been applied."""
+        return self.alerts.next_batch()
+
     def read(self) -> DataFrame:
         """The alerts over all readings so far."""
         return self.alerts.read()
@@ -89,6 +93,10 @@ class AlertNotices:
         if today is not None:
             self.close_through(today - timedelta(days=1))
 
+    def next_batch(self) -> int:
+        """The first batch that has not been applied."""
+        return self._arrivals.next_batch()
+
     def closed_through(self) -> date:
         """The last closed day, or the earliest possible date if there is none."""
         return date.fromordinal(max(self.log.batches(), default=1))

@@ -49,6 +49,10 @@ class LatestReadings:
         )
         self.table.accumulate(batch, sensors, {"readings": operator.add, "latest": F.greatest})
 
+    def next_batch(self) -> int:
+        """The first batch that has not been applied."""
+        return self.table.next_batch()
+
     def read(self) -> DataFrame:
         """One row per farm and sensor type."""
         return self.table.read().select(
@@ -119,6 +123,10 @@ class RegionWindows:
             derive={"avg_moisture": mean_of(F.col("total"), F.col("readings"))},
         )
 
+    def next_batch(self) -> int:
+        """The first batch that has not been applied."""
+        return self.table.next_batch()
+
     def read(self) -> DataFrame:
         """One row per region and window with readings, unfinished windows included."""
         return self.table.read().drop("total")
@@ -174,6 +182,10 @@ class AnomalyFlags:
         self.flags.append(batch, judged.where(unusual))
         self.statistics.accumulate(batch, sensors.drop("first"), {"moments": moments.merge})
 
+    def next_batch(self) -> int:
+        """The first batch that has not been applied."""
+        return self.statistics.next_batch()
+
     def read(self) -> DataFrame:
         """All readings flagged so far."""
         return self.flags.read()

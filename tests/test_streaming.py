@@ -10,6 +10,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from furrow.cli import main
 from furrow.operators.cleaning import clean_readings
 from furrow.plans.daily_table import DailyTable
 from furrow.plans.dataset import FarmData
@@ -196,3 +197,15 @@ def test_a_silence_is_reported_while_it_lasts_and_closed_when_it_ends(spark, tmp
     assert job.silences.changes(0).count() == 0
     assert rows_of(job.silences.read(before=2)) == [("QUIET", arrival[0], None)]
     assert rows_of(job.read()) == [("BUSY", arrival[3], None), ("QUIET", arrival[0], arrival[4])]
+
+
+def test_a_table_added_on_the_command_line_later_catches_up(spark, odd_tables, tmp_path):
+    inbox, live = f"{tmp_path}/inbox", f"{tmp_path}/live"
+    raw_readings(spark, [raw_row(1, 10)]).write.parquet(inbox)
+    main(["stream", inbox, odd_tables, live, "--tables", "daily"])
+    assert not (tmp_path / "live" / "latest_readings").exists()
+
+    raw_readings(spark, [raw_row(2, 20, on=3)]).write.mode("append").parquet(inbox)
+    main(["stream", inbox, odd_tables, live, "--tables", "latest", "silences"])
+    assert rows_of(LatestReadings(spark, live).read(), "reading_value", "readings") == [(20.0, 2)]
+    assert SilenceWatch(spark, live).read().count() == 1
