@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from furrow.functions.numbers import nan_to_null
 from furrow.operators.daily import with_finite_means
 from furrow.operators.relational import lookup
-from furrow.session import checkpoint
+from furrow.session import checkpoint, measured
 
 _FARM = ("farm_id", "region")
 
@@ -32,7 +32,10 @@ _FARM = ("farm_id", "region")
 def farm_moisture_offsets(
     soil: DataFrame, tolerance: float = 0.005, max_steps: int = 500
 ) -> DataFrame:
-    """Per farm, the `moisture_offset` to within `tolerance`; negative is drier than the region."""
+    """Per farm, the `moisture_offset` to within `tolerance`; negative is drier than the region.
+
+    It is null throughout a region whose values are so large that their squares overflow.
+    """
     days = checkpoint(
         with_finite_means(soil).select(*_FARM, "date", F.col("reading_value_mean").alias("value"))
     )
@@ -47,7 +50,7 @@ def farm_moisture_offsets(
             return farms.select(
                 *_FARM,
                 F.array_size("dates").cast("bigint").alias("observed_days"),
-                F.col("offset").alias("moisture_offset"),
+                nan_to_null(F.col("offset")).alias("moisture_offset"),
             )
         farms = _advance(_with_product(farms))
     raise ArithmeticError(f"the offsets did not settle within {max_steps} steps")
@@ -82,21 +85,23 @@ def _advance(farms: DataFrame) -> DataFrame:
 
     # Sums of the next residual are expanded in the present vectors, so one aggregation will do.
     norm = dot(residual, residual)
-    step = F.zeroifnull(F.try_divide(norm, F.sum(direction * product)))
+    step = F.zeroifnull(F.try_divide(F.sum(direction * residual), F.sum(direction * product)))
     next_norm = norm - 2 * step * dot(residual, product) + step * step * dot(product, product)
     farms = checkpoint(farms)
     scalars = farms.groupBy("region").agg(
         step.alias("step"),
         F.zeroifnull(F.try_divide(next_norm, norm)).alias("momentum"),
         (F.avg(residual / stiffness) - step * F.avg(product / stiffness)).alias("centre"),
+        # Residuals average zero but for rounding, which no centred direction could take out.
+        (F.avg(residual) - step * F.avg(product)).alias("rounding"),
     )
     next_residual = residual - F.col("step") * product
     next_direction = next_residual / stiffness - F.col("centre") + F.col("momentum") * direction
-    return checkpoint(
+    return measured(
         lookup(farms, scalars, ["region"]).select(
             *_FARM,
             "dates",
-            next_residual.alias("residual"),
+            (next_residual - F.col("rounding")).alias("residual"),
             (F.col("offset") + F.col("step") * direction).alias("offset"),
             next_direction.alias("direction"),
         )

@@ -14,7 +14,7 @@ from furrow.operators.quantiles import quantile, ranked_values, value_frequencie
 from furrow.operators.relational import lookup, union_all
 from furrow.rules import SOIL_MOISTURE, TEMPERATURE
 from furrow.schemas import SENSOR
-from furrow.session import checkpoint
+from furrow.session import checkpoint, measured
 
 MAX_VALUES_IN_ONE_ROW = 100_000
 
@@ -53,7 +53,7 @@ def sigma_clipped_baselines(
     """
     finite = with_finite_values(of_named_sensors(of_type(readings, SOIL_MOISTURE, TEMPERATURE)))
     values = checkpoint(value_frequencies(finite, SENSOR, F.col("reading_value")))
-    large = checkpoint(
+    large = measured(
         values.groupBy(*SENSOR)
         .agg(F.count("*").alias("distinct_values"), F.sum("frequency").alias("readings"))
         .where(F.col("distinct_values") > max_values_in_one_row)
@@ -128,7 +128,7 @@ def _clip_across_tasks(readings: DataFrame, sensors: DataFrame, sigmas: float) -
     pending = sensors.withColumns({"lowest": F.lit(-math.inf), "highest": F.lit(math.inf)})
     finished = []
     while not finished or not pending.isEmpty():
-        summaries = checkpoint(
+        summaries = measured(
             lookup(readings, pending, SENSOR, "inner")
             .where(value.between(F.col("lowest"), F.col("highest")))
             .groupBy(*SENSOR, "readings")

@@ -61,6 +61,8 @@ def measured(rows: DataFrame) -> DataFrame:
 
     Its estimates after joins and groupings are far too high. Given the real size, it broadcasts
     a small join side without first shuffling the large one, and still shuffles a big one.
+    Loops need this too: a checkpoint keeps the estimate, which every join multiplies, until
+    planning spends its time on a number with millions of digits.
     """
     spark, folder = rows.sparkSession, new_work_folder(rows.sparkSession)
     rows.write.parquet(folder)

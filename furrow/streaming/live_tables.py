@@ -9,14 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions import moments
-from furrow.functions.numbers import (
-    EXACT_SUM_TYPE,
-    add_exact_sums,
-    exact_sum,
-    is_below,
-    mean_of,
-    nan_to_null,
-)
+from furrow.functions.numbers import is_below, nan_to_null
 from furrow.functions.times import arrival_delay
 from furrow.operators.cleaning import of_named_sensors, with_finite_values
 from furrow.operators.daily import of_type
@@ -85,7 +78,7 @@ class RegionWindows:
         self._max_delay = max_delay
         schema = (
             "region string, window_start timestamp_ntz, readings bigint, low_readings bigint, "
-            f"avg_moisture double, total {EXACT_SUM_TYPE}"
+            "avg_moisture double, total double"
         )
         self.table = KeyedTable(
             spark, f"{folder}/region_windows", schema, ["region", "window_start"]
@@ -112,15 +105,15 @@ class RegionWindows:
             .agg(
                 F.count("*").alias("readings"),
                 F.count_if(is_below(value, self._rules.low_threshold)).alias("low_readings"),
-                exact_sum(value).alias("total"),
+                F.sum(value).alias("total"),
             )
             .withColumn("window_start", F.col("window.start"))
         )
         self.table.accumulate(
             batch,
             windows,
-            {"readings": operator.add, "low_readings": operator.add, "total": add_exact_sums},
-            derive={"avg_moisture": mean_of(F.col("total"), F.col("readings"))},
+            dict.fromkeys(["readings", "low_readings", "total"], operator.add),
+            derive={"avg_moisture": F.col("total") / F.col("readings")},
         )
 
     def next_batch(self) -> int:

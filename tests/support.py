@@ -25,11 +25,14 @@ _TOLERANCES = {"reading_value_std": 0.0100001}
 
 
 def start_session(checkpoint_folder: Path, cores: int = 4) -> SparkSession:
-    """A small session in a zone with daylight saving, which must not affect any result."""
+    """A small session in a zone with daylight saving, which must not affect any result.
+
+    As on a cluster, a failed task is tried again.
+    """
     spark = build_session(
         "furrow-tests",
         {
-            "spark.master": f"local[{cores}]",
+            "spark.master": f"local[{cores}, 2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "

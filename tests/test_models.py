@@ -123,7 +123,7 @@ def test_offsets_equal_the_least_squares_solution(spark):
     chance = random.Random(4)
     # In the chain, each farm shares only one day with the next, which makes convergence slow.
     periods = {
-        **{(f"link {n}", "chain"): range(20 * n, 20 * n + 21) for n in range(4)},
+        **{(f"link {n}", "chain"): range(20 * n, 20 * n + 21) for n in range(14)},
         **{(f"mixed {n}", "mixed"): chance.sample(range(30), 12) for n in range(6)},
         ("alone", "lonely"): range(5),
         ("apart", "mixed"): [500],
@@ -147,6 +147,13 @@ def test_offsets_equal_the_least_squares_solution(spark):
     ]
 
 
+def test_offsets_settle_beside_a_value_that_swamps_the_tolerance(spark):
+    rows = [(f"F{n}", "North", day(on), 30.0 + n) for n in range(4) for on in range(n, 9)]
+    soil = frame(spark, SOIL, [*rows, ("F3", "North", day(1), 1e18)])
+    offsets = [row.moisture_offset for row in farm_moisture_offsets(soil, max_steps=15).collect()]
+    assert abs(sum(offsets)) < 1e-9 * max(offsets)
+
+
 def test_clusters_are_close_to_the_best_possible_and_survive_saving(spark, tmp_path):
     points = np.random.default_rng(6).normal(size=(8, 3)) * [10, 2, 0] + [40, 9, 0.5]
     farms = frame(spark, FARM_FEATURES, [(n, *point) for n, point in enumerate(points.tolist())])

@@ -1,15 +1,18 @@
-"""Properties of the physical plans that only matter at scale."""
+"""Properties that only matter on a cluster: shuffles, skew, retries and shared storage."""
 
 import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from furrow.operators.cleaning import enrich_readings
 from furrow.plans.dataset import FarmData
+from furrow.plans.digest import RunDigest
+from furrow.queries.sql import statement
 from furrow.session import shared_folder
 from tests.builders import farms
-from tests.support import settings
+from tests.support import assert_matches_sql, settings
 
 
 def plan_of(result, capsys):
@@ -47,6 +50,19 @@ def test_a_hot_farm_is_split_when_the_register_is_too_large_to_broadcast(spark,
         assert "skew=true" in plan_of(enriched, capsys)
 
 
+def test_a_summary_stays_exact_when_every_reading_task_fails_once(spark, odd_tables, odd_database):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    data = FarmData(spark, odd_tables)
+    raw = data.raw_readings.repartition(2)
+    flaky = raw.mapInArrow(fail_at_the_end_of_the_first_attempt, raw.schema)
+    summary = RunDigest(flaky, data.raw_farms).summary()
+    assert_matches_sql(summary, odd_database, statement("run_summary"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
