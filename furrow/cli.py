@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     csv_input = argparse.ArgumentParser(add_help=False)
     csv_input.add_argument("input", help="folder with farms.csv and sensor_readings.csv")
     csv_input.add_argument(
-        "--single-line", action="store_true", help="no reading spans lines: split large files"
+        "--single-line", action="store_true", help="promise that no reading spans lines"
     )
 
     batch = commands.add_parser("batch", parents=[csv_input], help="write all standard outputs")

@@ -6,8 +6,9 @@ each cast is guarded by a pattern.
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,12 +28,12 @@ _TIDY_DAY_FIRST_TIME = rf"\A\d\d/\d\d/(?:{_YEAR}) \d\d:\d\d\z"
 
 def is_missing(cell: Column, rules: CleaningRules = STANDARD_CLEANING) -> Column:
     """Whether the cell is null or one of the missing-value tokens."""
-    return cell.isNull() | cell.isin(*_literals(rules.missing_tokens))
+    return cell.isNull() | _is_token(cell, rules)
 
 
 def as_text(cell: Column, rules: CleaningRules = STANDARD_CLEANING) -> Column:
     """The cell unchanged, or null if it is missing."""
-    return F.when(~cell.isin(*_literals(rules.missing_tokens)), cell)
+    return F.when(~_is_token(cell, rules), cell)
 
 
 def as_sensor_type(cell: Column, rules: CleaningRules = STANDARD_CLEANING) -> Column:
@@ -101,7 +102,11 @@ def _unless_sentinel(cell: Column, rules: CleaningRules) -> Column:
     return F.when(~cell.isin(sentinels), cell) if sentinels else cell
 
 
-@cache
-def _literals(texts: tuple[str, ...]) -> tuple[Column, ...]:
-    """Built once, because every literal costs several calls into the JVM."""
-    return tuple(map(F.lit, texts))
+def _is_token(cell: Column, rules: CleaningRules) -> Column:
+    return cell.isin(_literals(SparkContext.getOrCreate(), tuple(rules.missing_tokens)))
+
+
+@lru_cache(maxsize=8)
+def _literals(_context: SparkContext, texts: tuple[str, ...]) -> list[Column]:
+    """Built once per context, because every literal costs several calls into its JVM."""
+    return [F.lit(text) for text in texts]

@@ -7,7 +7,6 @@ changes by how a reading relates to its two neighbours and to its sensor's level
 from __future__ import annotations
 
 from datetime import date
-from functools import cache
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +26,20 @@ from furrow.sources.exports import OutputFolder
 
 MODEL = "fault_classifier"
 
+_TYPE_FLAGS = {f"is_{name}": name for name in (SOIL_MOISTURE, TEMPERATURE, HUMIDITY, RAINFALL)}
+FEATURES = (
+    *_TYPE_FLAGS,
+    "value",
+    "is_zero",
+    "is_whole",
+    "off_level",
+    "smaller_step",
+    "larger_step",
+    "spike",
+    "equal_neighbours",
+    "frozen_today",
+)
+
 # Far beyond any real measurement; capping there keeps differences finite.
 _LARGEST_VALUE = 1e6
 
@@ -52,7 +65,7 @@ def reading_features(readings: DataFrame) -> DataFrame:
     days = summarise_days(sensors.rows).select(*SENSOR_DAY, F.col("moments").alias("day"), level)
     in_sequence = sensors.with_previous("before", value).with_next("after", value)
     rows = lookup(in_sequence.rows.withColumn("date", day_of("reading_ts")), days, SENSOR_DAY)
-    return rows.withColumns(_features()).select(*readings.columns, *_features())
+    return rows.withColumns(_features()).select(*readings.columns, *FEATURES)
 
 
 def train(cases: DataFrame, outputs: OutputFolder) -> None:
@@ -61,14 +74,14 @@ def train(cases: DataFrame, outputs: OutputFolder) -> None:
     forest = RandomForestClassifier(
         numTrees=30, maxDepth=7, maxBins=64, minInstancesPerNode=3, weightCol="weight", seed=7
     )
-    examples = learning.training_set(judged, list(_features()), F.col("verdict"))
+    examples = learning.training_set(judged, FEATURES, F.col("verdict"))
     learning.publish(forest.fit(examples), outputs, MODEL)
 
 
 def score(cases: DataFrame, outputs: OutputFolder) -> DataFrame:
     """Add the saved classifier's `fault_score`, from 0 to 1, to rows of `reading_features`."""
     model = RandomForestClassificationModel.load(learning.current_version(outputs, MODEL))
-    scored = model.transform(learning.with_feature_vector(cases, list(_features())))
+    scored = model.transform(learning.with_feature_vector(cases, FEATURES))
     return scored.select(*cases.columns, learning.positive_probability().alias("fault_score"))
 
 
@@ -80,7 +93,7 @@ def classify_later_readings(
     cases = checkpoint(
         reading_features(readings.join(latest_verdicts(labels), "reading_id", "left"))
         .where(F.col("reading_id").isNotNull() & (is_later | F.col("verdict").isNotNull()))
-        .select("reading_id", "reading_ts", "verdict", *_features())
+        .select("reading_id", "reading_ts", "verdict", *FEATURES)
     )
     train(cases.where(~is_later), outputs)
     scored = score(cases.where(is_later), outputs)
@@ -89,16 +102,12 @@ def classify_later_readings(
     return scored.select("reading_id", "verdict", "fault_score")
 
 
-@cache
 def _features() -> dict[str, Column]:
     value, day = F.col("reading_value"), F.col("day")
     rise, fall = value - F.col("before"), value - F.col("after")
     off_level = F.abs(value - F.col("level"))
     return {
-        **{
-            f"is_{name}": F.col("sensor_type") == name
-            for name in (SOIL_MOISTURE, TEMPERATURE, HUMIDITY, RAINFALL)
-        },
+        **{flag: F.col("sensor_type") == name for flag, name in _TYPE_FLAGS.items()},
         "value": value,
         "is_zero": value == 0,
         "is_whole": value == F.rint(value),

@@ -48,7 +48,7 @@ def with_features(soil: DataFrame, rules: AlertRules = STANDARD_ALERTS) -> DataF
     surprise, change = F.col("surprise"), F.col("change")
     by_date = Window.partitionBy("farm_id").orderBy("date")
     last_five = F.array(level, *(F.lag(level, n).over(by_date) for n in range(1, 5)))
-    typical = F.get(F.sort_array("recent"), F.shiftright(F.array_size("recent"), 1))
+    typical = F.get(F.sort_array("recent"), (F.array_size("recent") / 2).cast("int"))
     return (
         with_finite_means(soil)
         .withColumn("level", clamp(F.col("reading_value_mean"), 0.0, 100.0))

@@ -15,6 +15,7 @@ from furrow.operators.quantiles import quantile, ranked_values
 from furrow.operators.relational import lookup
 from furrow.rules import STANDARD_CLEANING, CleaningRules
 from furrow.schemas import READING_COLUMNS
+from furrow.session import measured
 
 ON_TIME = timedelta(minutes=60)
 STALE_AFTER = timedelta(hours=72)
@@ -22,15 +23,9 @@ STALE_AFTER = timedelta(hours=72)
 
 def with_later_copies_marked(parsed: DataFrame) -> DataFrame:
     """Add `is_later_copy`: whether an earlier row has the same reading id."""
-    repeated_ids = (
-        parsed.groupBy("reading_id")
-        .agg(F.min("src_row").alias("_first_row"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .drop("copies")
-    )
     is_later_copy = F.coalesce(F.col("src_row") > F.col("_first_row"), F.lit(False))
-    marked = lookup(parsed, repeated_ids, ["reading_id"]).withColumn("is_later_copy", is_later_copy)
-    return marked.drop("_first_row")
+    matched = lookup(parsed, _repeated_ids(parsed), ["reading_id"])
+    return matched.withColumn("is_later_copy", is_later_copy).drop("_first_row")
 
 
 def rejected_readings(
@@ -59,20 +54,16 @@ def rejected_readings(
 def duplicate_conflicts(parsed: DataFrame) -> DataFrame:
     """Per repeated reading id: its copies, their distinct versions, and if a good one was lost."""
     versions = (
-        parsed.where(F.col("reading_id").isNotNull())
+        lookup(parsed, _repeated_ids(parsed).dropna(), ["reading_id"], "left_semi")
         .groupBy(*READING_COLUMNS)
         .agg(F.count("*").alias("copies"), F.min("src_row").alias("src_row"))
     )
     first_good_row = F.min(F.when(is_usable(), F.col("src_row")))
-    return (
-        versions.groupBy("reading_id")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.min("src_row").alias("first_src_row"),
-            F.count("*").alias("versions"),
-            F.coalesce(first_good_row > F.min("src_row"), F.lit(False)).alias("good_copy_lost"),
-        )
-        .where(F.col("copies") > 1)
+    return versions.groupBy("reading_id").agg(
+        F.sum("copies").alias("copies"),
+        F.min("src_row").alias("first_src_row"),
+        F.count("*").alias("versions"),
+        F.coalesce(first_good_row > F.min("src_row"), F.lit(False)).alias("good_copy_lost"),
     )
 
 
@@ -171,3 +162,11 @@ def arrival_delays(readings: DataFrame) -> DataFrame:
             *(quantile(percent / 100).alias(f"p{percent}_minutes") for percent in (50, 90, 99)),
         )
     )
+
+
+def _repeated_ids(parsed: DataFrame) -> DataFrame:
+    """The few ids that occur more than once, with their first row. Only two columns are read."""
+    ids = parsed.groupBy("reading_id").agg(
+        F.min("src_row").alias("_first_row"), F.count("*").alias("copies")
+    )
+    return measured(ids.where(F.col("copies") > 1).drop("copies"))

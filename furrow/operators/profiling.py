@@ -79,10 +79,13 @@ def validate_schema(
     Fails with the column's name if a declared column is absent.
     """
     require_columns(table.name, raw.columns, table.conversions)
+    key = cells.as_text(F.col(table.key), rules)
+    # Counted apart, so that only the keys are shuffled and not every counter along with them.
+    repeated_keys = raw.agg(F.count(key) - F.count_distinct(key)).scalar()
     findings = []
     for name, convert in table.conversions.items():
         text = cells.as_text(F.col(name), rules)
-        repeated = F.count(text) - F.count_distinct(text) if name == table.key else F.lit(0)
+        repeated = repeated_keys if name == table.key else F.lit(0)
         findings.append(
             F.struct(
                 F.lit(table.name).alias("table_name"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from furrow.functions.cells import as_text
-from furrow.functions.csv_text import BYTE_ORDER_MARK, split_fields
+from furrow.functions.csv_text import BYTE_ORDER_MARK, ends_inside_quotes, split_fields
 from furrow.operators.relational import lookup, union_all
 from furrow.rules import STANDARD_CLEANING, CleaningRules
 from furrow.schemas import InvalidInput, require_columns
@@ -44,6 +44,7 @@ def read_csv(
     rules: CleaningRules = STANDARD_CLEANING,
     *,
     multiline: bool = True,
+    large_file_bytes: int = 2**30,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them in name order, with missing cells as nulls.
 
@@ -51,26 +52,28 @@ def read_csv(
     in the order and number of those. A missing file or `required` column fails at once; a record
     with more fields than its header fails when it is read.
 
-    Cells may hold line breaks, which keeps Spark from splitting a file over tasks. Pass
-    `multiline=False` for very large files that have none.
+    Cells may hold line breaks, and Spark cannot split such a file over tasks. Large files are
+    therefore searched for them first, in parallel, and split if they have none. Pass
+    `multiline=False` to promise that and save the search.
     """
-    layouts = _files_by_header(spark, path, required)
-    file_names = sorted(name for names in layouts.values() for name in names)
-    if len(set(file_names)) < len(file_names):
-        raise InvalidInput(f"the files in {path} have no order, as their names repeat")
+    headers = _headers_by_file(spark, path, required)
+    splittable = _large_single_line_files(spark, path, large_file_bytes) if multiline else headers
+    layouts = defaultdict(list)
+    for name, header in headers.items():
+        layouts[header, name in splittable].append(name)
     src_row = F.struct(
-        _distinctive_part(F.col("_metadata.file_name"), file_names).alias("file"),
+        _distinctive_part(F.col("_metadata.file_name"), sorted(headers)).alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
     ).alias("src_row")
 
     parts = []
-    for header, names in layouts.items():
+    for (header, can_split), names in layouts.items():
         fields = [T.StructField(name, T.StringType()) for name in (*header, _UNEVEN_RECORD)]
         files = spark.read.csv(
             path,
             T.StructType(fields),
-            multiLine=multiline,
+            multiLine=not can_split,
             columnNameOfCorruptRecord=_UNEVEN_RECORD,
             **CSV_READING,
         )
@@ -103,22 +106,36 @@ def with_positions(rows: DataFrame) -> DataFrame:
     return shifted.select(position, "*").drop(*places, "_shift")
 
 
-def _files_by_header(
+def _headers_by_file(
     spark: SparkSession, path: str, required: Sequence[str]
-) -> dict[tuple[str, ...], list[str]]:
-    """File names by their checked header. Only the first line of each file is fetched."""
+) -> dict[str, tuple[str, ...]]:
+    """Each non-empty file's checked header, by file name. Only first lines are fetched."""
     uris = sorted(spark.read.text(path).inputFiles())
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         lines = list(pool.map(partial(first_line, spark), uris))
-    layouts = defaultdict(list)
+    headers = {}
     for uri, line in zip(uris, lines, strict=True):
+        name = uri.rpartition("/")[2]
+        if name in headers:
+            raise InvalidInput(f"the files in {path} have no order, as the name {name} repeats")
         if line is not None:
             header = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))
             require_columns(uri, header, required)
-            layouts[_without_repeats(header)].append(uri.rpartition("/")[2])
-    if not layouts:
+            headers[name] = _without_repeats(header)
+    if not headers:
         raise InvalidInput(f"{path} holds no CSV file with a header")
-    return layouts
+    return headers
+
+
+def _large_single_line_files(spark: SparkSession, path: str, large_file_bytes: int) -> set[str]:
+    """The names of the large files in which every record is one line. Others are not opened."""
+    files = (
+        spark.read.text(path)
+        .where(F.col("_metadata.file_size") > large_file_bytes)
+        .groupBy(F.col("_metadata.file_name"))
+        .agg(F.bool_or(ends_inside_quotes(F.col("value"))))
+    )
+    return {name for name, has_line_breaks in files.collect() if not has_line_breaks}
 
 
 def _without_repeats(header: Sequence[str]) -> tuple[str, ...]:

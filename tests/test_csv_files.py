@@ -52,6 +52,19 @@ def test_order_survives_files_being_split_over_tasks(spark, tmp_path):
     assert found == [(str(n), "x") for n in range(900)]
 
 
+def test_a_large_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path):
+    cells = {"1.csv": ['a "b", c'] * 300, "2.csv": ["x"] * 299 + ['"",\nnext line']}
+    for name, column in cells.items():
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file).writerows([("a", "b"), *enumerate(column)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        rows = read_csv(spark, str(tmp_path), ["a"], large_file_bytes=700)
+        split_files = rows.where("src_row.split > 0").select("src_row.file").distinct()
+        assert rows_of(split_files) == [("1",)]
+        found = read_in_order(spark, tmp_path, large_file_bytes=700)
+    assert found == [(str(n), cell) for column in cells.values() for n, cell in enumerate(column)]
+
+
 def test_cells_written_by_another_tool_come_back_unchanged(spark, tmp_path):
     with open(tmp_path / "cells.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator="\n").writerows([("a", "b"), *awkward_rows()])
