@@ -16,12 +16,13 @@ MEMO_BYTES = 4 << 20
 def bounded_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices in which `column` holds at most `limit` bytes, plus one row.
+    """The rows in slices in which `column` holds at most `limit` bytes or items, plus one row.
 
     Working arrays are many times the size of their text, so this is what bounds a task's memory.
     """
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        size_of = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        sizes = size_of(batch[column]).fill_null(0).to_numpy()
         firsts = run_starts(offsets_of(sizes)[:-1] // limit)
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
@@ -43,6 +44,13 @@ def places_in_runs(values: np.ndarray) -> np.ndarray:
     return np.arange(len(values)) - np.repeat(starts, np.diff(starts, append=len(values)))
 
 
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values through the SplitMix64 finaliser, which is a bijection."""
+    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> np.uint64(31)
+
+
 def as_lists(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     """The lists that `offsets` cut out of `values`."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
@@ -54,6 +62,12 @@ def list_offsets(lists: pa.ListArray) -> np.ndarray:
     return offsets - offsets[0]
 
 
+def each_list(lists: pa.ListArray) -> list[np.ndarray]:
+    """Lists of numbers as views of one NumPy array."""
+    values = lists.flatten().to_numpy()
+    return [values[start:end] for start, end in pairwise(list_offsets(lists).tolist())]
+
+
 def as_binary(offsets: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
     """The byte strings that byte `offsets` cut out of the memory of `data`, without a copy."""
     buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
@@ -81,11 +95,13 @@ class Expansion:
         self._answers: list[pa.ListArray] = []
 
     def __call__(self, lists: pa.ListArray) -> pa.ListArray:
-        known = len(self._known)
         strings = lists.flatten().cast(pa.string())
-        coded = pa.concat_arrays([self._known, strings]).dictionary_encode()
-        answers = pa.concat_arrays([*self._answers, self._expand(coded.dictionary[known:])])
-        if coded.dictionary.nbytes <= self._limit:
+        # What is remembered is hashed anew in each call, so a small call consults little of it.
+        known = self._known[: 4 * len(strings)]
+        coded = pa.concat_arrays([known, strings]).dictionary_encode()
+        old = [answers[: len(known)] for answers in self._answers]
+        answers = pa.concat_arrays([*old, self._expand(coded.dictionary[len(known) :])])
+        if len(answers) > len(self._known) and coded.dictionary.nbytes <= self._limit:
             self._known, self._answers = coded.dictionary, [answers]
-        expanded = answers.take(coded.indices[known:])
+        expanded = answers.take(coded.indices[len(known) :])
         return as_lists(list_offsets(expanded)[list_offsets(lists)], expanded.flatten())

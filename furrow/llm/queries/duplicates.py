@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from furrow.llm.corpus import corpus_table
 from furrow.llm.exact_dedup import HashIndex
+from furrow.llm.near_dedup import near_duplicate_classes
 
 
 def exact_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """For every document, which one stays of those equal to it but for the case of A-Z."""
     groups = HashIndex.build(corpus_table(spark, tables)).groups()
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def near_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document, its class of near duplicates and whether it is the one that stays."""
+    return near_duplicate_classes(corpus_table(spark, tables))
