@@ -1,26 +1,24 @@
-"""CSV input: every cell as text, columns bound by header name, and file order kept."""
+"""CSV input: every cell as text, columns bound by header name, and file order kept.
+
+Spark's own reader either splits a file or honours quoted line breaks, and the two modes disagree
+on what a record is. So the files are read once, as lines, by as many tasks as their size warrants,
+and the few lines that belong together are joined afterwards.
+"""
 
 from __future__ import annotations
 
-import csv
-import os
-from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from itertools import pairwise
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from furrow.functions.cells import as_text
-from furrow.functions.csv_text import BYTE_ORDER_MARK, ends_inside_quotes, split_fields
-from furrow.operators.relational import lookup, union_all
+from furrow.functions.csv_text import ends_inside_quotes, split_fields, unquote
 from furrow.rules import STANDARD_CLEANING, CleaningRules
 from furrow.schemas import InvalidInput, require_columns
-from furrow.session import checkpoint
-from furrow.sources.folders import first_line
+from furrow.session import checkpoint, measured
 
 # RFC 4180: quotes are doubled rather than escaped, and white space is part of a cell.
 CSV_DIALECT = {
@@ -33,8 +31,10 @@ CSV_DIALECT = {
 # Left at its default, NUL, this option makes the reader drop that character from quoted cells.
 CSV_READING = {**CSV_DIALECT, "charToEscapeQuoteEscaping": '"'}
 
-_HEADER_READERS = 16
-_UNEVEN_RECORD = "_uneven_record"
+MAX_HEADERS = 1000
+
+_SPLIT = ["file", "split"]
+_BLOCK_BITS = 16
 
 
 def read_csv(
@@ -42,120 +42,208 @@ def read_csv(
     path: str,
     required: Sequence[str],
     rules: CleaningRules = STANDARD_CLEANING,
-    *,
-    multiline: bool = True,
-    large_file_bytes: int = 2**30,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them in name order, with missing cells as nulls.
 
-    The result has `src_row`, which sorts in file order, then the files' columns. Files may differ
-    in the order and number of those. A missing file or `required` column fails at once; a record
-    with more fields than its header fails when it is read.
+    The result has `src_row`, the number of the record's first line counted through all files, and
+    then the files' columns. Files may differ in the order and number of those.
 
-    Cells may hold line breaks, and Spark cannot split such a file over tasks. Large files are
-    therefore searched for them first, in parallel, and split if they have none. Pass
-    `multiline=False` to promise that and save the search.
+    Outside quotes, LF and CRLF end a record, and blank lines are skipped. All else is cell text,
+    also a lone CR. A missing file or `required` column, or a quote that is never closed, fails at
+    once. A short record is padded, and a long one fails when it is read.
     """
-    headers = _headers_by_file(spark, path, required)
-    splittable = _large_single_line_files(spark, path, large_file_bytes) if multiline else headers
-    layouts = defaultdict(list)
-    for name, header in headers.items():
-        layouts[header, name in splittable].append(name)
-    src_row = F.struct(
-        _distinctive_part(F.col("_metadata.file_name"), sorted(headers)).alias("file"),
+    lines = measured(_lines(spark, path, required))
+    # One row per split: no more than the list that Spark itself builds to plan the scan.
+    splits = checkpoint(_splits(lines))
+    headers, has_line_breaks = _headers(lines, splits, path, required)
+    records = _join_continued(lines) if has_line_breaks else lines
+    body = records.join(F.broadcast(splits), _SPLIT).where("NOT blank AND row != header_row")
+
+    columns = list({name.lower(): name for names in headers.values() for name in names}.values())
+    layout = _layout(headers, columns)
+    fields = F.col("fields")
+    too_long = F.raise_error(F.concat(F.lit("more fields than the header in "), "file"))
+    # A generator keeps Spark from splitting each record anew for every column and filter.
+    parsed = body.select("*", F.explode(F.array(_cells(F.col("line")))).alias("fields"))
+    return parsed.where(F.when(F.size(fields) > layout["width"], too_long).otherwise(True)).select(
+        (F.col("row") + F.col("shift")).alias("src_row"),
+        *(
+            as_text(F.get(fields, layout["places"][place]), rules).alias(name)
+            for place, name in enumerate(columns)
+        ),
+    )
+
+
+def with_positions(rows: DataFrame) -> DataFrame:
+    """Replace the `src_row` of `read_csv` by a `position` that counts from 1 without gaps."""
+    rows = rows.select(
+        F.shiftright("src_row", _BLOCK_BITS).alias("block"), "src_row", F.struct("*").alias("row")
+    )
+    # This window sees one row per block of lines.
+    earlier = F.sum("count").over(Window.orderBy("block")) - F.col("count")
+    blocks = rows.groupBy("block").count().withColumn("earlier", earlier)
+    place = F.row_number().over(Window.partitionBy("block").orderBy("src_row"))
+    numbered = rows.join(blocks, "block").select(
+        (place + F.col("earlier")).alias("position"), "row"
+    )
+    return numbered.select("position", "row.*").drop("src_row")
+
+
+def _lines(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
+    """Each line, and whether it ends in quotes `if_outside` and `if_inside` them at its start."""
+    line = F.col("value")
+    names_all_columns = reduce(and_, map(line.contains, required), F.lit(True))
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
-    ).alias("src_row")
-
-    parts = []
-    for (header, can_split), names in layouts.items():
-        fields = [T.StructField(name, T.StringType()) for name in (*header, _UNEVEN_RECORD)]
-        files = spark.read.csv(
-            path,
-            T.StructType(fields),
-            multiLine=not can_split,
-            columnNameOfCorruptRecord=_UNEVEN_RECORD,
-            **CSV_READING,
-        )
-        if len(layouts) > 1:
-            files = files.where(F.col("_metadata.file_name").isin(names))
-        cells = {name: as_text(files[place], rules) for place, name in enumerate(header)}
-        cells[required[0]] = _fail_if_longer_than(len(header)).otherwise(cells[required[0]])
-        parts.append(files.select(src_row, *(cell.alias(name) for name, cell in cells.items())))
-    return union_all(parts)
+        line.alias("line"),
+        line.rlike(r"\A\s*+\z").alias("blank"),
+        ends_inside_quotes(line).alias("if_outside"),
+        (~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line))).alias("if_inside"),
+        # Headers can thus be found without reading the text of all lines again.
+        F.when(names_all_columns, line).alias("header"),
+    )
 
 
-def with_positions(rows: DataFrame) -> DataFrame:
-    """Replace the `src_row` of `read_csv` by a `position` that counts from 1, without a sort.
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split: the `shift` from its row numbers to line numbers, and its file's header."""
+    parts = lines.groupBy(*_SPLIT, "header").agg(
+        F.count("*").alias("lines"),
+        F.max("row").alias("last_row"),
+        F.min(F.when(~F.col("blank"), F.col("row"))).alias("row"),
+        F.bool_or("if_outside").alias("has_line_breaks"),
+    )
+    first = F.when(F.col("row").isNotNull(), F.struct("split", "row", "header"))
+    splits = (
+        parts.repartition(1)
+        .groupBy(*_SPLIT)
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.max("last_row").alias("last_row"),
+            F.min(first).alias("first"),
+            F.bool_or("has_line_breaks").alias("has_line_breaks"),
+        )
+    )
+    name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    first_of_file = F.min("first").over(Window.partitionBy("file"))
+    return splits.select(
+        *_SPLIT,
+        (F.sum("lines").over(Window.orderBy(name, "split")) - F.col("last_row")).alias("shift"),
+        first_of_file["row"].alias("header_row"),
+        first_of_file["header"].alias("file_header"),
+        "has_line_breaks",
+    )
 
-    Rows are already numbered consecutively within each split of a file, so only the splits,
-    one row each, have to be put in order.
-    """
-    split = ["_file", "_split"]
-    places = {f"_{part}": F.col("src_row")[part] for part in ("file", "split", "row")}
-    numbered = checkpoint(rows.withColumns(places).drop("src_row"))
-    rows_so_far = F.sum("_rows").over(Window.orderBy(*split))
-    shifts = (
-        numbered.groupBy(*split)
-        .agg(F.count("*").alias("_rows"), F.max("_row").alias("_last_row"))
-        .select(*split, (rows_so_far - F.col("_last_row")).alias("_shift"))
+
+def _headers(
+    lines: DataFrame, splits: DataFrame, path: str, required: Sequence[str]
+) -> tuple[dict[str, list[str]], bool]:
+    """The checked column names of each different header, and whether any cell spans lines."""
+    found = (
+        splits.where(F.col("header_row").isNotNull())
+        .coalesce(1)
+        .groupBy("file_header")
+        .agg(F.min(F.struct("file", "header_row")).alias("example"), F.bool_or("has_line_breaks"))
+        .withColumn("names", _cells(F.col("file_header")))
+        .orderBy("example")
+        .take(MAX_HEADERS + 1)
     )
-    # One row per split: no more than the list that Spark itself builds to plan the scan.
-    shifted = lookup(numbered, F.broadcast(shifts), split)
-    position = (F.col("_row") + F.col("_shift")).alias("position")
-    return shifted.select(position, "*").drop(*places, "_shift")
-
-
-def _headers_by_file(
-    spark: SparkSession, path: str, required: Sequence[str]
-) -> dict[str, tuple[str, ...]]:
-    """Each non-empty file's checked header, by file name. Only first lines are fetched."""
-    uris = sorted(spark.read.text(path).inputFiles())
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        lines = list(pool.map(partial(first_line, spark), uris))
-    headers = {}
-    for uri, line in zip(uris, lines, strict=True):
-        name = uri.rpartition("/")[2]
-        if name in headers:
-            raise InvalidInput(f"the files in {path} have no order, as the name {name} repeats")
-        if line is not None:
-            header = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))
-            require_columns(uri, header, required)
-            headers[name] = _without_repeats(header)
-    if not headers:
+    if not found:
         raise InvalidInput(f"{path} holds no CSV file with a header")
-    return headers
+    if len(found) > MAX_HEADERS:
+        raise InvalidInput(f"the files in {path} have over {MAX_HEADERS} different headers")
+    headers = {}
+    for header, (file, row), _, names in found:
+        if header is None:
+            names = lines.where(F.col("row") == row).select(_cells(F.col("line"))).first()[0]
+        require_columns(file, names, required)
+        headers[header] = _without_repeats(names)
+    return headers, any(has_line_breaks for _, _, has_line_breaks, _ in found)
+
+
+def _join_continued(lines: DataFrame) -> DataFrame:
+    """Make one line of each record that spans several. Only those records' text is shuffled."""
+    in_split = Window.partitionBy(*_SPLIT).orderBy("row")
+    in_file = Window.partitionBy("file").orderBy("split")
+    states = _taken_together(lines.select(*_SPLIT, "row", "if_outside", "if_inside"), in_split)
+    ends = states.groupBy(*_SPLIT).agg(
+        *(F.max_by(name, "row").alias(name) for name in ("if_outside", "if_inside"))
+    )
+    entries = _taken_together(ends, in_file).select(
+        *_SPLIT,
+        F.lag("if_outside", default=False).over(in_file).alias("entered_inside"),
+        F.max_by("if_outside", "split").over(Window.partitionBy("file")).alias("never_closed"),
+    )
+    unclosed = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file"))
+    ends_inside = F.when(F.col("entered_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    starts_inside = F.coalesce(F.lag("ends_inside").over(in_split), "entered_inside")
+    parts = measured(
+        states.join(F.broadcast(entries), _SPLIT)
+        .withColumn("ends_inside", F.when(F.col("never_closed"), unclosed).otherwise(ends_inside))
+        .withColumn("starts_inside", starts_inside)
+        .where("starts_inside OR ends_inside")
+        .withColumn("start", F.when(~F.col("starts_inside"), F.struct("split", "row")))
+        .select(*_SPLIT, "row", F.max("start").over(in_split).alias("start"))
+    )
+    earlier_splits = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.groupBy(*_SPLIT).agg(
+        F.max(F.max("start")).over(earlier_splits).alias("carried")
+    )
+    text = F.array_join(
+        F.sort_array(F.collect_list(F.struct("split", "row", "line")))["line"], "\n"
+    )
+    joined = (
+        lines.join(parts.drop(*_SPLIT), "row")
+        .join(F.broadcast(carried), _SPLIT)
+        .groupBy("file", F.coalesce("start", "carried").alias("record"))
+        .agg(text.alias("line"))
+        .select("file", "record.*", "line", F.lit(False).alias("blank"))
+    )
+    return lines.join(parts, "row", "left_anti").select(*joined.columns).union(joined)
+
 
+def _taken_together(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Make `if_outside` and `if_inside` describe all steps up to each one, not just that one.
 
-def _large_single_line_files(spark: SparkSession, path: str, large_file_bytes: int) -> set[str]:
-    """The names of the large files in which every record is one line. Others are not opened."""
-    files = (
-        spark.read.text(path)
-        .where(F.col("_metadata.file_size") > large_file_bytes)
-        .groupBy(F.col("_metadata.file_name"))
-        .agg(F.bool_or(ends_inside_quotes(F.col("value"))))
+    A step either settles the state whatever it was, or keeps it, or flips it. So the state is that
+    of the last step which settled it, flipped once for each flip since.
+    """
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if_outside, if_inside = F.col("if_outside"), F.col("if_inside")
+    flips, is_flipped = F.count_if(if_outside & ~if_inside).over(so_far), F.col("is_flipped")
+    settled = F.last(F.when(if_outside == if_inside, if_outside != is_flipped), ignorenulls=True)
+    return (
+        steps.withColumn("is_flipped", flips % 2 == 1)
+        .withColumn("settled", settled.over(so_far))
+        .withColumn("if_outside", F.coalesce("settled", F.lit(False)) != is_flipped)
+        .withColumn("if_inside", F.coalesce("settled", F.lit(True)) != is_flipped)
     )
-    return {name for name, has_line_breaks in files.collect() if not has_line_breaks}
 
 
-def _without_repeats(header: Sequence[str]) -> tuple[str, ...]:
+def _cells(record: Column) -> Column:
+    """The unquoted fields of a record, whose CR before the line feed is no part of it."""
+    record = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    unquoted = F.transform(split_fields(record), unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+
+
+def _layout(headers: dict[str, list[str]], columns: Sequence[str]) -> Column:
+    """The `width` of a record's header and the `places` of the columns in it; -1 means absent."""
+    layouts = []
+    for names in headers.values():
+        places = {name.lower(): place for place, name in enumerate(names)}
+        found = [places.get(name.lower(), -1) for name in columns]
+        layouts.append(F.struct(F.lit(len(names)).alias("width"), F.lit(found).alias("places")))
+    if len(layouts) == 1:
+        return layouts[0]
+    return F.map_from_arrays(F.lit(list(headers)), F.array(*layouts))[F.col("file_header")]
+
+
+def _without_repeats(header: Sequence[str]) -> list[str]:
     """Column names that Spark can tell apart: a name already taken gets its place appended."""
     taken, names = {"", "src_row"}, []
     for place, name in enumerate(header):
         names.append(f"{name}_{place}" if name.lower() in taken else name)
         taken.add(name.lower())
-    return tuple(names)
-
-
-def _distinctive_part(file_name: Column, sorted_names: Sequence[str]) -> Column:
-    """Just the characters that order the names, since every row carries them through shuffles."""
-    start = len(os.path.commonprefix(sorted_names))
-    end = max((len(os.path.commonprefix(pair)) for pair in pairwise(sorted_names)), default=start)
-    return file_name.substr(start + 1, end - start + 1)
-
-
-def _fail_if_longer_than(width: int) -> Column:
-    """Spark pads a short record, as wanted, but would silently cut a long one."""
-    fields = split_fields(F.btrim(_UNEVEN_RECORD, F.lit("\r\n")))
-    message = F.concat(F.lit("more fields than the header in "), F.col("_metadata.file_path"))
-    return F.when(F.array_size(fields) > width, F.raise_error(message))
+    return names

@@ -25,20 +25,5 @@ def exists(spark: SparkSession, location: str) -> bool:
     return path.getFileSystem(_hadoop_settings(spark)).exists(path)
 
 
-def first_line(spark: SparkSession, uri: str) -> str | None:
-    """The first line that is not blank in a UTF-8 file, which may be compressed."""
-    java, hadoop, settings = spark._jvm.java, spark._jvm.org.apache.hadoop, _hadoop_settings(spark)
-    path = hadoop.fs.Path(java.net.URI(uri))
-    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
-    stream = path.getFileSystem(settings).open(path)
-    try:
-        if codec is not None:
-            stream = codec.createInputStream(stream)
-        lines = java.io.BufferedReader(java.io.InputStreamReader(stream, "UTF-8"))
-        return next((line for line in iter(lines.readLine, None) if line.strip()), None)
-    finally:
-        stream.close()
-
-
 def _hadoop_settings(spark: SparkSession) -> JavaObject:
     return spark._jsc.hadoopConfiguration()

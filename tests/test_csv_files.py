@@ -3,18 +3,21 @@
 import csv
 import gzip
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrameReader
 
 from furrow.schemas import InvalidInput
+from furrow.sources import csv_files
 from furrow.sources.csv_files import read_csv, with_positions
 from furrow.sources.exports import OutputFolder
 from tests.support import frame, rows_of, settings
 
 
-def read_in_order(spark, path, required=("a", "b"), **options):
-    numbered = with_positions(read_csv(spark, str(path), required, **options))
+def read_in_order(spark, path, required=("a", "b")):
+    numbered = with_positions(read_csv(spark, str(path), required))
     others = numbered.drop("position", *required).columns
     rows = rows_of(numbered, "position", *required, *others)
     assert [row[0] for row in rows] == list(range(1, len(rows) + 1))
@@ -48,21 +51,41 @@ def test_order_survives_files_being_split_over_tasks(spark, tmp_path):
     for name, numbers in {"1.csv": range(100), "2.csv": range(100, 900)}.items():
         (tmp_path / name).write_text("a,b\n" + "".join(f"{n},x\n" for n in numbers))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        found = read_in_order(spark, tmp_path, multiline=False)
+        found = read_in_order(spark, tmp_path)
     assert found == [(str(n), "x") for n in range(900)]
 
 
-def test_a_large_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path):
-    cells = {"1.csv": ['a "b", c'] * 300, "2.csv": ["x"] * 299 + ['"",\nnext line']}
-    for name, column in cells.items():
-        with open(tmp_path / name, "w", newline="") as file:
-            csv.writer(file).writerows([("a", "b"), *enumerate(column)])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        rows = read_csv(spark, str(tmp_path), ["a"], large_file_bytes=700)
-        split_files = rows.where("src_row.split > 0").select("src_row.file").distinct()
-        assert rows_of(split_files) == [("1",)]
-        found = read_in_order(spark, tmp_path, large_file_bytes=700)
-    assert found == [(str(n), cell) for column in cells.values() for n, cell in enumerate(column)]
+@pytest.mark.parametrize("split_bytes", ["5", "128m"])
+def test_records_do_not_depend_on_how_a_file_is_split(spark, tmp_path, split_bytes):
+    files = {
+        b"a,b\n1,x\r\n2,NA\r\n": [("1", "x"), ("2", None)],
+        b"a,b\r\n1,x\n2,y\n3,z\n": [("1", "x"), ("2", "y"), ("3", "z")],
+        b"a,b\n1,x\n   \n2,y\n": [("1", "x"), ("2", "y")],
+        b"a,b\n1,x\ry\n2,z\n": [("1", "x\ry"), ("2", "z")],
+        b"  \na,b\n1,x\n": [("1", "x")],
+        b'a,b\r\n1,"x\r\ny"\r\n': [("1", "x\r\ny")],
+        b'a,b\n5" pipe,"\n\n \na,b\n\n"\n"\n","\n"': [('5" pipe', "\n\n \na,b\n\n"), ("\n", "\n")],
+    }
+    for number, content in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        lines = spark.read.text(str(tmp_path), lineSep="\n").select("*", "_metadata").checkpoint()
+    with patch.object(DataFrameReader, "text", return_value=lines):
+        assert read_in_order(spark, tmp_path) == [row for rows in files.values() for row in rows]
+
+
+def test_a_file_with_line_breaks_in_cells_is_read_by_many_tasks(spark, tmp_path):
+    with open(tmp_path / "cells.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("a", "b"), *awkward_rows(2000)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        assert csv_files._lines(spark, str(tmp_path), ["a"]).rdd.getNumPartitions() > 8
+        assert read_in_order(spark, tmp_path) == awkward_rows(2000)
+
+
+def test_a_quote_that_is_never_closed_fails(spark, tmp_path):
+    (tmp_path / "open.csv").write_text('a,b\n1,"x\n2,y\n')
+    with pytest.raises(PySparkException, match="never closed"):
+        read_csv(spark, str(tmp_path), ["a", "b"])
 
 
 def test_cells_written_by_another_tool_come_back_unchanged(spark, tmp_path):
@@ -92,11 +115,10 @@ def test_a_missing_file_header_or_column_fails_at_once(spark, tmp_path):
         read_csv(spark, str(tmp_path), ["a", "b"])
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_a_record_longer_than_its_header_is_not_silently_cut(spark, tmp_path, multiline):
+def test_a_record_longer_than_its_header_is_not_silently_cut(spark, tmp_path):
     (tmp_path / "long.csv").write_text("a,b\n1,21,5\n")
     with pytest.raises(PySparkException, match="more fields than the header"):
-        read_csv(spark, str(tmp_path), ["a", "b"], multiline=multiline).collect()
+        read_csv(spark, str(tmp_path), ["a", "b"]).collect()
 
 
 def test_an_empty_table_replaces_the_earlier_one_and_keeps_its_header(spark, tmp_path):
