@@ -46,6 +46,13 @@ def lookup(
     return facts.join(dimension.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def on_days_of(wanted: DataFrame, rows: DataFrame, day: str = "date") -> DataFrame:
+    """The rows of the days that occur in `wanted`, listed so that a scan skips all other days."""
+    days = wanted.agg(F.collect_set(F.col(day).cast("string"))).first()[0]
+    listed = ", ".join(f"DATE'{one}'" for one in days) or "NULL"
+    return rows.where(f"{day} IN ({listed})")
+
+
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changes that turn `old` into `new`: `change_type`, then the columns of `new`.
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.functions.times import day_of
 from furrow.operators.alerts import low_moisture_alerts
 from furrow.operators.cleaning import first_copies, is_usable, parse_readings
 from furrow.operators.daily import daily_metrics, of_type
-from furrow.operators.relational import differences, lookup
+from furrow.operators.relational import DELETE, UPSERT, differences, lookup
 from furrow.rules import (
     SOIL_MOISTURE,
     STANDARD_ALERTS,
@@ -16,9 +17,12 @@ from furrow.rules import (
     AlertRules,
     CleaningRules,
 )
-from furrow.schemas import ALERT_KEY, ALERTS, READING_COLUMNS, READINGS
+from furrow.schemas import ALERT_KEY, ALERTS, DAILY_METRICS, FARM_DAY, READING_COLUMNS, READINGS
+from furrow.session import measured
 from furrow.sources.stored import AppendTable, KeyedTable
 
+_COPY = f"src_row bigint, {READINGS}"
+
 
 class AlertTable(KeyedTable):
     """The current alerts. `changes(batch)` tells which were inserted, updated or deleted."""
@@ -29,17 +33,52 @@ class AlertTable(KeyedTable):
         super().__init__(spark, f"{folder}/alerts", ALERTS, ALERT_KEY)
         self._rules = rules
 
-    def refresh(self, batch: int, farm_ids: DataFrame, soil: DataFrame) -> None:
-        """Detect these farms' alerts anew from all their daily soil rows, and merge the changes."""
-        stored = self.read(before=batch, matching=farm_ids)
-        self.merge(batch, differences(stored, low_moisture_alerts(soil, self._rules), ALERT_KEY))
+    def days_around(self, touched: DataFrame, before: int) -> DataFrame:
+        """The farm-days that a run through or next to the `touched` ones can cover.
+
+        Such a run is made of touched days and of earlier runs beside them, and each of those is
+        either a stored alert or shorter than `min_days`.
+        """
+        reach = max(self._rules.min_days - 1, 0)
+        near = touched.select("farm_id", F.date_sub("date", reach), F.date_add("date", reach))
+        periods = self._stored_beside(touched, before).select(*ALERT_KEY, "end_date").union(near)
+        day = F.explode(F.sequence(F.unix_date("start_date"), F.unix_date("end_date"))).alias("day")
+        days = periods.select("farm_id", day).distinct()
+        return measured(days.select("farm_id", F.date_from_unix_date("day").alias("date")))
+
+    def refresh(self, batch: int, touched: DataFrame, soil: DataFrame) -> None:
+        """Merge the changes at the `touched` farm-days, given the `soil` of `days_around` them."""
+        found = _beside(low_moisture_alerts(soil, self._rules), touched)
+        self.merge(batch, differences(self._stored_beside(touched, batch), found, ALERT_KEY))
+
+    def follow(self, batch: int, soil: KeyedTable) -> None:
+        """Merge what the same batch of a table of daily soil rows changed."""
+        if batch in self.batches():
+            return
+        if soil.batches()[0] == batch:
+            found = low_moisture_alerts(soil.read(batch + 1), self._rules)
+            self.merge(batch, differences(self.read(batch), found, ALERT_KEY))
+            return
+        touched = soil.changes(batch).select(*FARM_DAY)
+        self.refresh(batch, touched, soil.read(batch + 1, self.days_around(touched, batch)))
+
+    def _stored_beside(self, touched: DataFrame, before: int) -> DataFrame:
+        return _beside(self.read(before, matching=touched.select("farm_id")), touched)
+
+
+def _beside(alerts: DataFrame, days: DataFrame) -> DataFrame:
+    """The alerts that hold or border on one of their farm's `days`."""
+    is_near = F.col("date").between(F.date_sub("start_date", 1), F.date_add("end_date", 1))
+    theirs = days.withColumnRenamed("farm_id", "touched_farm")
+    return alerts.join(theirs, (F.col("farm_id") == F.col("touched_farm")) & is_near, "left_semi")
 
 
 class AlertLoader:
-    """Merges numbered loads of raw readings into an `AlertTable`, redoing only the farms touched.
+    """Merges numbered loads of raw readings into an `AlertTable`, at a cost that follows the load.
 
-    The alerts always equal those of one batch run over all loads: file order decides which copy
-    of a reading counts, so a copy that arrives late can displace the stored one.
+    Only the farm-days that gain or lose a soil reading are aggregated again. The alerts always
+    equal those of one batch run over all loads: file order decides which copy of a reading counts,
+    so a copy that arrives late can displace the stored one.
     """
 
     def __init__(
@@ -52,37 +91,38 @@ class AlertLoader:
     ) -> None:
         self._farms = farms
         self._cleaning = cleaning
-        schema = f"src_row bigint, {READINGS}, displaced_row bigint, displaced_farm string"
-        self._copies = AppendTable(spark, f"{folder}/counted_copies", schema)
+        copies = f"{_COPY}, displaced struct<{_COPY}>"
+        self._copies = AppendTable(spark, f"{folder}/counted_copies", copies)
+        dated, keys = f"{_COPY}, date date", [*FARM_DAY, "src_row"]
+        self._readings = KeyedTable(spark, f"{folder}/soil_readings", dated, keys, day="date")
+        self.soil = KeyedTable(spark, f"{folder}/soil_days", DAILY_METRICS, FARM_DAY, day="date")
         self.alerts = AlertTable(spark, folder, rules)
 
     def load(self, number: int, raw_readings: DataFrame) -> DataFrame:
         """Apply a load, at most once, and return the alerts that it changed."""
-        self.alerts.require_in_order(number, started=self._copies.batches())
-        self._copies.append(number, self._new_first_copies(number, raw_readings))
-        touched = (
-            self._copies.read_batches([number])
-            .select(F.explode(F.array("farm_id", "displaced_farm")).alias("farm_id"))
-            .distinct()
-        )
-        readings = of_type(self._first_copies(number + 1).where(is_usable()), SOIL_MOISTURE)
-        soil = daily_metrics(lookup(readings, touched, ["farm_id"], "left_semi"), self._farms)
-        self.alerts.refresh(number, touched, soil)
+        if number not in self.alerts.batches():
+            self.alerts.require_in_order(number, started=self._copies.batches())
+            self._copies.append(number, self._new_first_copies(number, raw_readings))
+            self._readings.merge(number, self._soil_changes(number))
+            touched = measured(self._readings.changes(number).select(*FARM_DAY).distinct())
+            days = daily_metrics(self._readings.read(number + 1, touched), self._farms)
+            self.soil.merge(number, differences(self.soil.read(number, touched), days, FARM_DAY))
+            self.alerts.follow(number, self.soil)
         return self.alerts.changes(number)
 
-    def _first_copies(self, before: int) -> DataFrame:
-        copies = self._copies.read(before)
-        displaced = copies.select(F.col("displaced_row").alias("src_row")).dropna()
-        return copies.join(displaced, "src_row", "left_anti")
-
     def _new_first_copies(self, number: int, raw_readings: DataFrame) -> DataFrame:
+        """The load's copies that precede all stored ones, each with the one it has `displaced`."""
         parsed = parse_readings(raw_readings.select("src_row", *READING_COLUMNS), self._cleaning)
-        rivals = self._first_copies(number).select(
-            "reading_id",
-            F.col("src_row").alias("displaced_row"),
-            F.col("farm_id").alias("displaced_farm"),
-        )
-        rival_row = F.col("displaced_row")
+        stored = self._copies.read(before=number, matching=parsed.select("reading_id"))
+        rivals = first_copies(stored.drop("displaced"))
+        rivals = rivals.select("reading_id", F.struct("*").alias("displaced"))
         return lookup(first_copies(parsed), rivals, ["reading_id"]).where(
-            rival_row.isNull() | (F.col("src_row") < rival_row)
+            "displaced IS NULL OR src_row < displaced.src_row"
         )
+
+    def _soil_changes(self, number: int) -> DataFrame:
+        copies = self._copies.read_batches([number])
+        gained = copies.drop("displaced").withColumn("change_type", F.lit(UPSERT))
+        lost = copies.select("displaced.*", F.lit(DELETE))
+        changes = of_type(gained.union(lost).where(is_usable()), SOIL_MOISTURE)
+        return changes.withColumn("date", day_of("reading_ts"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.cleaning import is_usable
-from furrow.operators.relational import first_per_key
+from furrow.operators.relational import first_per_key, lookup
 from furrow.rules import STANDARD_CLEANING, CleaningRules
 from furrow.schemas import READINGS
 from furrow.session import checkpoint
@@ -14,6 +16,8 @@ from furrow.sources.exports import OutputFolder
 from furrow.sources.stored import AppendTable
 from furrow.sources.uploads import OK, split_uploads, uploaded_readings
 
+logger = logging.getLogger(__name__)
+
 
 def load_uploads(
     files: DataFrame, outputs: OutputFolder, cleaning: CleaningRules = STANDARD_CLEANING
@@ -34,8 +38,12 @@ class BackfilledReadings(AppendTable):
         super().__init__(spark, f"{folder}/backfilled_readings", schema)
 
     def create(self, readings: DataFrame) -> None:
-        """Start from the feed's clean readings, unless the table has been started already."""
-        self.append(0, readings.withColumns({"origin": F.lit("feed"), "file_id": F.lit(None)}))
+        """Start from the feed's clean readings. A started table only warns of those it lacks."""
+        marked = readings.withColumns({"origin": F.lit("feed"), "file_id": F.lit(None)})
+        if not self.append(0, marked):
+            stored = self.read().select("reading_id")
+            if unread := lookup(readings, stored, ["reading_id"], "left_anti").count():
+                logger.warning("%d later readings of the feed are not in %s", unread, self.path)
 
     def backfill(self, uploaded: DataFrame) -> None:
         """Insert the first usable uploaded record of every reading id that the table lacks."""

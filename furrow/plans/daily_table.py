@@ -68,10 +68,14 @@ class DailyLoader:
 
     def load(self, number: int, raw_readings: DataFrame) -> None:
         """Apply a load. Repeating it, finished or not, never counts a reading twice."""
+        if number in self.daily.table.batches():
+            return
         self.daily.table.require_in_order(number, started=self._seen.batches())
         parsed = parse_readings(raw_readings.select("src_row", *READING_COLUMNS), self._cleaning)
-        known_ids = self._seen.read(before=number).select("reading_id")
-        unseen = lookup(first_copies(parsed), known_ids, ["reading_id"], "left_anti")
+        known = self._seen.read(before=number, matching=parsed.select("reading_id"))
+        unseen = lookup(
+            first_copies(parsed), known.select("reading_id"), ["reading_id"], "left_anti"
+        )
         self._seen.append(number, unseen)
         self.daily.apply(number, self._seen.read_batches([number]).where(is_usable()))
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.times import day_of
-from furrow.operators.cleaning import clean_readings
+from furrow.operators.cleaning import first_copies, is_usable, parse_readings
 from furrow.operators.daily import daily_metrics
-from furrow.operators.relational import union_all
+from furrow.operators.relational import lookup, union_all
 from furrow.rules import STANDARD_CLEANING, CleaningRules
 from furrow.schemas import DAILY_METRICS, RAW_READINGS, READINGS
+from furrow.session import measured
 from furrow.sources.folders import entry_names
 
 LAYER_SCHEMAS = {
@@ -48,8 +49,18 @@ class LayeredTables:
         self._overwrite_days_in("raw", raw_readings.withColumn("date", day_of("received_at")))
 
     def build_cleansed(self, days: Sequence[date] | None = None) -> None:
-        """Rebuild some or all days. A first copy can have arrived on any day, so all are read."""
-        readings = clean_readings(self.read("raw").drop("received_at", "date"), self._cleaning)
+        """Rebuild some or all days.
+
+        A first copy can have arrived on any day, so the whole raw layer is scanned. Only the copies
+        of the ids that were measured on the wanted days are shuffled.
+        """
+        raw = self.read("raw").drop("received_at", "date")
+        copies = parse_readings(raw, self._cleaning)
+        if days is not None:
+            candidates = _on(copies.withColumn("date", day_of("reading_ts")), days)
+            ids = measured(candidates.select("reading_id").distinct())
+            copies = lookup(copies, ids, ["reading_id"], "left_semi")
+        readings = first_copies(copies).where(is_usable())
         self._rebuild("cleansed", readings.withColumn("date", day_of("reading_ts")), days)
 
     def build_curated(self, farms: DataFrame, days: Sequence[date] | None = None) -> None:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.functions.numbers import sum_or_zero
 from furrow.operators.daily import daily_metrics, labelled_farms
 from furrow.operators.register import is_valid_change, valid_changes
 from furrow.operators.relational import (
@@ -20,6 +23,8 @@ from furrow.schemas import DAILY_METRICS, FARM_COLUMNS, FARM_LABELS, SENSOR_DAY
 from furrow.session import checkpoint
 from furrow.sources.stored import AppendTable, KeyedTable
 
+logger = logging.getLogger(__name__)
+
 _REGISTER = (
     "farm_id string, region string, crop_type string, area_hectares bigint, owner_name string, "
     "start_date date, change_id bigint, changed_at timestamp_ntz, deleted boolean"
@@ -81,8 +86,19 @@ class RestatedMetrics(KeyedTable):
         super().__init__(spark, f"{folder}/restated_metrics", DAILY_METRICS, SENSOR_DAY, day="date")
 
     def create(self, daily: DataFrame) -> None:
-        """Start from these daily metrics, unless the table has been started already."""
-        self.upsert(0, daily)
+        """Start from these daily metrics. A started table only warns of readings it lacks."""
+        if not self.batches():
+            self.upsert(0, daily)
+            return
+        given, stored = (
+            days.agg(
+                sum_or_zero("reading_value_count")
+            ).first()[0] for days in (daily, self.read(1))
+        )
+        if given != stored:
+            logger.warning(
+                "The metrics to restate were begun with %d readings, not %d", stored, given
+            )
 
     def restate(self, readings: DataFrame, farms: DataFrame) -> DataFrame:
         """Bring the table in line with a new register and return the rows that changed.

@@ -7,95 +7,100 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.functions.times import day_of
 from furrow.operators import register
+from furrow.operators.relational import differences
 from furrow.plans.alert_table import AlertLoader
 from furrow.plans.daily_table import DailyLoader
-from furrow.plans.dataset import FarmData
+from furrow.plans.dataset import FarmData, Tables
 from furrow.plans.layers import LayeredTables
+from furrow.plans.loads import due_loads
 from furrow.plans.register_table import RegisterTable, RestatedMetrics
+from furrow.schemas import ALERT_KEY
 from furrow.session import new_work_folder
 from furrow.sources.exports import OutputFolder
 
 
-def layered_tables_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def layered_tables_load(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
     """Load raw, cleansed and curated tables by day, and count what each day holds."""
-    data = FarmData(spark, data_dir)
-    tables = LayeredTables(spark, output or new_work_folder(spark))
-    tables.load(data.raw_readings, data.farms)
-    return tables.inventory()
+    data = FarmData.of(spark, tables)
+    layers = LayeredTables(spark, output or new_work_folder(spark), data.cleaning)
+    layers.load(data.raw_readings, data.farms)
+    return layers.inventory()
 
 
 def incremental_daily_merge(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     output: str | None = None,
     load_starts: Sequence[date] = (date(2023, 5, 1), date(2023, 6, 1)),
 ) -> DataFrame:
-    """Build the stored daily metrics load by load, with late and resent readings."""
-    data = FarmData(spark, data_dir)
-    loader = DailyLoader(spark, output or new_work_folder(spark), data.farms)
-    for number, load in enumerate(_loads(data.raw_readings, load_starts), start=1):
+    """Build the stored daily metrics load by load, with late and resent readings.
+
+    Run again into the same `output`, it takes what has arrived since as the next load.
+    """
+    data = FarmData.of(spark, tables)
+    folder = output or new_work_folder(spark)
+    loader = DailyLoader(spark, folder, data.farms, data.cleaning)
+    for number, load in due_loads(data.raw_readings, f"{folder}/daily_loads", load_starts):
         loader.load(number, load)
     return loader.read()
 
 
 def incremental_alert_changes(
-    spark: SparkSession, data_dir: str, output: str | None = None, since: date = date(2023, 5, 15)
+    spark: SparkSession, tables: Tables, output: str | None = None, since: date = date(2023, 5, 15)
 ) -> DataFrame:
-    """The stored alerts that the readings received since a day add, change or withdraw."""
-    data = FarmData(spark, data_dir)
-    loader = AlertLoader(spark, output or new_work_folder(spark), data.farms)
-    earlier, later = _loads(data.raw_readings, [since])
-    loader.load(1, earlier)
-    return loader.load(2, later)
+    """The stored alerts that the readings received since a day add, change or withdraw.
+
+    Run again into the same `output`, it takes what has arrived since as the next load.
+    """
+    data = FarmData.of(spark, tables)
+    folder = output or new_work_folder(spark)
+    loader = AlertLoader(spark, folder, data.farms, data.alert_rules, data.cleaning)
+    for number, load in due_loads(data.raw_readings, f"{folder}/alert_loads", [since]):
+        loader.load(number, load)
+    return differences(loader.alerts.read(before=2), loader.alerts.read(), ALERT_KEY)
 
 
 def farm_register_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Store the register, apply the feed of updates to it, and return the result."""
-    data = FarmData(spark, data_dir)
-    table = RegisterTable(spark, output or new_work_folder(spark))
+    data = FarmData.of(spark, tables)
+    table = RegisterTable(spark, output or new_work_folder(spark), data.cleaning)
     table.create(data.farms)
     table.merge(data.table("farm_updates"))
     return table.read()
 
 
 def farm_register_history(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Store every version of each farm's attributes with the period in which it was valid."""
     outputs = OutputFolder.given_or_new(spark, output)
-    outputs.write_parquet("register_history", _history(FarmData(spark, data_dir)))
+    outputs.write_parquet("register_history", _history(FarmData.of(spark, tables)))
     return outputs.read_parquet("register_history")
 
 
-def readings_with_farm_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_with_farm_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every reading with the region, crop and area that its farm had at the time."""
-    data = FarmData(spark, data_dir)
+    data = FarmData.of(spark, tables)
     return register.readings_with_farm_history(data.readings, _history(data))
 
 
 def restate_daily_metrics(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Correct the stored daily metrics for the updated register, and return what changed."""
-    data = FarmData(spark, data_dir)
+    data = FarmData.of(spark, tables)
     folder = output or new_work_folder(spark)
     metrics = RestatedMetrics(spark, folder)
     metrics.create(data.daily)
-    return metrics.restate(data.readings, farm_register_upsert(spark, data_dir, folder))
+    return metrics.restate(data.readings, farm_register_upsert(spark, tables, folder))
 
 
 def _history(data: FarmData) -> DataFrame:
-    return register.register_history(data.farms, register.valid_changes(data.table("farm_updates")))
-
-
-def _loads(raw_readings: DataFrame, starts: Sequence[date]) -> list[DataFrame]:
-    """The feed divided by arrival: a new load begins on each of the given days."""
-    loads, rest = [], raw_readings
-    for start in sorted(starts):
-        loads.append(rest.where(day_of("received_at") < start))
-        rest = raw_readings.where(day_of("received_at") >= start)
-    return [*loads, rest]
+    return register.register_history(
+        data.farms, register.valid_changes(data.table("farm_updates"), data.cleaning)
+    )

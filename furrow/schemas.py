@@ -9,6 +9,7 @@ FARM_ATTRIBUTES = ("region", "crop_type", "area_hectares", "owner_name", "start_
 FARM_COLUMNS = ("farm_id", *FARM_ATTRIBUTES)
 
 SENSOR = ("farm_id", "sensor_type")
+FARM_DAY = ("farm_id", "date")
 SENSOR_DAY = ("farm_id", "date", "sensor_type")
 FARM_LABELS = ("region", "crop_type")
 

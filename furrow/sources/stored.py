@@ -4,6 +4,9 @@ Every write goes to a new folder, and counts only once Spark has marked that fol
 A batch number that is already there is not written again. A job that derives batch N from what
 was stored before N can therefore be stopped anywhere and repeated. Nothing is ever rewritten or
 removed, so readers are never disturbed and earlier states stay readable.
+
+Runs of small batches are also copied into larger folders, so the number of folders in a read grows
+only with the logarithm of the number of batches.
 """
 
 from __future__ import annotations
@@ -16,29 +19,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from furrow.operators.relational import DELETE, UPSERT, last_per_key, lookup
+from furrow.operators.relational import DELETE, UPSERT, last_per_key, lookup, on_days_of
+from furrow.session import measured
 from furrow.sources.folders import entry_names, exists
 
-_BATCH_FOLDER = re.compile(r"batch-(\d+)-[0-9a-f]+")
+_FOLDER = re.compile(r"(batch|merged)-([\d_]+)-[0-9a-f]+")
+_SHELF = re.compile(r"from-\d+")
+_BATCHES_PER_SHELF = 1000
 _MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class AppendTable:
-    """A table that only grows, by numbered batches."""
+    """A table that only grows, by numbered batches.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str) -> None:
+    Args:
+        merge_every: so many batches are merged into one folder, so many of those again, and so on.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | str,
+        merge_every: int | None = 16,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._merge_every = merge_every
         self._complete: dict[int, str] = {}
+        self._merged: dict[str, str] = {}
+        self._last_shelf = ""
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, in order."""
-        for name in entry_names(self.spark, self.path):
-            match, folder = _BATCH_FOLDER.fullmatch(name), f"{self.path}/{name}"
-            is_new = match is not None and int(match[1]) not in self._complete
-            if is_new and exists(self.spark, f"{folder}/_SUCCESS"):
-                self._complete[int(match[1])] = folder
+        self._discover(self.path)
         return sorted(batch for batch in self._complete if before is None or batch < before)
 
     def next_batch(self) -> int:
@@ -50,29 +65,83 @@ class AppendTable:
         if batch in self.batches():
             return False
         declared = [F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema]
-        folder = f"{self.path}/batch-{batch:08d}-{uuid.uuid4().hex[:12]}"
-        rows.select(*declared).write.options(**_MARK_COMPLETION).parquet(folder)
-        self._complete[batch] = folder
+        self._complete[batch] = self._write(batch, f"batch-{batch:08d}", rows.select(*declared))
+        batches = sorted(self._complete)
+        size = next(size for size in self._run_sizes(len(batches)) if len(batches) % size == 0)
+        if size > 1:
+            name, merged = _run_name(batches[-size:]), self._read(self._folders(batches[-size:]))
+            self._merged[name] = self._write(batches[-1], f"merged-{name}", merged)
         return True
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches before the given one."""
-        return self.read_batches(self.batches(before))
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the batches before the given one.
+
+        `matching` limits them to those that equal one of its rows. If it is small, it is applied
+        while scanning, so the other rows are never shuffled.
+        """
+        folders = self._folders(self.batches(before))
+        if matching is None or not folders:
+            return self._read(folders)
+        wanted = measured(matching.distinct())
+        return lookup(self._read(folders), wanted, wanted.columns, "left_semi")
 
     def read_batches(self, batches: Iterable[int]) -> DataFrame:
         """The rows of some of the complete batches."""
-        folders = [self._folder_of(batch) for batch in batches]
+        return self._read([self._folder_of(batch) for batch in batches])
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         if folders:
             return self.spark.read.schema(self.schema).parquet(*folders)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(1).select(*nulls).limit(0)
 
+    def _write(self, batch: int, name: str, rows: DataFrame) -> str:
+        shelf = batch - batch % _BATCHES_PER_SHELF
+        folder = f"{self.path}/from-{shelf:012d}/{name}-{uuid.uuid4().hex[:12]}"
+        rows.write.options(**_MARK_COMPLETION).parquet(folder)
+        return folder
+
+    def _discover(self, parent: str) -> None:
+        """Note the new complete folders. Shelves before the last one seen are not listed again."""
+        for name in entry_names(self.spark, parent):
+            folder = f"{parent}/{name}"
+            if _SHELF.fullmatch(name) and name >= self._last_shelf:
+                self._last_shelf = name
+                self._discover(folder)
+            elif match := _FOLDER.fullmatch(name):
+                is_batch = match[1] == "batch"
+                known, key = (
+                    self._complete, int(match[2])
+                ) if is_batch else (self._merged, match[2])
+                if key not in known and exists(self.spark, f"{folder}/_SUCCESS"):
+                    known[key] = folder
+
+    def _run_sizes(self, at_most: int) -> list[int]:
+        sizes = [1]
+        while self._merge_every and sizes[0] * self._merge_every <= at_most:
+            sizes.insert(0, sizes[0] * self._merge_every)
+        return sizes
+
+    def _folders(self, batches: list[int]) -> list[str]:
+        """The fewest folders that hold these consecutive batches."""
+        folders = []
+        while batches:
+            runs = (batches[:size] for size in self._run_sizes(len(batches)))
+            run = next(run for run in runs if len(run) == 1 or _run_name(run) in self._merged)
+            folders.append(self._merged.get(_run_name(run), self._complete[run[0]]))
+            batches = batches[len(run) :]
+        return folders
+
     def _folder_of(self, batch: int) -> str:
         if batch not in self._complete and batch not in self.batches():
             raise LookupError(f"{self.path} has no batch {batch}")
         return self._complete[batch]
 
 
+def _run_name(batches: Sequence[int]) -> str:
+    return f"{batches[0]}_{batches[-1]}_{len(batches)}"
+
+
 class KeyedTable:
     """A table with one row per key, changed by numbered batches of upserts and deletes.
 
@@ -80,7 +149,7 @@ class KeyedTable:
     each key's latest change; a snapshot every `snapshot_every` batches keeps that short.
 
     Args:
-        day: a date column among the keys. `accumulate` then skips the stored data of other days.
+        day: a date column among the keys. Lookups then skip the stored data of other days.
     """
 
     def __init__(
@@ -97,8 +166,8 @@ class KeyedTable:
         self._day = day
         self._snapshot_every = snapshot_every
         logged = f"change_type string, {schema}, _batch bigint"
-        self._changes = AppendTable(spark, f"{path}/changes", logged)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", logged)
+        self._changes = AppendTable(spark, f"{path}/changes", logged, merge_every=None)
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", logged, merge_every=None)
         self.columns = self._changes.schema.names[1:-1]
 
     def batches(self) -> list[int]:
@@ -130,7 +199,8 @@ class KeyedTable:
         `matching` holds key columns, and limits the result to rows that equal one of its rows.
         """
         versions, batches = self._versions(before)
-        if matching is not None:
+        if matching is not None and batches:
+            versions = self._on_days_of(matching, versions)
             versions = lookup(versions, matching, matching.columns, "left_semi")
         if batches > 1:
             versions = last_per_key(versions, self.keys, ["_batch"])
@@ -188,13 +258,12 @@ class KeyedTable:
         versions = self._snapshots.read_batches(snapshot).union(self._changes.read_batches(later))
         return versions, len(snapshot) + len(later)
 
+    def _on_days_of(self, rows: DataFrame, versions: DataFrame) -> DataFrame:
+        return on_days_of(rows, versions, self._day) if self._day in rows.columns else versions
+
     def _with_stored(self, before: int, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add `_stored`, a struct of these columns of the key's stored row, if there is one."""
-        versions, _ = self._versions(before)
-        if self._day is not None:
-            days = rows.agg(F.collect_set(F.col(self._day).cast("string"))).first()[0]
-            listed = ", ".join(f"DATE'{day}'" for day in days) or "NULL"
-            versions = versions.where(f"{self._day} IN ({listed})")
+        versions = self._on_days_of(rows, self._versions(before)[0])
         # As one struct, keys compare null-safely and one partitioning serves all three steps.
         key = F.struct(*self.keys).alias("_key")
         values = F.when(F.col("change_type") != DELETE, F.struct(*columns)).alias("_stored")

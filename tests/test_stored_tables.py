@@ -1,20 +1,25 @@
 """Stored tables and the loaders built on them, with repeats, stops and late data."""
 
 import operator
+import random
+from pathlib import Path
 
 import pytest
 
+from furrow.operators.alerts import low_moisture_alerts
 from furrow.operators.cleaning import clean_readings
 from furrow.operators.daily import daily_metrics
 from furrow.plans.alert_table import AlertLoader
+from furrow.plans.backfill import BackfilledReadings
 from furrow.plans.daily_table import DailyLoader
 from furrow.plans.dataset import FarmData
 from furrow.plans.layers import LayeredTables
 from furrow.plans.quarantine import RowsUnaccountedFor, reconcile
 from furrow.plans.register_table import RegisterTable, RestatedMetrics
+from furrow.queries import stored
 from furrow.queries.sql import statement
 from furrow.sources.stored import AppendTable, KeyedTable
-from tests.builders import day, farms, raw_readings, raw_row
+from tests.builders import day, farms, raw_farms, raw_readings, raw_row
 from tests.support import assert_matches_sql, frame, rows_of, stopping_once
 
 PAIRS = "k string, n bigint"
@@ -33,6 +38,26 @@ def test_a_batch_is_stored_once_and_only_when_complete(spark, tmp_path):
     assert rows_of(reopened.read()) == [("a", 1)]
 
 
+def test_merging_bounds_the_folders_that_a_read_opens(spark, tmp_path):
+    table, numbers = AppendTable(spark, str(tmp_path), "id bigint", merge_every=4), range(970, 1036)
+    for number in numbers:
+        table.append(number, spark.range(number, number + 1, numPartitions=1))
+    reopened = AppendTable(spark, str(tmp_path), "id bigint", merge_every=4)
+    for before, folders in [(1036, 3), (1007, 4)]:
+        rows = reopened.read(before)
+        assert len({Path(file).parent for file in rows.inputFiles()}) == folders
+        assert rows_of(rows) == [(number,) for number in range(970, before)]
+
+
+def test_stored_ids_that_a_load_lacks_are_not_shuffled(spark, tmp_path, capsys):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    table.append(0, spark.range(1000))
+    matches = table.read(matching=spark.range(998, 1003))
+    assert len(matches.collect()) == 2
+    matches.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_keyed_tables_read_the_same_through_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], snapshot_every=2)
     add = {"n": operator.add}
@@ -77,6 +102,76 @@ def test_a_late_first_copy_withdraws_another_farms_alert(spark, tmp_path):
     assert loader.alerts.read().count() == 0
 
 
+def test_a_load_revises_only_its_own_days_and_the_runs_beside_them(spark, tmp_path):
+    loader = AlertLoader(spark, str(tmp_path), farms(spark, "F1"))
+    values = [10] * 4 + [50] * 10 + [10] * 6
+    loader.load(1, raw_readings(spark, [raw_row(on, value, on) for on, value in enumerate(values)]))
+    changes = loader.load(2, raw_readings(spark, [raw_row(20, 10, on=20)]))
+    assert rows_of(changes, "change_type", "start_date", "end_date") == [
+        ("update", day(14), day(20))
+    ]
+    touched = loader.soil.changes(2)
+    assert rows_of(touched, "date") == [(day(20),)]
+    around = rows_of(loader.alerts.days_around(touched.select("farm_id", "date"), before=2), "date")
+    assert around == [(day(on),) for on in range(14, 23)]
+    humidity = raw_readings(spark, [raw_row(21, 10, on=3, sensor_type="Humidity")])
+    assert loader.load(3, humidity).count() == loader.soil.changes(3).count() == 0
+
+
+def test_alerts_loaded_in_any_order_equal_those_of_one_run(spark, tmp_path):
+    chance, names = random.Random(2), [f"F{number}" for number in range(30)]
+    rows = [
+        raw_row(
+            number,
+            chance.choice([5, 15, 25, 25, 70]),
+            chance.randrange(40),
+            reading_id=str(chance.randrange(6000)),
+            farm=chance.choice(names),
+        )
+        for number in chance.sample(range(2400), 2400)
+    ]
+    register = farms(spark, *names)
+    loader = AlertLoader(spark, str(tmp_path), register)
+    for number, load in enumerate([rows[:2000], rows[2000:2300], rows[2300:]]):
+        loader.load(number, raw_readings(spark, load))
+    soil = daily_metrics(clean_readings(raw_readings(spark, rows)), register)
+    assert rows_of(loader.alerts.read()) == rows_of(low_moisture_alerts(soil))
+
+
+@pytest.mark.parametrize(
+    ("job", "columns", "expected"),
+    [
+        (
+            stored.incremental_daily_merge,
+            ["date", "reading_value_mean"],
+            [(day(0), 15.0), (day(1), 10.0), (day(2), 10.0)],
+        ),
+        (stored.incremental_alert_changes, ["change_type", "avg_moisture"], [("insert", 11.67)]),
+    ],
+)
+def test_a_rerun_takes_in_what_has_arrived_since(spark, tmp_path, job, columns, expected):
+    feed, output = f"{tmp_path}/sensor_readings.parquet", tmp_path / "output"
+    raw_farms(spark, "F1").write.parquet(f"{tmp_path}/farms.parquet")
+    raw_readings(spark, [raw_row(1, 10), raw_row(2, 10, on=1, received=70)]).write.parquet(feed)
+    job(spark, str(tmp_path), str(output))
+
+    later = [raw_row(3, 20, received=70), raw_row(4, 10, on=2, received=80)]
+    raw_readings(spark, later).write.mode("append").parquet(feed)
+    assert rows_of(job(spark, str(tmp_path), str(output)), *columns) == expected
+    files = sorted(output.rglob("*"))
+    assert rows_of(job(spark, str(tmp_path), str(output)), *columns) == expected
+    assert sorted(output.rglob("*")) == files
+
+
+def test_tables_that_do_not_follow_the_feed_warn_of_later_readings(spark, tmp_path, caplog):
+    for rows in ([raw_row(1, 10)], [raw_row(1, 10), raw_row(2, 20)]):
+        assert not caplog.records
+        readings = clean_readings(raw_readings(spark, rows))
+        BackfilledReadings(spark, str(tmp_path)).create(readings)
+        RestatedMetrics(spark, str(tmp_path)).create(daily_metrics(readings, farms(spark, "F1")))
+    assert "1 later readings" in caplog.text and "with 1 readings, not 2" in caplog.text
+
+
 def test_the_register_does_not_depend_on_how_updates_are_delivered(
     spark, odd_tables, odd_database, tmp_path
 ):
