@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
-
 from furrow.plans.daily_table import DailyTable
+from furrow.plans.dataset import FarmData
 from furrow.streaming.ingest import ARRIVAL_ORDER, CleanReadingStream
 from furrow.streaming.job import StreamJob
 from furrow.streaming.live_alerts import AlertNotices, LiveAlerts
@@ -17,22 +16,26 @@ LIVE_TABLES = ("daily", "alerts", "notices", "latest", "windows", "flags", "qual
 
 
 def live_jobs(
-    spark: SparkSession, folder: str, farms: DataFrame, tables: Collection[str] = LIVE_TABLES
+    data: FarmData, folder: str, tables: Collection[str] = LIVE_TABLES
 ) -> list[StreamJob]:
-    """The jobs that keep the named tables current from raw readings in order of arrival."""
+    """The jobs that keep the named tables current from raw readings in order of arrival.
+
+    `data` supplies the register and the rules. A folder must always be fed under the same rules.
+    """
+    spark, farms, rules, cleaning = data.spark, data.farms, data.alert_rules, data.cleaning
     followers = {
         "daily": DailyTable(spark, folder, farms),
-        "alerts": LiveAlerts(spark, folder, farms),
-        "notices": AlertNotices(spark, folder, farms),
+        "alerts": LiveAlerts(spark, folder, farms, rules),
+        "notices": AlertNotices(spark, folder, farms, rules),
         "latest": LatestReadings(spark, folder),
-        "windows": RegionWindows(spark, folder, farms),
+        "windows": RegionWindows(spark, folder, farms, rules),
         "flags": AnomalyFlags(spark, folder),
     }
     monitors = {
-        "quality": QualityMonitor(spark, folder, farms),
-        "silences": SilenceWatch(spark, folder),
+        "quality": QualityMonitor(spark, folder, farms, cleaning=cleaning),
+        "silences": SilenceWatch(spark, folder, cleaning=cleaning),
     }
     jobs: list[StreamJob] = [monitors[name] for name in monitors if name in tables]
     if wanted := [followers[name] for name in followers if name in tables]:
-        jobs.append(CleanReadingStream(spark, folder, wanted, ARRIVAL_ORDER))
+        jobs.append(CleanReadingStream(spark, folder, wanted, ARRIVAL_ORDER, cleaning))
     return jobs

@@ -14,7 +14,7 @@ from furrow.schemas import READINGS
 from furrow.session import checkpoint
 from furrow.sources.messages import OK, parse_messages
 from furrow.sources.stored import AppendTable
-from furrow.streaming.job import StreamJob, first_arrivals
+from furrow.streaming.job import StreamJob, first_arrivals, with_key_marks
 
 FILE_ORDER = ("src_row",)
 ARRIVAL_ORDER = ("received_at", "src_row")
@@ -57,11 +57,11 @@ class CleanReadingStream(StreamJob):
         self.readings = AppendTable(spark, f"{folder}/clean_readings", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        parsed = parse_readings(stream, self._cleaning)
-        return first_arrivals(parsed, "reading_id", self._order).where(is_usable())
+        return with_key_marks(parse_readings(stream, self._cleaning), "reading_id")
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        if not self.readings.append(batch, rows):
+        clean = first_arrivals(rows, "reading_id", self._order).where(is_usable())
+        if not self.readings.append(batch, clean):
             # Spark commits the deduplication state only if the batch is read to its end.
             rows.count()
         for follower in self._followers:
@@ -86,10 +86,10 @@ class MessageStream(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         payload_if_bad = F.when(F.col("status") != OK, F.col("payload"))
         parsed = parse_messages(stream, self._cleaning).withColumn("payload", payload_if_bad)
-        return first_arrivals(parsed, "message_id", ["received_at"])
+        return with_key_marks(parsed, "message_id")
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        messages = checkpoint(rows)
+        messages = checkpoint(first_arrivals(rows, "message_id", ["received_at"]))
         self.readings.append(batch, messages.where(F.col("status") == OK))
         self.dead_letters.append(batch, messages.where(F.col("status") != OK))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from furrow.operators.relational import first_per_key
+from furrow.operators.relational import first_per_key, union_all
 from furrow.schemas import MESSAGES, RAW_READINGS
 
 # A copy can come weeks late, so every id is remembered for good. That belongs on disk.
@@ -33,18 +33,29 @@ def message_stream(spark: SparkSession, inbox: str, **options: str | int) -> Dat
     return spark.readStream.schema(MESSAGES).options(**options).parquet(inbox)
 
 
-def first_arrivals(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Each key's first row, emitted once, by the first batch that holds the key.
+def with_key_marks(stream: DataFrame, key: str) -> DataFrame:
+    """The stream's rows, plus one mark for each key in the first batch that holds the key.
 
-    `dropDuplicates` would keep an arbitrary row and send all copies of a key to one task. An
-    aggregate honours the order and reduces copies before the shuffle. In update mode it reports
-    a key whenever a copy comes, and the batch times tell whether this is the first such batch.
+    The state is only the key and two times. `dropDuplicates` would send all copies of a key to one
+    task, whereas an aggregate reduces them before the shuffle. In update mode it reports a key
+    whenever a copy comes, and the batch times tell whether this is the first such batch.
     """
     batch_time = F.col("_batch_time")
-    is_new = (F.min(batch_time) == F.max(batch_time)).alias("_is_new")
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    firsts = first_per_key(stamped, [key], order, is_new)
-    return firsts.where("_is_new").select(*stream.columns)
+    marks = (
+        stream.select(key, F.current_timestamp().alias("_batch_time"))
+        .groupBy(key)
+        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_mark"))
+        .where("_is_mark")
+    )
+    return union_all([stream.withColumn("_is_mark", F.lit(False)), marks])
+
+
+def first_arrivals(batch: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """From a batch of `with_key_marks`, the first row of each key that no earlier batch held."""
+    firsts = first_per_key(
+        batch, [key], ["_is_mark", *order], F.bool_or("_is_mark").alias("_is_new")
+    )
+    return firsts.where("_is_new").drop("_is_mark", "_is_new")
 
 
 class StreamJob(ABC):

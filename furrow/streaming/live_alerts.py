@@ -7,13 +7,16 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.numbers import EXACT_SUM_TYPE, exact_sum
+from furrow.functions.numbers import EXACT_SUM_TYPE, exact_sum, sum_exact_sums
 from furrow.functions.times import day_of
 from furrow.operators.alert_history import alert_notices
-from furrow.operators.daily import of_type
+from furrow.operators.daily import daily_mean, labelled_farms, of_type
+from furrow.operators.relational import on_days_of
 from furrow.plans.alert_table import AlertTable
 from furrow.plans.daily_table import DailyTable
 from furrow.rules import SOIL_MOISTURE, STANDARD_ALERTS, AlertRules
+from furrow.schemas import FARM_DAY
+from furrow.session import measured
 from furrow.sources.stored import AppendTable
 
 
@@ -31,10 +34,9 @@ class LiveAlerts:
         self.alerts = AlertTable(spark, folder, rules)
 
     def apply(self, batch: int, readings: DataFrame) -> None:
-        """Revise the days that a batch touches, then the alerts of their farms."""
+        """Revise the days that a batch touches, then the alerts at and beside those days."""
         self._soil.apply(batch, of_type(readings, SOIL_MOISTURE))
-        touched = self._soil.table.changes(batch).select("farm_id").distinct()
-        self.alerts.refresh(batch, touched, self._soil.table.read(batch + 1, matching=touched))
+        self.alerts.follow(batch, self._soil.table)
 
     def next_batch(self) -> int:
         """The first batch that has not been applied."""
@@ -63,6 +65,7 @@ class AlertNotices:
     ) -> None:
         self._farms = farms
         self._rules = rules
+        self._announced = AlertTable(spark, f"{folder}/announced", rules)
         self._arrivals = AppendTable(
             spark,
             f"{folder}/soil_arrivals",
@@ -88,7 +91,7 @@ class AlertNotices:
             )
             .agg(exact_sum(F.col("reading_value")).alias("total"), F.count("*").alias("readings"))
         )
-        self._arrivals.append(batch, arrivals)
+        self._arrivals.append(batch, arrivals.sortWithinPartitions("date"))
         today = readings.agg(F.max(day_of("received_at"))).first()[0]
         if today is not None:
             self.close_through(today - timedelta(days=1))
@@ -102,14 +105,25 @@ class AlertNotices:
         return date.fromordinal(max(self.log.batches(), default=1))
 
     def close_through(self, day: date) -> None:
-        """Write the notices of all open days up to and including this one."""
-        if day <= self.closed_through():
+        """Write the notices of all open days up to and including this one.
+
+        Only the farm-days that those arrivals touch, and the runs beside them, are read again.
+        """
+        if day <= (last_closed := self.closed_through()):
             return
-        closed, arrival_date = _date(self.closed_through()), F.col("arrival_date")
+        closed, arrival_date = _date(last_closed), F.col("arrival_date")
         known = self._arrivals.read().where(arrival_date <= _date(day))
-        of_touched_farms = known.join(known.where(arrival_date > closed), "farm_id", "left_semi")
+        touched = measured(known.where(arrival_date > closed).select(*FARM_DAY).distinct())
+        around = self._announced.days_around(touched, before=last_closed.toordinal() + 1)
+        nearby = measured(on_days_of(around, known).join(around, list(FARM_DAY), "left_semi"))
+
+        mean = daily_mean(sum_exact_sums(F.col("total")), F.sum("readings"))
+        soil = nearby.groupBy(*FARM_DAY).agg(mean.alias("reading_value_mean"))
+        labelled = soil.join(labelled_farms(self._farms), "farm_id")
+        self._announced.refresh(day.toordinal(), touched, labelled)
+
         # The closed days collapse into one, the state with which the first open day is compared.
-        arrivals = of_touched_farms.withColumn("arrival_date", F.greatest(arrival_date, closed))
+        arrivals = nearby.withColumn("arrival_date", F.greatest(arrival_date, closed))
         notices = alert_notices(arrivals, self._farms, self._rules)
         self.log.append(day.toordinal(), notices.where(F.col("notice_date") > closed))
 

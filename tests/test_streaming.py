@@ -22,7 +22,7 @@ from furrow.streaming.live_alerts import AlertNotices, LiveAlerts
 from furrow.streaming.live_tables import AnomalyFlags, LatestReadings, RegionWindows
 from furrow.streaming.monitors import QualityMonitor, SilenceWatch
 from tests import odd_data, plain_python
-from tests.builders import day, farms, raw_readings, raw_row
+from tests.builders import day, farms, raw_farms, raw_readings, raw_row
 from tests.support import arrow_table, assert_matches_sql, assert_rows, rows_of, stopping_once
 
 
@@ -51,7 +51,7 @@ def followed(spark, odd_tables, tmp_path_factory):
     job = CleanReadingStream(spark, str(folder), list(followers.values()))
     rows = sorted(odd_data.tables()["sensor_readings"])
     feed(job, rows, folder, stop_in=(followers["flags"].statistics, "accumulate"))
-    return SimpleNamespace(readings=job.readings, **followers)
+    return SimpleNamespace(folder=folder, readings=job.readings, **followers)
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +70,12 @@ def test_clean_readings_equal_the_batch_result(followed, odd_database):
     assert_matches_sql(stored, odd_database, statement("clean_readings"))
 
 
+def test_the_state_holds_ids_but_no_cells_of_readings(spark, followed):
+    state = spark.read.format("statestore").load(f"{followed.folder}/clean_readings_progress")
+    assert state.select("key.*").columns == ["reading_id"]
+    assert [kind for _, kind in state.select("value.*").dtypes] == ["timestamp"] * 2
+
+
 def test_daily_metrics_equal_the_batch_result(followed, odd_database):
     assert_matches_sql(followed.daily.read(), odd_database, statement("daily_metrics"))
 
@@ -209,3 +215,12 @@ def test_a_table_added_on_the_command_line_later_catches_up(spark, odd_tables, t
     main(["stream", inbox, odd_tables, live, "--tables", "latest", "silences"])
     assert rows_of(LatestReadings(spark, live).read(), "reading_value", "readings") == [(20.0, 2)]
     assert SilenceWatch(spark, live).read().count() == 1
+
+
+def test_the_stream_command_takes_thresholds(spark, tmp_path):
+    inbox, live = f"{tmp_path}/inbox", f"{tmp_path}/live"
+    raw_farms(spark, "F1").write.parquet(f"{tmp_path}/farms.parquet")
+    raw_readings(spark, [raw_row(1, 35)]).write.parquet(inbox)
+    rules = ["--low-threshold", "40", "--min-days", "1", "--critical-threshold", "36"]
+    main(["stream", inbox, str(tmp_path), live, "--tables", "alerts", *rules])
+    assert rows_of(LiveAlerts(spark, live, farms(spark)).read(), "severity") == [("CRITICAL",)]
