@@ -10,6 +10,7 @@ add up to less than 2**53, and an ordinary floating-point sum beyond that.
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -40,6 +41,12 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def signed_log(value: Column) -> Column:
+    """A finite number in the same order as the value, and close to it near zero. Null for NaN."""
+    size = F.log1p(F.least(F.abs(value), F.lit(sys.float_info.max)))
+    return nan_to_null(F.signum(value) * size)
+
+
 def round_to_hundredths(value: Column) -> Column:
     """Scale, round half to even and scale back, as NumPy does."""
     return F.rint(value * 100) / 100

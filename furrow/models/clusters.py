@@ -26,7 +26,7 @@ FEATURES = ("avg_moisture", "std_moisture", "low_share")
 
 _GRID_BINS = 20
 _RESTARTS = 40
-_MAX_STEPS = 100
+_STEPS_PER_START = 100
 _SETTLED = 1e-3
 _NO_SPREAD = 1e-9
 
@@ -90,10 +90,11 @@ def farm_features(
     )
 
 
-def fit(farms: DataFrame, clusters: int = 4, seed: int = 7) -> ClusterModel:
+def fit(farms: DataFrame, clusters: int = 4, seed: int = 7, max_steps: int = 300) -> ClusterModel:
     """Fit to `farm_features`, which are read once per step and should be checkpointed.
 
-    No cluster is empty; there are fewer only if there are fewer distinct farms.
+    No cluster is empty; there are fewer only if there are fewer distinct farms. Fails if the
+    centres have not settled after `max_steps`.
     """
     scales = farms.agg(*(moments.summarise(F.col(name)) for name in FEATURES)).first()
     model = ClusterModel(
@@ -106,13 +107,13 @@ def fit(farms: DataFrame, clusters: int = 4, seed: int = 7) -> ClusterModel:
         return model
     points, weights = np.array([cell.point for cell in cells]), np.array([cell.n for cell in cells])
     model = replace(model, centres=_best_centres(points, weights, clusters, seed).tolist())
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         centres = _next_centres(farms, model, clusters)
         same_number = len(centres) == len(model.centres)
         if same_number and np.allclose(centres, model.centres, rtol=0, atol=_SETTLED):
-            break
+            return model
         model = replace(model, centres=centres)
-    return model
+    raise ArithmeticError(f"the cluster centres have not settled after {max_steps} steps")
 
 
 def _spread(summary: Row) -> float:
@@ -166,7 +167,7 @@ def _best_centres(points: np.ndarray, weights: np.ndarray, clusters: int, seed:
         while len(centres) < clusters and odds.any():
             centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
             odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_STEPS):
+        for _ in range(_STEPS_PER_START):
             nearest = distances(centres).argmin(axis=1)
             members = (nearest == np.unique(nearest)[:, None]) * weights
             previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)

@@ -4,7 +4,8 @@ Each farm is first measured from its own usual level. The region's median of tha
 which a sound probe follows, more or less strongly depending on its soil. For every possible
 onset, the probe's distance from the weather is regressed on the weather and on a ramp that starts
 that day, and the best onset is kept. A sudden jump, as after moving a probe or starting to
-irrigate, fits a step better than a ramp and is not reported.
+irrigate, fits a step better than a ramp and does not count as drift. A farm with too few peers is
+judged against its own past alone, where a long change of season can look like drift.
 
 Every fit comes from running sums over the farm's days, so the work is linear in their number.
 """
@@ -21,14 +22,17 @@ from furrow.operators.relational import lookup
 from furrow.session import checkpoint
 
 
-def drifting_probes(
+def judge_probes(
     soil: DataFrame,
     min_drift: float = 10.0,
     min_fit: float = 0.7,
     min_days: int = 14,
     min_peers: int = 3,
 ) -> DataFrame:
-    """One row per drifting probe, with `drift_start`, `drift_per_day`, `total_drift` and `fit`.
+    """One row per farm with soil data: its `status` and the `reason` for it.
+
+    The status is 'drifting', 'sound' or 'not_judged', and `baseline` is 'region' or 'own_past'. A
+    drifting probe also has `drift_start`, `drift_per_day`, `total_drift` and `fit`.
 
     Args:
         min_drift: percentage points by which a probe must have drifted on its last day.
@@ -36,42 +40,70 @@ def drifting_probes(
         min_days: observed days needed both before and after the onset.
         min_peers: farms that must report in a region for its median of that day to count.
     """
-    fits = _fits_by_onset(_residuals(_distances_from_weather(soil, min_peers)))
+    soil = checkpoint(soil.select("farm_id", "region", "date", "reading_value_mean"))
+    distances = _distances_from_weather(soil, min_peers, days_needed=2 * min_days)
     candidate = F.struct("fit", "drift_start", "drift_per_day", "total_drift")
     is_supported = (F.col("days_before") >= min_days) & (F.col("days_after") >= min_days)
-    return (
-        fits.groupBy("farm_id", "region")
+    fitted = (
+        _fits_by_onset(_residuals(distances))
+        .groupBy("farm_id", "baseline")
         .agg(
             F.count("*").alias("observed_days"),
             F.max(F.when(is_supported, candidate)).alias("best"),
             F.max("step_fit").alias("step_fit"),
         )
-        .where(F.col("best.fit") >= F.greatest(F.lit(min_fit), "step_fit"))
-        .where(F.abs("best.total_drift") >= min_drift)
+    )
+    fit = F.zeroifnull("best.fit")
+    reason = (
+        F.when(F.col("best").isNull(), "too_few_days")
+        .when(F.col("step_fit") > F.greatest(fit, F.lit(min_fit)), "sudden_jump")
+        .when(fit < min_fit, "no_steady_trend")
+        .when(F.abs("best.total_drift") < min_drift, "small_trend")
+        .otherwise("steady_trend")
+    )
+    drifts = F.col("reason") == "steady_trend"
+    status = F.when(drifts, "drifting").when(
+        F.col("best").isNull(), "not_judged"
+    ).otherwise("sound")
+    findings = ("drift_start", "drift_per_day", "total_drift", "fit")
+    return (
+        soil.select("farm_id", "region")
+        .distinct()
+        .join(fitted, "farm_id", "left")
+        .withColumn("reason", reason)
         .select(
             "farm_id",
             "region",
-            "observed_days",
-            "best.drift_start",
-            "best.drift_per_day",
-            "best.total_drift",
-            "best.fit",
+            status.alias("status"),
+            "reason",
+            "baseline",
+            F.zeroifnull("observed_days").alias("observed_days"),
+            *(F.when(drifts, F.col("best")[name]).alias(name) for name in findings),
         )
     )
 
 
-def _distances_from_weather(soil: DataFrame, min_peers: int) -> DataFrame:
-    """Each farm-day's regional `weather` and its `distance` from it, with spikes smoothed away."""
+def _distances_from_weather(soil: DataFrame, min_peers: int, days_needed: int) -> DataFrame:
+    """Each farm-day's regional `weather` and its `distance` from it, with spikes smoothed away.
+
+    For a farm that has peers on fewer than `days_needed` days, the weather counts as constant.
+    """
     mean, region_day = F.col("reading_value_mean"), ["region", "date"]
-    unusualness = (mean - F.percentile(mean, 0.5).over(Window.partitionBy("farm_id"))).alias("own")
+    farm, nearby = Window.partitionBy("farm_id"), farm_days_between(-2, 2)
+    unusualness = (mean - F.percentile(mean, 0.5).over(farm)).alias("own")
     days = checkpoint(with_finite_means(soil).select("farm_id", *region_day, unusualness))
     weather = medians(days, region_day, F.col("own"), "weather")
-    nearby = farm_days_between(-2, 2)
+    has_peers, by_region = F.col("weather").isNotNull(), F.col("by_region")
     return (
-        lookup(days, weather.where(F.col("group_size") >= min_peers), region_day, "inner")
+        lookup(days, weather.where(F.col("group_size") >= min_peers), region_day)
+        .withColumn("is_comparable", has_peers & (F.count("weather").over(nearby) > 1))
+        .withColumn("by_region", F.count_if("is_comparable").over(farm) >= days_needed)
+        .where(has_peers | ~by_region)
+        .withColumn("weather", F.when(by_region, F.col("weather")).otherwise(0.0))
         .select(
             "farm_id",
-            *region_day,
+            "date",
+            F.when(by_region, "region").otherwise("own_past").alias("baseline"),
             F.percentile("weather", 0.5).over(nearby).alias("weather"),
             F.percentile(F.col("own") - F.col("weather"), 0.5).over(nearby).alias("distance"),
             F.count("*").over(nearby).alias("nearby_days"),
@@ -89,7 +121,7 @@ def _residuals(distances: DataFrame) -> DataFrame:
     sensitivity = F.zeroifnull(F.regr_slope("distance", "weather").over(farm))
     return distances.select(
         "farm_id",
-        "region",
+        "baseline",
         "date",
         F.datediff("date", F.max("date").over(farm)).cast("double").alias("t"),
         w.alias("w"),
@@ -127,7 +159,7 @@ def _fits_by_onset(residuals: DataFrame) -> DataFrame:
     )
     return sums.select(
         "farm_id",
-        "region",
+        "baseline",
         F.col("date").alias("drift_start"),
         (n - after["1"]).alias("days_before"),
         after["1"].alias("days_after"),

@@ -12,7 +12,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.numbers import clamp
+from furrow.functions.numbers import signed_log
 from furrow.functions.times import day_of
 from furrow.models import learning
 from furrow.operators.cleaning import with_finite_values
@@ -40,9 +40,6 @@ FEATURES = (
     "frozen_today",
 )
 
-# Far beyond any real measurement; capping there keeps differences finite.
-_LARGEST_VALUE = 1e6
-
 
 def latest_verdicts(labels: DataFrame) -> DataFrame:
     """Each judged reading's last `verdict`, passing over entries that give none."""
@@ -56,10 +53,7 @@ def latest_verdicts(labels: DataFrame) -> DataFrame:
 def reading_features(readings: DataFrame) -> DataFrame:
     """The clean readings with a finite value, with their features added."""
     value = F.col("reading_value")
-    finite = with_finite_values(readings).withColumn(
-        "reading_value", clamp(value, -_LARGEST_VALUE, _LARGEST_VALUE)
-    )
-    sensors = OrderedGroups.of(finite, SENSOR, ["reading_ts", "src_row"])
+    sensors = OrderedGroups.of(with_finite_values(readings), SENSOR, ["reading_ts", "src_row"])
     week = Window.partitionBy(*SENSOR).orderBy(F.unix_date("date")).rangeBetween(-3, 3)
     level = F.percentile("moments.mean", 0.5).over(week).alias("level")
     days = summarise_days(sensors.rows).select(*SENSOR_DAY, F.col("moments").alias("day"), level)
@@ -68,14 +62,14 @@ def reading_features(readings: DataFrame) -> DataFrame:
     return rows.withColumns(_features()).select(*readings.columns, *FEATURES)
 
 
-def train(cases: DataFrame, outputs: OutputFolder) -> None:
-    """Fit the classifier to the `reading_features` that have a `verdict`, and save it."""
+def train(cases: DataFrame, outputs: OutputFolder) -> int:
+    """Fit and save the classifier. Returns how many `reading_features` had a `verdict`."""
     judged = cases.where(F.col("verdict").isNotNull())
     forest = RandomForestClassifier(
         numTrees=30, maxDepth=7, maxBins=64, minInstancesPerNode=3, weightCol="weight", seed=7
     )
     examples = learning.training_set(judged, FEATURES, F.col("verdict"))
-    learning.publish(forest.fit(examples), outputs, MODEL)
+    return learning.fit_and_publish(forest, examples, outputs, MODEL)
 
 
 def score(cases: DataFrame, outputs: OutputFolder) -> DataFrame:
@@ -95,20 +89,20 @@ def classify_later_readings(
         .where(F.col("reading_id").isNotNull() & (is_later | F.col("verdict").isNotNull()))
         .select("reading_id", "reading_ts", "verdict", *FEATURES)
     )
-    train(cases.where(~is_later), outputs)
+    trained_on = train(cases.where(~is_later), outputs)
     scored = score(cases.where(is_later), outputs)
     quality = learning.ranking_quality(scored, "verdict", "fault_score")
-    outputs.write_json(f"{MODEL}_quality", quality)
+    learning.report(quality, trained_on, outputs, MODEL)
     return scored.select("reading_id", "verdict", "fault_score")
 
 
 def _features() -> dict[str, Column]:
     value, day = F.col("reading_value"), F.col("day")
-    rise, fall = value - F.col("before"), value - F.col("after")
-    off_level = F.abs(value - F.col("level"))
+    rise, fall = signed_log(value - F.col("before")), signed_log(value - F.col("after"))
+    off_level = F.abs(signed_log(value - F.col("level")))
     return {
         **{flag: F.col("sensor_type") == name for flag, name in _TYPE_FLAGS.items()},
-        "value": value,
+        "value": signed_log(value),
         "is_zero": value == 0,
         "is_whole": value == F.rint(value),
         "off_level": off_level,

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.session import checkpoint
 from furrow.sources.exports import OutputFolder
+from furrow.sources.folders import exists
+
+logger = logging.getLogger(__name__)
 
 _PRIOR_WEIGHT = 1e-3
 
@@ -39,11 +43,30 @@ def training_set(rows: DataFrame, features: Sequence[str], label: Column) -> Dat
     return checkpoint(with_feature_vector(both, features).select("features", "label", "weight"))
 
 
-def publish(model: MLWritable, outputs: OutputFolder, name: str) -> None:
-    """Save a model beside its earlier versions, and only then make it the current one."""
+def fit_and_publish(
+    estimator: Estimator, examples: DataFrame, outputs: OutputFolder, name: str
+) -> int:
+    """Fit a `training_set`, save the model beside earlier versions, and then make it current.
+
+    Returns the number of real examples. Without any it warns, and keeps a model that is current.
+    """
+    trained_on = examples.where(F.col("weight") > _PRIOR_WEIGHT).count()
+    if not trained_on:
+        if exists(outputs.spark, outputs.path(f"{name}/current")):
+            logger.warning("No examples to train %s on; its current version stays", name)
+            return 0
+        logger.warning("No examples to train %s on; its scores mean nothing yet", name)
     version = uuid.uuid4().hex
-    model.save(outputs.path(f"{name}/{version}"))
+    estimator.fit(examples).save(outputs.path(f"{name}/{version}"))
     outputs.write_text(f"{name}/current", version)
+    return trained_on
+
+
+def report(quality: DataFrame, trained_on: int, outputs: OutputFolder, name: str) -> None:
+    """Write a model's quality, with the number of examples that this run could train it on."""
+    outputs.write_json(
+        f"{name}_quality", quality.withColumn("training_examples", F.lit(trained_on))
+    )
 
 
 def current_version(outputs: OutputFolder, name: str) -> str:

@@ -1,6 +1,8 @@
 """What lies ahead for a farm's soil: tomorrow's moisture, and the risk of an alert this week.
 
-Both models use the same features of a farm-day, which look back only.
+Both models use the same features of a farm-day, which look back only. A mean outside the possible
+range comes from a probe's error code. It is still forecast from and reported as it is, but features
+and training targets take the nearest possible value, so that one code cannot dominate a fit.
 """
 
 from __future__ import annotations
@@ -12,17 +14,19 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.numbers import clamp
+from furrow.functions.numbers import clamp, is_finite
 from furrow.models import learning
 from furrow.operators.alerts import is_low, number_runs
-from furrow.operators.daily import farm_days_between, with_finite_means
-from furrow.rules import STANDARD_ALERTS, AlertRules
+from furrow.operators.daily import farm_days_between, of_type, with_finite_means
+from furrow.rules import SOIL_MOISTURE, STANDARD_ALERTS, AlertRules
 from furrow.session import checkpoint
 from furrow.sources.exports import OutputFolder
 
 FORECAST_MODEL = "moisture_forecast"
 RISK_MODEL = "alert_risk"
 
+PERCENT = (0.0, 100.0)
+
 FEATURES = (
     "level",
     "log_margin",
@@ -37,7 +41,17 @@ FEATURES = (
 )
 
 
-def with_features(soil: DataFrame, rules: AlertRules = STANDARD_ALERTS) -> DataFrame:
+def possible_moisture(limits: DataFrame) -> tuple[float, float]:
+    """The range that the sensor limits give for soil moisture; `PERCENT` where they give none."""
+    low, high = (F.when(is_finite(F.col(name)), F.col(name)) for name in ("min_value", "max_value"))
+    found = of_type(limits, SOIL_MOISTURE).agg(F.min(low), F.max(high)).first()
+    low, high = (usual if given is None else given for given, usual in zip(found, PERCENT))
+    return (low, high) if low < high else PERCENT
+
+
+def with_features(
+    soil: DataFrame, rules: AlertRules = STANDARD_ALERTS, possible: tuple[float, float] = PERCENT
+) -> DataFrame:
     """The daily soil rows with a finite mean, with `FEATURES` added.
 
     Small moves tend to go on while large ones are mostly faulty probes that revert. Offering each
@@ -51,7 +65,7 @@ def with_features(soil: DataFrame, rules: AlertRules = STANDARD_ALERTS) -> DataF
     typical = F.get(F.sort_array("recent"), (F.array_size("recent") / 2).cast("int"))
     return (
         with_finite_means(soil)
-        .withColumn("level", clamp(F.col("reading_value_mean"), 0.0, 100.0))
+        .withColumn("level", clamp(F.col("reading_value_mean"), *possible))
         .withColumn("recent", F.array_compact(last_five))
         .withColumn("surprise", level - typical)
         .withColumn("change", level - F.max(level).over(farm_days_between(-1, -1)))
@@ -78,18 +92,25 @@ def forecast(days: DataFrame, outputs: OutputFolder) -> DataFrame:
     return changes.select(*days.columns, (F.col("level") + F.col("prediction")).alias("forecast"))
 
 
-def forecast_later_days(soil: DataFrame, score_from: date, outputs: OutputFolder) -> DataFrame:
+def forecast_later_days(
+    soil: DataFrame,
+    score_from: date,
+    outputs: OutputFolder,
+    rules: AlertRules = STANDARD_ALERTS,
+    possible: tuple[float, float] = PERCENT,
+) -> DataFrame:
     """Train on days before `score_from` and forecast from each later day.
 
     The error is reported beside that of simply repeating the day's mean.
     """
     moisture, actual = F.col("reading_value_mean"), F.col("actual")
     next_mean = F.max(moisture).over(farm_days_between(1, 1)).alias("actual")
-    days = checkpoint(with_features(soil).select("farm_id", "date", moisture, next_mean, *FEATURES))
+    days = with_features(soil, rules, possible)
+    days = checkpoint(days.select("farm_id", "date", moisture, next_mean, *FEATURES))
     settled = days.where(actual.isNotNull() & (F.date_add("date", 1) < score_from))
-    examples = learning.training_set(settled, FEATURES, clamp(actual, 0.0, 100.0) - F.col("level"))
+    examples = learning.training_set(settled, FEATURES, clamp(actual, *possible) - F.col("level"))
     regression = LinearRegression(regParam=0.01, solver="normal", weightCol="weight")
-    learning.publish(regression.fit(examples), outputs, FORECAST_MODEL)
+    trained_on = learning.fit_and_publish(regression, examples, outputs, FORECAST_MODEL)
 
     forecasts = forecast(days.where(F.col("date") >= score_from), outputs).select(
         "farm_id", "date", moisture.alias("moisture"), "forecast", actual
@@ -99,11 +120,13 @@ def forecast_later_days(soil: DataFrame, score_from: date, outputs: OutputFolder
         _root_mean_square(F.col("forecast") - actual).alias("forecast_rmse"),
         _root_mean_square(F.col("moisture") - actual).alias("repeat_rmse"),
     )
-    outputs.write_json(f"{FORECAST_MODEL}_quality", errors)
+    learning.report(errors, trained_on, outputs, FORECAST_MODEL)
     return forecasts
 
 
-def risk_cases(soil: DataFrame, horizon_days: int, rules: AlertRules) -> DataFrame:
+def risk_cases(
+    soil: DataFrame, horizon_days: int, rules: AlertRules, possible: tuple[float, float]
+) -> DataFrame:
     """The days that are not low, with their features and whether an `alert_follows` in time."""
     run = Window.partitionBy("farm_id", "run_id")
     starts_alert = (F.count("run_id").over(run) >= max(rules.min_days, 1)) & (
@@ -116,7 +139,7 @@ def risk_cases(soil: DataFrame, horizon_days: int, rules: AlertRules) -> DataFra
         .withColumn("alert_follows", alert_follows)
     )
     return (
-        with_features(days, rules)
+        with_features(days, rules, possible)
         .where(~is_low(rules.low_threshold))
         .select("farm_id", "date", "alert_follows", *FEATURES)
     )
@@ -135,22 +158,23 @@ def assess_later_days(
     outputs: OutputFolder,
     horizon_days: int = 7,
     rules: AlertRules = STANDARD_ALERTS,
+    possible: tuple[float, float] = PERCENT,
 ) -> DataFrame:
     """Train on cases whose outcome was settled before `score_from`, and assess all from then on.
 
     An alert that starts on the horizon's last day takes `min_days` to be confirmed, so training
     stops that much earlier.
     """
-    cases = checkpoint(risk_cases(soil, horizon_days, rules))
+    cases = checkpoint(risk_cases(soil, horizon_days, rules, possible))
     last_settled = score_from - timedelta(days=horizon_days + rules.min_days)
     settled = cases.where(F.col("date") <= last_settled)
     examples = learning.training_set(settled, FEATURES, F.col("alert_follows"))
     classifier = LogisticRegression(regParam=0.01, tol=1e-4, weightCol="weight")
-    learning.publish(classifier.fit(examples), outputs, RISK_MODEL)
+    trained_on = learning.fit_and_publish(classifier, examples, outputs, RISK_MODEL)
 
     scored = assess_risk(cases.where(F.col("date") >= score_from), outputs)
     quality = learning.ranking_quality(scored, "alert_follows", "risk")
-    outputs.write_json(f"{RISK_MODEL}_quality", quality)
+    learning.report(quality, trained_on, outputs, RISK_MODEL)
     return scored.select("farm_id", "date", "alert_follows", "risk")
 
 

@@ -7,62 +7,75 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.models import clusters, drift, farm_days, faults, offsets, outlook
-from furrow.plans.dataset import FarmData
+from furrow.plans.dataset import FarmData, Tables
 from furrow.session import checkpoint
 from furrow.sources.exports import OutputFolder
+from furrow.sources.folders import exists
+from furrow.sources.tables import table_path
 
 SCORE_FROM = date(2023, 6, 1)
 
 
 def sensor_fault_classifier(
-    spark: SparkSession, data_dir: str, output: str | None = None, score_from: date = SCORE_FROM
+    spark: SparkSession, tables: Tables, output: str | None = None, score_from: date = SCORE_FROM
 ) -> DataFrame:
     """Learn faults from technicians' verdicts and score all later readings."""
-    data = FarmData(spark, data_dir)
+    data = FarmData.of(spark, tables)
     outputs = OutputFolder.given_or_new(spark, output)
     labels = data.table("fault_labels")
     return faults.classify_later_readings(data.readings, labels, score_from, outputs)
 
 
 def moisture_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None, score_from: date = SCORE_FROM
+    spark: SparkSession, tables: Tables, output: str | None = None, score_from: date = SCORE_FROM
 ) -> DataFrame:
     """Learn to forecast each farm's soil moisture for the next day."""
     outputs = OutputFolder.given_or_new(spark, output)
-    return outlook.forecast_later_days(FarmData(spark, data_dir).soil, score_from, outputs)
+    data = FarmData.of(spark, tables)
+    return outlook.forecast_later_days(data.soil, score_from, outputs, **_outlook_settings(data))
 
 
 def alert_risk_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, score_from: date = SCORE_FROM
+    spark: SparkSession, tables: Tables, output: str | None = None, score_from: date = SCORE_FROM
 ) -> DataFrame:
     """Learn how likely a farm that is not dry yet is to get an alert within a week."""
+    data = FarmData.of(spark, tables)
     outputs = OutputFolder.given_or_new(spark, output)
-    return outlook.assess_later_days(FarmData(spark, data_dir).soil, score_from, outputs)
+    return outlook.assess_later_days(data.soil, score_from, outputs, **_outlook_settings(data))
 
 
 def farm_day_anomaly_model(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Learn each region's normal farm-day and score how unusual every day is."""
     outputs = OutputFolder.given_or_new(spark, output)
-    days = checkpoint(farm_days.farm_day_features(FarmData(spark, data_dir).daily))
+    days = checkpoint(farm_days.farm_day_features(FarmData.of(spark, tables).daily))
     outputs.write_parquet("farm_day_models", farm_days.fit(days))
     return farm_days.score(days, outputs.read_parquet("farm_day_models"))
 
 
-def farm_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def farm_clusters(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Divide the farms into four groups by how their soil moisture behaves."""
-    farms = checkpoint(clusters.farm_features(FarmData(spark, data_dir).soil))
+    data = FarmData.of(spark, tables)
+    farms = checkpoint(clusters.farm_features(data.soil, rules=data.alert_rules))
     model = clusters.fit(farms)
     model.save(OutputFolder.given_or_new(spark, output))
     return model.assign(farms)
 
 
-def farm_moisture_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def farm_moisture_offsets(spark: SparkSession, tables: Tables) -> DataFrame:
     """How much drier or wetter each farm lastingly is than its region."""
-    return offsets.farm_moisture_offsets(FarmData(spark, data_dir).soil)
+    return offsets.farm_moisture_offsets(FarmData.of(spark, tables).soil)
 
 
-def sensor_drift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Soil probes that slowly drift away from their region, and when they began to."""
-    return drift.drifting_probes(FarmData(spark, data_dir).soil)
+def sensor_drift_detection(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Whether each farm's soil probe slowly drifts away from its region, and since when."""
+    return drift.judge_probes(FarmData.of(spark, tables).soil)
+
+
+def _outlook_settings(data: FarmData) -> dict:
+    """The alert rules, and the possible range of soil moisture if the tables state one."""
+    settings = {"rules": data.alert_rules}
+    if exists(data.spark, table_path(data.folder, "sensor_limits")):
+        settings["possible"] = outlook.possible_moisture(data.table("sensor_limits"))
+    return settings

@@ -11,14 +11,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from furrow.models import clusters, outlook
-from furrow.models.drift import drifting_probes
+from furrow.models import clusters, faults, outlook
+from furrow.models.drift import judge_probes
 from furrow.models.offsets import farm_moisture_offsets
+from furrow.operators.cleaning import clean_readings
 from furrow.plans.dataset import FarmData
 from furrow.queries import models
 from furrow.queries.sql import statement
 from furrow.sources.exports import OutputFolder
-from tests.builders import day
+from tests.builders import day, raw_readings, raw_row
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -75,6 +76,31 @@ def test_the_risk_model_ranks_later_cases(spark, tmp_path):
     assert report(tmp_path)["area_under_roc"] == pytest.approx(area_under_roc(pairs), abs=0.01)
 
 
+def test_an_untrained_model_never_replaces_a_trained_one(spark, odd_tables, tmp_path, caplog):
+    trained = rows_of(models.alert_risk_model(spark, odd_tables, str(tmp_path)))
+    assert trained and report(tmp_path)["training_examples"] > 0
+    rescored = models.alert_risk_model(spark, odd_tables, str(tmp_path), date(1600, 1, 1))
+    assert set(trained) < set(rows_of(rescored))
+    assert report(tmp_path)["training_examples"] == 0 and "current version stays" in caplog.text
+
+
+def test_different_huge_values_are_neither_equal_nor_frozen(spark):
+    values = [2e6 + 0.5, 3e6 + 0.5, 1e308, -1e308]
+    readings = clean_readings(raw_readings(spark, [raw_row(*row) for row in enumerate(values)]))
+    features = faults.reading_features(readings)
+    found = rows_of(features, "src_row", "is_whole", "equal_neighbours", "frozen_today")
+    assert found == [(n, n > 1, 0, None) for n in range(4)]
+    assert all(
+        math.isfinite(cell or 0) for row in rows_of(features, *faults.FEATURES) for cell in row
+    )
+
+
+def test_the_possible_moisture_comes_from_the_sensor_limits(spark):
+    schema = "sensor_type string, min_value double, max_value double"
+    limits = frame(spark, schema, [("SoilMoisture", math.nan, 60.0), ("Humidity", -5.0, 900.0)])
+    assert outlook.possible_moisture(limits) == (0.0, 60.0)
+
+
 def test_the_forecast_beats_repeating_the_days_mean(spark, tmp_path):
     folder = sample_tables("sf0.01")
     forecasts = models.moisture_forecast(spark, folder, str(tmp_path))
@@ -88,7 +114,9 @@ def test_the_forecast_beats_repeating_the_days_mean(spark, tmp_path):
     errors = [math.sqrt(np.nanmean((guess - actual) ** 2)) for guess in (forecast, moisture)]
     assert np.isfinite(forecast).all()
     assert errors[0] < errors[1]
-    assert list(report(tmp_path).values())[1:] == pytest.approx(errors)
+    assert [report(tmp_path)[f"{name}_rmse"] for name in ("forecast", "repeat")] == pytest.approx(
+        errors
+    )
 
 
 def test_a_days_features_do_not_depend_on_later_days(spark, odd_tables):
@@ -181,9 +209,41 @@ def test_there_are_four_clusters_unless_there_are_fewer_distinct_farms(spark, le
     assert {farm.cluster_id for farm in assigned} == set(range(groups))
 
 
+def test_centres_that_have_not_settled_are_not_returned(spark):
+    rows = [(n, level, 1.0, 0.0) for n, level in enumerate([0, 1e-4, 2e-4, 3e-4, 50])]
+    with pytest.raises(ArithmeticError, match="not settled"):
+        clusters.fit(frame(spark, FARM_FEATURES, rows), max_steps=1)
+
+
+def test_sample_farms_lie_nearest_to_the_mean_of_their_own_cluster(spark):
+    folder = sample_tables("sf0.01")
+    found = models.farm_clusters(spark, folder)
+    expected = f"""
+        SELECT farm_id, avg(mean) AS avg_moisture, stddev_samp(mean) AS std_moisture,
+            avg((mean < 30)::INT) AS low_share
+        FROM {SOIL_DAYS} GROUP BY farm_id HAVING count(*) >= 14"""
+    assert_matches_sql(found.drop("cluster_id"), open_tables(folder), expected)
+    table = np.array(rows_of(found.drop("farm_id")))
+    points, labels = table[:, :3] / table[:, :3].std(axis=0), table[:, 3]
+    means = np.array([points[labels == label].mean(axis=0) for label in range(4)])
+    nearest = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == labels).mean() >= 0.95
+
+
+def test_every_sample_farm_with_soil_data_gets_a_drift_status(spark):
+    folder = sample_tables("sf0.01")
+    found = rows_of(
+        models.sensor_drift_detection(spark, folder), "farm_id", "status", "total_drift"
+    )
+    farms = f"SELECT DISTINCT farm_id FROM ({statement('daily_soil_moisture')})"
+    assert [row[:1] for row in found] == sorted(open_tables(folder).sql(farms).fetchall())
+    assert {status for _, status, _ in found} == {"drifting", "sound", "not_judged"}
+    assert all((abs(drift or 0) >= 10) == (status == "drifting") for _, status, drift in found)
+
+
 def test_drift_is_told_from_weather_bias_spikes_and_jumps(spark):
     chance = random.Random(8)
-    faults = {
+    errors = {
         **{f"sound {n}": lambda on, bias=n: 2 * bias for n in range(12)},
         "rises": lambda on: 0.4 * max(on - 40, 0),
         "sinks": lambda on: 5 - 0.3 * max(on - 25, 0),
@@ -193,12 +253,23 @@ def test_drift_is_told_from_weather_bias_spikes_and_jumps(spark):
     weather = {on: 50 - on / 4 + 8 * math.sin(on / 5) for on in [-8000, *range(90)]}
     rows = [
         (farm_id, "North", day(on), weather[on] + fault(on) + chance.gauss(0, 1))
-        for farm_id, fault in faults.items()
+        for farm_id, fault in errors.items()
         for on in weather
         if chance.random() < 0.9
     ]
-    rises, sinks = sorted(drifting_probes(frame(spark, SOIL, rows)).collect())
-    for probe, name, onset, slope in [(rises, "rises", 40, 0.4), (sinks, "sinks", 25, -0.3)]:
-        assert probe.farm_id == name
+    rows += [("alone", "Isle", day(on), 40 + 0.5 * max(on - 30, 0)) for on in range(90)]
+    rows += [("brief", "North", day(on), 40.0) for on in range(27)]
+    rows += [("broken", "North", day(0), math.inf)]
+    probes = {probe.farm_id: probe for probe in judge_probes(frame(spark, SOIL, rows)).collect()}
+    assert {name: tuple(row)[2:5] for name, row in probes.items() if row.status != "sound"} == {
+        "rises": ("drifting", "steady_trend", "region"),
+        "sinks": ("drifting", "steady_trend", "region"),
+        "alone": ("drifting", "steady_trend", "own_past"),
+        "brief": ("not_judged", "too_few_days", "own_past"),
+        "broken": ("not_judged", "too_few_days", None),
+    }
+    assert len(probes) == 19 and probes["jumps"].reason == "sudden_jump"
+    for name, onset, slope in [("rises", 40, 0.4), ("sinks", 25, -0.3), ("alone", 30, 0.5)]:
+        probe = probes[name]
         assert abs(probe.drift_start - day(onset)) <= timedelta(days=7)
         assert probe.drift_per_day == pytest.approx(slope, abs=0.07)
