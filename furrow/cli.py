@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +26,7 @@ from furrow.queries import (
     trends,
     uploads,
 )
-from furrow.rules import STANDARD_ALERTS, AlertRules
+from furrow.rules import STANDARD_ALERTS, AlertRules, CleaningRules
 from furrow.session import build_session
 from furrow.sources.exports import OutputFolder
 from furrow.streaming.deployment import LIVE_TABLES, live_jobs
@@ -45,6 +45,7 @@ _TOPICS = (
     sketches,
     models,
 )
+_DATE_OPTIONS = ("score_from", "since", "load_starts")
 
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -65,21 +66,34 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
+def _alert_rules(options: argparse.Namespace) -> AlertRules:
+    return AlertRules(options.low_threshold, options.min_days, options.critical_threshold)
+
+
+def _data(options: argparse.Namespace) -> FarmData:
+    cleaning_rules = CleaningRules(date_format=options.date_format)
+    return FarmData(build_session(), options.data, _alert_rules(options), cleaning_rules)
+
+
+def _this_run(options: argparse.Namespace) -> Run:
+    return Run(options.run_name, options.started_at or datetime.now())
+
+
 def _batch(options: argparse.Namespace) -> None:
     summary = run_batch(
         build_session(),
         options.input,
         options.output,
-        AlertRules(options.low_threshold, options.min_days, options.critical_threshold),
+        _alert_rules(options),
+        cleaning=CleaningRules(date_format=options.date_format),
         strict=not options.lenient,
-        multiline=not options.single_line,
-        run=Run(options.run_name, options.started_at or datetime.now()),
+        run=_this_run(options),
     )
     print(summary)
 
 
 def _import(options: argparse.Namespace) -> None:
-    import_tables(build_session(), options.input, options.data, multiline=not options.single_line)
+    import_tables(build_session(), options.input, options.data)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -88,18 +102,22 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    spark, job = build_session(), table_jobs()[options.job]
-    stores_files = "output" in inspect.signature(job).parameters
-    result = job(spark, options.data, **({"output": options.output} if stores_files else {}))
+    job = table_jobs()[options.job]
+    accepted = inspect.signature(job).parameters
+    dates = {name: vars(options)[name] for name in _DATE_OPTIONS if vars(options)[name] is not None}
+    for name in dates.keys() - accepted:
+        raise SystemExit(f"{options.job} takes no --{name.replace('_', '-')}")
+    offered = {"output": options.output, "run": _this_run(options), **dates}
+    data = _data(options)
+    result = job(data.spark, data, **{name: offered[name] for name in offered.keys() & accepted})
     if options.output is None:
         result.show(truncate=40)
     else:
-        OutputFolder(spark, options.output).write_parquet(f"{options.job}_result", result)
+        OutputFolder(data.spark, options.output).write_parquet(f"{options.job}_result", result)
 
 
 def _stream(options: argparse.Namespace) -> None:
-    spark = build_session()
-    jobs = live_jobs(spark, options.output, FarmData(spark, options.data).farms, options.tables)
+    spark, jobs = build_session(), live_jobs(_data(options), options.output, options.tables)
     if options.every is None:
         for job in jobs:
             job.catch_up(reading_stream(spark, options.inbox))
@@ -115,20 +133,24 @@ def _parser() -> argparse.ArgumentParser:
 
     csv_input = argparse.ArgumentParser(add_help=False)
     csv_input.add_argument("input", help="folder with farms.csv and sensor_readings.csv")
-    csv_input.add_argument(
-        "--single-line", action="store_true", help="promise that no reading spans lines"
-    )
 
-    batch = commands.add_parser("batch", parents=[csv_input], help="write all standard outputs")
-    batch.add_argument("output", help="folder for the outputs; earlier ones are replaced")
-    batch.add_argument("--low-threshold", type=float, default=STANDARD_ALERTS.low_threshold)
-    batch.add_argument("--min-days", type=int, default=STANDARD_ALERTS.min_days)
-    batch.add_argument(
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--low-threshold", type=float, default=STANDARD_ALERTS.low_threshold)
+    rules.add_argument("--min-days", type=int, default=STANDARD_ALERTS.min_days)
+    rules.add_argument(
         "--critical-threshold", type=float, default=STANDARD_ALERTS.critical_threshold
     )
+    rules.add_argument("--date-format", help="of the farms' start dates, such as dd/MM/yyyy")
+
+    record = argparse.ArgumentParser(add_help=False)
+    record.add_argument("--run-name", default=Run.name)
+    record.add_argument("--started-at", type=datetime.fromisoformat, help="default: the clock")
+
+    batch = commands.add_parser(
+        "batch", parents=[csv_input, rules, record], help="write all standard outputs"
+    )
+    batch.add_argument("output", help="folder for the outputs; earlier ones are replaced")
     batch.add_argument("--lenient", action="store_true", help="accept unreadable farm start dates")
-    batch.add_argument("--run-name", default=Run.name)
-    batch.add_argument("--started-at", type=datetime.fromisoformat, help="default: the clock")
     batch.set_defaults(command=_batch)
 
     tables = commands.add_parser("import", parents=[csv_input], help="store CSV input as tables")
@@ -137,13 +159,21 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="name the jobs that `run` offers").set_defaults(command=_list)
 
-    run = commands.add_parser("run", help="run one job over a folder of Parquet tables")
+    run = commands.add_parser(
+        "run", parents=[rules, record], help="run one job over a folder of Parquet tables"
+    )
     run.add_argument("job", choices=table_jobs(), metavar="job")
     run.add_argument("data", help="folder with the input tables")
     run.add_argument("output", nargs="?", help="folder for the results; without it, show a sample")
+    day = date.fromisoformat
+    run.add_argument("--score-from", type=day, help="models learn from the days before this one")
+    run.add_argument("--since", type=day, help="the first day of arrivals whose changes are wanted")
+    run.add_argument("--load-starts", type=day, nargs="*", help="the days on which new loads begin")
     run.set_defaults(command=_run)
 
-    stream = commands.add_parser("stream", help="keep tables current from arriving readings")
+    stream = commands.add_parser(
+        "stream", parents=[rules], help="keep tables current from arriving readings"
+    )
     stream.add_argument("inbox", help="folder in which Parquet files of raw readings appear")
     stream.add_argument("data", help="folder with the farms table")
     stream.add_argument("output", help="folder for the live tables and the stream's progress")

@@ -8,7 +8,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators.alerts import low_moisture_alerts
-from furrow.operators.cleaning import clean_farms, clean_readings, clean_readings_of
+from furrow.operators.cleaning import (
+    clean_farms,
+    clean_readings,
+    clean_readings_of,
+    enrich_readings,
+)
 from furrow.operators.daily import daily_metrics
 from furrow.rules import (
     SOIL_MOISTURE,
@@ -30,9 +35,14 @@ class FarmData:
     alert_rules: AlertRules = STANDARD_ALERTS
     cleaning: CleaningRules = STANDARD_CLEANING
 
-    def table(self, name: str) -> DataFrame:
-        """Any of the input tables, as stored."""
-        return read_table(self.spark, self.folder, name)
+    @classmethod
+    def of(cls, spark: SparkSession, tables: Tables) -> FarmData:
+        """The given data, or that of the given folder under the standard rules."""
+        return tables if isinstance(tables, cls) else cls(spark, tables)
+
+    def table(self, name: str, *, extras: bool = False) -> DataFrame:
+        """Any of the input tables as stored, with `extras` also its undeclared columns."""
+        return read_table(self.spark, self.folder, name, extras=extras)
 
     @cached_property
     def raw_readings(self) -> DataFrame:
@@ -58,6 +68,13 @@ class FarmData:
         """The clean register."""
         return clean_farms(self.raw_farms, self.cleaning)
 
+    @cached_property
+    def enriched(self) -> DataFrame:
+        """The clean readings with their farms' attributes, and any extra columns of either."""
+        raw_readings = self.table("sensor_readings", extras=True).drop("received_at")
+        farms = clean_farms(self.table("farms", extras=True), self.cleaning)
+        return enrich_readings(clean_readings(raw_readings, self.cleaning), farms)
+
     @cached_property
     def daily(self) -> DataFrame:
         """The daily metrics of all sensor types."""
@@ -77,3 +94,6 @@ class FarmData:
     def alerts(self) -> DataFrame:
         """The low-moisture alerts."""
         return low_moisture_alerts(self.soil, self.alert_rules)
+
+
+type Tables = str | FarmData

@@ -1,5 +1,6 @@
-"""Ready-made jobs over a folder of input tables: each takes `(spark, data_dir)`.
+"""Ready-made jobs over a folder of input tables: each takes `(spark, tables)`.
 
+`tables` is the folder, or a `FarmData` over it that carries other thresholds or cleaning rules.
 A job that stores tables, files or models puts them in a new folder under `spark.checkpoint.dir`
 unless it is given an `output` folder. Beside most jobs lies a `.sql` file that states the same
 result for DuckDB; the tests compare the two.

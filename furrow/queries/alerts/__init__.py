@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators import alert_policies, alert_reports, alerts
-from furrow.plans.dataset import FarmData
-from furrow.rules import STANDARD_ALERTS, AlertRules
+from furrow.plans.dataset import FarmData, Tables
 from furrow.schemas import ALERTS
 from furrow.sources.exports import OutputFolder
 
@@ -18,21 +17,18 @@ _ALERT_MEMBERS = (
 
 
 def low_moisture_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    rules: AlertRules = STANDARD_ALERTS,
+    spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Find and grade runs of three or more dry days, publish them as CSV, and return them."""
     outputs = OutputFolder.given_or_new(spark, output)
-    outputs.write_csv("alerts_csv", FarmData(spark, data_dir, rules).alerts)
+    outputs.write_csv("alerts_csv", FarmData.of(spark, tables).alerts)
     return outputs.read_csv("alerts_csv", ALERTS)
 
 
-def alerts_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def alerts_json_export(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Publish the alerts as JSON records, and return each record's members and text."""
     outputs = OutputFolder.given_or_new(spark, output)
-    outputs.write_json("alerts_json", FarmData(spark, data_dir).alerts)
+    outputs.write_json("alerts_json", FarmData.of(spark, tables).alerts)
     return (
         outputs.read_lines("alerts_json")
         .withColumn("alert", F.from_json("value", _ALERT_MEMBERS))
@@ -40,66 +36,78 @@ def alerts_json_export(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def low_moisture_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def low_moisture_days(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every low day, with the gap since the farm's previous one and the run it belongs to."""
-    return alerts.low_moisture_days(FarmData(spark, data_dir).soil)
+    data = FarmData.of(spark, tables)
+    return alerts.low_moisture_days(data.soil, data.alert_rules)
 
 
-def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def dry_spells(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every run of low days, also those too short for an alert, and how it ended."""
-    return alerts.dry_spells(FarmData(spark, data_dir).soil)
+    data = FarmData.of(spark, tables)
+    return alerts.dry_spells(data.soil, data.alert_rules)
 
 
-def farm_dryness(spark: SparkSession, data_dir: str) -> DataFrame:
+def farm_dryness(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each farm's observed days, low days, longest dry run and number of alerts."""
-    return alerts.farm_dryness(FarmData(spark, data_dir).soil)
+    data = FarmData.of(spark, tables)
+    return alerts.farm_dryness(data.soil, data.alert_rules)
 
 
-def alerts_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_by_region(spark: SparkSession, tables: Tables) -> DataFrame:
     """The regions ranked by their number of alerts."""
-    return alert_reports.alerts_by_region(FarmData(spark, data_dir).alerts)
+    return alert_reports.alerts_by_region(FarmData.of(spark, tables).alerts)
 
 
-def alert_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_priority(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each region's alerts in the order in which to handle them."""
-    return alert_reports.alert_priority(FarmData(spark, data_dir).alerts)
+    return alert_reports.alert_priority(FarmData.of(spark, tables).alerts)
 
 
-def alerts_by_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_by_rule_set(spark: SparkSession, tables: Tables) -> DataFrame:
     """The alerts under every governed rule set, with thresholds by crop."""
-    data = FarmData(spark, data_dir)
+    data = FarmData.of(spark, tables)
     return alert_policies.alerts_by_rule_set(data.soil, data.farms, data.table("alert_rules"))
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many alerts other thresholds and day counts would raise."""
-    return alert_policies.threshold_sweep(FarmData(spark, data_dir).soil)
+    data = FarmData.of(spark, tables)
+    return alert_policies.threshold_sweep(
+        data.soil, critical_threshold=data.alert_rules.critical_threshold
+    )
 
 
-def alerts_across_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_across_gaps(spark: SparkSession, tables: Tables) -> DataFrame:
     """The alerts that appear, grow or merge once holes of up to three days are filled."""
-    return alert_policies.alerts_across_gaps(FarmData(spark, data_dir).soil)
+    data = FarmData.of(spark, tables)
+    return alert_policies.alerts_across_gaps(data.soil, data.alert_rules)
 
 
-def alerts_without_impossible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_without_impossible_values(spark: SparkSession, tables: Tables) -> DataFrame:
     """The alerts that probes' error codes raised, hid or altered."""
-    data = FarmData(spark, data_dir)
+    data = FarmData.of(spark, tables)
     limits = data.table("sensor_limits")
-    return alert_policies.alerts_without_impossible_values(data.readings, data.farms, limits)
+    return alert_policies.alerts_without_impossible_values(
+        data.readings, data.farms, limits, data.alert_rules
+    )
 
 
-def area_under_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_under_alert(spark: SparkSession, tables: Tables) -> DataFrame:
     """The farms and hectares under an alert, per region and day."""
-    data = FarmData(spark, data_dir)
-    return alert_reports.area_under_alert(data.soil, data.farms)
+    data = FarmData.of(spark, tables)
+    return alert_reports.area_under_alert(data.soil, data.farms, data.alert_rules)
 
 
-def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_context(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each alert's driest day, its temperature, and the time until the soil recovered."""
-    return alert_reports.alert_context(FarmData(spark, data_dir).daily)
+    data = FarmData.of(spark, tables)
+    return alert_reports.alert_context(data.daily, data.alert_rules)
 
 
-def alert_source_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_source_trace(spark: SparkSession, tables: Tables) -> DataFrame:
     """The raw rows that caused each alert, for audits."""
-    data = FarmData(spark, data_dir)
-    return alert_reports.alert_source_trace(data.raw_readings, data.farms)
+    data = FarmData.of(spark, tables)
+    return alert_reports.alert_source_trace(
+        data.raw_readings, data.farms, data.alert_rules, data.cleaning
+    )

@@ -5,29 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators import anomalies, baselines, series
-from furrow.plans.dataset import FarmData
+from furrow.plans.dataset import FarmData, Tables
 
 
-def rolling_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_zscore_anomalies(spark: SparkSession, tables: Tables) -> DataFrame:
     """Readings far from the same sensor's readings of the previous week."""
-    return anomalies.rolling_zscore_anomalies(FarmData(spark, data_dir).readings)
+    return anomalies.rolling_zscore_anomalies(FarmData.of(spark, tables).readings)
 
 
-def peer_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_outlier_days(spark: SparkSession, tables: Tables) -> DataFrame:
     """Farm-days that differ sharply from the rest of their region on that day."""
-    return anomalies.peer_outlier_days(FarmData(spark, data_dir).daily)
+    return anomalies.peer_outlier_days(FarmData.of(spark, tables).daily)
 
 
-def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_sensors(spark: SparkSession, tables: Tables) -> DataFrame:
     """Runs in which a sensor reported the very same value five times or more."""
-    return series.stuck_sensors(FarmData(spark, data_dir).readings)
+    return series.stuck_sensors(FarmData.of(spark, tables).readings)
 
 
-def sensor_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_statistics(spark: SparkSession, tables: Tables) -> DataFrame:
     """An exact summary, with quartiles, of each sensor's readings."""
-    return baselines.sensor_statistics(FarmData(spark, data_dir).readings)
+    return baselines.sensor_statistics(FarmData.of(spark, tables).readings)
 
 
-def sigma_clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def sigma_clipped_baselines(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each sensor's level and spread after removing outliers until none are left."""
-    return baselines.sigma_clipped_baselines(FarmData(spark, data_dir).readings)
+    return baselines.sigma_clipped_baselines(FarmData.of(spark, tables).readings)

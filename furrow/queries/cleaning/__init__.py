@@ -5,30 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators import cleaning
-from furrow.plans.dataset import FarmData
+from furrow.plans.dataset import FarmData, Tables
 
 
-def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_readings(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every raw reading with its type standardised and its value and time converted."""
-    return cleaning.parse_readings(FarmData(spark, data_dir).raw_readings.drop("received_at"))
+    data = FarmData.of(spark, tables)
+    return cleaning.parse_readings(data.raw_readings.drop("received_at"), data.cleaning)
 
 
-def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_readings(spark: SparkSession, tables: Tables) -> DataFrame:
     """The typed first copy of every reading id, before unusable rows are dropped."""
-    return cleaning.first_copies(parse_readings(spark, data_dir))
+    return cleaning.first_copies(parse_readings(spark, tables))
 
 
-def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_readings(spark: SparkSession, tables: Tables) -> DataFrame:
     """The first copy of every reading, typed, unless it lacks a value or a time."""
-    return FarmData(spark, data_dir).readings
+    return FarmData.of(spark, tables).readings
 
 
-def clean_farms(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def clean_farms(spark: SparkSession, tables: Tables, strict: bool = False) -> DataFrame:
     """The first row of every farm, with typed area and start date."""
-    return cleaning.clean_farms(FarmData(spark, data_dir).raw_farms, strict=strict)
+    data = FarmData.of(spark, tables)
+    return cleaning.clean_farms(data.raw_farms, data.cleaning, strict=strict)
 
 
-def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_readings(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every clean reading with its farm's attributes, if known, and its calendar day."""
-    data = FarmData(spark, data_dir)
-    return cleaning.enrich_readings(data.readings, data.farms)
+    return FarmData.of(spark, tables).enriched

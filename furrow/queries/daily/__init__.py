@@ -4,25 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.plans.dataset import FarmData
+from furrow.plans.dataset import FarmData, Tables
 from furrow.schemas import DAILY_METRICS
 from furrow.sources.exports import OutputFolder
 
 
-def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean, minimum, maximum, deviation and count per farm, day and sensor type."""
-    return FarmData(spark, data_dir).daily
+    return FarmData.of(spark, tables).daily
 
 
-def daily_soil_moisture(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def daily_soil_moisture(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
     """Publish the daily soil moisture table as CSV and return it as written."""
     outputs = OutputFolder.given_or_new(spark, output)
-    outputs.write_csv("daily_soil_moisture", FarmData(spark, data_dir).soil)
+    outputs.write_csv("daily_soil_moisture", FarmData.of(spark, tables).soil)
     return outputs.read_csv("daily_soil_moisture", DAILY_METRICS)
 
 
-def daily_temperature(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def daily_temperature(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Publish the daily temperature table as CSV and return it as written."""
     outputs = OutputFolder.given_or_new(spark, output)
-    outputs.write_csv("daily_temperature", FarmData(spark, data_dir).temperature)
+    outputs.write_csv("daily_temperature", FarmData.of(spark, tables).temperature)
     return outputs.read_csv("daily_temperature", DAILY_METRICS)

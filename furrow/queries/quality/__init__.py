@@ -8,75 +8,84 @@ from pyspark.sql import functions as F
 from furrow.operators import audits, profiling, series
 from furrow.operators.cleaning import clean_readings, parse_readings
 from furrow.plans import quarantine
-from furrow.plans.dataset import FarmData
+from furrow.plans.dataset import FarmData, Tables
 from furrow.sources.exports import OutputFolder
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Missing cells, distinct values, lengths and the commonest value of every raw column."""
-    data = FarmData(spark, data_dir)
-    return profiling.column_profile(data.raw_farms, profiling.FARMS).union(
-        profiling.column_profile(data.raw_readings, profiling.READINGS)
+    data = FarmData.of(spark, tables)
+    return profiling.column_profile(data.raw_farms, profiling.FARMS, data.cleaning).union(
+        profiling.column_profile(data.raw_readings, profiling.READINGS, data.cleaning)
     )
 
 
-def schema_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_validation(spark: SparkSession, tables: Tables) -> DataFrame:
     """The violations of both raw inputs' declared types and keys, per column."""
-    data = FarmData(spark, data_dir)
-    return profiling.validate_schema(data.raw_farms, profiling.FARMS).union(
-        profiling.validate_schema(data.raw_readings, profiling.READINGS)
+    data = FarmData.of(spark, tables)
+    return profiling.validate_schema(data.raw_farms, profiling.FARMS, data.cleaning).union(
+        profiling.validate_schema(data.raw_readings, profiling.READINGS, data.cleaning)
     )
 
 
-def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def spelling_variants(spark: SparkSession, tables: Tables) -> DataFrame:
     """Farm ids, types, regions and crops that are off only by case or padding."""
-    data = FarmData(spark, data_dir)
-    return profiling.spelling_variants(data.raw_farms, profiling.FARMS).union(
-        profiling.spelling_variants(data.raw_readings, profiling.READINGS)
+    data = FarmData.of(spark, tables)
+    return profiling.spelling_variants(data.raw_farms, profiling.FARMS, data.cleaning).union(
+        profiling.spelling_variants(data.raw_readings, profiling.READINGS, data.cleaning)
     )
 
 
-def conversion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_metrics(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many types, values and times were converted, repaired or lost on each load day."""
-    return profiling.conversion_metrics(FarmData(spark, data_dir).raw_readings)
+    data = FarmData.of(spark, tables)
+    return profiling.conversion_metrics(data.raw_readings, data.cleaning)
 
 
-def quarantine_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_readings(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
     """Store every raw reading that misses the daily metrics, with the reason."""
-    data = FarmData(spark, data_dir)
+    data = FarmData.of(spark, tables)
     outputs = OutputFolder.given_or_new(spark, output)
-    return quarantine.quarantine_readings(data.raw_readings, data.farms, data.daily, outputs)
+    return quarantine.quarantine_readings(
+        data.raw_readings, data.farms, data.daily, outputs, data.cleaning
+    )
 
 
-def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_conflicts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Repeated reading ids: whether their copies disagree, and whether a good one was lost."""
-    return audits.duplicate_conflicts(parse_readings(FarmData(spark, data_dir).raw_readings))
+    data = FarmData.of(spark, tables)
+    return audits.duplicate_conflicts(parse_readings(data.raw_readings, data.cleaning))
 
 
-def register_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_coverage(spark: SparkSession, tables: Tables) -> DataFrame:
     """Unregistered senders, farms never heard from, and farms quiet at the end of the feed."""
-    data = FarmData(spark, data_dir)
+    data = FarmData.of(spark, tables)
     last_arrival = data.raw_readings.agg(F.max("received_at")).scalar()
     return audits.register_coverage(data.readings, data.farms, now=last_arrival)
 
 
-def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_scorecard(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each farm's completeness, uniqueness, consistency, validity and timeliness."""
-    data = FarmData(spark, data_dir)
-    return audits.quality_scorecard(data.raw_readings, data.farms, data.table("sensor_limits"))
+    data = FarmData.of(spark, tables)
+    return audits.quality_scorecard(
+        data.raw_readings, data.farms, data.table("sensor_limits"), data.cleaning
+    )
 
 
-def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_violations(spark: SparkSession, tables: Tables) -> DataFrame:
     """The clean readings whose value is physically impossible."""
-    data = FarmData(spark, data_dir)
+    data = FarmData.of(spark, tables)
     return audits.range_violations(data.readings, data.table("sensor_limits"))
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, tables: Tables) -> DataFrame:
     """The stretches of more than two days in which a sensor recorded nothing."""
-    return series.reporting_gaps(FarmData(spark, data_dir).readings)
+    return series.reporting_gaps(FarmData.of(spark, tables).readings)
 
 
-def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_delays(spark: SparkSession, tables: Tables) -> DataFrame:
     """How long readings take to arrive, week by week."""
-    return audits.arrival_delays(clean_readings(FarmData(spark, data_dir).raw_readings))
+    data = FarmData.of(spark, tables)
+    return audits.arrival_delays(clean_readings(data.raw_readings, data.cleaning))

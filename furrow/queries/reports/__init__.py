@@ -2,97 +2,102 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.json_text import leaves
 from furrow.operators import dashboard, run_report
 from furrow.operators.run_report import Run
-from furrow.plans.dataset import FarmData
+from furrow.plans.dataset import FarmData, Tables
 from furrow.plans.digest import RunDigest
-from furrow.session import checkpoint
 from furrow.sources.exports import OutputFolder
 
-# A fixed start time makes the lineage record reproducible.
-SEASON_END_RUN = Run("nightly", datetime(2023, 6, 26))
-
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, tables: Tables) -> DataFrame:
     """What cleaning removed: duplicate farms, duplicate readings and null cells."""
-    return run_report.quality_report(_counters(FarmData(spark, data_dir)))
+    data = FarmData.of(spark, tables)
+    return run_report.quality_report(_counters(data), data.cleaning)
 
 
 def lineage_record(
-    spark: SparkSession, data_dir: str, output: str | None = None, run: Run = SEASON_END_RUN
+    spark: SparkSession, tables: Tables, output: str | None = None, run: Run | None = None
 ) -> DataFrame:
-    """Write a run's sources, steps and quality as one JSON record, and return its leaves."""
+    """Write a run's sources, steps and quality as one JSON record, and return its leaves.
+
+    Unless a `run` is given, its start time is the clock's.
+    """
+    data = FarmData.of(spark, tables)
     outputs = OutputFolder.given_or_new(spark, output)
-    record = run_report.lineage_record(_counters(FarmData(spark, data_dir)), run)
+    record = run_report.lineage_record(_counters(data), run or Run(), rules=data.cleaning)
     outputs.write_json("lineage", record)
     stored = outputs.read_json("lineage", record.schema)
     return stored.select(F.inline(leaves(F.struct(*stored.columns), stored.schema)))
 
 
-def run_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def run_summary(
+    spark: SparkSession, tables: Tables, output: str | None = None, run: Run | None = None
+) -> DataFrame:
     """Write the summary of a run as text, and return its figures."""
-    data = FarmData(spark, data_dir)
-    run = Run()
-    figures = checkpoint(RunDigest(data.raw_readings, data.raw_farms).summary())
+    run = run or Run()
+    summary = _digest(FarmData.of(spark, tables)).summary()
+    figures = spark.createDataFrame(summary.toArrow(), summary.schema)
     text = run_report.summary_text(figures.collect(), run, outputs=[])
     OutputFolder.given_or_new(spark, output).write_text("summary", text)
     return figures
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Store the series of the four dashboard panels, and return them as stored."""
-    data = FarmData(spark, data_dir)
     outputs = OutputFolder.given_or_new(spark, output)
-    outputs.write_parquet("dashboard", RunDigest(data.raw_readings, data.raw_farms).dashboard())
+    outputs.write_parquet("dashboard", _digest(FarmData.of(spark, tables)).dashboard())
     return outputs.read_parquet("dashboard")
 
 
-def moisture_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def moisture_by_region(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each region's average soil moisture beside the low threshold."""
-    return dashboard.moisture_by_region(FarmData(spark, data_dir).soil)
+    data = FarmData.of(spark, tables)
+    return dashboard.moisture_by_region(data.soil, data.alert_rules)
 
 
-def temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """The average temperature over all farms, day by day."""
-    return dashboard.temperature_trend(FarmData(spark, data_dir).temperature)
+    return dashboard.temperature_trend(FarmData.of(spark, tables).temperature)
 
 
-def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def severity_distribution(spark: SparkSession, tables: Tables) -> DataFrame:
     """How the alerts divide into critical and warning."""
-    return dashboard.severity_distribution(FarmData(spark, data_dir).alerts)
+    return dashboard.severity_distribution(FarmData.of(spark, tables).alerts)
 
 
-def readings_per_farm(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_per_farm(spark: SparkSession, tables: Tables) -> DataFrame:
     """The number of clean readings of every farm."""
-    return dashboard.readings_per_farm(FarmData(spark, data_dir).readings)
+    return dashboard.readings_per_farm(FarmData.of(spark, tables).readings)
 
 
-def first_farms_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_farms_by_id(spark: SparkSession, tables: Tables) -> DataFrame:
     """The reading counts of the ten farms that the dashboard shows, the first by id."""
-    return dashboard.first_farms_by_id(readings_per_farm(spark, data_dir))
+    return dashboard.first_farms_by_id(readings_per_farm(spark, tables))
 
 
-def top_farms_by_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_farms_by_readings(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ten farms that send the most clean readings."""
-    return dashboard.top_farms(readings_per_farm(spark, data_dir))
+    return dashboard.top_farms(readings_per_farm(spark, tables))
 
 
-def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The numbers of alerts and alerted farms, and the most affected region."""
-    return run_report.alert_totals(FarmData(spark, data_dir).alerts)
+    return run_report.alert_totals(FarmData.of(spark, tables).alerts)
 
 
-def overall_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_means(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each sensor type's average over all farms and days."""
-    return run_report.overall_means(FarmData(spark, data_dir).daily)
+    return run_report.overall_means(FarmData.of(spark, tables).daily)
+
+
+def _digest(data: FarmData) -> RunDigest:
+    return RunDigest(data.raw_readings, data.raw_farms, data.alert_rules, data.cleaning)
 
 
 def _counters(data: FarmData) -> DataFrame:
-    counted = run_report.counted_first_copies(data.raw_readings)
-    return run_report.run_counters(counted, data.raw_farms)
+    counted = run_report.counted_first_copies(data.raw_readings, data.cleaning)
+    return run_report.run_counters(counted, data.raw_farms, data.cleaning)

@@ -6,26 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators import sketches
 from furrow.operators.cleaning import enrich_readings
-from furrow.plans.dataset import FarmData
+from furrow.plans.dataset import FarmData, Tables
 from furrow.sources.exports import OutputFolder
 
 
-def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_value_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimated percentiles of the values per region and sensor type."""
-    data = FarmData(spark, data_dir)
+    data = FarmData.of(spark, tables)
     return sketches.approx_value_quantiles(enrich_readings(data.readings, data.farms))
 
 
 def approx_reporting_farms(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Store a sketch per day and type, and estimate from those how many farms report."""
     outputs = OutputFolder.given_or_new(spark, output)
-    daily = sketches.daily_farm_sketches(FarmData(spark, data_dir).readings)
+    daily = sketches.daily_farm_sketches(FarmData.of(spark, tables).readings)
     outputs.write_parquet("daily_farm_sketches", daily)
     return sketches.approx_reporting_farms(outputs.read_parquet("daily_farm_sketches"))
 
 
-def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_senders(spark: SparkSession, tables: Tables) -> DataFrame:
     """The farms that sent at least a hundredth of a week's raw rows."""
-    return sketches.heavy_senders(FarmData(spark, data_dir).raw_readings)
+    data = FarmData.of(spark, tables)
+    return sketches.heavy_senders(data.raw_readings, rules=data.cleaning)

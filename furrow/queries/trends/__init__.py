@@ -5,40 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators import series, trends
-from furrow.plans.dataset import FarmData
+from furrow.plans.dataset import FarmData, Tables
 
 
-def region_crop_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_crop_cube(spark: SparkSession, tables: Tables) -> DataFrame:
     """Moisture and temperature by region and crop, with subtotals and a grand total."""
-    data = FarmData(spark, data_dir)
+    data = FarmData.of(spark, tables)
     return trends.region_crop_cube(data.daily, data.farms)
 
 
-def weekly_region_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_region_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each region's moisture and temperature from week to week."""
-    return trends.weekly_region_trend(FarmData(spark, data_dir).daily)
+    return trends.weekly_region_trend(FarmData.of(spark, tables).daily)
 
 
-def moisture_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def moisture_moving_average(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each farm's soil moisture smoothed over a sliding week, with the low days in it."""
-    return trends.moisture_moving_average(FarmData(spark, data_dir).soil)
+    data = FarmData.of(spark, tables)
+    return trends.moisture_moving_average(data.soil, rules=data.alert_rules)
 
 
-def moisture_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def moisture_trend_slopes(spark: SparkSession, tables: Tables) -> DataFrame:
     """How fast each farm's soil dries or wets in each month."""
-    return trends.moisture_trend_slopes(FarmData(spark, data_dir).soil)
+    return trends.moisture_trend_slopes(FarmData.of(spark, tables).soil)
 
 
-def moisture_temperature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def moisture_temperature_correlation(spark: SparkSession, tables: Tables) -> DataFrame:
     """How soil moisture moves with temperature, by region and crop."""
-    return trends.moisture_temperature_correlation(FarmData(spark, data_dir).daily)
+    return trends.moisture_temperature_correlation(FarmData.of(spark, tables).daily)
 
 
-def moisture_with_latest_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def moisture_with_latest_temperature(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every soil reading with its farm's most recent temperature of the last 24 hours."""
-    return series.moisture_with_latest_temperature(FarmData(spark, data_dir).readings)
+    return series.moisture_with_latest_temperature(FarmData.of(spark, tables).readings)
 
 
-def daily_moisture_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_moisture_gap_fill(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each farm's daily soil moisture with holes of up to three days filled in."""
-    return trends.fill_moisture_gaps(FarmData(spark, data_dir).soil)
+    return trends.fill_moisture_gaps(FarmData.of(spark, tables).soil)

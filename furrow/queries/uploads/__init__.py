@@ -5,28 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.plans.backfill import BackfilledReadings, load_uploads
-from furrow.plans.dataset import FarmData
+from furrow.plans.dataset import FarmData, Tables
 from furrow.session import new_work_folder
 from furrow.sources.exports import OutputFolder
-from furrow.sources.tables import read_table
 from furrow.sources.uploads import split_uploads, uploaded_readings, validate_uploads
 
 
-def validate_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_reading_files(spark: SparkSession, tables: Tables) -> DataFrame:
     """Whether each uploaded file has a usable header and well-formed records."""
-    return validate_uploads(read_table(spark, data_dir, "reading_files"))
+    return validate_uploads(FarmData.of(spark, tables).table("reading_files"))
 
 
-def load_reading_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_reading_files(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Load the sound uploads into one typed table and set the others aside."""
-    files = read_table(spark, data_dir, "reading_files")
-    return load_uploads(files, OutputFolder.given_or_new(spark, output))
+    data = FarmData.of(spark, tables)
+    files = data.table("reading_files")
+    return load_uploads(files, OutputFolder.given_or_new(spark, output), data.cleaning)
 
 
-def backfill_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def backfill_from_files(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
     """Store the clean readings, then add from the uploads those that the feed lost."""
-    data = FarmData(spark, data_dir)
+    data = FarmData.of(spark, tables)
     table = BackfilledReadings(spark, output or new_work_folder(spark))
     table.create(data.readings)
-    table.backfill(uploaded_readings(split_uploads(data.table("reading_files"))))
+    table.backfill(uploaded_readings(split_uploads(data.table("reading_files")), data.cleaning))
     return table.read()

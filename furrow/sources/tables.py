@@ -30,8 +30,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table's declared columns. Fails with their names if any are absent."""
-    table = spark.read.parquet(table_path(folder, name))
-    require_columns(name, table.columns, TABLE_COLUMNS[name])
-    return table.select(*TABLE_COLUMNS[name])
+def read_table(spark: SparkSession, folder: str, name: str, *, extras: bool = False) -> DataFrame:
+    """A table's declared columns, and with `extras` its others too. Fails if any are absent."""
+    table, declared = spark.read.parquet(table_path(folder, name)), TABLE_COLUMNS[name]
+    require_columns(name, table.columns, declared)
+    others = [table[place] for place, name in enumerate(table.columns) if name not in declared]
+    return table.select(*declared, *(others if extras else ()))

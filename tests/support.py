@@ -51,6 +51,8 @@ def start_session(checkpoint_folder: Path, cores: int = 4) -> SparkSession:
 
 def sample_tables(size: str) -> str:
     """The folder of the sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables {size}")
     return f"{os.environ['TEST_DATA_DIR']}/{size}"
 
 

@@ -2,35 +2,35 @@
 
 import json
 import logging
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from furrow.cli import main
 from furrow.operators.run_report import Run
-from furrow.plans.batch import run_batch
+from furrow.plans.batch import UNFINISHED, run_batch, transform_inputs
 from furrow.rules import AlertRules
 from furrow.schemas import ALERT_COLUMNS, InvalidInput
 from tests.support import rows_of
 
-RUN = Run("test", datetime(2023, 7, 3))
+RUN = Run("test", datetime(2023, 5, 3))
 
 # Both files, typos included, are made up for these tests.
 FARMS = """\
 region,farm_id,crop_type,area_hectares,owner_name,start_date,soil
-"North, Upper",F1,Rye,222,Hill Farms,2021-07-18,loam
+"North, Upper",F1,Spelt,57,Hill Farms,2016-11-04,loam
 South,F2,Oats,10,Vale Farms,{start_date},clay
 South,F1,Oats,10,Second Copy,never,clay
 """
 READINGS = """\
 reading_id,farm_id,sensor_type,reading_value,reading_ts
-R1,F1,SoilMoisture,21.5,30/06/2023 08:00
-R2,F1,SoilM,22,01/07/20023 08:00
-R3,F1,SoilMoisture,23.16, 2/7/2023 8:00
-R3,F1,SoilMoisture,99,02/07/2023 09:00
-R4,F2,Temperature,18,01/07/2023 08:00
-R5,F2,Temperature,ERR,01/07/2023 09:00
-R6,F2,SoilMoisture,50,01/07/2023 09:00
+R1,F1,SoilMoisture,27.4,30/04/2023 08:00
+R2,F1,SoilM,25,01/05/20023 08:00
+R3,F1,SoilMoisture,26.59, 2/5/2023 8:00
+R3,F1,SoilMoisture,99,02/05/2023 09:00
+R4,F2,Temperature,18,01/05/2023 08:00
+R5,F2,Temperature,ERR,01/05/2023 09:00
+R6,F2,SoilMoisture,50,01/05/2023 09:00
 """
 
 
@@ -52,34 +52,34 @@ def contents(spark, folder):
 
 def test_all_outputs_of_a_run(spark, tmp_path, capsys):
     inputs, out = write_inputs(tmp_path / "in"), tmp_path / "out"
-    main(["batch", inputs, str(out), "--run-name", "test", "--started-at", "2023-07-03"])
+    main(["batch", inputs, str(out), "--run-name", "test", "--started-at", "2023-05-03"])
     found = contents(spark, out)
 
     assert found["daily_soil_moisture"].splitlines()[1:] == [
-        'F1,2023-06-30,SoilMoisture,"North, Upper",Rye,21.5,21.5,21.5,,1',
-        'F1,2023-07-01,SoilMoisture,"North, Upper",Rye,22.0,22.0,22.0,,1',
-        'F1,2023-07-02,SoilMoisture,"North, Upper",Rye,23.16,23.16,23.16,,1',
-        "F2,2023-07-01,SoilMoisture,South,Oats,50.0,50.0,50.0,,1",
+        'F1,2023-04-30,SoilMoisture,"North, Upper",Spelt,27.4,27.4,27.4,,1',
+        'F1,2023-05-01,SoilMoisture,"North, Upper",Spelt,25.0,25.0,25.0,,1',
+        'F1,2023-05-02,SoilMoisture,"North, Upper",Spelt,26.59,26.59,26.59,,1',
+        "F2,2023-05-01,SoilMoisture,South,Oats,50.0,50.0,50.0,,1",
     ]
     assert found["daily_temperature"].splitlines()[1:] == [
-        "F2,2023-07-01,Temperature,South,Oats,18.0,18.0,18.0,,1"
+        "F2,2023-05-01,Temperature,South,Oats,18.0,18.0,18.0,,1"
     ]
     assert found["alerts_csv"].splitlines() == [
         ",".join(ALERT_COLUMNS),
-        'F1,2023-06-30,2023-07-02,3,22.22,"North, Upper",Rye,WARNING',
+        'F1,2023-04-30,2023-05-02,3,26.33,"North, Upper",Spelt,WARNING',
     ]
-    alert = ("F1", "2023-06-30", "2023-07-02", 3, 22.22, "North, Upper", "Rye", "WARNING")
+    alert = ("F1", "2023-04-30", "2023-05-02", 3, 26.33, "North, Upper", "Spelt", "WARNING")
     assert json.loads(found["alerts_json"]) == dict(zip(ALERT_COLUMNS, alert, strict=True))
     assert found["dashboard"] == [
-        ("moisture_by_region", "North, Upper", 1, pytest.approx(22.22), 30.0),
+        ("moisture_by_region", "North, Upper", 1, pytest.approx(26.33), 30.0),
         ("moisture_by_region", "South", 2, 50.0, 30.0),
         ("readings_per_farm", "F1", 1, 3.0, None),
         ("readings_per_farm", "F2", 2, 2.0, None),
         ("severity_distribution", "WARNING", 1, 1.0, None),
-        ("temperature_trend", "2023-07-01", 1, 18.0, None),
+        ("temperature_trend", "2023-05-01", 1, 18.0, None),
     ]
     lineage = json.loads(found["lineage"])
-    assert lineage["execution_timestamp"] == "2023-07-03T00:00:00"
+    assert lineage["execution_timestamp"] == "2023-05-03T00:00:00"
     assert [source["rows_loaded"] for source in lineage["data_sources"]] == [3, 7]
     assert "soil" in lineage["data_sources"][0]["columns"]
     assert list(lineage["quality_checks"][0].values())[:3] == [1, 1, 1]
@@ -104,6 +104,7 @@ def test_a_rerun_after_a_stop_equals_an_undisturbed_run(spark, tmp_path, caplog)
     with pytest.raises(ConnectionError), caplog.at_level(logging.ERROR):
         run("used", no_alerts, crash)
     assert "failed after writing ['daily_soil_moisture', 'daily_temperature']" in caplog.text
+    assert text_of(tmp_path / "used" / "summary").strip() == UNFINISHED
     run("used", no_alerts)
     run("fresh", no_alerts)
 
@@ -127,3 +128,28 @@ def test_csv_input_can_be_imported_for_the_table_jobs(spark, tmp_path, capsys):
     main(["run", "dry_spells", f"{tmp_path}/tables", f"{tmp_path}/out"])
     spells = spark.read.parquet(f"{tmp_path}/out/dry_spells_result")
     assert rows_of(spells, "farm_id", "consecutive_days", "ending") == [("F1", 3, "open")]
+
+
+def test_csv_input_yields_the_four_frames(spark, tmp_path):
+    results = transform_inputs(spark, write_inputs(tmp_path / "in"))
+    counts = [rows.count() for rows in (results.soil, results.temperature, results.alerts)]
+    assert counts == [4, 1, 1]
+    assert rows_of(results.merged, "soil") == [("clay",)] * 2 + [("loam",)] * 3
+
+
+def test_table_jobs_take_rules_and_dates_and_keep_extra_columns(spark, tmp_path):
+    def result_of(job, *options):
+        main(["run", job, f"{tmp_path}/tables", f"{tmp_path}/out", *options])
+        return spark.read.parquet(f"{tmp_path}/out/{job}_result")
+
+    started = datetime.now()
+    main(["import", write_inputs(tmp_path / "in", start_date="9.8.2019"), f"{tmp_path}/tables"])
+    spells = result_of("dry_spells", "--low-threshold", "27", "--min-days", "2")
+    assert rows_of(spells, "consecutive_days", "qualifies") == [(2, True)]
+    enriched = result_of("enrich_readings", "--date-format", "d.M.yyyy").where("reading_id = 'R4'")
+    assert rows_of(enriched, "start_date", "soil") == [(date(2019, 8, 9), "clay")]
+    stamp = dict(result_of("lineage_record").collect())["execution_timestamp"]
+    assert started <= datetime.fromisoformat(stamp) <= datetime.now()
+    assert result_of("moisture_forecast", "--score-from", "2023-05-02").count() == 1
+    with pytest.raises(SystemExit, match="takes no --since"):
+        result_of("dry_spells", "--since", "2023-05-02")

@@ -1,12 +1,17 @@
 """Every job that has a SQL statement returns what that statement does."""
 
+from datetime import datetime
+from functools import partial
+
 import pytest
 
 from furrow.cli import table_jobs
+from furrow.operators.run_report import Run
 from furrow.queries.sql import sql_files, statement
 from tests.support import assert_matches_sql, open_tables, sample_tables
 
 JOBS = table_jobs()
+JOBS["lineage_record"] = partial(JOBS["lineage_record"], run=Run("nightly", datetime(2023, 6, 26)))
 WITH_SQL = [name for name in JOBS if name in sql_files()]
 MAIN_RESULTS = [
     "enrich_readings",
