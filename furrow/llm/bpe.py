@@ -124,7 +124,7 @@ class BpeCodec:
         vocabulary = model["vocab"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merges = MergeTable.of(
-            [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
+            [(vocabulary[one], vocabulary[other], vocabulary[one + other]) for one, other in pairs]
         )
         self._inner_symbols = _symbol_table(vocabulary, "")
         self._last_symbols = _symbol_table(vocabulary, model.get("end_of_word_suffix") or "")

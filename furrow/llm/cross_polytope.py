@@ -51,7 +51,8 @@ class CrossPolytopeHash:
         buckets = np.tile(np.arange(self.tables), (len(vectors), 1))
         for table in range(self.tables):
             for closeness in self._closeness(units, table):
-                buckets[:, table] = buckets[:, table] * closeness.shape[1] + closeness.argmax(axis=1)
+                buckets[:, table] *= closeness.shape[1]
+                buckets[:, table] += closeness.argmax(axis=1)
         return buckets
 
     def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:

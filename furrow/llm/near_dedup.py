@@ -75,7 +75,7 @@ def drop_near_duplicates(
 
 
 def _classify(docs: DataFrame, likeness: Likeness, block: BlockSize) -> tuple[DataFrame, DataFrame]:
-    """The numbered rows with their texts' addresses, and per address its class's size and keeper."""
+    """The numbered rows with their texts' addresses, and each address's class and keeper."""
     rows = measured(_sketch(docs, likeness).withColumn("number", F.monotonically_increasing_id()))
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "address", "number")
     texts = measured(
@@ -93,7 +93,9 @@ def _classify(docs: DataFrame, likeness: Likeness, block: BlockSize) -> tuple[Da
     components = connected_components(links)
     crowded = members.where("blocks > 1").withColumn("component", F.col("node"))
     if not crowded.isEmpty():
-        rest = _remaining_blocks(relabelled(crowded, "component", components), words, likeness, block)
+        rest = _remaining_blocks(
+            relabelled(crowded, "component", components), words, likeness, block
+        )
         components = connected_components(links.union(measured(_verify(rest, words, likeness))))
 
     classed = relabelled(texts, "node", components)
@@ -169,7 +171,9 @@ def _every_one_of(blocks: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
 
-def _placed(members: DataFrame, row: Column, column: Column, asks: bool, answers: bool) -> DataFrame:
+def _placed(
+    members: DataFrame, row: Column, column: Column, asks: bool, answers: bool
+) -> DataFrame:
     """Put members into the blocks of their bucket's grid."""
     return members.select(
         "bucket",
@@ -209,13 +213,10 @@ def _remaining_blocks(
     rows = strays.groupBy("bucket").agg(block.blocks_needed().alias("grid_rows"))
     columns = members.groupBy("bucket").agg(block.blocks_needed().alias("grid_columns"))
     grid = measured(rows.join(columns, "bucket"))
-    strays, members = strays.join(grid, "bucket"), members.join(grid, "bucket")
-    return _placed(
-        strays, _dealt_into("grid_rows"), _every_one_of("grid_columns"), asks=True, answers=False
-    ).union(
-        _placed(
-            members, _every_one_of("grid_rows"), _dealt_into("grid_columns"), asks=False, answers=True
-        )
+    asking = _dealt_into("grid_rows"), _every_one_of("grid_columns")
+    answering = _every_one_of("grid_rows"), _dealt_into("grid_columns")
+    return _placed(strays.join(grid, "bucket"), *asking, asks=True, answers=False).union(
+        _placed(members.join(grid, "bucket"), *answering, asks=False, answers=True)
     )
 
 

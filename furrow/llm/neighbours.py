@@ -64,7 +64,9 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     # Spark sorts NaN above infinity, so one bound excludes both.
     largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
     is_whole = F.size(F.array_compact("embedding")) == F.size("embedding")
-    usable = rows.where(F.col("vec_id").isNotNull() & is_whole & (largest > 0) & (largest < math.inf))
+    usable = rows.where(
+        F.col("vec_id").isNotNull() & is_whole & (largest > 0) & (largest < math.inf)
+    )
     return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
@@ -101,7 +103,7 @@ class VectorIndex:
     def search(self, queries: DataFrame, k: int) -> SearchResult:
         """The `k` rows of largest inner product found for each usable query, other than its own.
 
-        The neighbours are `query_id`, `rank` (from 1, ties to the smaller id), `vec_id` and `score`,
+        Each is a `query_id`, `rank` (from 1, ties to the smaller id), `vec_id` and `score`,
         the inner product in double precision. A query that finds fewer than `k` probes further, so
         it ends with fewer only if the index has no more.
         """

@@ -83,7 +83,11 @@ class Likeness:
         return keys.view(np.int64)
 
     def links(
-        self, texts: Sequence[np.ndarray], classes: np.ndarray, asks: np.ndarray, answers: np.ndarray
+        self,
+        texts: Sequence[np.ndarray],
+        classes: np.ndarray,
+        asks: np.ndarray,
+        answers: np.ndarray,
     ) -> Iterator[tuple[int, int]]:
         """Pairs of classes that are joined by a text which `asks` and one which `answers`.
 

@@ -1,4 +1,4 @@
-"""Personal data whose form can be checked: the spans that are certain, and features for the rest."""
+"""Personal data whose form can be checked. The model takes these spans as features."""
 
 from __future__ import annotations
 

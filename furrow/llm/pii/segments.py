@@ -22,7 +22,7 @@ KINDS = (*CHECKED_KINDS, "name", "address", "birth_date", "national_id")
 MAX_TOKENS = 12
 FEATURE_SLOTS = 1 << 17
 
-# Words that have a shape of their own: forms of address, common given names, kinds of street, months.
+# Words with a shape of their own: forms of address, common given names, kinds of street, months.
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sra")
 GIVEN_NAMES = (
     *("Ahmed", "Alice", "Anna", "Carlos", "Carmen", "Claire", "Daniel", "David", "Elizabeth"),
@@ -154,7 +154,9 @@ class Lattice:
     def _token_ranges(self, spans: Sequence[Sequence[tuple]]) -> tuple[np.ndarray, np.ndarray]:
         """For each text's (start, end) pairs, the tokens that they overlap."""
         origins = np.repeat(self._origins[:-1], np.array([len(some) for some in spans], np.int64))
-        starts, ends = np.array([span for some in spans for span in some], np.int64).reshape(-1, 2).T
+        starts, ends = np.array(
+            [span for some in spans for span in some], np.int64
+        ).reshape(-1, 2).T
         return (
             np.searchsorted(self.tokens["end"], starts + origins, "right"),
             np.searchsorted(self.tokens["start"], ends + origins),

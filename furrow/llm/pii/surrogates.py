@@ -65,6 +65,9 @@ def _values(passage: Sequence[str], draw: random.Random) -> dict[str, Callable[[
         body = filled("4### #### #### ###", "5###-####-####-###", "4" + "#" * 14)
         return f"{body}{(error - luhn_remainder([*digits_of(body), 0])) % 10}"
 
+    def street() -> str:
+        return f"{filled('#', '1#', '2##', '1###')} {word()} {draw.choice(STREET_WORDS)}"
+
     def date() -> str:
         day, month, year = draw.randint(1, 28), draw.randint(1, 12), draw.randint(1930, 2025)
         spelled = f"{day} {MONTHS[month - 1]} {year}", f"{MONTHS[month - 1]} {day}, {year}"
@@ -82,7 +85,7 @@ def _values(passage: Sequence[str], draw: random.Random) -> dict[str, Callable[[
         "word": word,
         "pair": lambda: f"{word()} {word()}",
         "person": lambda: f"{draw.choice(GIVEN_NAMES)} {word()}",
-        "street": lambda: f"{filled('#', '1#', '2##', '1###')} {word()} {draw.choice(STREET_WORDS)}",
+        "street": street,
         "date": date,
         "social": lambda: filled("###-##-####"),
         "number": lambda: filled("#" * draw.randint(1, 12)),

@@ -47,7 +47,11 @@ def weak_annotations(docs: DataFrame, examples: int = 6000) -> DataFrame:
 
 
 def fit_tagger(
-    annotated: DataFrame, max_examples: int = 6000, shards: int = 4, rounds: int = 2, epochs: int = 2
+    annotated: DataFrame,
+    max_examples: int = 6000,
+    shards: int = 4,
+    rounds: int = 2,
+    epochs: int = 2,
 ) -> SemiCrf:
     """Fit the model to at most `max_examples` short texts with their `spans`, chosen by hash.
 
@@ -56,7 +60,9 @@ def fit_tagger(
     and of overlapping ones the first counts. Without examples, the model finds nothing.
     """
     rows = annotated.select(whole_text().alias("text"), "spans").distinct()
-    dealt = rows.withColumn("order", F.xxhash64("text", "spans")).orderBy("order").limit(max_examples)
+    dealt = rows.withColumn(
+        "order", F.xxhash64("text", "spans")
+    ).orderBy("order").limit(max_examples)
     examples = measured(dealt.withColumn("shard", F.pmod("order", F.lit(shards))))
     model = SemiCrf.untrained()
     for _ in range(rounds):
@@ -65,7 +71,9 @@ def fit_tagger(
         def train(shard: pa.Table) -> pa.Table:
             shard = shard.sort_by("order")
             texts, spans = shard["text"].to_pylist(), map(_usable, shard["spans"].to_pylist())
-            lessons = lessons_of(Lattice(texts, [checked_spans(text) for text in texts]), list(spans))
+            lessons = lessons_of(
+                Lattice(texts, [checked_spans(text) for text in texts]), list(spans)
+            )
             weights = SemiCrf(current.value).trained(list(lessons), epochs).weights
             return pa.table({"weights": [weights.tobytes()]})
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from furrow.llm.corpus import corpus_table
 from furrow.llm.exact_dedup import HashIndex
 from furrow.llm.near_dedup import near_duplicate_classes
 
+EXACT_DEDUP_SQL = Path(__file__).with_name("exact_dedup.sql").read_text(encoding="utf-8")
+
 
 def exact_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """For every document, which one stays of those equal to it but for the case of A-Z."""

@@ -91,7 +91,9 @@ class SecretLedger:
     trace, and is simply run again. One job at a time may update a ledger.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, rules: Sequence[Rule] = RULES):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, rules: Sequence[Rule] = RULES
+    ):
         if not rules:
             raise ValueError("A ledger needs at least one rule")
         self.rules = {rule.version: rule for rule in rules}
@@ -112,11 +114,17 @@ class SecretLedger:
 
         texts = versions.select(whole_text().alias("text"))
         blobs = texts.select(_blob().alias("key")).distinct()
-        seen = self._entries.read().groupBy("key").agg(F.flatten(F.collect_list("rules")).alias("seen"))
+        seen = self._entries.read().groupBy("key").agg(
+            F.flatten(F.collect_list("rules")).alias("seen")
+        )
         wanted = F.lit(list(rules))
         unseen = F.coalesce(F.array_except(wanted, "seen"), wanted).alias("rules")
-        due = measured(blobs.join(seen, "key", "left").select("key", unseen).where("size(rules) > 0"))
-        work = one_row_per_key(texts, _blob(), due).join(due, "key").select("key", "rules", "row.text")
+        due = measured(
+            blobs.join(seen, "key", "left").select("key", unseen).where("size(rules) > 0")
+        )
+        work = one_row_per_key(texts, _blob(), due).join(due, "key").select(
+            "key", "rules", "row.text"
+        )
         batch = self._entries.next_batch()
         self._entries.append(batch, work.mapInArrow(scan, _ENTRIES))
         return self._entries.read_batches([batch])
@@ -131,7 +139,7 @@ class SecretLedger:
         return found.select("row.*", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
     def redact(self, versions: DataFrame) -> DataFrame:
-        """Update the ledger, and return every row with `MASK` in place of the secrets in its text."""
+        """Update the ledger, and return every row with `MASK` in place of its text's secrets."""
         self.update(versions)
         text = masked(F.make_valid_utf8("row.text"), F.col("spans"), MASK)
         found = self._with_spans(versions)

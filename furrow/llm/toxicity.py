@@ -91,8 +91,8 @@ class Vocabulary:
 
         def featurise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             found = read(texts)
-            cells = found.value_parent_indices().to_numpy() * self.width + found.flatten().to_numpy()
-            cells, counts = np.unique(cells, return_counts=True)
+            rows, terms = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
+            cells, counts = np.unique(rows * self.width + terms, return_counts=True)
             amounts = np.log1p(counts) * self.scales[cells % self.width]
             ends = np.arange(1, len(texts) + 1) * self.width
             lengths = np.log1p(pc.binary_length(texts).to_numpy() / 1000)

@@ -33,7 +33,7 @@ _URL = (
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """The periods in which each entry of a list is in force.
 
-    An entry has a `pattern`, an `action` from `ACTIONS`, a `category`, `listed_at` and `expires_at`.
+    An entry has a `pattern`, an `action` of `ACTIONS`, a `category`, `listed_at` and `expires_at`.
     It holds from when it is listed until before it expires or the pattern's next entry is listed.
     Returns `host`, `path`, `action`, `category`, and `valid_from` and `valid_to` in microseconds.
 

@@ -21,7 +21,9 @@ from tests.llm.samples import AWKWARD_TEXTS, documents, library_ids, library_tok
 from tests.support import frame, sample_tables
 
 FRAGMENTS = [" ", "\n", "\t", " ", "'s", "'", "aa", "the", "à", "7", "!", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), max_size=4)
+TEXTS = st.lists(
+    st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), max_size=4
+)
 
 
 def description(name):
@@ -81,7 +83,9 @@ def test_a_file_that_would_give_other_results_is_refused(change):
 def test_stored_byte_level_ids_decode_to_the_very_text(spark):
     rows, path = [*enumerate(AWKWARD_TEXTS), *odd_rows()], tokenizer_path(BYTE_TOKENIZER)
     decoded = decode_documents(encode_documents(documents(spark, rows), path), path)
-    assert Counter(map(tuple, decoded.collect())) == Counter((id_, text or "") for id_, text in rows)
+    assert Counter(map(tuple, decoded.collect())) == Counter(
+        (id_, text or "") for id_, text in rows
+    )
 
 
 def test_odd_rows_get_the_librarys_ids(spark):
@@ -93,7 +97,9 @@ def test_odd_rows_get_the_librarys_ids(spark):
 
 def test_null_and_unknown_ids_and_empty_tables(spark):
     path = tokenizer_path(BYTE_TOKENIZER)
-    stored = frame(spark, "doc_id long, token_ids binary", [(1, None), (2, packed([64, 2**31, 65]))])
+    stored = frame(
+        spark, "doc_id long, token_ids binary", [(1, None), (2, packed([64, 2**31, 65]))]
+    )
     assert dict(decode_documents(stored, path).collect()) == {1: "", 2: "ab"}
     assert encode_documents(documents(spark, []), path, decode=True).collect() == []
 

@@ -1,18 +1,16 @@
 """The hash index against plain SQL, with collisions, hot groups and odd rows."""
 
 from collections import Counter
-from importlib.resources import files
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from furrow.llm.exact_dedup import KEY_BITS, HashIndex, IndexSettings
-from furrow.llm.queries.duplicates import exact_dedup
+from furrow.llm.queries.duplicates import EXACT_DEDUP_SQL, exact_dedup
 from tests.llm.samples import CLASHING_NAMES, documents, odd_rows, prose
 from tests.support import arrow_table, assert_matches_sql, rows_of, sample_tables
 
-SQL = files("furrow.llm.queries").joinpath("exact_dedup.sql").read_text(encoding="utf-8")
 ROWS = [
     *enumerate(["Éa", "ÉA", "éa", "K", "K", "k", "k "]),
     *((100 + number, prose(number % 70, 5)) for number in range(100)),
@@ -37,7 +35,7 @@ def test_bytes_decide_when_keys_collide(spark, settings):
     database = duckdb.connect().register("documents", arrow_table("doc_id long, text string", ROWS))
     groups = HashIndex.build(documents(spark, ROWS), settings=settings).groups()
     report = groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
-    assert assert_matches_sql(report, database, SQL) == len(ROWS)
+    assert assert_matches_sql(report, database, EXACT_DEDUP_SQL) == len(ROWS)
 
 
 @pytest.fixture(scope="module")
@@ -79,4 +77,4 @@ def test_an_empty_table_gives_an_empty_index(spark):
 def test_the_job_agrees_with_sql(spark):
     tables, database = sample_tables("sf0.01"), duckdb.connect()
     database.sql(f"CREATE VIEW documents AS FROM '{tables}/documents.parquet'")
-    assert_matches_sql(exact_dedup(spark, tables), database, SQL)
+    assert_matches_sql(exact_dedup(spark, tables), database, EXACT_DEDUP_SQL)

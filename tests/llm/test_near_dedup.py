@@ -51,7 +51,9 @@ def edited(text, edits, seed):
     words, draw = text.split(), random.Random(seed)
     for _ in range(edits):
         place = draw.randrange(len(words))
-        words[place : place + draw.randint(0, 1)] = [f"new{draw.randrange(30)}"] * draw.randint(0, 1)
+        words[
+            place : place + draw.randint(0, 1)
+        ] = [f"new{draw.randrange(30)}"] * draw.randint(0, 1)
     return " ".join(words)
 
 
@@ -114,7 +116,9 @@ def test_hot_groups_take_work_in_proportion_to_their_size(spark, monkeypatch):
 
 
 def test_odd_rows_leave_one_row_of_each_class(spark):
-    rows = [*odd_rows(), (9005, edited(prose(904, 60_000), 300, 1)), (1, "?!"), (2, "..."), (3, "?!")]
+    rows = [
+        *odd_rows(), (9005, edited(prose(904, 60_000), 300, 1)), (1, "?!"), (2, "..."), (3, "?!")
+    ]
     kept = rows_of(drop_near_duplicates(documents(spark, rows)))
     assert [row[0] for row in kept] == [None, 1, 2, 9001, 9003, 9003, 9004]
     assert {row[2:] for row in kept} == {CLASHING_NAMES} and kept[3][1] is None

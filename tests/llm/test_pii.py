@@ -72,7 +72,9 @@ def test_the_gradient_is_that_of_the_enumerated_likelihood():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from(["a", "_", "@", ".", " ", "1", "1.1", "a@a.a", "300"])).map("".join))
+@given(
+    st.lists(st.sampled_from(["a", "_", "@", ".", " ", "1", "1.1", "a@a.a", "300"])).map("".join)
+)
 def test_skipping_failed_runs_finds_what_plain_patterns_find(text):
     emails = re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)
     ips = re.finditer(r"[0-9]+(\.[0-9]+){3}", text)
@@ -84,13 +86,16 @@ def test_skipping_failed_runs_finds_what_plain_patterns_find(text):
 def test_checks_drop_matches_without_retrying():
     text = "4111 1111 1111 1111, 4111111111111112, 99 4111111111111111, +1 234 567, +1 (234) 5678"
     assert checked_spans(text) == [("card", 0, 19), ("phone", 72, 85)]
-    assert checked_spans(f"{'0' * 5000}1.2.3.4 {'9' * 200_000} {'a' * 200_000} @") == [("ip", 0, 5007)]
+    long_runs = f"{'0' * 5000}1.2.3.4 {'9' * 200_000} {'a' * 200_000} @"
+    assert checked_spans(long_runs) == [("ip", 0, 5007)]
 
 
 def test_held_out_passages_are_tagged_exactly(model):
     draw = random.Random(99)
     texts, truth = zip(*(annotated_passage(prose(-n, 12).split(), draw) for n in range(500, 1500)))
-    found = {(row, span) for kind in tag_texts(texts, model) for row, s in enumerate(kind) for span in s}
+    found = {
+        (row, span) for kind in tag_texts(texts, model) for row, s in enumerate(kind) for span in s
+    }
     wanted = {(row, span) for row, spans in enumerate(truth) for span in spans}
     assert len(found & wanted) > 0.97 * max(len(found), len(wanted))
 
@@ -99,7 +104,8 @@ def test_context_chooses_boundaries_and_types_in_real_sentences(model):
     text = (
         "Yesterday Dr. Okafor met Sarah Lindqvist in Central Park.\n"
         "She was born on 3 May 1984, and her book was released on 3 May 2014.\n"
-        "She lives at 12 Harbour Road, so call 020 7946 0000 or ask jo [at] example [dot] org today."
+        "She lives at 12 Harbour Road, so call 020 7946 0000 "
+        "or ask jo [at] example [dot] org today."
     )
     _, (learned,) = tag_texts([text], model)
     assert [(kind, text[start:end]) for kind, start, end in learned] == [
@@ -118,7 +124,11 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     found = rows_of(tag_documents(docs, model), "doc_id", "checked", "learned")
     assert Counter(row[0] for row in found) == Counter([1, *(row[0] for row in odd_rows())])
     assert [row for row in found if row[1] or row[2]] == [
-        (1, [("email", len(long), len(long) + 13)], [("national_id", len(long) + 21, len(long) + 32)])
+        (
+            1,
+            [("email", len(long), len(long) + 13)],
+            [("national_id", len(long) + 21, len(long) + 32)],
+        )
     ]
 
 
@@ -136,6 +146,7 @@ def test_the_job_keeps_checked_spans_and_leaves_clean_texts_alone(spark):
     for row in found:
         checked = {":".join(map(str, span)) for span in checked_spans(texts[row.doc_id])}
         spans = set(row.spans.split(",")) - {""}
-        assert checked <= spans and len(checked) == row.n_email + row.n_ip + row.n_card + row.n_phone
+        assert checked <= spans
+        assert len(checked) == row.n_email + row.n_ip + row.n_card + row.n_phone
         with_more += checked < spans
     assert len(found) == len(texts) and with_more <= len(texts) / 200

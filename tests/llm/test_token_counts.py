@@ -18,7 +18,9 @@ def trees_of(spark, rows):
 
 
 def after(trees, edits):
-    return apply_edits(trees, frame(trees.sparkSession, EDITS, edits), tokenizer_path(BYTE_TOKENIZER))
+    return apply_edits(
+        trees, frame(trees.sparkSession, EDITS, edits), tokenizer_path(BYTE_TOKENIZER)
+    )
 
 
 def count(text):
