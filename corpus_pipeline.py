@@ -59,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the documents in `sf_dir` through all stages, storing each result in the shared folder."""
+    """Take the documents in `sf_dir` through all stages, storing each one's result as Parquet."""
     docs = corpus_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = measured(stage(spark, docs, sf_dir))
