@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import random
 import re
+import string
 from collections.abc import Callable, Sequence
 
 from furrow.llm.pii.patterns import checked_spans, digits_of, luhn_remainder
@@ -28,6 +29,7 @@ _PHRASES = (
     *("in <:pair>", "this is <:pair>", "<:number>", "order <:number>", "<:number> <:pair>"),
     *("<:numbers>", "<:numbers> <:numbers>", "Version <:version>", "<:code>", "<:wrong_card>"),
 )
+_CODE_ALPHABETS = (string.hexdigits[:16], string.ascii_uppercase + "234567")
 _FIELD = re.compile(r"<(\w*):(\w+)>")
 _PASSAGE_WORDS = 12
 
@@ -91,5 +93,5 @@ def _values(passage: Sequence[str], draw: random.Random) -> dict[str, Callable[[
         "number": lambda: filled("#" * draw.randint(1, 12)),
         "numbers": lambda: " ".join(filled("#" * draw.randint(1, 6)) for _ in range(3)),
         "version": lambda: filled("#.#", "#.#.#", "#.##.#"),
-        "code": lambda: draw.randbytes(draw.randint(4, 20)).hex(),
+        "code": lambda: "".join(draw.choices(draw.choice(_CODE_ALPHABETS), k=draw.randint(8, 40))),
     }

@@ -28,6 +28,7 @@ from furrow.llm.batches import (
 )
 from furrow.llm.corpus import ids_and_texts
 from furrow.llm.tokenizing import chunk_encoder, share_byte_level_tokenizer, split_chunks
+from furrow.operators.relational import lookup
 
 LEAF_CHUNKS = 32
 
@@ -165,7 +166,7 @@ def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer_file: str) -> Data
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set(step)).alias("script"))
     )
-    joined = trees.select("doc_id", "text", "tree", "n_tokens").join(scripts, "doc_id", "left")
+    joined = lookup(trees.select("doc_id", "text", "tree", "n_tokens"), scripts, ["doc_id"])
     return joined.mapInArrow(
         edit, f"{_TREES}, n_tokens_before long, n_edits long, n_chars_encoded long"
     )
