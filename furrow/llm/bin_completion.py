@@ -107,8 +107,10 @@ class _Stock:
         room = capacity - largest
         self._take(largest)
         if self._counts[room]:
-            for partner in self._subsets(room, 1, room):
-                yield (largest, *partner)
+            # An item that fits exactly dominates every other filling.
+            self._take(room)
+            yield largest, room
+            self._put_back(room)
         elif not self._has_size_between(1, room):
             yield (largest,)
         else:
@@ -135,7 +137,9 @@ class _Stock:
     def _subsets(self, load: int, count: int, ceiling: int) -> Iterator[Bin]:
         """Every way to reach `load` with `count` items of at most `ceiling`, largest item first."""
         self.steps_left -= 1
-        if not self.sizes:
+        if load == count == 0:
+            yield ()
+        if not (load and count and self.sizes):
             return
         low, high = -(-load // count), min(ceiling, load - (count - 1) * self.sizes[0])
         places = range(bisect_left(self.sizes, low), bisect_left(self.sizes, high + 1))
@@ -146,31 +150,41 @@ class _Stock:
             size = self.sizes[place]
             if count == 2 and not self._counts[load - size]:
                 continue
-            self._take(size)
-            for rest in self._subsets(load - size, count - 1, size) if count > 1 else [()]:
-                yield (size, *rest)
-            self._put_back(size)
+            # Equal items are taken together, which keeps the recursion shallow among tiny ones.
+            for copies in range(min(self._counts[size], count, load // size), 0, -1):
+                self.steps_left -= 1
+                self._take(size, copies)
+                for rest in self._subsets(load - copies * size, count - copies, size - 1):
+                    yield (size,) * copies + rest
+                self._put_back(size, copies)
 
     def _is_dominated(self, items: Bin, waste: int) -> bool:
         """Whether one item of the stock could join `items`, or replace some of them to no loss."""
-        sums, sums_of_several = set(), set()
+        self.steps_left -= len(items)
+        if any(self._has_size_between(one + 1, one + waste) for one in {0, *items}):
+            return True
+        sums = sums_of_several = 0
         for item in items:
-            sums_of_several |= {total + item for total in sums}
-            sums |= sums_of_several | {item}
-        return any(self._has_size_between(one + 1, one + waste) for one in (0, *items)) or any(
-            self._has_size_between(total, total + waste) for total in sums_of_several
-        )
+            sums_of_several |= sums << item
+            sums |= sums_of_several | 1 << item
+        while sums_of_several:
+            total = sums_of_several.bit_length() - 1
+            if self._has_size_between(total, total + waste):
+                return True
+            sums_of_several ^= 1 << total
+            self.steps_left -= 1
+        return False
 
     def _has_size_between(self, low: int, high: int) -> bool:
         place = bisect_left(self.sizes, low)
         return place < len(self.sizes) and self.sizes[place] <= high
 
-    def _take(self, size: int) -> None:
-        self._counts[size] -= 1
+    def _take(self, size: int, copies: int = 1) -> None:
+        self._counts[size] -= copies
         if not self._counts[size]:
             del self.sizes[bisect_left(self.sizes, size)]
 
-    def _put_back(self, size: int) -> None:
+    def _put_back(self, size: int, copies: int = 1) -> None:
         if not self._counts[size]:
             insort(self.sizes, size)
-        self._counts[size] += 1
+        self._counts[size] += copies

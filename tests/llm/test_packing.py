@@ -9,7 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from furrow.llm.bin_completion import best_fit_decreasing, complete_bins, fewest_bins_possible
+from furrow.llm.bin_completion import (
+    _Stock,
+    best_fit_decreasing,
+    complete_bins,
+    fewest_bins_possible,
+)
 from furrow.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from furrow.llm.queries.tokens import BYTE_TOKENIZER, WORD_TOKENIZER, best_fit_packing
 from furrow.llm.tokenizing import tokenizer_path
@@ -63,6 +68,12 @@ def test_the_search_beats_best_fit_and_falls_back_on_it():
     assert len(complete_bins(sizes, 100, max_steps=5)) == 110
 
 
+def test_bins_of_thousands_of_tiny_items_are_completed():
+    sizes = [2040, 1080, 1040, 920, 920] * 6 + [1] * 7980
+    assert len(complete_bins(sizes, 4000, max_steps=1_000_000)) == 11
+    assert len(next(_Stock([1] * 4000, 100_000, even_first=True).fillings(4000, 0))) == 4000
+
+
 def test_sequences_hold_exactly_the_documents_ids(spark):
     exact_fits = [(100, "a" + " a" * 62), (101, "a" + " a" * 63), (102, "a" + " a" * 126)]
     rows = [*enumerate(AWKWARD_TEXTS), *exact_fits, *odd_rows()]
