@@ -56,6 +56,10 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     Those with a null id take none, nor do vectors that are null, empty or zero or have a null or
     non-finite component. Of rows that share an id, the least vector in array order stands for it.
     """
+    return _valid(vectors).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
+def _valid(vectors: DataFrame) -> DataFrame:
     is_float = vectors.schema["embedding"].dataType.elementType == FloatType()
     rows = vectors.select(
         F.col("vec_id").cast("long"),
@@ -64,10 +68,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     # Spark sorts NaN above infinity, so one bound excludes both.
     largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
     is_whole = F.size(F.array_compact("embedding")) == F.size("embedding")
-    usable = rows.where(
-        F.col("vec_id").isNotNull() & is_whole & (largest > 0) & (largest < math.inf)
-    )
-    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return rows.where(F.col("vec_id").isNotNull() & is_whole & (largest > 0) & (largest < math.inf))
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,7 @@ class VectorIndex:
     @classmethod
     def build(cls, vectors: DataFrame, settings: SearchSettings = SearchSettings()) -> VectorIndex:
         """Index the rows of `vec_id` and `embedding`, in tables sized for their number."""
-        count, longest = vectors.agg(F.count("embedding"), F.max(F.array_size("embedding"))).first()
+        count, longest = _valid(vectors).agg(F.count("*"), F.max(F.size("embedding"))).first()
         dimension, bits = longest or 1, max(1, (count // settings.bucket_rows).bit_length())
         hashing = CrossPolytopeHash.draw(dimension, settings.tables, bits, settings.seed)
 
