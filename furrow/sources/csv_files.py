@@ -34,6 +34,7 @@ CSV_READING = {**CSV_DIALECT, "charToEscapeQuoteEscaping": '"'}
 MAX_HEADERS = 1000
 
 _SPLIT = ["file", "split"]
+_STATES = ("if_outside", "if_inside")
 _BLOCK_BITS = 16
 
 
@@ -164,43 +165,55 @@ def _headers(
 
 def _join_continued(lines: DataFrame) -> DataFrame:
     """Make one line of each record that spans several. Only those records' text is shuffled."""
+    parts = measured(_parts_of_records(lines.select(*_SPLIT, "row", *_STATES)))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "row", "line")))
+    joined = (
+        lines.join(parts, "row")
+        .groupBy("file", "record")
+        .agg(F.array_join(in_order["line"], "\n").alias("line"))
+        .select("file", "record.*", "line", F.lit(False).alias("blank"))
+    )
+    return lines.join(parts, "row", "left_anti").select(*joined.columns).union(joined)
+
+
+def _parts_of_records(lines: DataFrame) -> DataFrame:
+    """Each `row` that begins or ends inside quotes, with the place where its `record` starts.
+
+    Every split is followed from both states in which it could be entered. One row per split then
+    settles which of them holds.
+    """
     in_split = Window.partitionBy(*_SPLIT).orderBy("row")
     in_file = Window.partitionBy("file").orderBy("split")
-    states = _taken_together(lines.select(*_SPLIT, "row", "if_outside", "if_inside"), in_split)
-    ends = states.groupBy(*_SPLIT).agg(
-        *(F.max_by(name, "row").alias(name) for name in ("if_outside", "if_inside"))
+
+    def course(state: str) -> Column:
+        start = F.max(F.when(~F.col(f"before_{state}"), F.struct("split", "row"))).over(in_split)
+        return F.struct(F.col(state).alias("ends_inside"), start.alias("start"))
+
+    states = (
+        _taken_together(lines, in_split)
+        .withColumn("before_if_outside", F.lag("if_outside", default=False).over(in_split))
+        .withColumn("before_if_inside", F.lag("if_inside", default=True).over(in_split))
+        .withColumn("courses", F.array(*map(course, _STATES)))
     )
-    entries = _taken_together(ends, in_file).select(
-        *_SPLIT,
-        F.lag("if_outside", default=False).over(in_file).alias("entered_inside"),
-        F.max_by("if_outside", "split").over(Window.partitionBy("file")).alias("never_closed"),
+    actual = F.col("courses")[F.col("entry")]
+    ends = states.groupBy(*_SPLIT).agg(
+        *(F.max_by(name, "row").alias(name) for name in (*_STATES, "courses"))
     )
     unclosed = F.raise_error(F.concat(F.lit("a quote is never closed in "), "file"))
-    ends_inside = F.when(F.col("entered_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    starts_inside = F.coalesce(F.lag("ends_inside").over(in_split), "entered_inside")
-    parts = measured(
-        states.join(F.broadcast(entries), _SPLIT)
-        .withColumn("ends_inside", F.when(F.col("never_closed"), unclosed).otherwise(ends_inside))
-        .withColumn("starts_inside", starts_inside)
-        .where("starts_inside OR ends_inside")
-        .withColumn("start", F.when(~F.col("starts_inside"), F.struct("split", "row")))
-        .select(*_SPLIT, "row", F.max("start").over(in_split).alias("start"))
-    )
-    earlier_splits = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    carried = parts.groupBy(*_SPLIT).agg(
-        F.max(F.max("start")).over(earlier_splits).alias("carried")
-    )
-    text = F.array_join(
-        F.sort_array(F.collect_list(F.struct("split", "row", "line")))["line"], "\n"
+    is_last = F.lead("split").over(in_file).isNull()
+    entry = F.lag("if_outside", default=False).over(in_file).cast("int")
+    carried = F.max(actual["start"]).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    entries = (
+        _taken_together(ends, in_file)
+        .withColumn("entry", F.when(is_last & F.col("if_outside"), unclosed).otherwise(entry))
+        .select(*_SPLIT, "entry", carried.alias("carried"))
     )
-    joined = (
-        lines.join(parts.drop(*_SPLIT), "row")
-        .join(F.broadcast(carried), _SPLIT)
-        .groupBy("file", F.coalesce("start", "carried").alias("record"))
-        .agg(text.alias("line"))
-        .select("file", "record.*", "line", F.lit(False).alias("blank"))
+    return (
+        states.join(F.broadcast(entries), _SPLIT)
+        .withColumn("record", F.coalesce(actual["start"], "carried"))
+        .where(actual["ends_inside"] | (F.col("record.row") != F.col("row")))
+        .select("row", "record")
     )
-    return lines.join(parts, "row", "left_anti").select(*joined.columns).union(joined)
 
 
 def _taken_together(steps: DataFrame, in_order: WindowSpec) -> DataFrame:

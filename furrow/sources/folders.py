@@ -25,5 +25,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return path.getFileSystem(_hadoop_settings(spark)).exists(path)
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(_hadoop_settings(spark)).getContentSummary(path).getLength()
+
+
 def _hadoop_settings(spark: SparkSession) -> JavaObject:
     return spark._jsc.hadoopConfiguration()

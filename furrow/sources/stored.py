@@ -5,8 +5,8 @@ A batch number that is already there is not written again. A job that derives ba
 was stored before N can therefore be stopped anywhere and repeated. Nothing is ever rewritten or
 removed, so readers are never disturbed and earlier states stay readable.
 
-Runs of small batches are also copied into larger folders, so the number of folders in a read grows
-only with the logarithm of the number of batches.
+Runs of small batches are also copied into larger folders, so the number of folders in a read follows
+the size of the data and not the number of batches.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,12 @@ from pyspark.sql import types as T
 
 from furrow.operators.relational import DELETE, UPSERT, last_per_key, lookup, on_days_of
 from furrow.session import measured
-from furrow.sources.folders import entry_names, exists
+from furrow.sources.folders import entry_names, exists, size_of
 
 _FOLDER = re.compile(r"(batch|merged)-([\d_]+)-[0-9a-f]+")
 _SHELF = re.compile(r"from-\d+")
 _BATCHES_PER_SHELF = 1000
+_LARGEST_MERGE_BYTES = 4 << 30
 _MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -66,11 +68,7 @@ class AppendTable:
             return False
         declared = [F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema]
         self._complete[batch] = self._write(batch, f"batch-{batch:08d}", rows.select(*declared))
-        batches = sorted(self._complete)
-        size = next(size for size in self._run_sizes(len(batches)) if len(batches) % size == 0)
-        if size > 1:
-            name, merged = _run_name(batches[-size:]), self._read(self._folders(batches[-size:]))
-            self._merged[name] = self._write(batches[-1], f"merged-{name}", merged)
+        self._merge_if_due()
         return True
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -101,6 +99,15 @@ class AppendTable:
         rows.write.options(**_MARK_COMPLETION).parquet(folder)
         return folder
 
+    def _merge_if_due(self) -> None:
+        count = len(self._complete)
+        length = next(size for size in self._run_sizes(count) if count % size == 0)
+        run = sorted(self._complete)[-length:]
+        folders, name = self._folders(run), _run_name(run)
+        totals = accumulate(size_of(self.spark, folder) for folder in folders)
+        if length > 1 and all(total <= _LARGEST_MERGE_BYTES for total in totals):
+            self._merged[name] = self._write(run[-1], f"merged-{name}", self._read(folders))
+
     def _discover(self, parent: str) -> None:
         """Note the new complete folders. Shelves before the last one seen are not listed again."""
         for name in entry_names(self.spark, parent):

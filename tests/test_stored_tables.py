@@ -65,7 +65,7 @@ def test_keyed_tables_read_the_same_through_snapshots(spark, tmp_path):
     table.merge(1, frame(spark, f"change_type string, {PAIRS}", [("delete", "b", 2)]))
     for _ in range(2):
         table.accumulate(2, frame(spark, PAIRS, [("b", 10), (None, 10)]), add)
-    assert len(list(tmp_path.glob("snapshots/*"))) == 1
+    assert len(list(tmp_path.glob("snapshots/*/*"))) == 1
     assert rows_of(table.read()) == [(None, 13), ("a", 1), ("b", 10)]
     assert rows_of(table.read(before=2)) == [(None, 3), ("a", 1)]
     assert rows_of(table.read(before=1)) == [(None, 3), ("a", 1), ("b", 2)]
