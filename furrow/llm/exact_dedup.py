@@ -60,7 +60,7 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class HashIndex:
-    """The index of one table of documents, stored under `folder`.
+    """The index of one table of documents, stored under `folder` and built with `settings`.
 
     A null text equals an empty one. Of equal texts, the row with the largest `doc_id` stays. A
     null id loses to any other, and of rows that tie, such as repeated ones, exactly one stays.
@@ -69,13 +69,14 @@ class HashIndex:
 
     spark: SparkSession
     folder: str
+    settings: IndexSettings = IndexSettings()
 
     @classmethod
     def build(
         cls, docs: DataFrame, folder: str | None = None, settings: IndexSettings = IndexSettings()
     ) -> HashIndex:
         """Index `docs` in an unused `folder`, by default a new one in the session's shared one."""
-        index = cls(docs.sparkSession, folder or new_work_folder(docs.sparkSession))
+        index = cls(docs.sparkSession, folder or new_work_folder(docs.sparkSession), settings)
         depth, directory = _grow_directory(docs.select(settings.key("text").alias("key")), settings)
         index._store("directory", directory)
         index._store("postings", _file_rows(docs, index.table("directory"), depth, settings))
@@ -94,6 +95,19 @@ class HashIndex:
         """The rows that stay, as they were given."""
         return self._looked_up().where("kept").select("row.*")
 
+    def find(self, docs: DataFrame) -> DataFrame:
+        """For each row of other documents: `doc_id`, and `keep_id` and `group_size` of its equals.
+
+        The size is 0 for a text that the index lacks. Only the chains of their keys are shuffled.
+        """
+        key, content = self.settings.key, self.settings.content
+        probes = docs.select("doc_id", key("text").alias("key"), content("text").alias("content"))
+        keys = measured(probes.select("key").distinct())
+        chains = self._looked_up().where("kept").join(keys, "key", "left_semi")
+        known = chains.select("key", content("row.text").alias("content"), "keep_id", "group_size")
+        found = probes.join(known, ["key", "content"], "left")
+        return found.select("doc_id", "keep_id", F.zeroifnull("group_size").alias("group_size"))
+
     def _looked_up(self) -> DataFrame:
         found = self.table("postings").join(self.table("chains"), _LINK)
         return found.withColumn("kept", F.col("heads_link") & F.col("heads_group"))

@@ -109,22 +109,20 @@ class SecretLedger:
                     [(name, *span) for name in unseen for span in rules[name].find(text)]
                     for text, unseen in zip(batch["text"].to_pylist(), batch["rules"].to_pylist())
                 ]
-                entries = batch.drop_columns("text")
-                yield entries.append_column("findings", pa.array(findings, _FINDINGS))
+                scanned = batch.drop_columns("text")
+                yield scanned.append_column("findings", pa.array(findings, _FINDINGS))
 
         texts = versions.select(whole_text().alias("text"))
-        blobs = texts.select(_blob().alias("key")).distinct()
-        seen = self._entries.read().groupBy("key").agg(
-            F.flatten(F.collect_list("rules")).alias("seen")
-        )
+        blobs = measured(texts.select(_blob().alias("key")).distinct())
+        entries = self._entries.read().join(blobs, "key", "left_semi")
+        seen = entries.groupBy("key").agg(F.flatten(F.collect_list("rules")).alias("seen"))
         wanted = F.lit(list(rules))
         unseen = F.coalesce(F.array_except(wanted, "seen"), wanted).alias("rules")
         due = measured(
             blobs.join(seen, "key", "left").select("key", unseen).where("size(rules) > 0")
         )
-        work = one_row_per_key(texts, _blob(), due).join(due, "key").select(
-            "key", "rules", "row.text"
-        )
+        found = one_row_per_key(texts, _blob(), due)
+        work = found.join(due, "key").select("key", "rules", "row.text")
         batch = self._entries.next_batch()
         self._entries.append(batch, work.mapInArrow(scan, _ENTRIES))
         return self._entries.read_batches([batch])

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 import corpus_pipeline
 from furrow.llm.queries.tokens import BYTE_TOKENIZER
@@ -19,7 +20,18 @@ def write_tables(folder, rows, labels):
     return str(folder)
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
+def failing_once(rows):
+    """The same rows, but every task that reads them is lost at the end of its first attempt."""
+
+    def fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    return rows.mapInArrow(fail, rows.schema)
+
+
+def test_each_stage_acts_on_what_the_last_one_kept_although_tasks_fail(spark, tmp_path):
     clean = [(number, prose(number, 100)) for number in range(60)]
     toxic = [(number, f"{prose(number, 100)} vile odious") for number in range(60, 80)]
     planted = [
@@ -33,14 +45,14 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
 
     docs, dropped = spark.read.parquet(f"{tables}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        kept = measured(stage(spark, docs, tables))
+        kept = measured(stage(spark, failing_once(docs), tables))
         assert kept.schema == docs.schema
         dropped.append([id_ for (id_,) in rows_of(docs[["doc_id"]].exceptAll(kept[["doc_id"]]))])
         docs = kept
     assert dropped == [[*range(60, 80), 100], [None, 1, 9001, 9003], [102], []]
     assert rows_of(docs.where("doc_id = 103"), "text", "n_chars") == [("my [SECRET], thanks", 19)]
 
-    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, tables).collect()
+    pieces = corpus_pipeline.STAGES[-1][1](spark, failing_once(docs), tables).collect()
     texts = [row.text for row in docs.collect()]
     expected = [id_ for text in texts for id_ in (*library_ids(BYTE_TOKENIZER, text), 2)]
     packed = np.frombuffer(b"".join(piece.token_ids for piece in pieces), "<u4")

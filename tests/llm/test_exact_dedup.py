@@ -69,6 +69,11 @@ def test_the_rows_that_stay_are_unchanged(index):
     assert [row[0] for row in kept[:1] + kept[-4:]] == [None, 9002, 9003, 9003, 9004]
 
 
+def test_later_documents_are_found_in_the_stored_index(spark, index):
+    later = documents(spark, [(1, "Hot Text"), (2, "hot texts"), (3, None), (3, None)])
+    assert rows_of(index.find(later)) == [(1, 359, 60), (2, None, 0), (3, 9002, 3), (3, 9002, 3)]
+
+
 def test_an_empty_table_gives_an_empty_index(spark):
     empty = HashIndex.build(documents(spark, []))
     assert empty.groups().collect() == empty.kept_rows().collect() == []
