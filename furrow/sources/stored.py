@@ -5,8 +5,8 @@ A batch number that is already there is not written again. A job that derives ba
 was stored before N can therefore be stopped anywhere and repeated. Nothing is ever rewritten or
 removed, so readers are never disturbed and earlier states stay readable.
 
-Runs of small batches are also copied into larger folders, so the number of folders in a read follows
-the size of the data and not the number of batches.
+Runs of small batches are also copied into larger folders, so the number of folders in a read
+follows the size of the data and not the number of batches.
 """
 
 from __future__ import annotations
