@@ -23,6 +23,7 @@ from furrow.llm.batches import as_lists, bounded_slices, each_list, offsets_of
 from furrow.llm.components import connected_components, relabelled
 from furrow.llm.corpus import content_address, ids_and_texts, one_row_per_key, whole_text
 from furrow.llm.order_minhash import Likeness, word_hasher
+from furrow.operators.relational import lookup
 from furrow.session import measured
 
 # A large group of copies crowds a bucket in every table. So many of them suffice to connect it;
@@ -102,7 +103,7 @@ def _classify(docs: DataFrame, likeness: Likeness, block: BlockSize) -> tuple[Da
     classes = classed.groupBy("node").agg(
         F.min("best").alias("keeper"), F.sum("copies").alias("class_size")
     )
-    return rows, classed.join(classes, "node").select("address", "keeper", "class_size")
+    return rows, lookup(classed, classes, ["node"]).select("address", "keeper", "class_size")
 
 
 def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -199,8 +200,8 @@ def _remaining_blocks(
 ) -> DataFrame:
     """Blocks that cover every pair in the crowded buckets that could still join two classes."""
     crowded = measured(crowded)
-    divided = crowded.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("open"))
-    members = measured(crowded.join(divided.where("open"), "bucket", "left_semi"))
+    divided = crowded.groupBy("bucket").agg(_has_several_classes()).where("several_classes")
+    members = measured(lookup(crowded, divided, ["bucket"], "left_semi"))
     members = measured(_able_to_match(members, words, likeness))
 
     largest = (
@@ -209,7 +210,7 @@ def _remaining_blocks(
         .groupBy("bucket")
         .agg(F.max(F.struct("count", "component"))["component"].alias("component"))
     )
-    strays = measured(members.join(largest, ["bucket", "component"], "left_anti"))
+    strays = measured(lookup(members, largest, ["bucket", "component"], "left_anti"))
     rows = strays.groupBy("bucket").agg(block.blocks_needed().alias("grid_rows"))
     columns = members.groupBy("bucket").agg(block.blocks_needed().alias("grid_columns"))
     grid = measured(rows.join(columns, "bucket"))
@@ -229,34 +230,25 @@ def _able_to_match(members: DataFrame, words: DataFrame, likeness: Likeness) ->
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, "words", limit=1 << 20):
             shingles = [likeness.shingles(text) for text in each_list(batch["words"])]
-            owners = np.repeat(batch["component"].to_numpy(), [len(some) for some in shingles])
-            signed = np.concatenate(shingles).view(np.int64)
-            yield pa.record_batch({"component": owners, "shingle": signed})
-
-    texts = members.select("node", "component").distinct()
-    holders = (
-        texts.join(words, "node")
-        .mapInArrow(list_shingles, "component long, shingle long")
-        .groupBy("shingle")
-        .agg(
-            F.min("component").alias("component"),
-            F.max("component").alias("last"),
-            F.count("*").alias("count"),
-        )
-    )
-    private = (
-        holders.where("component = last")
-        .groupBy("component", "count")
-        .agg(F.count("*").alias("private"))
-        .join(texts.groupBy("component").count(), ["component", "count"], "left_semi")
-    )
+            owners = np.repeat(np.arange(len(batch)), [len(some) for some in shingles])
+            signed = pa.array(np.concatenate(shingles).view(np.int64))
+            yield batch.drop_columns("words").take(owners).append_column("shingle", signed)
+
+    texts = members.select("node", "component").distinct().join(words, "node")
+    shingles = texts.mapInArrow(list_shingles, "node long, component long, shingle long")
+    shared = shingles.groupBy("shingle").agg(_has_several_classes()).where("several_classes")
+    counts = lookup(shingles, measured(shared), ["shingle"], "left_semi").groupBy("node").count()
+
     size = F.greatest(F.col("n_words") - likeness.shingle_words + 1, F.lit(1))
-    at_most_common = size - F.coalesce("private", F.lit(0)) + 1e-6
-    threshold = likeness.shingle_similarity
-    able = members.join(private, "component", "left").where(at_most_common >= threshold * size)
+    at_most_common, threshold = F.col("count") + 1e-6, likeness.shingle_similarity
+    able = measured(members.join(counts, "node").where(at_most_common >= threshold * size))
     smallest = able.groupBy("bucket").agg(F.min(size).alias("smallest"))
-    needed = threshold / (1 + threshold) * (size + F.col("smallest"))
-    return able.join(smallest, "bucket").where(at_most_common >= needed).select(*members.columns)
+    is_enough = at_most_common >= threshold / (1 + threshold) * (size + F.col("smallest"))
+    return lookup(able, smallest, ["bucket"]).where(is_enough).select(*members.columns)
+
+
+def _has_several_classes() -> Column:
+    return (F.min("component") < F.max("component")).alias("several_classes")
 
 
 def _verify(placed: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:

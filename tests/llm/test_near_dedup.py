@@ -101,6 +101,8 @@ def test_classes_are_those_of_all_pairs(spark, block):
 def test_hot_groups_take_work_in_proportion_to_their_size(spark, monkeypatch):
     base, passage, placed = prose(1, 200), prose(2, 120), []
     copies = [f"{base} end{number}" for number in range(600)]
+    cousin = " ".join([*base.split()[:165], prose(3, 35)])
+    copies += [f"{edited(cousin, 1, number)} end{number}" for number in range(600)]
     sharers = [f"{passage} {prose(1000 + number, 60)}" for number in range(600)]
     verify = near_dedup._verify
 
@@ -111,8 +113,8 @@ def test_hot_groups_take_work_in_proportion_to_their_size(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "_verify", counting)
     docs = documents(spark, enumerate(copies + sharers))
     classes = near_duplicate_classes(docs, block=BlockSize(texts=64))
-    assert Counter(rows_of(classes, "class_size")) == {(600,): 600, (1,): 600}
-    assert sum(placed) < 4 * 1200
+    assert Counter(rows_of(classes, "class_size")) == {(600,): 1200, (1,): 600}
+    assert sum(placed) < 5 * 1800
 
 
 def test_odd_rows_leave_one_row_of_each_class(spark):
