@@ -109,8 +109,8 @@ def pack_pieces(
         )
 
     schema = StructType([numbered.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    sharded = short.withColumn("shard", F.pmod(F.xxhash64("number"), F.lit(n_shards)))
-    packed = sharded.repartition(n_shards, "shard").groupBy("shard").applyInArrow(pack, schema)
+    sharded = short.withColumn("shard", F.pmod(F.hash("number"), F.lit(n_shards)))
+    packed = sharded.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(pack, schema)
     return full.unionByName(packed).select("row.*", "sequence_id", "offset")
 
 
