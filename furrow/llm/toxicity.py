@@ -210,7 +210,8 @@ def _choose_terms(labelled: DataFrame, max_terms: int) -> Vocabulary:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = word_reader(_terms_of)
-        for batch in bounded_slices(batches):
+        # Every word is several terms here, so slices are smaller than usual.
+        for batch in bounded_slices(batches, limit=1 << 20):
             found = read(batch["text"])
             coded = found.flatten().dictionary_encode()
             width = len(coded.dictionary)
