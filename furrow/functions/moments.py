@@ -17,14 +17,14 @@ MOMENTS_TYPE = "struct<n:bigint, mean:double, m2:double, low:double, high:double
 
 
 def moments(n: Column, mean: Column, m2: Column, low: Column, high: Column) -> Column:
-    """A summary from its parts."""
+    """A summary from its parts. They are cast one by one, so that Spark can prune unused ones."""
     return F.struct(
         n.cast("bigint").alias("n"),
-        mean.alias("mean"),
-        m2.alias("m2"),
-        low.alias("low"),
-        high.alias("high"),
-    ).cast(MOMENTS_TYPE)
+        mean.cast("double").alias("mean"),
+        m2.cast("double").alias("m2"),
+        low.cast("double").alias("low"),
+        high.cast("double").alias("high"),
+    )
 
 
 def summarise(value: Column) -> Column:

@@ -14,6 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RECOMMENDED_SETTINGS = {
     # Split a hot farm's join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and loaders repeat the same few hundred generated classes in every batch.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -41,7 +41,6 @@ def start_session(checkpoint_folder: Path, cores: int = 4) -> SparkSession:
             "spark.checkpoint.dir": str(checkpoint_folder),
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Europe/London",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
