@@ -5,8 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, replace
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +21,7 @@ from furrow.queries import (
     cleaning,
     daily,
     models,
+    privacy,
     quality,
     reports,
     sketches,
@@ -29,6 +32,7 @@ from furrow.queries import (
 from furrow.rules import STANDARD_ALERTS, AlertRules, CleaningRules
 from furrow.session import build_session
 from furrow.sources.exports import OutputFolder
+from furrow.sources.settings import read_alert_rules
 from furrow.streaming.deployment import LIVE_TABLES, live_jobs
 from furrow.streaming.job import reading_stream
 
@@ -44,8 +48,15 @@ _TOPICS = (
     stored,
     sketches,
     models,
+    privacy,
 )
-_DATE_OPTIONS = ("score_from", "since", "load_starts")
+_JOB_OPTIONS = {
+    "score_from": "--score-from",
+    "since": "--since",
+    "load_starts": "--load-starts",
+    "secret": "--secret-file",
+    "min_farms": "--min-farms",
+}
 
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -66,8 +77,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
+def _given(options: argparse.Namespace, names: Iterable[str]) -> dict[str, object]:
+    return {name: vars(options)[name] for name in names if vars(options)[name] is not None}
+
+
 def _alert_rules(options: argparse.Namespace) -> AlertRules:
-    return AlertRules(options.low_threshold, options.min_days, options.critical_threshold)
+    rules = read_alert_rules(build_session(), options.rules) if options.rules else STANDARD_ALERTS
+    return replace(rules, **_given(options, asdict(rules)))
+
+
+def _secret_in(path: str) -> str:
+    return Path(path).read_text(encoding="utf-8").rstrip("\r\n")
 
 
 def _data(options: argparse.Namespace) -> FarmData:
@@ -104,10 +124,10 @@ def _list(_: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     job = table_jobs()[options.job]
     accepted = inspect.signature(job).parameters
-    dates = {name: vars(options)[name] for name in _DATE_OPTIONS if vars(options)[name] is not None}
-    for name in dates.keys() - accepted:
-        raise SystemExit(f"{options.job} takes no --{name.replace('_', '-')}")
-    offered = {"output": options.output, "run": _this_run(options), **dates}
+    given = _given(options, _JOB_OPTIONS)
+    for name in given.keys() - accepted:
+        raise SystemExit(f"{options.job} takes no {_JOB_OPTIONS[name]}")
+    offered = {"output": options.output, "run": _this_run(options), **given}
     data = _data(options)
     result = job(data.spark, data, **{name: offered[name] for name in offered.keys() & accepted})
     if options.output is None:
@@ -135,11 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     csv_input.add_argument("input", help="folder with farms.csv and sensor_readings.csv")
 
     rules = argparse.ArgumentParser(add_help=False)
-    rules.add_argument("--low-threshold", type=float, default=STANDARD_ALERTS.low_threshold)
-    rules.add_argument("--min-days", type=int, default=STANDARD_ALERTS.min_days)
-    rules.add_argument(
-        "--critical-threshold", type=float, default=STANDARD_ALERTS.critical_threshold
-    )
+    rules.add_argument("--rules", help="JSON file of alert rules; the next three options override it")
+    rules.add_argument("--low-threshold", type=float)
+    rules.add_argument("--min-days", type=int)
+    rules.add_argument("--critical-threshold", type=float)
     rules.add_argument("--date-format", help="of the farms' start dates, such as dd/MM/yyyy")
 
     record = argparse.ArgumentParser(add_help=False)
@@ -169,6 +188,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--score-from", type=day, help="models learn from the days before this one")
     run.add_argument("--since", type=day, help="the first day of arrivals whose changes are wanted")
     run.add_argument("--load-starts", type=day, nargs="*", help="the days on which new loads begin")
+    run.add_argument(
+        "--secret-file", dest="secret", type=_secret_in, help="holds the secret behind pseudonyms"
+    )
+    run.add_argument("--min-farms", type=int, help="the fewest farms that a released label covers")
     run.set_defaults(command=_run)
 
     stream = commands.add_parser(

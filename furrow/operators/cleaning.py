@@ -16,7 +16,7 @@ from furrow.functions.numbers import is_finite
 from furrow.functions.times import day_of
 from furrow.operators.relational import first_per_key, lookup
 from furrow.rules import STANDARD_CLEANING, CleaningRules
-from furrow.schemas import SENSOR, InvalidInput
+from furrow.schemas import FARM_COLUMNS, READING_COLUMNS, SENSOR, InvalidInput
 
 READING_CONVERSIONS = {
     "reading_id": cells.as_text,
@@ -98,9 +98,17 @@ def clean_farms(
 
 
 def enrich_readings(readings: DataFrame, farms: DataFrame) -> DataFrame:
-    """Every clean reading with its farm's attributes, null if unknown, and its calendar `date`."""
-    attributes = farms.drop(*(set(readings.columns) - {"farm_id"}))
-    return lookup(readings, attributes, ["farm_id"]).withColumn("date", day_of("reading_ts"))
+    """Every clean reading with its farm's attributes, null if unknown, and its calendar `date`.
+
+    All further columns are kept. One whose name the other side has too, or that is called `date`,
+    gets the suffix `_x` if it is the reading's and `_y` if it is the farm's. The standard columns
+    always keep their names.
+    """
+    farms = farms.drop("src_row")
+    named_readings = _named_apart(readings, ("src_row", *READING_COLUMNS), farms.columns, "_x")
+    taken = [*readings.columns, *named_readings.columns]
+    enriched = lookup(named_readings, _named_apart(farms, FARM_COLUMNS, taken, "_y"), ["farm_id"])
+    return enriched.withColumn("date", day_of("reading_ts"))
 
 
 def with_registered(rows: DataFrame, farms: DataFrame) -> DataFrame:
@@ -119,6 +127,22 @@ def with_finite_values(readings: DataFrame) -> DataFrame:
     return readings.where(is_finite(F.col("reading_value")))
 
 
+def _named_apart(
+    rows: DataFrame, standard: Sequence[str], other_side: Sequence[str], suffix: str
+) -> DataFrame:
+    """Suffix the further columns that would clash, until their names are free in any case."""
+    clashing = {name.lower() for name in (*other_side, "date")}
+    taken = clashing | {name.lower() for name in rows.columns}
+    names = []
+    for name in rows.columns:
+        if name not in standard and name.lower() in clashing:
+            while name.lower() in taken:
+                name += suffix
+            taken.add(name.lower())
+        names.append(name)
+    return rows.toDF(*names)
+
+
 def _require_readable_start_dates(farms: DataFrame, rules: CleaningRules) -> None:
     text = F.col("start_date")
     unreadable = ~cells.is_missing(text, rules) & cells.as_date(text, rules).isNull()

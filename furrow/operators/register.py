@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.cells import is_missing
+from furrow.functions.cells import is_missing, loosely
 from furrow.operators.cleaning import parse_farms
 from furrow.operators.ordered import OrderedGroups
 from furrow.operators.relational import DELETE, UPSERT, last_per_key, lookup, union_all
@@ -29,6 +29,37 @@ def valid_changes(updates: DataFrame, rules: CleaningRules = STANDARD_CLEANING)
     return parse_farms(updates.where(is_valid_change(rules)), rules)
 
 
+def departed_spellings(
+    rows: DataFrame,
+    raw_farms: DataFrame,
+    updates: DataFrame,
+    rules: CleaningRules = STANDARD_CLEANING,
+) -> DataFrame:
+    """The distinct `farm_id` values in `rows` that name a farm whose deciding change is a delete.
+
+    Case and padding are ignored, but a spelling that is itself a farm of the current register
+    belongs to that farm. A missing id names nobody.
+    """
+    farm_id = F.col("farm_id")
+    has_left = F.max_by(F.col("change_type") == DELETE, F.struct("changed_at", "change_id"))
+    known = (
+        union_all([raw_farms.select("farm_id"), updates.where(is_valid_change(rules))])
+        .groupBy("farm_id")
+        .agg(F.coalesce(has_left, F.lit(False)).alias("has_left"))
+    )
+    departed = known.where("has_left").select(loosely(farm_id).alias("departed")).distinct()
+    return (
+        rows.select("farm_id")
+        .where(~is_missing(farm_id, rules))
+        .distinct()
+        # Spark would push a semi join below `distinct`, where it meets every row of a busy farm.
+        .join(departed, loosely(farm_id) == F.col("departed"))
+        .join(known, "farm_id", "left")
+        .where(F.coalesce("has_left", F.lit(True)))
+        .select("farm_id")
+    )
+
+
 def register_history(farms: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of each farm, valid from `valid_from` until just before `valid_to`.
 

@@ -51,13 +51,17 @@ class AlertTable(KeyedTable):
         found = _beside(low_moisture_alerts(soil, self._rules), touched)
         self.merge(batch, differences(self._stored_beside(touched, batch), found, ALERT_KEY))
 
+    def restate(self, batch: int, soil: DataFrame) -> None:
+        """Merge whatever makes the table equal the alerts of all these daily soil rows."""
+        found = low_moisture_alerts(soil, self._rules)
+        self.merge(batch, differences(self.read(batch), found, ALERT_KEY))
+
     def follow(self, batch: int, soil: KeyedTable) -> None:
         """Merge what the same batch of a table of daily soil rows changed."""
         if batch in self.batches():
             return
         if soil.batches()[0] == batch:
-            found = low_moisture_alerts(soil.read(batch + 1), self._rules)
-            self.merge(batch, differences(self.read(batch), found, ALERT_KEY))
+            self.restate(batch, soil.read(batch + 1))
             return
         touched = soil.changes(batch).select(*FARM_DAY)
         self.refresh(batch, touched, soil.read(batch + 1, self.days_around(touched, batch)))

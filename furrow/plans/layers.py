@@ -61,11 +61,11 @@ class LayeredTables:
             ids = measured(candidates.select("reading_id").distinct())
             copies = lookup(copies, ids, ["reading_id"], "left_semi")
         readings = first_copies(copies).where(is_usable())
-        self._rebuild("cleansed", readings.withColumn("date", day_of("reading_ts")), days)
+        self.replace_days("cleansed", readings.withColumn("date", day_of("reading_ts")), days)
 
     def build_curated(self, farms: DataFrame, days: Sequence[date] | None = None) -> None:
         """Rebuild some or all days of daily metrics, reading only those days."""
-        self._rebuild("curated", daily_metrics(_on(self.read("cleansed"), days), farms), days)
+        self.replace_days("curated", daily_metrics(_on(self.read("cleansed"), days), farms), days)
 
     def read(self, layer: str) -> DataFrame:
         """A layer's rows. A filter on `date` skips the files of other days."""
@@ -83,7 +83,7 @@ class LayeredTables:
             .agg(F.count("*").alias("row_count"), F.count_distinct("farm_id").alias("farms"))
         )
 
-    def _rebuild(self, layer: str, rows: DataFrame, days: Sequence[date] | None) -> None:
+    def replace_days(self, layer: str, rows: DataFrame, days: Sequence[date] | None) -> None:
         """Replace the days, also those left without rows, which a partitioned write passes over."""
         rows = _on(rows, days)
         earlier_files = self._files_by_day(layer, days)

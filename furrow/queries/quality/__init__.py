@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators import audits, profiling, series
+from furrow.operators import audits, profiling, reconciliation, series
 from furrow.operators.cleaning import clean_readings, parse_readings
 from furrow.plans import quarantine
 from furrow.plans.dataset import FarmData, Tables
+from furrow.session import measured
 from furrow.sources.exports import OutputFolder
+from furrow.sources.messages import parse_messages
+from furrow.sources.uploads import split_uploads, uploaded_readings
 
 
 def column_profile(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -89,3 +92,28 @@ def arrival_delays(spark: SparkSession, tables: Tables) -> DataFrame:
     """How long readings take to arrive, week by week."""
     data = FarmData.of(spark, tables)
     return audits.arrival_delays(clean_readings(data.raw_readings, data.cleaning))
+
+
+def reconcile_reading_sources(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
+    """Which of the feed, the broker and the uploads hold each reading, and where they disagree.
+
+    Conflicts, and readings that the feed lacks, go to `source_exceptions` with each source's values.
+    """
+    data = FarmData.of(spark, tables)
+    compared = reconciliation.reconcile(
+        parse_readings(data.raw_readings, data.cleaning),
+        parse_messages(data.table("sensor_messages"), data.cleaning),
+        uploaded_readings(split_uploads(data.table("reading_files")), data.cleaning),
+    )
+    places = ("feed.src_row", "broker.message_id", "upload.file_id")
+    copies = F.when(reconciliation.is_exception(), F.struct(*reconciliation.SOURCES))
+    report = measured(
+        compared.select("reading_id", *places, "status", "differing", copies.alias("copies"))
+    )
+    exceptions = report.where("copies IS NOT NULL")
+    OutputFolder.given_or_new(spark, output).write_parquet(
+        "source_exceptions", exceptions.select("reading_id", "status", "differing", "copies.*")
+    )
+    return report.drop("copies")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.operators import series, trends
+from furrow.operators import series, trends, wetting
+from furrow.operators.daily import daily_metrics
 from furrow.plans.dataset import FarmData, Tables
+from furrow.rules import RAINFALL, SOIL_MOISTURE
 
 
 def region_crop_cube(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -43,3 +45,10 @@ def moisture_with_latest_temperature(spark: SparkSession, tables: Tables) -> Dat
 def daily_moisture_gap_fill(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each farm's daily soil moisture with holes of up to three days filled in."""
     return trends.fill_moisture_gaps(FarmData.of(spark, tables).soil)
+
+
+def wetting_events(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The days on which a farm's soil got wetter and stayed so, by rain or likely irrigation."""
+    data = FarmData.of(spark, tables)
+    daily = daily_metrics(data.readings_of(SOIL_MOISTURE, RAINFALL), data.farms)
+    return wetting.wetting_events(daily, data.alert_rules)

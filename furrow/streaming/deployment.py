@@ -20,16 +20,18 @@ def live_jobs(
 ) -> list[StreamJob]:
     """The jobs that keep the named tables current from raw readings in order of arrival.
 
-    `data` supplies the register and the rules. A folder must always be fed under the same rules.
+    `data` supplies the register and the rules. Under changed rules the alerts are restated,
+    whereas notices and windows refuse to start.
     """
     spark, farms, rules, cleaning = data.spark, data.farms, data.alert_rules, data.cleaning
     followers = {
         "daily": DailyTable(spark, folder, farms),
-        "alerts": LiveAlerts(spark, folder, farms, rules),
         "notices": AlertNotices(spark, folder, farms, rules),
         "latest": LatestReadings(spark, folder),
         "windows": RegionWindows(spark, folder, farms, rules),
         "flags": AnomalyFlags(spark, folder),
+        # Last, so that rules which another table refuses restate nothing.
+        "alerts": LiveAlerts(spark, folder, farms, rules),
     }
     monitors = {
         "quality": QualityMonitor(spark, folder, farms, cleaning=cleaning),

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from furrow.operators.cleaning import is_usable, parse_readings
 from furrow.rules import STANDARD_CLEANING, CleaningRules
@@ -30,6 +31,14 @@ class Follower(Protocol):
         """The first batch that has not been taken in."""
 
 
+@runtime_checkable
+class RuleBound(Protocol):
+    """A follower whose contents depend on the alert rules."""
+
+    def adopt_rules(self) -> None:
+        """Before the stream starts, bring what is stored in line with the rules, or fail."""
+
+
 class CleanReadingStream(StreamJob):
     """Cleans readings as they arrive, appends them to a table, and hands them to `followers`.
 
@@ -56,6 +65,12 @@ class CleanReadingStream(StreamJob):
         schema = f"src_row bigint, {READINGS}, received_at timestamp_ntz"
         self.readings = AppendTable(spark, f"{folder}/clean_readings", schema)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        for follower in self._followers:
+            if isinstance(follower, RuleBound):
+                follower.adopt_rules()
+        return super().start(stream, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_key_marks(parse_readings(stream, self._cleaning), "reading_id")
 

@@ -11,17 +11,23 @@ from furrow.functions.numbers import EXACT_SUM_TYPE, exact_sum, sum_exact_sums
 from furrow.functions.times import day_of
 from furrow.operators.alert_history import alert_notices
 from furrow.operators.daily import daily_mean, labelled_farms, of_type
-from furrow.operators.relational import on_days_of
+from furrow.operators.relational import on_days_of, union_all
 from furrow.plans.alert_table import AlertTable
 from furrow.plans.daily_table import DailyTable
 from furrow.rules import SOIL_MOISTURE, STANDARD_ALERTS, AlertRules
 from furrow.schemas import FARM_DAY
 from furrow.session import measured
 from furrow.sources.stored import AppendTable
+from furrow.streaming.rule_log import RuleLog, RuleVersion
 
 
 class LiveAlerts:
-    """The current alerts. A late reading may extend, join, split, regrade or withdraw them."""
+    """The current alerts. A late reading may extend, join, split, regrade or withdraw them.
+
+    Each version of the rules has its own table. When the stream is resumed under other rules, the
+    table so far is frozen for audit, and a new one is restated from the stored daily means, which
+    no rule affects. Merely reading never changes the rules.
+    """
 
     def __init__(
         self,
@@ -30,22 +36,58 @@ class LiveAlerts:
         farms: DataFrame,
         rules: AlertRules = STANDARD_ALERTS,
     ) -> None:
+        self._spark, self._folder, self._rules = spark, folder, rules
         self._soil = DailyTable(spark, f"{folder}/alert_inputs", farms)
-        self.alerts = AlertTable(spark, folder, rules)
+        self._fed: AlertTable | None = None
+        self.rule_log = RuleLog(spark, f"{folder}/alert_rules")
+
+    @property
+    def alerts(self) -> AlertTable:
+        """The table of the latest version."""
+        return self._table_of(max(self.rule_log.numbers(), default=1))
+
+    def adopt_rules(self) -> None:
+        """Put the rules in force, as a new version if they differ from the latest."""
+        version = self.rule_log.current() or self.rule_log.add(self._rules)
+        table = self._restated(version)
+        if version.rules != self._rules:
+            table = self._restated(self.rule_log.add(self._rules, table.next_batch()))
+        self._fed = table
 
     def apply(self, batch: int, readings: DataFrame) -> None:
         """Revise the days that a batch touches, then the alerts at and beside those days."""
+        if self._fed is None:
+            self.adopt_rules()
         self._soil.apply(batch, of_type(readings, SOIL_MOISTURE))
-        self.alerts.follow(batch, self._soil.table)
+        self._fed.follow(batch, self._soil.table)
 
     def next_batch(self) -> int:
         """The first batch that has not been applied."""
-        return self.alerts.next_batch()
+        return (self._fed or self.alerts).next_batch()
 
     def read(self) -> DataFrame:
-        """The alerts over all readings so far."""
+        """The alerts over all readings so far, under the latest rules."""
         return self.alerts.read()
 
+    def read_versions(self) -> DataFrame:
+        """The alerts of every `rule_version`; the earlier ones as they stood when they ended."""
+        return union_all(
+            self._table_of(number).read().select(F.lit(number).alias("rule_version"), "*")
+            for number in self.rule_log.numbers() or [1]
+        )
+
+    def _restated(self, version: RuleVersion) -> AlertTable:
+        """A version's table, which begins with the alerts of all batches before its first one."""
+        table = self._table_of(version.number, version.rules)
+        if table.next_batch() < version.first_batch:
+            soil = self._soil.table.read(before=version.first_batch)
+            table.restate(version.first_batch - 1, soil)
+        return table
+
+    def _table_of(self, number: int, rules: AlertRules | None = None) -> AlertTable:
+        folder = self._folder if number == 1 else f"{self._folder}/rule_version_{number}"
+        return AlertTable(self._spark, folder, rules or self._rules)
+
 
 class AlertNotices:
     """A log, never rewritten, of how each day's arrivals changed the alerts.
@@ -65,6 +107,7 @@ class AlertNotices:
     ) -> None:
         self._farms = farms
         self._rules = rules
+        self._rule_log = RuleLog(spark, f"{folder}/notice_rules")
         self._announced = AlertTable(spark, f"{folder}/announced", rules)
         self._arrivals = AppendTable(
             spark,
@@ -79,6 +122,10 @@ class AlertNotices:
             "severity string",
         )
 
+    def adopt_rules(self) -> None:
+        """Refuse other rules than the first, since a notice that was sent cannot be restated."""
+        self._rule_log.hold_to(self._rules)
+
     def apply(self, batch: int, readings: DataFrame) -> None:
         """Record a batch's soil readings and close the days that lie before its last arrival."""
         first_open_day = _date(self.closed_through() + timedelta(days=1))

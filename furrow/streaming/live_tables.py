@@ -18,6 +18,7 @@ from furrow.operators.relational import lookup
 from furrow.rules import SOIL_MOISTURE, STANDARD_ALERTS, AlertRules
 from furrow.schemas import READINGS, SENSOR
 from furrow.sources.stored import AppendTable, KeyedTable
+from furrow.streaming.rule_log import RuleLog
 
 
 class LatestReadings:
@@ -73,6 +74,7 @@ class RegionWindows:
         max_delay: timedelta = timedelta(hours=48),
     ) -> None:
         self._regions = farms.select("farm_id", "region").dropna()
+        self._rule_log = RuleLog(spark, f"{folder}/window_rules")
         self._rules = rules
         self._window = F.window("reading_ts", length, slide)
         self._max_delay = max_delay
@@ -89,6 +91,10 @@ class RegionWindows:
             f"src_row bigint, {READINGS}, received_at timestamp_ntz, region string, reason string",
         )
 
+    def adopt_rules(self) -> None:
+        """Refuse another low threshold than the first, which the stored counts depend on."""
+        self._rule_log.hold_to(AlertRules(self._rules.low_threshold))
+
     def apply(self, batch: int, readings: DataFrame) -> None:
         """Add a batch to the windows that it touches."""
         value, delay = F.col("reading_value"), arrival_delay()
