@@ -155,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     csv_input.add_argument("input", help="folder with farms.csv and sensor_readings.csv")
 
     rules = argparse.ArgumentParser(add_help=False)
-    rules.add_argument("--rules", help="JSON file of alert rules; the next three options override it")
+    rules.add_argument("--rules", help="JSON file of alert rules, which the next three override")
     rules.add_argument("--low-threshold", type=float)
     rules.add_argument("--min-days", type=int)
     rules.add_argument("--critical-threshold", type=float)

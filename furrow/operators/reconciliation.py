@@ -21,7 +21,7 @@ _FIELDS = READING_COLUMNS[1:]
 
 
 def reconcile(feed: DataFrame, messages: DataFrame, uploads: DataFrame) -> DataFrame:
-    """One row per reading id with each source's copy as a struct, a `status` and what is `differing`.
+    """Per reading id, each source's copy as a struct, a `status` and the `differing` fields.
 
     All three inputs are parsed but not deduplicated. The feed offers its first copy, if that is
     usable; the others offer their first usable one. The status is 'single', 'agreed' or 'conflict'.

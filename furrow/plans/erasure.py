@@ -1,4 +1,4 @@
-"""Erasure of the farms that have left the register from every stored layer, with an audit record."""
+"""Erasure of the farms that left the register from every stored layer, with an audit record."""
 
 from __future__ import annotations
 

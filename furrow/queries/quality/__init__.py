@@ -99,7 +99,7 @@ def reconcile_reading_sources(
 ) -> DataFrame:
     """Which of the feed, the broker and the uploads hold each reading, and where they disagree.
 
-    Conflicts, and readings that the feed lacks, go to `source_exceptions` with each source's values.
+    Conflicts and readings that the feed lacks go to `source_exceptions`, with each source's values.
     """
     data = FarmData.of(spark, tables)
     compared = reconciliation.reconcile(

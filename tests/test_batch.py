@@ -137,6 +137,26 @@ def test_csv_input_yields_the_four_frames(spark, tmp_path):
     assert rows_of(results.merged, "soil") == [("clay",)] * 2 + [("loam",)] * 3
 
 
+def test_further_columns_of_both_inputs_survive_whatever_their_names(spark, tmp_path):
+    (tmp_path / "farms.csv").write_text(
+        "farm_id,region,crop_type,area_hectares,owner_name,start_date,Note,a.b,date,sensor_type\n"
+        "F1,North,Rye,1,Owner,2020-01-01,f1,f2,f3,f4\n"
+    )
+    (tmp_path / "sensor_readings.csv").write_text(
+        "reading_id,farm_id,sensor_type,reading_value,reading_ts,note,note_x,a.b,date,region\n"
+        "R1,F1,SoilM,20,01/05/2023 08:00,r1,r2,r3,r4,r5\n"
+    )
+    results = transform_inputs(spark, str(tmp_path))
+    merged = results.merged.first().asDict()
+    of_readings = ("note_x_x", "note_x", "a.b_x", "date_x", "region_x")
+    of_farms = ("Note_y", "a.b_y", "date_y", "sensor_type_y")
+    assert [merged[name] for name in of_readings] == ["r1", "r2", "r3", "r4", "r5"]
+    assert [merged[name] for name in of_farms] == ["f1", "f2", "f3", "f4"]
+    standard = [("North", "SoilMoisture", date(2023, 5, 1))]
+    for table in (results.merged, results.soil):
+        assert rows_of(table, "region", "sensor_type", "date") == standard
+
+
 def test_table_jobs_take_rules_and_dates_and_keep_extra_columns(spark, tmp_path):
     def result_of(job, *options):
         main(["run", job, f"{tmp_path}/tables", f"{tmp_path}/out", *options])
