@@ -23,6 +23,7 @@ from pyspark.sql.types import FloatType
 
 from furrow.llm.batches import as_lists, bounded_slices, places_in_runs, run_starts
 from furrow.llm.cross_polytope import CrossPolytopeHash
+from furrow.operators.relational import lookup
 from furrow.session import measured
 
 _MATCHES = "query_id long, vec_id long, score double"
@@ -56,7 +57,18 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     Those with a null id take none, nor do vectors that are null, empty or zero or have a null or
     non-finite component. Of rows that share an id, the least vector in array order stands for it.
     """
-    return _valid(vectors).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    single, repeated = _by_frequency(_valid(vectors), "vec_id", 1)
+    return single.union(repeated.groupBy("vec_id").agg(F.min("embedding")))
+
+
+def _by_frequency(rows: DataFrame, key: str, times: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key occurs at most so many times, and the others.
+
+    Only keys are counted, so no vector is shuffled while the frequent keys are few enough for
+    Spark to broadcast them.
+    """
+    frequent = measured(rows.groupBy(key).count().where(F.col("count") > times).select(key))
+    return lookup(rows, frequent, [key], "left_anti"), lookup(rows, frequent, [key], "left_semi")
 
 
 def _valid(vectors: DataFrame) -> DataFrame:
@@ -99,7 +111,8 @@ class VectorIndex:
 
         usable = usable_vectors(vectors)
         hashed = usable.mapInArrow(add_buckets, f"{usable.schema.toDDL()}, buckets array<long>")
-        return cls(measured(hashed), dimension, hashing, settings)
+        rows = measured(hashed.withColumn("digest", F.xxhash64("embedding")))
+        return cls(rows, dimension, hashing, settings)
 
     def search(self, queries: DataFrame, k: int) -> SearchResult:
         """The `k` rows of largest inner product found for each usable query, other than its own.
@@ -108,7 +121,7 @@ class VectorIndex:
         the inner product in double precision. A query that finds fewer than `k` probes further, so
         it ends with fewer only if the index has no more.
         """
-        queries, rows = measured(usable_vectors(queries)), measured(self._contenders(k))
+        queries, rows = measured(usable_vectors(queries)), self._contenders(k)
         first_probes, recall = self._calibrate(rows, queries, k)
         probes, parts = first_probes, []
         while True:
@@ -125,8 +138,10 @@ class VectorIndex:
 
     def _contenders(self, k: int) -> DataFrame:
         """The rows without those copies of a vector that would lose every tie for `k` places."""
+        rare, crowded = _by_frequency(self.rows, "digest", k + 1)
         copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-        return self.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+        firsts = crowded.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+        return rare.union(measured(firsts)).drop("digest")
 
     def _calibrate(self, rows: DataFrame, queries: DataFrame, k: int) -> tuple[int, float]:
         """The probes per table at which the sample reaches the wanted recall, and that recall."""

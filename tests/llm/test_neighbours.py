@@ -69,6 +69,13 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert rows_of(found.neighbours) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -5.0)]
 
 
+def test_every_copy_of_a_crowded_vector_finds_the_smallest_other_ids(spark):
+    table = vector_table(spark, [*((n, [2.0, 0.0]) for n in range(30)), (30, [1.0, 0.0])])
+    found = VectorIndex.build(table).search(table.where("vec_id IN (0, 29, 30)"), k=2)
+    pairs = rows_of(found.neighbours, "query_id", "vec_id")
+    assert pairs == [(0, 1), (0, 2), (29, 0), (29, 1), (30, 0), (30, 1)]
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     empty = vector_table(spark, [])
     assert VectorIndex.build(empty).search(empty, k=3).neighbours.collect() == []
