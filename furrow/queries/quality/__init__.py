@@ -102,10 +102,11 @@ def reconcile_reading_sources(
     Conflicts and readings that the feed lacks go to `source_exceptions`, with each source's values.
     """
     data = FarmData.of(spark, tables)
+    files = data.table("reading_files").select("file_id", "csv_text")
     compared = reconciliation.reconcile(
         parse_readings(data.raw_readings, data.cleaning),
         parse_messages(data.table("sensor_messages"), data.cleaning),
-        uploaded_readings(split_uploads(data.table("reading_files")), data.cleaning),
+        uploaded_readings(split_uploads(files), data.cleaning),
     )
     places = ("feed.src_row", "broker.message_id", "upload.file_id")
     copies = F.when(reconciliation.is_exception(), F.struct(*reconciliation.SOURCES))
