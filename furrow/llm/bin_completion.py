@@ -6,12 +6,16 @@ the capacity and not on the number of items.
 
 from __future__ import annotations
 
+import random
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
 Bin = tuple[int, ...]
 
+_REPAIRS = 6
+_FULL_BINS_PER_REPAIR = 1000
+
 
 def best_fit_decreasing(sizes: Iterable[int], capacity: int) -> list[Bin]:
     """Put each item, the largest first, into the fullest bin that has room for it."""
@@ -48,14 +52,34 @@ def complete_bins(sizes: Sequence[int], capacity: int, max_steps: int) -> list[B
 
     Best fit gives the first incumbent. Depth-first search seldom recovers from poor early choices,
     so it is started twice, with opposite preferences among equally full bins. The result is
-    optimal unless both searches run out of `max_steps`, and is never worse than best fit.
+    optimal unless both searches run out of `max_steps`. Half as many steps then go into repairs of
+    the incumbent, so the result is never worse than best fit.
     """
     best = best_fit_decreasing(sizes, capacity)
     for even_first in (False, True):
         stock = _Stock(sizes, max_steps, even_first)
         best = _improve(best, stock, capacity)
         if stock.steps_left > 0:
+            return best
+    return _repaired(best, fewest_bins_possible(sizes, capacity), capacity, max_steps // 2)
+
+
+def _repaired(best: list[Bin], floor: int, capacity: int, max_steps: int) -> list[Bin]:
+    """Search again among the items of the bins with room to spare, and of some full ones.
+
+    This undoes early choices, which backtracking through thousands of bins would never reach.
+    """
+    draw = random.Random(0)
+    for turn in range(_REPAIRS):
+        if len(best) <= floor:
             break
+        full = [content for content in best if sum(content) == capacity]
+        draw.shuffle(full)
+        opened = [content for content in best if sum(content) < capacity]
+        opened += full[:_FULL_BINS_PER_REPAIR]
+        sizes = (size for content in opened for size in content)
+        stock = _Stock(sizes, max_steps // _REPAIRS, even_first=turn % 2 == 0)
+        best = _improve(opened, stock, capacity) + full[_FULL_BINS_PER_REPAIR:]
     return best
 
 

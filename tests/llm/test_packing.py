@@ -5,6 +5,7 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,6 +69,16 @@ def test_the_search_beats_best_fit_and_falls_back_on_it():
     assert len(complete_bins(sizes, 100, max_steps=5)) == 110
 
 
+def test_repairs_reach_the_bound_where_backtracking_cannot():
+    lengths = np.random.default_rng(6).lognormal(6.15, 0.5, 12_000).astype(int)
+    sizes = np.maximum(lengths % 1024, 1).tolist()
+    bins = complete_bins(sizes, 1024, max_steps=1_000_000)
+    assert sorted(size for content in bins for size in content) == sorted(sizes)
+    assert max(map(sum, bins)) == 1024
+    assert len(bins) == fewest_bins_possible(sizes, 1024)
+    assert len(best_fit_decreasing(sizes, 1024)) > len(bins) + 40
+
+
 def test_bins_of_thousands_of_tiny_items_are_completed():
     sizes = [2040, 1080, 1040, 920, 920] * 6 + [1] * 7980
     assert len(complete_bins(sizes, 4000, max_steps=1_000_000)) == 11
