@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.batches import (
@@ -28,11 +28,16 @@ from furrow.llm.batches import (
 )
 from furrow.llm.corpus import ids_and_texts
 from furrow.llm.tokenizing import chunk_encoder, share_byte_level_tokenizer, split_chunks
+from furrow.operators.ordered import OrderedGroups
 from furrow.operators.relational import lookup
+from furrow.session import measured
 
 LEAF_CHUNKS = 32
 
+# What an edit weighs beside its replacement.
+_EDIT_BYTES = 64
 _TREES = "doc_id long, text string, tree binary, n_tokens long"
+_EDITED_TREES = f"{_TREES}, n_tokens_before long, n_edits long, n_chars_encoded long"
 
 Leaves = np.ndarray
 
@@ -122,7 +127,9 @@ def build_token_trees(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return ids_and_texts(docs).mapInArrow(build, _TREES)
 
 
-def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer_file: str) -> DataFrame:
+def apply_edits(
+    trees: DataFrame, edits: DataFrame, tokenizer_file: str, script_bytes: int = 4 << 20
+) -> DataFrame:
     """The trees after the edits, which can be stored and edited again.
 
     An edit has a `doc_id` and a `step`, and puts its `replacement` in the place of the characters
@@ -132,7 +139,10 @@ def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer_file: str) -> Data
 
     Positions are clipped to the text. A null end inserts, and a null replacement deletes. Edits
     without a start or a matching id are ignored, and repeated ones count once. Rows that share an
-    id each get all of its edits. A document's edits must fit in memory with it.
+    id each get all of its edits.
+
+    A document meets about `script_bytes` of its edits at a time; the few that have more take
+    further turns by themselves. Trees stay where they lie while Spark can broadcast the edits.
     """
     description = share_byte_level_tokenizer(trees.sparkSession, tokenizer_file)
 
@@ -149,27 +159,48 @@ def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer_file: str) -> Data
                     "text": pa.array(texts, pa.string()),
                     "tree": [tree.stored() for tree in forest],
                     "n_tokens": [tree.n_tokens for tree in forest],
-                    "n_tokens_before": batch["n_tokens"],
-                    "n_edits": [len(script) for script in scripts],
-                    "n_chars_encoded": encoded,
+                    "n_tokens_before": batch["n_tokens_before"],
+                    "n_edits": pc.add(batch["n_edits"], [len(script) for script in scripts]),
+                    "n_chars_encoded": pc.add(batch["n_chars_encoded"], encoded),
                 }
             )
 
+    def edited(rows: DataFrame, steps: DataFrame) -> DataFrame:
+        scripts = steps.groupBy("doc_id").agg(F.sort_array(F.collect_set("edit")).alias("script"))
+        return lookup(rows, measured(scripts), ["doc_id"]).mapInArrow(edit, _EDITED_TREES)
+
     step = F.struct(
         "step",
         F.col("start").cast("long").alias("start"),
         F.coalesce("end", "start").cast("long").alias("end"),
         F.coalesce("replacement", F.lit("")).alias("replacement"),
     )
-    scripts = (
-        edits.where(F.col("start").isNotNull() & F.col("doc_id").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(step)).alias("script"))
-    )
-    joined = lookup(trees.select("doc_id", "text", "tree", "n_tokens"), scripts, ["doc_id"])
-    return joined.mapInArrow(
-        edit, f"{_TREES}, n_tokens_before long, n_edits long, n_chars_encoded long"
-    )
+    steps = edits.dropna(subset=["doc_id", "start"]).select("doc_id", step.alias("edit"))
+    tallies = ("n_tokens AS n_tokens_before", "0L AS n_edits", "0L AS n_chars_encoded")
+    rows = trees.selectExpr("doc_id", "text", "tree", "n_tokens", *tallies)
+    weights = steps.groupBy("doc_id").agg(F.sum(_edit_bytes()).alias("bytes"))
+    busy = measured(weights.where(F.col("bytes") > script_bytes))
+    if busy.isEmpty():
+        return edited(rows, steps)
+
+    calm = edited(*(lookup(side, busy, ["doc_id"], "left_anti") for side in (rows, steps)))
+    rows, steps = (lookup(side, busy, ["doc_id"], "left_semi") for side in (rows, steps))
+    for turn in _in_turns(steps, script_bytes):
+        rows = measured(edited(rows, turn))
+    return calm.union(rows)
+
+
+def _edit_bytes() -> Column:
+    return F.octet_length("edit.replacement").cast("long") + _EDIT_BYTES
+
+
+def _in_turns(steps: DataFrame, script_bytes: int) -> Iterator[DataFrame]:
+    """Each document's different edits in order, cut after every `script_bytes`."""
+    in_order = OrderedGroups.of(steps.distinct(), ["doc_id"], ["edit"])
+    weighed = in_order.with_totals({"before": _edit_bytes()}).rows
+    turns = measured(weighed.withColumn("turn", F.floor(F.col("before") / script_bytes)))
+    for turn in range(turns.agg(F.max("turn")).first()[0] + 1):
+        yield turns.where(F.col("turn") == turn)
 
 
 def _edit_together(

@@ -17,9 +17,9 @@ def trees_of(spark, rows):
     return build_token_trees(documents(spark, rows), tokenizer_path(BYTE_TOKENIZER))
 
 
-def after(trees, edits):
+def after(trees, edits, **options):
     return apply_edits(
-        trees, frame(trees.sparkSession, EDITS, edits), tokenizer_path(BYTE_TOKENIZER)
+        trees, frame(trees.sparkSession, EDITS, edits), tokenizer_path(BYTE_TOKENIZER), **options
     )
 
 
@@ -53,6 +53,21 @@ def test_a_small_edit_of_a_long_text_encodes_little(spark):
     assert row.n_edits == 1 and row.n_chars_encoded < 600
 
 
+def test_a_document_with_most_of_the_edits_takes_them_in_turns(spark, many_partitions):
+    draw, texts = random.Random(2), {1: prose(1, 400), 2: prose(2, 50), None: prose(3, 5)}
+    trees, before, edits = measured(trees_of(spark, texts.items())), dict(texts), []
+    for step, id_ in enumerate([1] * 300 + [2] * 4):
+        start, new = draw.randint(0, len(texts[id_])), draw.choice(["", " ka", "é\n"])
+        edits.append((id_, step, start, start + 2, new))
+        texts[id_] = texts[id_][:start] + new + texts[id_][start + 2 :]
+    in_turns = measured(after(trees, edits[::-1] + edits[::3], script_bytes=7000))
+    assert rows_of(in_turns, "doc_id", "text", "n_tokens_before", "n_tokens", "n_edits") == [
+        (id_, texts[id_], count(before[id_]), count(texts[id_]), n_edits)
+        for id_, n_edits in [(None, 0), (1, 300), (2, 4)]
+    ]
+    assert rows_of(in_turns) == rows_of(after(trees, edits))
+
+
 def test_odd_rows_and_odd_edits(spark):
     edits = [
         (9001, 0, 5, 9, "from nothing"),
