@@ -60,9 +60,8 @@ def fit_tagger(
     and of overlapping ones the first counts. Without examples, the model finds nothing.
     """
     rows = annotated.select(whole_text().alias("text"), "spans").distinct()
-    dealt = rows.withColumn(
-        "order", F.xxhash64("text", "spans")
-    ).orderBy("order").limit(max_examples)
+    hashed = rows.withColumn("order", F.xxhash64("text", "spans"))
+    dealt = hashed.orderBy("order").limit(max_examples)
     examples = measured(dealt.withColumn("shard", F.pmod("order", F.lit(shards))))
     model = SemiCrf.untrained()
     for _ in range(rounds):

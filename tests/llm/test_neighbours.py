@@ -47,9 +47,8 @@ def test_probes_start_at_a_vectors_own_bucket_and_end_with_all():
 
 def test_clusters_need_few_probes_despite_uneven_norms_and_a_hot_vector(spark):
     draw = np.random.default_rng(2)
-    vectors = draw.normal(size=(40, 24))[
-        draw.integers(0, 40, 3000)
-    ] + draw.normal(0, 0.2, (3000, 24))
+    centres = draw.normal(size=(40, 24))
+    vectors = centres[draw.integers(0, 40, 3000)] + draw.normal(0, 0.2, (3000, 24))
     vectors *= draw.uniform(0.8, 1.2, (3000, 1))
     vectors[2000:2500] = vectors[1]
     vectors[2500:] = vectors[1] + draw.normal(0, 1e-3, (500, 24))
