@@ -57,7 +57,7 @@ def read_csv(
     # One row per split: no more than the list that Spark itself builds to plan the scan.
     splits = checkpoint(_splits(lines))
     headers, has_line_breaks = _headers(lines, splits, path, required)
-    records = _join_continued(lines) if has_line_breaks else lines
+    records = _join_continued(lines, splits) if has_line_breaks else lines
     body = records.join(F.broadcast(splits), _SPLIT).where("NOT blank AND row != header_row")
 
     columns = list({name.lower(): name for names in headers.values() for name in names}.values())
@@ -108,7 +108,10 @@ def _lines(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame
 
 
 def _splits(lines: DataFrame) -> DataFrame:
-    """Per split: the `shift` from its row numbers to line numbers, and its file's header."""
+    """Per split: the `shift` from its row numbers to line numbers, and its file's header.
+
+    `has_line_breaks` holds from the file's first cell that spans lines to the end of that file.
+    """
     parts = lines.groupBy(*_SPLIT, "header").agg(
         F.count("*").alias("lines"),
         F.max("row").alias("last_row"),
@@ -127,13 +130,14 @@ def _splits(lines: DataFrame) -> DataFrame:
         )
     )
     name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-    first_of_file = F.min("first").over(Window.partitionBy("file"))
+    in_file = Window.partitionBy("file")
+    first_of_file = F.min("first").over(in_file)
     return splits.select(
         *_SPLIT,
         (F.sum("lines").over(Window.orderBy(name, "split")) - F.col("last_row")).alias("shift"),
         first_of_file["row"].alias("header_row"),
         first_of_file["header"].alias("file_header"),
-        "has_line_breaks",
+        F.max("has_line_breaks").over(in_file.orderBy("split")).alias("has_line_breaks"),
     )
 
 
@@ -163,9 +167,13 @@ def _headers(
     return headers, any(has_line_breaks for _, _, has_line_breaks, _ in found)
 
 
-def _join_continued(lines: DataFrame) -> DataFrame:
-    """Make one line of each record that spans several. Only those records' text is shuffled."""
-    parts = measured(_parts_of_records(lines.select(*_SPLIT, "row", *_STATES)))
+def _join_continued(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Make one line of each record that spans several. Only those records' text is shuffled.
+
+    Quotes are followed only where they can be open, so one such file does not slow the others.
+    """
+    followed = lines.join(F.broadcast(splits.where("has_line_breaks")), _SPLIT, "left_semi")
+    parts = measured(_parts_of_records(followed.select(*_SPLIT, "row", *_STATES)))
     in_order = F.sort_array(F.collect_list(F.struct("split", "row", "line")))
     joined = (
         lines.join(parts, "row")

@@ -55,6 +55,17 @@ def test_order_survives_files_being_split_over_tasks(spark, tmp_path):
     assert found == [(str(n), "x") for n in range(900)]
 
 
+def test_quotes_are_followed_only_from_a_files_first_line_break_on(spark, tmp_path):
+    plain = "a,b\n" + "1,x\n" * 500
+    (tmp_path / "1.csv").write_text(f'{plain}2,"x\ny"\n3,z\n')
+    (tmp_path / "2.csv").write_text(plain)
+    following = patch.object(csv_files, "_parts_of_records", wraps=csv_files._parts_of_records)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "600"}), following as followed:
+        found = read_in_order(spark, tmp_path)
+    assert found == [("1", "x")] * 500 + [("2", "x\ny"), ("3", "z")] + [("1", "x")] * 500
+    assert followed.call_args.args[0].count() < 100
+
+
 @pytest.mark.parametrize("split_bytes", ["5", "128m"])
 def test_records_do_not_depend_on_how_a_file_is_split(spark, tmp_path, split_bytes):
     files = {
