@@ -99,6 +99,26 @@ class SecretLedger:
         self.rules = {rule.version: rule for rule in rules}
         self._entries = AppendTable(spark, folder or new_work_folder(spark), _ENTRIES)
 
+    def pending(self, versions: DataFrame) -> DataFrame:
+        """What `update` would scan: per blob, its `key`, the `rules` it lacks, and its `text`.
+
+        If every row is a new blob, as in a freshly deduplicated corpus, no text is shuffled.
+        """
+        texts = versions.select(whole_text().alias("text"))
+        blobs = measured(texts.groupBy(_blob().alias("key")).count())
+        entries = self._entries.read().join(blobs, "key", "left_semi")
+        seen = entries.groupBy("key").agg(F.flatten(F.collect_list("rules")).alias("seen"))
+        wanted = F.lit(list(self.rules))
+        unseen = F.coalesce(F.array_except(wanted, "seen"), wanted).alias("rules")
+        due = measured(
+            blobs.join(seen, "key", "left").select("key", unseen).where("size(rules) > 0")
+        )
+        n_new = due.where(F.size("rules") == len(self.rules)).count()
+        if n_new == blobs.agg(F.sum("count")).first()[0]:
+            return texts.select(_blob().alias("key"), wanted.alias("rules"), "text")
+        found = one_row_per_key(texts, _blob(), due)
+        return found.join(due, "key").select("key", "rules", "row.text")
+
     def update(self, versions: DataFrame) -> DataFrame:
         """Scan what the ledger lacks. Returns the new entries: `key`, `rules` and `findings`."""
         rules = self.rules
@@ -112,17 +132,7 @@ class SecretLedger:
                 scanned = batch.drop_columns("text")
                 yield scanned.append_column("findings", pa.array(findings, _FINDINGS))
 
-        texts = versions.select(whole_text().alias("text"))
-        blobs = measured(texts.select(_blob().alias("key")).distinct())
-        entries = self._entries.read().join(blobs, "key", "left_semi")
-        seen = entries.groupBy("key").agg(F.flatten(F.collect_list("rules")).alias("seen"))
-        wanted = F.lit(list(rules))
-        unseen = F.coalesce(F.array_except(wanted, "seen"), wanted).alias("rules")
-        due = measured(
-            blobs.join(seen, "key", "left").select("key", unseen).where("size(rules) > 0")
-        )
-        found = one_row_per_key(texts, _blob(), due)
-        work = found.join(due, "key").select("key", "rules", "row.text")
+        work = self.pending(versions)
         batch = self._entries.next_batch()
         self._entries.append(batch, work.mapInArrow(scan, _ENTRIES))
         return self._entries.read_batches([batch])
