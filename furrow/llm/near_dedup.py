@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from furrow.llm.batches import as_lists, bounded_slices, each_list, offsets_of
 from furrow.llm.components import connected_components, relabelled
-from furrow.llm.corpus import content_address, ids_and_texts, one_row_per_key, whole_text
+from furrow.llm.corpus import content_address, ids_and_texts, keyed, one_row_per_key, whole_text
 from furrow.llm.order_minhash import Likeness, word_hasher
 from furrow.operators.relational import lookup
 from furrow.session import measured
@@ -57,26 +57,32 @@ def near_duplicate_classes(
     any other, and of rows that tie, such as repeated ones, exactly one is kept. Other columns are
     ignored, and an empty table gives no rows.
     """
-    rows, classes = _classify(docs, likeness, block)
-    return rows.join(classes, "address").select(
-        "doc_id",
-        F.col("keeper.doc_id").alias("class_id"),
-        "class_size",
-        (F.col("number") == F.col("keeper.number")).alias("kept"),
-    )
+    return _classify(docs, likeness, block).drop("address")
 
 
 def drop_near_duplicates(
     docs: DataFrame, likeness: Likeness = Likeness(), block: BlockSize = BlockSize()
 ) -> DataFrame:
-    """The rows that `near_duplicate_classes` keeps, with all of their columns."""
-    _, classes = _classify(docs, likeness, block)
-    keepers = classes.where(F.col("address") == F.col("keeper.address"))
-    return _rows_named(docs, keepers.select(_key_of("keeper"))).select("row.*")
+    """The rows that `near_duplicate_classes` keeps, with all of their columns.
+
+    The documents meet only the keys of those that go, so no text is shuffled while these are few
+    enough for Spark to broadcast them.
+    """
+    surplus = measured(
+        _classify(docs, likeness, block)
+        .groupBy(_row_key(F.col("doc_id"), F.col("address")).alias("key"))
+        .agg(F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays"))
+        .where("NOT all_stay")
+    )
+    kept = keyed(docs, _document_key()).join(surplus, "key", "left_anti")
+    repeated = surplus.where("one_stays")
+    if not repeated.isEmpty():
+        kept = kept.union(one_row_per_key(docs, _document_key(), measured(repeated)))
+    return kept.select("row.*")
 
 
-def _classify(docs: DataFrame, likeness: Likeness, block: BlockSize) -> tuple[DataFrame, DataFrame]:
-    """The numbered rows with their texts' addresses, and each address's class and keeper."""
+def _classify(docs: DataFrame, likeness: Likeness, block: BlockSize) -> DataFrame:
+    """The rows of `near_duplicate_classes`, each with the `address` of its text."""
     rows = measured(_sketch(docs, likeness).withColumn("number", F.monotonically_increasing_id()))
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "address", "number")
     texts = measured(
@@ -103,7 +109,14 @@ def _classify(docs: DataFrame, likeness: Likeness, block: BlockSize) -> tuple[Da
     classes = classed.groupBy("node").agg(
         F.min("best").alias("keeper"), F.sum("copies").alias("class_size")
     )
-    return rows, lookup(classed, classes, ["node"]).select("address", "keeper", "class_size")
+    by_address = lookup(classed, classes, ["node"]).select("address", "keeper", "class_size")
+    return rows.join(by_address, "address").select(
+        "address",
+        "doc_id",
+        F.col("keeper.doc_id").alias("class_id"),
+        "class_size",
+        (F.col("number") == F.col("keeper.number")).alias("kept"),
+    )
 
 
 def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -140,17 +153,12 @@ def _shared_buckets(texts: DataFrame, block: BlockSize) -> DataFrame:
     return members.join(different.select("bucket", "blocks"), "bucket")
 
 
-def _key_of(row: str) -> Column:
-    return _row_key(F.col(f"{row}.doc_id"), F.col(f"{row}.address")).alias("key")
-
-
 def _row_key(doc_id: Column, address: Column) -> Column:
     return F.concat(address, F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary"))
 
 
-def _rows_named(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    key = _row_key(F.col("doc_id").cast("long"), content_address(whole_text()))
-    return one_row_per_key(docs, key, keys)
+def _document_key() -> Column:
+    return _row_key(F.col("doc_id").cast("long"), content_address(whole_text()))
 
 
 def _read_words(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -159,8 +167,9 @@ def _read_words(docs: DataFrame, texts: DataFrame) -> DataFrame:
         for batch in bounded_slices(batches):
             yield pa.record_batch({"node": batch["node"], "words": hash_words(batch["text"])})
 
-    wanted = measured(texts.select("node", _key_of("best")))
-    found = _rows_named(ids_and_texts(docs), wanted).join(wanted, "key")
+    key = _row_key(F.col("best.doc_id"), F.col("best.address"))
+    wanted = measured(texts.select("node", key.alias("key")))
+    found = one_row_per_key(ids_and_texts(docs), _document_key(), wanted).join(wanted, "key")
     return found.select("node", "row.text").mapInArrow(read, "node long, words array<int>")
 
 

@@ -51,9 +51,8 @@ def edited(text, edits, seed):
     words, draw = text.split(), random.Random(seed)
     for _ in range(edits):
         place = draw.randrange(len(words))
-        words[
-            place : place + draw.randint(0, 1)
-        ] = [f"new{draw.randrange(30)}"] * draw.randint(0, 1)
+        inserted = [f"new{draw.randrange(30)}"] * draw.randint(0, 1)
+        words[place : place + draw.randint(0, 1)] = inserted
     return " ".join(words)
 
 
@@ -126,6 +125,13 @@ def test_odd_rows_leave_one_row_of_each_class(spark):
     assert {row[2:] for row in kept} == {CLASHING_NAMES} and kept[3][1] is None
 
 
+def test_a_few_copies_go_without_a_shuffle_of_the_documents(spark):
+    rows = [(1, prose(1, 90)), (2, f"{prose(1, 90)} more"), (3, prose(3, 90))]
+    kept = drop_near_duplicates(frame(spark, "doc_id long, text string", [*rows, rows[1]]))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().toString()
+    assert rows_of(kept) == [rows[0], rows[2]]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
