@@ -92,8 +92,15 @@ class HashIndex:
         return self._looked_up().select("doc_id", "keep_id", "group_size", "kept", "digest")
 
     def kept_rows(self) -> DataFrame:
-        """The rows that stay, as they were given."""
-        return self._looked_up().where("kept").select("row.*")
+        """The rows that stay, as they were given.
+
+        A bucket's sole owner has settled them already. Only those of shared buckets are looked up.
+        """
+        heads = self.table("postings").where("heads_link")
+        is_settled = F.col("shared_content").isNull()
+        winners = self.table("chains").where("heads_group")
+        contested = heads.where(~is_settled).join(winners, _LINK, "left_semi")
+        return heads.where(is_settled).select("row").union(contested.select("row")).select("row.*")
 
     def find(self, docs: DataFrame) -> DataFrame:
         """For each row of other documents: `doc_id`, and `keep_id` and `group_size` of its equals.
