@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.operators.sieve import Sieve
 from furrow.sources.tables import table_path
 
 
@@ -40,8 +41,9 @@ def keyed(docs: DataFrame, key: Column) -> DataFrame:
 def one_row_per_key(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One `keyed` row of `docs` for each `key` in `wanted`.
 
-    Rows that share a key are reduced inside each task, so a hot key costs nothing. If `wanted` is
-    small enough to broadcast, Spark applies it first and shuffles only the matches.
+    Rows that share a key are reduced inside each task, so a hot key costs nothing. Unwanted rows
+    are sifted out before the shuffle, also when `wanted` is too large to broadcast.
     """
-    distinct = keyed(docs, key).groupBy("key").agg(F.first("row").alias("row"))
+    likely = Sieve.of(wanted, ["key"]).caught(keyed(docs, key))
+    distinct = likely.groupBy("key").agg(F.first("row").alias("row"))
     return distinct.join(wanted.select("key"), "key", "left_semi")

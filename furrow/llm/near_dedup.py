@@ -24,6 +24,7 @@ from furrow.llm.components import connected_components, relabelled
 from furrow.llm.corpus import content_address, ids_and_texts, keyed, one_row_per_key, whole_text
 from furrow.llm.order_minhash import Likeness, word_hasher
 from furrow.operators.relational import lookup
+from furrow.operators.sieve import Sieve
 from furrow.session import measured
 
 # A large group of copies crowds a bucket in every table. So many of them suffice to connect it;
@@ -65,8 +66,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that `near_duplicate_classes` keeps, with all of their columns.
 
-    The documents meet only the keys of those that go, so no text is shuffled while these are few
-    enough for Spark to broadcast them.
+    The documents are sifted by the keys of those that go, so the texts that stay are not shuffled,
+    but for the few that the sieve catches by chance.
     """
     surplus = measured(
         _classify(docs, likeness, block)
@@ -74,7 +75,8 @@ def drop_near_duplicates(
         .agg(F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays"))
         .where("NOT all_stay")
     )
-    kept = keyed(docs, _document_key()).join(surplus, "key", "left_anti")
+    rows, sieve = keyed(docs, _document_key()), Sieve.of(surplus, ["key"])
+    kept = sieve.passed(rows).union(sieve.caught(rows).join(surplus, "key", "left_anti"))
     repeated = surplus.where("one_stays")
     if not repeated.isEmpty():
         kept = kept.union(one_row_per_key(docs, _document_key(), measured(repeated)))

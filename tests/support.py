@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from unittest.mock import patch
 
@@ -100,6 +100,28 @@ def stopping_once(target: object, method: str) -> Iterator[None]:
         yield
 
 
+def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The bytes of shuffle files that a job leaves when no table is small enough to broadcast.
+
+    If the job returns a DataFrame, that is computed in full as well.
+    """
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disk.localDirs()]
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    earlier = sizes()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        if isinstance(result := job(), DataFrame):
+            result.write.format("noop").mode("overwrite").save()
+    return sum(size for file, size in sizes().items() if file not in earlier)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with nulls first."""
     rows = map(tuple, result.select(*(columns or "*")).collect())
