@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from furrow.operators.cleaning import clean_farms
 from furrow.operators.register import departed_spellings
 from furrow.operators.relational import lookup, on_days_of, union_all
+from furrow.operators.sieve import Sieve
 from furrow.plans.layers import LAYER_SCHEMAS, LayeredTables
 from furrow.rules import STANDARD_CLEANING, CleaningRules
-from furrow.session import measured
+from furrow.session import measured, small_splits
 from furrow.sources.exports import OutputFolder
 from furrow.sources.folders import entry_names
 from furrow.sources.stored import AppendTable
@@ -81,8 +82,10 @@ class ErasableTables:
         )
         # Read back, so that Spark broadcasts the ids if their real size allows it.
         departed = self._staged.read_parquet(_DEPARTED)
+        sieve = Sieve.of(departed, ["farm_id"])
+        judged = lookup(sieve.caught(ids), departed.withColumn("goes", F.lit(True)), ["farm_id"])
         plan = measured(
-            lookup(ids, departed.withColumn("goes", F.lit(True)), ["farm_id"])
+            union_all([sieve.passed(ids), judged])
             .groupBy(*_TABLE_DAY)
             .agg(
                 F.count("goes").alias("rows_erased"),
@@ -90,11 +93,16 @@ class ErasableTables:
             )
         )
 
+        # A second sieve, for the ids caught by chance, keeps erased rows out of the shuffle too.
+        caught_ids = sieve.caught(ids).select("farm_id").distinct()
+        mistaken = Sieve.of(lookup(caught_ids, departed, ["farm_id"], "left_anti"), ["farm_id"])
+
         def stage(table: str) -> None:
             rows = self.read(table)
             if table in LAYER_SCHEMAS:
                 rows = on_days_of(_losing_rows(plan, table), rows)
-            self._staged.write_parquet(table, lookup(rows, departed, ["farm_id"], "left_anti"))
+            spared = lookup(mistaken.caught(sieve.caught(rows)), departed, ["farm_id"], "left_anti")
+            self._staged.write_parquet(table, sieve.passed(rows).union(spared))
 
         _side_by_side(stage, TABLES)
         return plan
@@ -105,12 +113,15 @@ class ErasableTables:
         def replace(table: str) -> None:
             days = [row.date for row in _losing_rows(plan, table).collect()]
             if days and table in LAYER_SCHEMAS:
-                self._layers.replace_days(table, self._staged.read_parquet(table), days)
+                # Staged from files of one day each, the rows need no shuffle to go back.
+                staged = self._staged.read_parquet(table)
+                self._layers.replace_days(table, staged, days, gathered=True)
             elif days:
                 self._stored.write_parquet(table, self._staged.read_parquet(table))
             self._warn_of_leftovers(table)
 
-        _side_by_side(replace, TABLES)
+        with small_splits(self._stored.spark):
+            _side_by_side(replace, TABLES)
         self.audit.append(number, self._verified(plan).withColumn("erased_at", F.now()))
         nothing = self._staged.spark.range(0)
         _side_by_side(lambda name: self._staged.write_parquet(name, nothing), [_DEPARTED, *TABLES])

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from furrow.functions.times import day_of
 from furrow.operators.cleaning import first_copies, is_usable, parse_readings
 from furrow.operators.daily import daily_metrics
-from furrow.operators.relational import lookup, union_all
+from furrow.operators.relational import lookup, select_once, union_all
 from furrow.rules import STANDARD_CLEANING, CleaningRules
 from furrow.schemas import DAILY_METRICS, RAW_READINGS, READINGS
-from furrow.session import measured
+from furrow.session import COMPACT, measured, small_splits
 from furrow.sources.folders import entry_names
 
 LAYER_SCHEMAS = {
@@ -46,22 +46,29 @@ class LayeredTables:
 
     def load_raw(self, raw_readings: DataFrame) -> None:
         """Store the rows untouched, replacing the arrival days that occur in them."""
-        self._overwrite_days_in("raw", raw_readings.withColumn("date", day_of("received_at")))
+        with small_splits(self._spark):
+            dated = raw_readings.withColumn("date", day_of("received_at"))
+            self._overwrite_days_in("raw", gathered_by_day(dated))
 
     def build_cleansed(self, days: Sequence[date] | None = None) -> None:
         """Rebuild some or all days.
 
         A first copy can have arrived on any day, so the whole raw layer is scanned. Only the copies
-        of the ids that were measured on the wanted days are shuffled.
+        of the ids that were measured on the wanted days are shuffled. Readings that arrived on the
+        day of their measurement lie together already; the others are gathered by day.
         """
-        raw = self.read("raw").drop("received_at", "date")
+        raw = self.read("raw").drop("received_at").withColumnRenamed("date", "arrival_date")
         copies = parse_readings(raw, self._cleaning)
         if days is not None:
             candidates = _on(copies.withColumn("date", day_of("reading_ts")), days)
             ids = measured(candidates.select("reading_id").distinct())
             copies = lookup(copies, ids, ["reading_id"], "left_semi")
-        readings = first_copies(copies).where(is_usable())
-        self.replace_days("cleansed", readings.withColumn("date", day_of("reading_ts")), days)
+        with small_splits(self._spark):
+            readings = select_once(first_copies(copies), "*").where(is_usable())
+            dated = readings.withColumn("date", day_of("reading_ts"))
+            is_in_place = F.col("date").eqNullSafe(F.col("arrival_date")) & F.lit(days is None)
+            rows = dated.where(is_in_place).union(_rebalanced(dated.where(~is_in_place)))
+            self.replace_days("cleansed", rows.drop("arrival_date"), days, gathered=True)
 
     def build_curated(self, farms: DataFrame, days: Sequence[date] | None = None) -> None:
         """Rebuild some or all days of daily metrics, reading only those days."""
@@ -83,23 +90,27 @@ class LayeredTables:
             .agg(F.count("*").alias("row_count"), F.count_distinct("farm_id").alias("farms"))
         )
 
-    def replace_days(self, layer: str, rows: DataFrame, days: Sequence[date] | None) -> None:
-        """Replace the days, also those left without rows, which a partitioned write passes over."""
+    def replace_days(
+        self, layer: str, rows: DataFrame, days: Sequence[date] | None, *, gathered: bool = False
+    ) -> None:
+        """Replace the days, also those left without rows, which a partitioned write passes over.
+
+        Args:
+            gathered: each day's rows lie in few tasks, and can be written from there.
+        """
         rows = _on(rows, days)
         earlier_files = self._files_by_day(layer, days)
-        self._overwrite_days_in(layer, rows)
+        self._overwrite_days_in(layer, rows if gathered else _rebalanced(rows))
         for day_folder, files in earlier_files.items():
             if entry_names(self._spark, day_folder) == files:
                 rows.drop("date").limit(0).write.mode("overwrite").parquet(day_folder)
 
     def _overwrite_days_in(self, layer: str, rows: DataFrame) -> None:
         (
-            # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-            rows.hint("rebalance", "date")
-            .write.partitionBy("date")
+            rows.write.partitionBy("date")
             .option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
-            .parquet(self._path(layer))
+            .parquet(self._path(layer), **COMPACT)
         )
 
     def _files_by_day(self, layer: str, days: Sequence[date] | None) -> dict[str, list[str]]:
@@ -112,5 +123,18 @@ class LayeredTables:
         return f"{self._folder}/{layer}"
 
 
+def gathered_by_day(rows: DataFrame) -> DataFrame:
+    """The rows, shuffled by `date` only if writing them where they lie would scatter the days."""
+    files = rows.select(F.spark_partition_id().alias("task"), "date").distinct()
+    fewest_files = F.count_distinct("task") + F.count_distinct("date")
+    is_scattered = files.agg(F.count("*") > 2 * fewest_files).first()[0]
+    return _rebalanced(rows) if is_scattered else rows
+
+
+def _rebalanced(rows: DataFrame) -> DataFrame:
+    """Rebalancing gives a quiet day one file and spreads a busy day over many tasks."""
+    return rows.hint("rebalance", "date")
+
+
 def _on(rows: DataFrame, days: Sequence[date] | None) -> DataFrame:
     return rows if days is None else rows.where(F.col("date").isin([str(day) for day in days]))

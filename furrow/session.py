@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_SMALL_SPLIT_BYTES = 32 << 20
+
 # Options for Parquet tables that grow with the feed.
 COMPACT = {"compression": "zstd"}
 
@@ -34,6 +38,25 @@ def build_session(name: str = "furrow", settings: Mapping[str, str] | None = Non
     return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """For a while, read files in splits that a task can sort without spilling.
+
+    Readings take over ten times as much room in memory as in Parquet. The setting is the session's,
+    so this belongs around any threads and not inside them.
+    """
+    given = spark.conf.get(_SPLIT_SETTING)
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if as_bytes(given) <= _SMALL_SPLIT_BYTES:
+        yield
+        return
+    spark.conf.set(_SPLIT_SETTING, _SMALL_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SPLIT_SETTING, given)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from furrow.session import new_work_folder
+from furrow.session import COMPACT, new_work_folder
 from furrow.sources.csv_files import CSV_DIALECT, CSV_READING
 from furrow.sources.folders import entry_names
 
@@ -47,7 +47,7 @@ class OutputFolder:
 
     def write_parquet(self, name: str, rows: DataFrame) -> None:
         """Write a Parquet table."""
-        self._replacing(name, rows).parquet(self.path(name))
+        self._replacing(name, rows).parquet(self.path(name), **COMPACT)
 
     def write_text(self, name: str, text: str) -> None:
         """Write a short text as a single file."""
