@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrow.operators.run_report import counted_first_copies
+from furrow.plans.batch import run_batch
 from furrow.plans.digest import RunDigest
 from furrow.plans.erasure import ErasableTables
 from furrow.session import measured
@@ -67,3 +68,11 @@ def test_merged_readings_are_shuffled_only_to_meet_the_register(spark, feed, sha
     digest = RunDigest(feed, raw_farms(spark, *FARM_IDS))
     assert share_shuffled(lambda: digest.merged) < 1.1
     assert digest.merged.count() == ROWS - 200
+
+
+def test_a_batch_run_shuffles_a_fraction_of_its_input(spark, feed, share_shuffled, tmp_path):
+    feed.drop("src_row", "received_at").write.csv(f"{tmp_path}/sensor_readings.csv", header=True)
+    raw_farms(spark, *FARM_IDS).drop("src_row").write.csv(f"{tmp_path}/farms.csv", header=True)
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert share_shuffled(lambda: run_batch(spark, str(tmp_path), f"{tmp_path}/out")) < 0.3
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
