@@ -36,8 +36,15 @@ class Sieve:
         return cls(_words(rows.select(F.xxhash64(*keys).alias(_HASH))), tuple(keys))
 
     @classmethod
-    def of_repeats(cls, rows: DataFrame, keys: Sequence[str]) -> Sieve:
-        """A sieve for the keys that occur more than once. Only their hashes are shuffled."""
+    def of_repeats(
+        cls, rows: DataFrame, keys: Sequence[str], earlier: DataFrame | None = None
+    ) -> Sieve:
+        """A sieve for the keys that occur more than once in the rows, or also in `earlier` ones.
+
+        Only hashes are shuffled, and for a few rows hardly any of a long history.
+        """
+        if earlier is not None:
+            rows = rows.select(*keys).union(cls.of(rows, keys).caught(earlier.select(*keys)))
         copies = rows.groupBy(F.xxhash64(*keys).alias(_HASH)).count()
         return cls(_words(copies.where("count > 1")), tuple(keys))
 

@@ -9,7 +9,7 @@ from furrow.functions.times import day_of
 from furrow.operators.alerts import low_moisture_alerts
 from furrow.operators.cleaning import first_copies, is_usable, parse_readings
 from furrow.operators.daily import daily_metrics, of_type
-from furrow.operators.relational import DELETE, UPSERT, differences, lookup
+from furrow.operators.relational import DELETE, UPSERT, differences, lookup, union_all
 from furrow.rules import (
     SOIL_MOISTURE,
     STANDARD_ALERTS,
@@ -117,12 +117,14 @@ class AlertLoader:
     def _new_first_copies(self, number: int, raw_readings: DataFrame) -> DataFrame:
         """The load's copies that precede all stored ones, each with the one it has `displaced`."""
         parsed = parse_readings(raw_readings.select("src_row", *READING_COLUMNS), self._cleaning)
-        stored = self._copies.read(before=number, matching=parsed.select("reading_id"))
-        rivals = first_copies(stored.drop("displaced"))
+        sole, contested = self._copies.split_off_contested(number, parsed, ["reading_id"])
+        stored = self._copies.read(before=number, matching=contested.select("reading_id"))
+        rivals = first_copies(measured(stored.drop("displaced")))
         rivals = rivals.select("reading_id", F.struct("*").alias("displaced"))
-        return lookup(first_copies(parsed), rivals, ["reading_id"]).where(
+        winners = lookup(first_copies(contested), rivals, ["reading_id"]).where(
             "displaced IS NULL OR src_row < displaced.src_row"
         )
+        return union_all([sole, winners])
 
     def _soil_changes(self, number: int) -> DataFrame:
         copies = self._copies.read_batches([number])

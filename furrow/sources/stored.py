@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from furrow.operators.relational import DELETE, UPSERT, last_per_key, lookup, on_days_of
-from furrow.session import measured
+from furrow.operators.sieve import Sieve
+from furrow.session import COMPACT, measured
 from furrow.sources.folders import entry_names, exists, size_of
 
 _FOLDER = re.compile(r"(batch|merged)-([\d_]+)-[0-9a-f]+")
@@ -74,14 +75,29 @@ class AppendTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one.
 
-        `matching` limits them to those that equal one of its rows. If it is small, it is applied
-        while scanning, so the other rows are never shuffled.
+        `matching` limits them to those that equal one of its rows. The others are sifted out while
+        scanning, before any shuffle.
         """
         folders = self._folders(self.batches(before))
         if matching is None or not folders:
             return self._read(folders)
         wanted = measured(matching.distinct())
-        return lookup(self._read(folders), wanted, wanted.columns, "left_semi")
+        sieve = Sieve.of(self.typed(wanted, wanted.columns), wanted.columns)
+        return lookup(sieve.caught(self._read(folders)), wanted, wanted.columns, "left_semi")
+
+    def split_off_contested(
+        self, batch: int, rows: DataFrame, keys: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """A batch's rows that certainly share their key with no other row so far, and the rest."""
+        rows = self.typed(rows, keys)
+        repeats = Sieve.of_repeats(rows, keys, self.read(batch) if self.batches(batch) else None)
+        return repeats.passed(rows), measured(repeats.caught(rows))
+
+    def typed(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The rows with these columns in their stored types, so that equal values hash alike."""
+        return rows.withColumns(
+            {name: F.col(name).cast(self.schema[name].dataType) for name in columns}
+        )
 
     def read_batches(self, batches: Iterable[int]) -> DataFrame:
         """The rows of some of the complete batches."""
@@ -96,7 +112,7 @@ class AppendTable:
     def _write(self, batch: int, name: str, rows: DataFrame) -> str:
         shelf = batch - batch % _BATCHES_PER_SHELF
         folder = f"{self.path}/from-{shelf:012d}/{name}-{uuid.uuid4().hex[:12]}"
-        rows.write.options(**_MARK_COMPLETION).parquet(folder)
+        rows.write.options(**_MARK_COMPLETION, **COMPACT).parquet(folder)
         return folder
 
     def _merge_if_due(self) -> None:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrow.operators.run_report import counted_first_copies
+from furrow.plans.alert_table import AlertLoader
 from furrow.plans.batch import run_batch
 from furrow.plans.digest import RunDigest
 from furrow.plans.erasure import ErasableTables
@@ -76,3 +77,10 @@ def test_a_batch_run_shuffles_a_fraction_of_its_input(spark, feed, share_shuffle
     split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     assert share_shuffled(lambda: run_batch(spark, str(tmp_path), f"{tmp_path}/out")) < 0.3
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+
+
+def test_an_alert_load_shuffles_only_contested_readings(spark, feed, share_shuffled, tmp_path):
+    loader = AlertLoader(spark, str(tmp_path), farms(spark, *FARM_IDS))
+    loader.load(1, feed.where(F.col("src_row") < ROWS / 2))
+    assert share_shuffled(lambda: loader.load(2, feed.where(F.col("src_row") >= ROWS / 2))) < 0.5
+    assert rows_of(loader.alerts.read(), "farm_id", "consecutive_days") == [("F0", 7)]
