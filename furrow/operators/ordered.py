@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from furrow.operators.relational import lookup
-from furrow.session import checkpoint
+from furrow.session import checkpoint, measured
 
 BLOCK = "_block"
 _UNCUT = -1
@@ -37,13 +37,13 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Compute the rows once and cut the large groups into blocks; a small one is one block."""
-        rows = checkpoint(rows)
+        rows = measured(rows)
         large = _large_groups(rows, keys)
         blocks = rows.withColumn(BLOCK, F.lit(_UNCUT))
         if not large.isEmpty():
             cut = lookup(rows, large, keys, "left_semi").repartitionByRange(*keys, *order)
-            # Spark draws the cuts from a random sample, so they are fixed by a checkpoint.
-            cut = checkpoint(cut.withColumn(BLOCK, F.spark_partition_id()))
+            # Spark draws the cuts from a random sample, so they are fixed by storing them.
+            cut = measured(cut.withColumn(BLOCK, F.spark_partition_id()))
             blocks = lookup(blocks, large, keys, "left_anti").union(cut)
         return cls(blocks, tuple(keys), tuple(order))
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.operators.relational import first_per_key, union_all
+from furrow.operators.sieve import Sieve
 from furrow.schemas import MESSAGES, RAW_READINGS
+from furrow.session import COMPACT, measured, small_splits
 
 # A copy can come weeks late, so every id is remembered for good. That belongs on disk.
 _STATE_ON_DISK = {
@@ -34,7 +36,7 @@ def message_stream(spark: SparkSession, inbox: str, **options: str | int) -> Dat
 
 
 def with_key_marks(stream: DataFrame, key: str) -> DataFrame:
-    """The stream's rows, plus one mark for each key in the first batch that holds the key.
+    """The stream's rows, plus one mark for each key of a batch that an earlier batch held.
 
     The state is only the key and two times. `dropDuplicates` would send all copies of a key to one
     task, whereas an aggregate reduces them before the shuffle. In update mode it reports a key
@@ -44,18 +46,23 @@ def with_key_marks(stream: DataFrame, key: str) -> DataFrame:
     marks = (
         stream.select(key, F.current_timestamp().alias("_batch_time"))
         .groupBy(key)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_mark"))
+        .agg((F.min(batch_time) != F.max(batch_time)).alias("_is_mark"))
         .where("_is_mark")
     )
     return union_all([stream.withColumn("_is_mark", F.lit(False)), marks])
 
 
 def first_arrivals(batch: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """From a batch of `with_key_marks`, the first row of each key that no earlier batch held."""
-    firsts = first_per_key(
-        batch, [key], ["_is_mark", *order], F.bool_or("_is_mark").alias("_is_new")
-    )
-    return firsts.where("_is_new").drop("_is_mark", "_is_new")
+    """From a batch of `with_key_marks`, the first row of each key that no earlier batch held.
+
+    The batch is read once and to its end, which Spark needs to commit the state. Only the rows of
+    marked and repeated keys are then shuffled.
+    """
+    rows = measured(batch, **COMPACT)
+    repeats = Sieve.of_repeats(rows, [key])
+    is_known = F.bool_or("_is_mark").alias("_is_known")
+    firsts = first_per_key(repeats.caught(rows), [key], order, is_known).where("NOT _is_known")
+    return repeats.passed(rows).union(firsts.drop("_is_known")).drop("_is_mark")
 
 
 class StreamJob(ABC):
@@ -88,7 +95,7 @@ class StreamJob(ABC):
             .foreachBatch(lambda rows, batch: self.apply(batch, rows))
             .trigger(**trigger)
         )
-        with _defaults(self.spark, _STATE_ON_DISK):
+        with _defaults(self.spark, _STATE_ON_DISK), small_splits(self.spark):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:

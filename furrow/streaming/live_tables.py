@@ -17,6 +17,7 @@ from furrow.operators.ordered import OrderedGroups
 from furrow.operators.relational import lookup
 from furrow.rules import SOIL_MOISTURE, STANDARD_ALERTS, AlertRules
 from furrow.schemas import READINGS, SENSOR
+from furrow.session import measured
 from furrow.sources.stored import AppendTable, KeyedTable
 from furrow.streaming.rule_log import RuleLog
 
@@ -160,8 +161,9 @@ class AnomalyFlags:
         """Flag a batch's unusual readings, then add all of them to the statistics."""
         value = F.col("reading_value")
         finite = with_finite_values(of_named_sensors(readings))
-        sensors = finite.groupBy(*SENSOR).agg(
-            moments.summarise(value).alias("moments"), F.min_by(value, "src_row").alias("first")
+        summary, first = moments.summarise(value), F.min_by(value, "src_row")
+        sensors = measured(
+            finite.groupBy(*SENSOR).agg(summary.alias("moments"), first.alias("first"))
         )
         rows = lookup(
             finite.select("src_row", *SENSOR, "reading_ts", value),

@@ -7,12 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from furrow.operators.relational import union_all
 from furrow.operators.run_report import counted_first_copies
 from furrow.plans.alert_table import AlertLoader
 from furrow.plans.batch import run_batch
 from furrow.plans.digest import RunDigest
 from furrow.plans.erasure import ErasableTables
 from furrow.session import measured
+from furrow.streaming.job import first_arrivals
 from tests.builders import farms, raw_farms
 from tests.odd_data import SCHEMAS
 from tests.support import frame, rows_of, shuffled_bytes
@@ -84,3 +86,11 @@ def test_an_alert_load_shuffles_only_contested_readings(spark, feed, share_shuff
     loader.load(1, feed.where(F.col("src_row") < ROWS / 2))
     assert share_shuffled(lambda: loader.load(2, feed.where(F.col("src_row") >= ROWS / 2))) < 0.5
     assert rows_of(loader.alerts.read(), "farm_id", "consecutive_days") == [("F0", 7)]
+
+
+def test_a_stream_batch_shuffles_only_known_and_repeated_ids(feed, share_shuffled):
+    known = feed.where("src_row = 1").select("reading_id", F.lit(True).alias("_is_mark"))
+    batch = union_all([feed.withColumn("_is_mark", F.lit(False)), known])
+    assert share_shuffled(lambda: first_arrivals(batch, "reading_id", ["src_row"])) < 0.3
+    firsts = rows_of(first_arrivals(batch, "reading_id", ["src_row"]), "src_row")
+    assert firsts == [(n,) for n in range(ROWS) if n != 1 and n % 100 != 99]
