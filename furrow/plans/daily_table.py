@@ -72,11 +72,12 @@ class DailyLoader:
             return
         self.daily.table.require_in_order(number, started=self._seen.batches())
         parsed = parse_readings(raw_readings.select("src_row", *READING_COLUMNS), self._cleaning)
-        known = self._seen.read(before=number, matching=parsed.select("reading_id"))
+        sole, contested = self._seen.split_off_contested(number, parsed, ["reading_id"])
+        known = self._seen.read(before=number, matching=contested.select("reading_id"))
         unseen = lookup(
-            first_copies(parsed), known.select("reading_id"), ["reading_id"], "left_anti"
+            first_copies(contested), known.select("reading_id"), ["reading_id"], "left_anti"
         )
-        self._seen.append(number, unseen)
+        self._seen.append(number, sole.union(unseen))
         self.daily.apply(number, self._seen.read_batches([number]).where(is_usable()))
 
     def read(self) -> DataFrame:

@@ -220,12 +220,17 @@ class KeyedTable:
         """The current rows, or the rows as they were before a batch.
 
         `matching` holds key columns, and limits the result to rows that equal one of its rows.
+        Without it, only the keys that have several versions are shuffled.
         """
         versions, batches = self._versions(before)
         if matching is not None and batches:
             versions = self._on_days_of(matching, versions)
             versions = lookup(versions, matching, matching.columns, "left_semi")
-        if batches > 1:
+        if batches > 1 and matching is None:
+            revised = Sieve.of_repeats(versions, self.keys)
+            latest = last_per_key(revised.caught(versions), self.keys, ["_batch"])
+            versions = revised.passed(versions).union(latest)
+        elif batches > 1:
             versions = last_per_key(versions, self.keys, ["_batch"])
         return versions.where(F.col("change_type") != DELETE).select(*self.columns)
 

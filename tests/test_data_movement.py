@@ -11,9 +11,11 @@ from furrow.operators.relational import union_all
 from furrow.operators.run_report import counted_first_copies
 from furrow.plans.alert_table import AlertLoader
 from furrow.plans.batch import run_batch
+from furrow.plans.daily_table import DailyLoader
 from furrow.plans.digest import RunDigest
 from furrow.plans.erasure import ErasableTables
 from furrow.session import measured
+from furrow.sources.stored import KeyedTable
 from furrow.streaming.job import first_arrivals
 from tests.builders import farms, raw_farms
 from tests.odd_data import SCHEMAS
@@ -46,6 +48,12 @@ def share_shuffled(spark, feed):
     return lambda job: shuffled_bytes(spark, job) / whole
 
 
+@pytest.fixture
+def notes(spark, tmp_path):
+    """An empty table that keeps a long text under a short key."""
+    return KeyedTable(spark, str(tmp_path), "src_row bigint, reading_id string", ["src_row"])
+
+
 def codecs_in(folder):
     files = [pq.read_metadata(file) for file in Path(folder).rglob("part-*.parquet")]
     return {file.row_group(0).column(0).compression for file in files if file.num_rows}
@@ -94,3 +102,18 @@ def test_a_stream_batch_shuffles_only_known_and_repeated_ids(feed, share_shuffle
     assert share_shuffled(lambda: first_arrivals(batch, "reading_id", ["src_row"])) < 0.3
     firsts = rows_of(first_arrivals(batch, "reading_id", ["src_row"]), "src_row")
     assert firsts == [(n,) for n in range(ROWS) if n != 1 and n % 100 != 99]
+
+
+def test_a_daily_load_shuffles_only_contested_readings(spark, feed, share_shuffled, tmp_path):
+    loader = DailyLoader(spark, str(tmp_path), farms(spark, *FARM_IDS))
+    loader.load(1, feed.where(F.col("src_row") < ROWS / 2))
+    assert share_shuffled(lambda: loader.load(2, feed.where(F.col("src_row") >= ROWS / 2))) < 0.5
+    assert loader.read().agg(F.sum("reading_value_count")).first()[0] == ROWS - 200
+
+
+def test_a_keyed_table_is_read_without_shuffling_unrevised_rows(feed, notes, share_shuffled):
+    notes.upsert(0, feed)
+    notes.upsert(1, feed.where("src_row < 10").withColumn("reading_id", F.lit("revised")))
+    assert share_shuffled(notes.read) < 0.3
+    revised = notes.read().groupBy((F.col("reading_id") == "revised").alias("revised")).count()
+    assert rows_of(revised) == [(False, ROWS - 10), (True, 10)]
