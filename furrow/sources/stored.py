@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from furrow.operators.relational import DELETE, UPSERT, last_per_key, lookup, on_days_of
+from furrow.operators.relational import DELETE, UPSERT, last_per_key, lookup, on_days_of, union_all
 from furrow.operators.sieve import Sieve
 from furrow.session import COMPACT, measured
 from furrow.sources.folders import entry_names, exists, size_of
@@ -292,16 +292,21 @@ class KeyedTable:
     def _with_stored(self, before: int, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add `_stored`, a struct of these columns of the key's stored row, if there is one."""
         versions = self._on_days_of(rows, self._versions(before)[0])
+        rows = self._changes.typed(rows, self.keys)
+        known = Sieve.of_repeats(rows, self.keys, earlier=versions)
+        revising = known.caught(rows)
         # As one struct, keys compare null-safely and one partitioning serves all three steps.
         key = F.struct(*self.keys).alias("_key")
         values = F.when(F.col("change_type") != DELETE, F.struct(*columns)).alias("_stored")
         stored = (
-            versions.select(key, values, "_batch")
-            .join(rows.select(key), "_key", "left_semi")
+            known.caught(versions)
+            .select(key, values, "_batch")
+            .join(revising.select(key), "_key", "left_semi")
             .groupBy("_key")
             .agg(F.max_by("_stored", "_batch").alias("_stored"))
         )
-        return rows.select(key, "*").join(stored, "_key", "left")
+        paired = revising.select(key, "*").join(stored, "_key", "left").drop("_key")
+        return union_all([known.passed(rows), paired])
 
     def _snapshot_if_due(self) -> None:
         last_snapshot = max(self._snapshots.batches(), default=-1)

@@ -117,3 +117,12 @@ def test_a_keyed_table_is_read_without_shuffling_unrevised_rows(feed, notes, sha
     assert share_shuffled(notes.read) < 0.3
     revised = notes.read().groupBy((F.col("reading_id") == "revised").alias("revised")).count()
     assert rows_of(revised) == [(False, ROWS - 10), (True, 10)]
+
+
+def test_accumulating_shuffles_only_the_rows_of_stored_keys(feed, notes, share_shuffled):
+    joined = {"reading_id": F.concat}
+    notes.accumulate(0, feed.where("src_row < 10"), joined)
+    narrower = feed.withColumn("src_row", F.col("src_row").cast("int"))
+    assert share_shuffled(lambda: notes.accumulate(1, narrower, joined)) < 0.5
+    lengths = notes.read().groupBy(F.length("reading_id").alias("length")).count()
+    assert rows_of(lengths) == [(128, ROWS - 10), (256, 10)]
