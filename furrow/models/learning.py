@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.session import checkpoint
+from furrow.session import checkpoint, measured
 from furrow.sources.exports import OutputFolder
 from furrow.sources.folders import exists
 
@@ -81,7 +81,9 @@ def positive_probability() -> Column:
 
 def ranking_quality(scored: DataFrame, outcome: str, score: str) -> DataFrame:
     """One row: the cases of each outcome, and the area under the ROC curve if there are both."""
-    judged = scored.select(F.col(outcome).cast("double").alias("label"), score).dropna()
+    # A filter of its own is applied before the model, which then scores no row without an outcome.
+    known = scored.where(F.col(outcome).isNotNull())
+    judged = measured(known.select(F.col(outcome).cast("double").alias("label"), score)).dropna()
     counts = judged.agg(
         F.count_if(F.col("label") == 1).alias("positives"),
         F.count_if(F.col("label") == 0).alias("negatives"),

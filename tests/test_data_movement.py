@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from furrow.models.learning import ranking_quality
 from furrow.operators.relational import union_all
 from furrow.operators.run_report import counted_first_copies
 from furrow.plans.alert_table import AlertLoader
@@ -126,3 +127,16 @@ def test_accumulating_shuffles_only_the_rows_of_stored_keys(feed, notes, share_s
     assert share_shuffled(lambda: notes.accumulate(1, narrower, joined)) < 0.5
     lengths = notes.read().groupBy(F.length("reading_id").alias("length")).count()
     assert rows_of(lengths) == [(128, ROWS - 10), (256, 10)]
+
+
+def test_a_model_is_judged_by_scoring_each_known_case_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def score(number):
+        calls.add(1)
+        return number / 100
+
+    cases = spark.range(100).selectExpr("id", "IF(id < 10, id >= 5, NULL) AS verdict")
+    scored = cases.withColumn("score", F.udf(score, "double")("id"))
+    assert rows_of(ranking_quality(scored, "verdict", "score")) == [(5, 5, 1.0)]
+    assert calls.value == 10
