@@ -17,10 +17,20 @@ from furrow.rules import (
     AlertRules,
     CleaningRules,
 )
-from furrow.schemas import ALERT_KEY, ALERTS, DAILY_METRICS, FARM_DAY, READING_COLUMNS, READINGS
+from furrow.schemas import (
+    ALERT_KEY,
+    ALERTS,
+    DAILY_METRICS,
+    FARM_DAY,
+    FARM_LABELS,
+    READING_COLUMNS,
+    READINGS,
+)
 from furrow.session import measured
 from furrow.sources.stored import AppendTable, KeyedTable
 
+ALERT_INPUTS = (*FARM_DAY, *FARM_LABELS, "reading_value_mean")
+
 _COPY = f"src_row bigint, {READINGS}"
 
 
@@ -64,7 +74,8 @@ class AlertTable(KeyedTable):
             self.restate(batch, soil.read(batch + 1))
             return
         touched = soil.changes(batch).select(*FARM_DAY)
-        self.refresh(batch, touched, soil.read(batch + 1, self.days_around(touched, batch)))
+        around = self.days_around(touched, batch)
+        self.refresh(batch, touched, soil.read(batch + 1, around, ALERT_INPUTS))
 
     def _stored_beside(self, touched: DataFrame, before: int) -> DataFrame:
         return _beside(self.read(before, matching=touched.select("farm_id")), touched)

@@ -216,13 +216,21 @@ class KeyedTable:
         """What one batch changed: `change_type`, then the table's columns."""
         return self._changes.read_batches([batch]).drop("_batch")
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        columns: Sequence[str] | None = None,
+    ) -> DataFrame:
         """The current rows, or the rows as they were before a batch.
 
         `matching` holds key columns, and limits the result to rows that equal one of its rows.
-        Without it, only the keys that have several versions are shuffled.
+        Without it, only the keys that have several versions are shuffled. Spark cannot prune what
+        it shuffles here, so name the `columns` if not all are needed.
         """
+        columns = columns or self.columns
         versions, batches = self._versions(before)
+        versions = versions.select("change_type", *dict.fromkeys([*self.keys, *columns]), "_batch")
         if matching is not None and batches:
             versions = self._on_days_of(matching, versions)
             versions = lookup(versions, matching, matching.columns, "left_semi")
@@ -232,7 +240,7 @@ class KeyedTable:
             versions = revised.passed(versions).union(latest)
         elif batches > 1:
             versions = last_per_key(versions, self.keys, ["_batch"])
-        return versions.where(F.col("change_type") != DELETE).select(*self.columns)
+        return versions.where(F.col("change_type") != DELETE).select(*columns)
 
     def merge(self, batch: int, changes: DataFrame) -> None:
         """Apply rows with a `change_type`, at most one per key, unless the batch is merged."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from furrow.models.learning import ranking_quality
 from furrow.operators.relational import union_all
 from furrow.operators.run_report import counted_first_copies
-from furrow.plans.alert_table import AlertLoader
+from furrow.plans.alert_table import AlertLoader, AlertTable
 from furrow.plans.batch import run_batch
 from furrow.plans.daily_table import DailyLoader
 from furrow.plans.digest import RunDigest
@@ -140,3 +140,23 @@ def test_a_model_is_judged_by_scoring_each_known_case_once(spark):
     scored = cases.withColumn("score", F.udf(score, "double")("id"))
     assert rows_of(ranking_quality(scored, "verdict", "score")) == [(5, 5, 1.0)]
     assert calls.value == 10
+
+
+def test_alerts_follow_a_table_without_shuffling_its_other_columns(
+    spark, feed, share_shuffled, tmp_path
+):
+    days = feed.selectExpr(
+        "farm_id",
+        "date_add(DATE'2023-05-01', CAST(src_row / 7 AS INT)) AS date",
+        "'North' AS region",
+        "'Rye' AS crop_type",
+        "CAST(reading_value AS DOUBLE) AS reading_value_mean",
+        "concat(reading_id, sha2(reading_id, 512), sha2(upper(reading_id), 512)) AS remark",
+    )
+    soil = KeyedTable(spark, f"{tmp_path}/soil", days.schema.toDDL(), ["farm_id", "date"])
+    alerts = AlertTable(spark, str(tmp_path))
+    soil.upsert(0, days.limit(1))
+    alerts.follow(0, soil)
+    soil.upsert(1, days)
+    assert share_shuffled(lambda: alerts.follow(1, soil)) < 2
+    assert rows_of(alerts.read(), "farm_id", "consecutive_days") == [("F0", ROWS // 7 + 1)]
