@@ -12,7 +12,8 @@ from furrow.functions.numbers import is_finite, nan_to_null, sum_or_zero
 from furrow.functions.times import arrival_delay, day_of, minutes_between, week_of
 from furrow.operators.cleaning import is_usable, parse_readings, with_registered
 from furrow.operators.quantiles import quantile, ranked_values
-from furrow.operators.relational import lookup
+from furrow.operators.relational import lookup, select_once
+from furrow.operators.sieve import Sieve
 from furrow.rules import STANDARD_CLEANING, CleaningRules
 from furrow.schemas import READING_COLUMNS
 from furrow.session import measured
@@ -22,10 +23,16 @@ STALE_AFTER = timedelta(hours=72)
 
 
 def with_later_copies_marked(parsed: DataFrame) -> DataFrame:
-    """Add `is_later_copy`: whether an earlier row has the same reading id."""
+    """Add `is_later_copy`: whether an earlier row has the same reading id.
+
+    Only the rows of repeated ids are shuffled, even if these ids are too many to broadcast.
+    """
     is_later_copy = F.coalesce(F.col("src_row") > F.col("_first_row"), F.lit(False))
-    matched = lookup(parsed, _repeated_ids(parsed), ["reading_id"])
-    return matched.withColumn("is_later_copy", is_later_copy).drop("_first_row")
+    repeats = Sieve.of_repeats(parsed, ["reading_id"])
+    likely = repeats.caught(parsed)
+    matched = lookup(likely, _repeated_ids(likely), ["reading_id"])
+    single = repeats.passed(parsed).withColumn("is_later_copy", F.lit(False))
+    return single.union(matched.withColumn("is_later_copy", is_later_copy).drop("_first_row"))
 
 
 def rejected_readings(
@@ -44,8 +51,14 @@ def rejected_readings(
         .when(F.col("sensor_type").isNull(), "no_sensor_type")
         .when(~F.col("is_labelled"), "incomplete_farm")
     )
+    # Sound rows of labelled farms are dropped where they lie, before the register is looked up.
+    senders = parsed.select("farm_id").distinct()
+    unlabelled = senders.join(register.where("is_labelled"), "farm_id", "left_anti")
+    rows = Sieve.of(unlabelled, ["farm_id"]).marked(with_later_copies_marked(parsed), "is_doubtful")
+    is_flawed = F.col("is_later_copy") | ~is_usable() | F.col("sensor_type").isNull()
+    suspects = select_once(rows, "*").where(is_flawed | F.col("is_doubtful"))
     return (
-        lookup(with_later_copies_marked(parsed), register, ["farm_id"])
+        lookup(suspects, register, ["farm_id"])
         .select("src_row", "cells.*", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

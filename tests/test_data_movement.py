@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrow.models.learning import ranking_quality
+from furrow.operators.audits import rejected_readings
 from furrow.operators.relational import union_all
 from furrow.operators.run_report import counted_first_copies
 from furrow.plans.alert_table import AlertLoader, AlertTable
@@ -160,3 +161,10 @@ def test_alerts_follow_a_table_without_shuffling_its_other_columns(
     soil.upsert(1, days)
     assert share_shuffled(lambda: alerts.follow(1, soil)) < 2
     assert rows_of(alerts.read(), "farm_id", "consecutive_days") == [("F0", ROWS // 7 + 1)]
+
+
+def test_sound_readings_are_not_shuffled_to_find_the_rejected(spark, feed, share_shuffled):
+    register = farms(spark, *FARM_IDS)
+    assert share_shuffled(lambda: rejected_readings(feed, register)) < 0.3
+    rejected = rows_of(rejected_readings(feed, register), "src_row", "reason")
+    assert rejected == [(n, "duplicate") for n in range(99, ROWS, 100)]
