@@ -72,7 +72,9 @@ class LayeredTables:
 
     def build_curated(self, farms: DataFrame, days: Sequence[date] | None = None) -> None:
         """Rebuild some or all days of daily metrics, reading only those days."""
-        self.replace_days("curated", daily_metrics(_on(self.read("cleansed"), days), farms), days)
+        with small_splits(self._spark):
+            readings = _on(self.read("cleansed"), days)
+            self.replace_days("curated", daily_metrics(readings, farms), days)
 
     def read(self, layer: str) -> DataFrame:
         """A layer's rows. A filter on `date` skips the files of other days."""

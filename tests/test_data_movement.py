@@ -16,6 +16,7 @@ from furrow.plans.batch import run_batch
 from furrow.plans.daily_table import DailyLoader
 from furrow.plans.digest import RunDigest
 from furrow.plans.erasure import ErasableTables
+from furrow.plans.layers import LayeredTables
 from furrow.session import measured
 from furrow.sources.stored import KeyedTable
 from furrow.streaming.job import first_arrivals
@@ -168,3 +169,15 @@ def test_sound_readings_are_not_shuffled_to_find_the_rejected(spark, feed, share
     assert share_shuffled(lambda: rejected_readings(feed, register)) < 0.3
     rejected = rows_of(rejected_readings(feed, register), "src_row", "reason")
     assert rejected == [(n, "duplicate") for n in range(99, ROWS, 100)]
+
+
+def test_layers_are_loaded_without_shuffling_the_feed(spark, feed, share_shuffled, tmp_path):
+    layers = LayeredTables(spark, str(tmp_path))
+    assert share_shuffled(lambda: layers.load(feed, farms(spark, *FARM_IDS))) < 0.3
+    assert layers.read("cleansed").count() == ROWS - 200
+    assert codecs_in(tmp_path) == {"ZSTD"}
+
+
+def test_a_feed_in_no_order_still_gives_one_file_a_day(spark, feed, tmp_path):
+    LayeredTables(spark, str(tmp_path)).load_raw(feed.repartition(8, "reading_id"))
+    assert len(list(tmp_path.glob("raw/date=*/part-*.parquet"))) == 7
