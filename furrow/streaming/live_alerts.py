@@ -12,7 +12,7 @@ from furrow.functions.times import day_of
 from furrow.operators.alert_history import alert_notices
 from furrow.operators.daily import daily_mean, labelled_farms, of_type
 from furrow.operators.relational import on_days_of, union_all
-from furrow.plans.alert_table import AlertTable
+from furrow.plans.alert_table import ALERT_INPUTS, AlertTable
 from furrow.plans.daily_table import DailyTable
 from furrow.rules import SOIL_MOISTURE, STANDARD_ALERTS, AlertRules
 from furrow.schemas import FARM_DAY
@@ -80,7 +80,7 @@ class LiveAlerts:
         """A version's table, which begins with the alerts of all batches before its first one."""
         table = self._table_of(version.number, version.rules)
         if table.next_batch() < version.first_batch:
-            soil = self._soil.table.read(before=version.first_batch)
+            soil = self._soil.table.read(before=version.first_batch, columns=ALERT_INPUTS)
             table.restate(version.first_batch - 1, soil)
         return table
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from furrow.models.learning import ranking_quality
 from furrow.operators.audits import rejected_readings
+from furrow.operators.cleaning import clean_readings
 from furrow.operators.relational import union_all
 from furrow.operators.run_report import counted_first_copies
 from furrow.plans.alert_table import AlertLoader, AlertTable
@@ -17,9 +18,11 @@ from furrow.plans.daily_table import DailyLoader
 from furrow.plans.digest import RunDigest
 from furrow.plans.erasure import ErasableTables
 from furrow.plans.layers import LayeredTables
+from furrow.rules import AlertRules
 from furrow.session import measured
 from furrow.sources.stored import KeyedTable
 from furrow.streaming.job import first_arrivals
+from furrow.streaming.live_alerts import LiveAlerts
 from tests.builders import farms, raw_farms
 from tests.odd_data import SCHEMAS
 from tests.support import frame, rows_of, shuffled_bytes
@@ -181,3 +184,12 @@ def test_layers_are_loaded_without_shuffling_the_feed(spark, feed, share_shuffle
 def test_a_feed_in_no_order_still_gives_one_file_a_day(spark, feed, tmp_path):
     LayeredTables(spark, str(tmp_path)).load_raw(feed.repartition(8, "reading_id"))
     assert len(list(tmp_path.glob("raw/date=*/part-*.parquet"))) == 7
+
+
+def test_the_alerts_of_every_rule_version_are_stored_compactly(spark, feed, tmp_path):
+    register = farms(spark, *FARM_IDS)
+    LiveAlerts(spark, str(tmp_path), register).apply(0, clean_readings(feed))
+    resumed = LiveAlerts(spark, str(tmp_path), register, AlertRules(low_threshold=70))
+    resumed.adopt_rules()
+    assert rows_of(resumed.read_versions().groupBy("rule_version").count()) == [(1, 1), (2, 7)]
+    assert codecs_in(tmp_path) == {"ZSTD"}
