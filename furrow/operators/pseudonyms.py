@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators.relational import lookup
 from furrow.schemas import FARM_LABELS, SENSOR_DAY
-from furrow.session import measured
+from furrow.session import COMPACT, measured
 
 MIN_FARMS = 5
 
@@ -46,13 +46,16 @@ def pseudonymise(daily: DataFrame, secret: str, min_farms: int = MIN_FARMS) -> D
     Rows are arranged by their keys, so that their order tells nothing about the ids.
     """
     farm_key = pseudonym(F.col("farm_id"), secret)
-    days = measured(
-        daily.select(*SENSOR_DAY, *FARM_LABELS, *_FIGURES).withColumn("farm_id", farm_key)
+    # The long keys replace the ids after the shuffle, and in runs they take little room on disk.
+    arranged = (
+        daily.select(*SENSOR_DAY, *FARM_LABELS, *_FIGURES)
+        .repartition(farm_key)
+        .withColumn("farm_id", farm_key)
+        .sortWithinPartitions(*SENSOR_DAY)
     )
+    days = measured(arranged, **COMPACT)
     return (
         lookup(days, measured(shared_labels(days, min_farms)), FARM_LABELS, "inner")
         .withColumnRenamed("farm_id", "farm_key")
         .select(*_KEY, "published.*", *_FIGURES)
-        .repartition("farm_key")
-        .sortWithinPartitions(*_KEY)
     )

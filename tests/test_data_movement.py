@@ -1,6 +1,7 @@
 """Jobs move only the rows that they must, also when no table is small enough to broadcast."""
 
 from datetime import datetime
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from furrow.models.learning import ranking_quality
 from furrow.operators.audits import rejected_readings
 from furrow.operators.cleaning import clean_readings
+from furrow.operators.daily import daily_metrics
+from furrow.operators.pseudonyms import pseudonymise
 from furrow.operators.relational import union_all
 from furrow.operators.run_report import counted_first_copies
 from furrow.plans.alert_table import AlertLoader, AlertTable
@@ -193,3 +196,12 @@ def test_the_alerts_of_every_rule_version_are_stored_compactly(spark, feed, tmp_
     resumed.adopt_rules()
     assert rows_of(resumed.read_versions().groupBy("rule_version").count()) == [(1, 1), (2, 7)]
     assert codecs_in(tmp_path) == {"ZSTD"}
+
+
+def test_a_release_is_written_without_shuffling_its_long_keys(spark, feed, capsys):
+    daily = daily_metrics(clean_readings(feed), farms(spark, *FARM_IDS))
+    release = pseudonymise(daily, "made up for the test")
+    release.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    keys = [row.farm_key for row in release.collect()]
+    assert [len(list(days)) for _, days in groupby(keys)] == [7] * len(FARM_IDS)
