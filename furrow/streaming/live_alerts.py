@@ -160,14 +160,15 @@ class AlertNotices:
             return
         closed, arrival_date = _date(last_closed), F.col("arrival_date")
         known = self._arrivals.read().where(arrival_date <= _date(day))
-        touched = measured(known.where(arrival_date > closed).select(*FARM_DAY).distinct())
-        around = self._announced.days_around(touched, before=last_closed.toordinal() + 1)
-        nearby = measured(on_days_of(around, known).join(around, list(FARM_DAY), "left_semi"))
-
-        mean = daily_mean(sum_exact_sums(F.col("total")), F.sum("readings"))
-        soil = nearby.groupBy(*FARM_DAY).agg(mean.alias("reading_value_mean"))
-        labelled = soil.join(labelled_farms(self._farms), "farm_id")
-        self._announced.refresh(day.toordinal(), touched, labelled)
+        if self.log.batches():
+            touched = measured(known.where(arrival_date > closed).select(*FARM_DAY).distinct())
+            around = self._announced.days_around(touched, before=last_closed.toordinal() + 1)
+            nearby = measured(on_days_of(around, known).join(around, list(FARM_DAY), "left_semi"))
+            self._announced.refresh(day.toordinal(), touched, self._soil_days(nearby))
+        else:
+            # The first days to be closed touch all that is known, so there is nothing to look up.
+            nearby = known
+            self._announced.restate(day.toordinal(), self._soil_days(nearby))
 
         # The closed days collapse into one, the state with which the first open day is compared.
         arrivals = nearby.withColumn("arrival_date", F.greatest(arrival_date, closed))
@@ -184,6 +185,11 @@ class AlertNotices:
         """All notices so far."""
         return self.log.read()
 
+    def _soil_days(self, arrivals: DataFrame) -> DataFrame:
+        mean = daily_mean(sum_exact_sums(F.col("total")), F.sum("readings"))
+        soil = arrivals.groupBy(*FARM_DAY).agg(mean.alias("reading_value_mean"))
+        return soil.join(labelled_farms(self._farms), "farm_id")
+
 
 def _date(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")

@@ -1,8 +1,9 @@
 """Jobs move only the rows that they must, also when no table is small enough to broadcast."""
 
-from datetime import datetime
+from datetime import date, datetime
 from itertools import groupby
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,7 +26,7 @@ from furrow.rules import AlertRules
 from furrow.session import measured
 from furrow.sources.stored import KeyedTable
 from furrow.streaming.job import first_arrivals
-from furrow.streaming.live_alerts import LiveAlerts
+from furrow.streaming.live_alerts import AlertNotices, LiveAlerts
 from tests.builders import farms, raw_farms
 from tests.odd_data import SCHEMAS
 from tests.support import frame, rows_of, shuffled_bytes
@@ -205,3 +206,12 @@ def test_a_release_is_written_without_shuffling_its_long_keys(spark, feed, capsy
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
     keys = [row.farm_key for row in release.collect()]
     assert [len(list(days)) for _, days in groupby(keys)] == [7] * len(FARM_IDS)
+
+
+def test_the_first_notices_need_no_search_for_nearby_days(spark, feed, tmp_path):
+    notices = AlertNotices(spark, str(tmp_path), farms(spark, *FARM_IDS))
+    with patch.object(AlertTable, "days_around", side_effect=AssertionError):
+        notices.apply(0, clean_readings(feed))
+    notices.close_all()
+    sent = rows_of(notices.read(), "farm_id", "notice_date", "notice")
+    assert sent == [("F0", date(2023, 5, 3), "raised")]
