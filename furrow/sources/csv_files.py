@@ -76,18 +76,27 @@ def read_csv(
 
 
 def with_positions(rows: DataFrame) -> DataFrame:
-    """Replace the `src_row` of `read_csv` by a `position` that counts from 1 without gaps."""
+    """Replace the `src_row` of `read_csv` by a `position` that counts from 1 without gaps.
+
+    Only the blocks of lines in which a number is skipped, as for a header, are shuffled and ranked.
+    """
     rows = rows.select(
         F.shiftright("src_row", _BLOCK_BITS).alias("block"), "src_row", F.struct("*").alias("row")
     )
     # This window sees one row per block of lines.
     earlier = F.sum("count").over(Window.orderBy("block")) - F.col("count")
-    blocks = rows.groupBy("block").count().withColumn("earlier", earlier)
-    place = F.row_number().over(Window.partitionBy("block").orderBy("src_row"))
-    numbered = rows.join(blocks, "block").select(
-        (place + F.col("earlier")).alias("position"), "row"
-    )
-    return numbered.select("position", "row.*").drop("src_row")
+    extent = F.min("src_row").alias("first"), F.max("src_row").alias("last")
+    blocks = rows.groupBy("block").agg(F.count("*").alias("count"), *extent)
+    blocks = measured(blocks.withColumn("earlier", earlier))
+    is_unbroken = F.col("last") - F.col("first") + 1 == F.col("count")
+
+    def numbered(which: Column, place: Column) -> DataFrame:
+        chosen = rows.join(F.broadcast(blocks.where(which)), "block")
+        return chosen.select((place + F.col("earlier")).alias("position"), "row")
+
+    rank = F.row_number().over(Window.partitionBy("block").orderBy("src_row"))
+    in_place = numbered(is_unbroken, F.col("src_row") - F.col("first") + 1)
+    return in_place.union(numbered(~is_unbroken, rank)).select("position", "row.*").drop("src_row")
 
 
 def _lines(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:

@@ -24,6 +24,7 @@ from furrow.plans.erasure import ErasableTables
 from furrow.plans.layers import LayeredTables
 from furrow.rules import AlertRules
 from furrow.session import measured
+from furrow.sources.csv_files import with_positions
 from furrow.sources.stored import KeyedTable
 from furrow.streaming.job import first_arrivals
 from furrow.streaming.live_alerts import AlertNotices, LiveAlerts
@@ -215,3 +216,11 @@ def test_the_first_notices_need_no_search_for_nearby_days(spark, feed, tmp_path)
     notices.close_all()
     sent = rows_of(notices.read(), "farm_id", "notice_date", "notice")
     assert sent == [("F0", date(2023, 5, 3), "raised")]
+
+
+def test_only_blocks_with_skipped_lines_are_shuffled_for_positions(feed, share_shuffled):
+    lines = feed.withColumn("expected", F.col("src_row") + 1).withColumn(
+        "src_row", F.expr("IF(src_row < 100, src_row * 3, src_row + 130000)")
+    )
+    assert share_shuffled(lambda: with_positions(lines)) < 0.1
+    assert with_positions(lines).where("position = expected").count() == ROWS
