@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.session import measured
+from furrow.session import measured, small_splits
 
 # At most a million words of 64 bits are broadcast, however many keys there are.
 _SLOT_BITS = 20
@@ -46,7 +46,8 @@ class Sieve:
         if earlier is not None:
             rows = rows.select(*keys).union(cls.of(rows, keys).caught(earlier.select(*keys)))
         copies = rows.groupBy(F.xxhash64(*keys).alias(_HASH)).count()
-        return cls(_words(copies.where("count > 1")), tuple(keys))
+        with small_splits(rows.sparkSession):
+            return cls(_words(copies.where("count > 1")), tuple(keys))
 
     def marked(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column that tells whether the row is caught."""

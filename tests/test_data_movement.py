@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrow.models.learning import ranking_quality
-from furrow.operators.audits import rejected_readings
+from furrow.operators.audits import quality_scorecard, rejected_readings
 from furrow.operators.cleaning import clean_readings
 from furrow.operators.daily import daily_metrics
 from furrow.operators.pseudonyms import pseudonymise
@@ -224,3 +224,11 @@ def test_only_blocks_with_skipped_lines_are_shuffled_for_positions(feed, share_s
     )
     assert share_shuffled(lambda: with_positions(lines)) < 0.1
     assert with_positions(lines).where("position = expected").count() == ROWS
+
+
+def test_a_scorecard_shuffles_only_the_ids_that_repeat(spark, feed, share_shuffled):
+    limits = frame(spark, SCHEMAS["sensor_limits"], [("SoilMoisture", "%", 0.0, 100.0)])
+    register = farms(spark, *FARM_IDS)
+    assert share_shuffled(lambda: quality_scorecard(feed, register, limits)) < 0.5
+    scores = quality_scorecard(feed, register, limits).collect()
+    assert sum(round(row.uniqueness * row.row_count) for row in scores) == ROWS - 200
