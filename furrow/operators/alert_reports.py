@@ -18,6 +18,7 @@ from furrow.operators.cleaning import clean_readings_of
 from furrow.operators.daily import daily_metrics, soil_days_with_temperature
 from furrow.operators.ordered import OrderedGroups
 from furrow.operators.relational import lookup
+from furrow.operators.sieve import Sieve
 from furrow.rules import (
     CRITICAL,
     SOIL_MOISTURE,
@@ -28,7 +29,7 @@ from furrow.rules import (
     CleaningRules,
 )
 from furrow.schemas import ALERT_KEY, READING_COLUMNS
-from furrow.session import checkpoint
+from furrow.session import COMPACT, measured
 
 
 def alerts_by_region(alerts: DataFrame) -> DataFrame:
@@ -121,12 +122,15 @@ def alert_source_trace(
         "raw_ts": F.col("reading_ts"),
     }
     raw = raw_readings.select("src_row", *READING_COLUMNS).withColumns(raw_cells)
-    readings = checkpoint(clean_readings_of(raw, [SOIL_MOISTURE], cleaning))
+    readings = measured(clean_readings_of(raw, [SOIL_MOISTURE], cleaning), **COMPACT)
     alert_days = low_moisture_alerts(daily_metrics(readings, farms), rules).select(
         *ALERT_KEY, F.explode(F.sequence(F.lit(0), F.datediff("end_date", "start_date"))).alias("n")
     )
-    alert_days = alert_days.select(*ALERT_KEY, F.date_add("start_date", "n").alias("date"))
+    day = F.date_add("start_date", "n").alias("date")
+    alert_days = measured(alert_days.select(*ALERT_KEY, day))
     dated = readings.withColumn("date", day_of("reading_ts"))
-    return lookup(dated, alert_days, ["farm_id", "date"], "inner").select(
+    likely = Sieve.of(alert_days, ["farm_id", "date"]).caught(dated)
+    # Runs of days compress so well that Spark would broadcast millions of them.
+    return lookup(likely, alert_days.hint("merge"), ["farm_id", "date"], "inner").select(
         "src_row", *ALERT_KEY, "reading_id", "reading_value", "reading_ts", *raw_cells
     )

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrow.models.learning import ranking_quality
+from furrow.operators.alert_reports import alert_source_trace
 from furrow.operators.audits import quality_scorecard, rejected_readings
 from furrow.operators.cleaning import clean_readings
 from furrow.operators.daily import daily_metrics
@@ -232,3 +233,10 @@ def test_a_scorecard_shuffles_only_the_ids_that_repeat(spark, feed, share_shuffl
     assert share_shuffled(lambda: quality_scorecard(feed, register, limits)) < 0.5
     scores = quality_scorecard(feed, register, limits).collect()
     assert sum(round(row.uniqueness * row.row_count) for row in scores) == ROWS - 200
+
+
+def test_a_trace_shuffles_only_the_readings_under_alert(spark, feed, share_shuffled):
+    register = farms(spark, *FARM_IDS)
+    assert share_shuffled(lambda: alert_source_trace(feed, register)) < 0.5
+    traced = rows_of(alert_source_trace(feed, register), "src_row")
+    assert traced == [(n,) for n in range(0, ROWS, 7) if n % 100 != 99]
