@@ -120,7 +120,8 @@ class AlertLoader:
             self._copies.append(number, self._new_first_copies(number, raw_readings))
             self._readings.merge(number, self._soil_changes(number))
             touched = measured(self._readings.changes(number).select(*FARM_DAY).distinct())
-            days = daily_metrics(self._readings.read(number + 1, touched), self._farms)
+            cells = [name for name in READING_COLUMNS if name != "reading_id"]
+            days = daily_metrics(self._readings.read(number + 1, touched, cells), self._farms)
             self.soil.merge(number, differences(self.soil.read(number, touched), days, FARM_DAY))
             self.alerts.follow(number, self.soil)
         return self.alerts.changes(number)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from pathlib import Path
+from threading import Event
 from unittest.mock import patch
 
 import duckdb
@@ -101,7 +103,7 @@ def stopping_once(target: object, method: str) -> Iterator[None]:
 
 
 def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
-    """The bytes of shuffle files that a job leaves when no table is small enough to broadcast.
+    """The bytes of shuffle files that a job writes when no table is small enough to broadcast.
 
     If the job returns a DataFrame, that is computed in full as well.
     """
@@ -115,11 +117,22 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
                 found[file] = file.stat().st_size
         return found
 
-    earlier = sizes()
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        if isinstance(result := job(), DataFrame):
-            result.write.format("noop").mode("overwrite").save()
-    return sum(size for file, size in sizes().items() if file not in earlier)
+    def watch() -> None:
+        """Spark may clean up a step's files before the job ends."""
+        while not ended.wait(0.02):
+            seen.update(sizes())
+
+    earlier, seen, ended = sizes(), {}, Event()
+    no_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, ThreadPoolExecutor() as pool:
+        watching = pool.submit(watch)
+        try:
+            if isinstance(result := job(), DataFrame):
+                result.write.format("noop").mode("overwrite").save()
+        finally:
+            ended.set()
+        watching.result()
+    return sum(size for file, size in (seen | sizes()).items() if file not in earlier)
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
