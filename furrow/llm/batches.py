@@ -3,15 +3,47 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from furrow.session import limit_arrow_batches
 
 SLICE_BYTES = 3 << 20
 MEMO_BYTES = 4 << 20
 
+Task = Callable[[Iterator], Iterator]
+
+
+def map_batches(rows: DataFrame, task: Task, schema: str) -> DataFrame:
+    """As `mapInArrow`, for rows as wide as texts, in little memory outside the executor's heap.
+
+    A batch lies in two of the JVM's native buffers and again in Python, so it is cut to the size
+    of a slice before it is sent. That lowers a setting of the session.
+    """
+    limit_arrow_batches(rows.sparkSession, SLICE_BYTES)
+    return rows.mapInArrow(releasing_memory(task), schema)
+
+
+def releasing_memory(task: Task) -> Task:
+    """The same task, but when it ends, the memory that it freed goes back to the system.
+
+    Workers outlive their tasks, and neither Arrow's allocator nor the C library's can use what the
+    other keeps in reserve. Over several stages, a worker would grow to the sum of their peaks.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
 
 def bounded_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
@@ -95,13 +127,24 @@ class Expansion:
         self._answers: list[pa.ListArray] = []
 
     def __call__(self, lists: pa.ListArray) -> pa.ListArray:
-        strings = lists.flatten().cast(pa.string())
+        coded = lists.flatten().cast(pa.string()).dictionary_encode()
         # What is remembered is hashed anew in each call, so a small call consults little of it.
-        known = self._known[: 4 * len(strings)]
-        coded = pa.concat_arrays([known, strings]).dictionary_encode()
+        known = self._known[: 4 * len(coded)]
+        new, places = _appended(known, coded.dictionary)
         old = [answers[: len(known)] for answers in self._answers]
-        answers = pa.concat_arrays([*old, self._expand(coded.dictionary[len(known) :])])
-        if len(answers) > len(self._known) and coded.dictionary.nbytes <= self._limit:
-            self._known, self._answers = coded.dictionary, [answers]
-        expanded = answers.take(coded.indices[len(known) :])
+        answers = pa.concat_arrays([*old, self._expand(new)])
+        if len(answers) > len(self._known) and known.nbytes + new.nbytes <= self._limit:
+            self._known, self._answers = pa.concat_arrays([known, new]), [answers]
+        expanded = answers.take(places.take(coded.indices))
         return as_lists(list_offsets(expanded)[list_offsets(lists)], expanded.flatten())
+
+
+def _appended(known: pa.Array, distinct: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Those of `distinct` that `known` lacks, and where all of them lie once those are appended."""
+    # A hash table is many times the size of its strings, so none is built of all that is known.
+    met = pc.index_in(known, distinct)
+    places = np.full(len(distinct), -1, np.int32)
+    places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+    new = np.flatnonzero(places < 0)
+    places[new] = len(known) + np.arange(len(new))
+    return distinct.take(new), pa.array(places)

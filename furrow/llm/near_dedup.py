@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.llm.batches import as_lists, bounded_slices, each_list, offsets_of
+from furrow.llm.batches import as_lists, bounded_slices, each_list, map_batches, offsets_of
 from furrow.llm.components import connected_components, relabelled
 from furrow.llm.corpus import content_address, ids_and_texts, keyed, one_row_per_key, whole_text
 from furrow.llm.order_minhash import Likeness, word_hasher
@@ -136,7 +136,7 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     addressed = ids_and_texts(docs).withColumn("address", content_address(F.col("text")))
     schema = "doc_id long, address binary, n_words int, buckets array<long>"
-    return addressed.mapInArrow(sketch, schema)
+    return map_batches(addressed, sketch, schema)
 
 
 def _shared_buckets(texts: DataFrame, block: BlockSize) -> DataFrame:
@@ -172,7 +172,7 @@ def _read_words(docs: DataFrame, texts: DataFrame) -> DataFrame:
     key = _row_key(F.col("best.doc_id"), F.col("best.address"))
     wanted = measured(texts.select("node", key.alias("key")))
     found = one_row_per_key(ids_and_texts(docs), _document_key(), wanted).join(wanted, "key")
-    return found.select("node", "row.text").mapInArrow(read, "node long, words array<int>")
+    return map_batches(found.select("node", "row.text"), read, "node long, words array<int>")
 
 
 def _dealt_into(blocks: str) -> Column:
@@ -246,7 +246,7 @@ def _able_to_match(members: DataFrame, words: DataFrame, likeness: Likeness) ->
             yield batch.drop_columns("words").take(owners).append_column("shingle", signed)
 
     texts = members.select("node", "component").distinct().join(words, "node")
-    shingles = texts.mapInArrow(list_shingles, "node long, component long, shingle long")
+    shingles = map_batches(texts, list_shingles, "node long, component long, shingle long")
     shared = shingles.groupBy("shingle").agg(_has_several_classes()).where("several_classes")
     counts = lookup(shingles, measured(shared), ["shingle"], "left_semi").groupBy("node").count()
 

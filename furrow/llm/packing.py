@@ -12,9 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from furrow.llm.batches import bounded_slices, list_offsets, offsets_of, places_in_runs
+from furrow.llm.batches import bounded_slices, list_offsets, map_batches, offsets_of, places_in_runs
 from furrow.llm.bin_completion import complete_bins
 from furrow.llm.corpus import ids_and_texts
 from furrow.llm.tokenizing import (
@@ -26,6 +25,7 @@ from furrow.llm.tokenizing import (
 from furrow.session import measured
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
+_PLACES = "number long, sequence_id long, offset long"
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -60,7 +60,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                 }
             )
 
-    return ids_and_texts(docs).mapInArrow(cut, _PIECES)
+    return map_batches(ids_and_texts(docs), cut, _PIECES)
 
 
 def pack_pieces(
@@ -70,7 +70,8 @@ def pack_pieces(
 
     A piece that fills a sequence is not shuffled. The others are dealt at random into shards of
     about `shard_pieces`, so every shard has the corpus's mix of lengths and no length or document
-    can overload one. Each shard is packed by bin completion, within `max_steps` per search.
+    can overload one. Each shard is packed by bin completion, within `max_steps` per search. Only
+    lengths go to Python, so a shard's memory does not depend on what else the rows hold.
 
     Repeated rows are separate pieces. All columns are carried along, except earlier ones named
     `sequence_id` or `offset`. A length that is null or not from 1 to `capacity` fails the job.
@@ -102,15 +103,15 @@ def pack_pieces(
         starts = offsets_of(sizes)[:-1]
         return pa.table(
             {
-                "row": placed["row"],
+                "number": placed["number"],
                 "sequence_id": placed["number"].take(first_in_bin),
                 "offset": starts - starts[first_in_bin],
             }
         )
 
-    schema = StructType([numbered.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    sharded = short.withColumn("shard", F.pmod(F.hash("number"), F.lit(n_shards)))
-    packed = sharded.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(pack, schema)
+    dealt = short.select("number", "size", F.pmod(F.hash("number"), F.lit(n_shards)).alias("shard"))
+    places = dealt.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(pack, _PLACES)
+    packed = short.join(places, "number").select(*full.columns)
     return full.unionByName(packed).select("row.*", "sequence_id", "offset")
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm.batches import bounded_slices
+from furrow.llm.batches import bounded_slices, map_batches
 from furrow.llm.corpus import content_address, keyed, one_row_per_key, whole_text
 from furrow.llm.spans import SPANS, masked, ordered
 from furrow.session import measured, new_work_folder
@@ -134,7 +134,7 @@ class SecretLedger:
 
         work = self.pending(versions)
         batch = self._entries.next_batch()
-        self._entries.append(batch, work.mapInArrow(scan, _ENTRIES))
+        self._entries.append(batch, map_batches(work, scan, _ENTRIES))
         return self._entries.read_batches([batch])
 
     def scan(self, versions: DataFrame) -> DataFrame:

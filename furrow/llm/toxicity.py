@@ -20,10 +20,18 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.batches import as_lists, bounded_slices, list_offsets, offsets_of
+from furrow.llm.batches import (
+    SLICE_BYTES,
+    as_lists,
+    bounded_slices,
+    list_offsets,
+    map_batches,
+    offsets_of,
+    releasing_memory,
+)
 from furrow.llm.corpus import ids_and_texts, whole_text
 from furrow.llm.words import word_reader
-from furrow.session import measured
+from furrow.session import limit_arrow_batches, measured
 
 THRESHOLD = 0.5
 
@@ -122,6 +130,7 @@ class ToxicityModel:
         """The probability that a non-null text is toxic."""
 
         @F.arrow_udf("double")
+        @releasing_memory
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             featurise = self.vocabulary.featuriser()
             for texts in batches:
@@ -136,11 +145,13 @@ class ToxicityModel:
 
     def score_documents(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `score` and `predicted` (1 from `THRESHOLD` on, else 0) for every row."""
+        limit_arrow_batches(docs.sparkSession, SLICE_BYTES)
         scored = ids_and_texts(docs).select("doc_id", self.score(F.col("text")).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
         """The rows that score below `THRESHOLD`, unchanged."""
+        limit_arrow_batches(docs.sparkSession, SLICE_BYTES)
         return docs.where(self.score(whole_text()) < THRESHOLD)
 
 
@@ -225,7 +236,7 @@ def _choose_terms(labelled: DataFrame, max_terms: int) -> Vocabulary:
 
     schema = "term string, toxic_texts double, toxic double, votes double"
     counts = measured(
-        labelled.mapInArrow(count, schema)
+        map_batches(labelled, count, schema)
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in ("toxic_texts", "toxic", "votes")))
     )
@@ -286,7 +297,7 @@ def _examples(labelled: DataFrame, vocabulary: Vocabulary, settings: TrainingSet
                 difference = np.append(cells, swapped), np.append(amounts, -less)
                 yield from (as_examples(label, weights, *difference) for label in (0, 1))
 
-    return labelled.mapInArrow(build, _EXAMPLES)
+    return map_batches(labelled, build, _EXAMPLES)
 
 
 def _regress(examples: DataFrame, width: int, sparsity: float) -> np.ndarray:
